@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Two regex character classes: what words are made of, and what separates them.
+    """What words are made of, and what separates them, as the contents of regex classes.
 
     Any other character is deleted without splitting the word it stands in.
     """
 
     letters: str
-    separators: str
+    spaces: str
+    apostrophes: str
 
 
 # Java matches a class of single characters more than twice as fast as one of ranges.
-ASCII = Alphabet(string.ascii_letters + string.digits + "_", r"' \t\n\x0B\f\r")
-UNICODE = Alphabet(r"\p{L}\p{M}\p{N}_", r"'\u2019\t\n\x0B\f\r\p{Z}")
+ASCII = Alphabet(string.ascii_letters + string.digits + "_", r" \t\n\x0B\f\r", "'")
+UNICODE = Alphabet(r"\p{L}\p{M}\p{N}_", r"\t\n\x0B\f\r\p{Z}", "'\u2019")
 
 
 def tokens(text: Column | str, alphabet: Alphabet = ASCII) -> Column:
     """The pieces of a text between separators, as written."""
-    return F.regexp_extract_all(text, F.lit(f"[^{alphabet.separators}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{alphabet.spaces}{alphabet.apostrophes}]+"), 0)
 
 
 def normalized(token: Column | str, alphabet: Alphabet = ASCII) -> Column:
@@ -41,8 +42,11 @@ def words(text: Column | str, alphabet: Alphabet = ASCII) -> Column:
     """The non-empty normalized tokens of a text, in order.
 
     The text is cleaned as a whole, which costs two regex passes rather than one per token.
+    Apostrophes become spaces first, because lower-casing looks across them for a final sigma.
     """
-    cleaned = F.regexp_replace(text, f"[^{alphabet.letters}{alphabet.separators}]+", "")
+    for apostrophe in alphabet.apostrophes:
+        text = F.replace(text, F.lit(apostrophe), F.lit(" "))
+    cleaned = F.regexp_replace(text, f"[^{alphabet.letters}{alphabet.spaces}]+", "")
     return F.regexp_extract_all(F.lower(cleaned), F.lit(f"[{alphabet.letters}]+"), 0)
 
 

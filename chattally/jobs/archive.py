@@ -32,12 +32,21 @@ class Archive:
         """All messages. A filter on ``month`` reads only that month's files."""
         return self._table.read()
 
-    def append(self, messages: DataFrame) -> None:
-        self._table.append(_filed_by_month(messages))
+    def append(self, messages: DataFrame, batch: Batch | None = None) -> None:
+        self._table.append(_filed_by_month(messages), batch)
 
-    def append_entries(self, entries: DataFrame) -> None:
+    def append_entries(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Decode and store log entries. An unreadable one becomes an all-null message."""
-        self.append(decode(entries))
+        self.append(decode(entries), batch)
+
+    def log_coverage(self) -> DataFrame:
+        """Per log partition, the archived entries and the offsets they span."""
+        from_log = self.read().dropna(subset="log_partition")
+        return from_log.groupBy("log_partition").agg(
+            F.count("*").alias("entry_count"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+        )
 
     def merge_exports(self, exported: DataFrame) -> None:
         """Add accepted export records, except those held already or exported twice."""

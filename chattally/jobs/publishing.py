@@ -45,14 +45,12 @@ def quarantine_records(
 
     The input is tallied in the same pass, and the job fails unless every record is accounted for.
     """
-    is_header = F.col("record_no") == 0
-    is_accepted = ~is_header & dialect.has_width(F.col("record_text"), validation.WIDTH)
     read, kept = Observation(), Observation()
     tallied = records.observe(
         read,
         F.count("*").alias("records"),
-        F.count(F.when(is_header, 1)).alias("headers"),
-        F.count(F.when(is_accepted, 1)).alias("accepted"),
+        F.count_if(validation.verdict(dialect) == "header").alias("headers"),
+        F.count_if(validation.verdict(dialect) == "accepted").alias("accepted"),
     )
     rejected = validation.rejected(tallied, dialect).observe(kept, F.count("*").alias("records"))
     quarantine.append(rejected.withColumn("file_id", F.col("file_id").cast("string")), batch)

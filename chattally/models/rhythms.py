@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,7 @@ def mean_profile_table(store: Store) -> AppendTable:
 def cluster_rhythms(messages: DataFrame, store: Store, k: int = 4) -> DataFrame:
     """Give each regular author a k-means ``cluster_id``, and store the clusters' mean profiles."""
     users = materialize(hourly_profiles(messages)).withColumn("vector", array_to_vector("profile"))
-    if users.isEmpty():
-        clustered = users.withColumn("cluster_id", F.lit(0))
-    else:
-        clustered = _fit(users, k).transform(users)
+    clustered = _cluster(users, k)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     mean_profile_table(store).overwrite(
         clustered.groupBy("cluster_id").agg(
@@ -56,15 +53,17 @@ def cluster_rhythms(messages: DataFrame, store: Store, k: int = 4) -> DataFrame:
     return clustered.select("user_id", "message_count", "peak_hour", "cluster_id")
 
 
-def _fit(users: DataFrame, k: int) -> KMeansModel:
+def _cluster(users: DataFrame, k: int) -> DataFrame:
     """K-means on the different profiles, weighted, and started anew if a cluster stays empty."""
     weighted = users.groupBy("profile").count().withColumn("vector", array_to_vector("profile"))
     with cached(weighted):
-        wanted = min(k, weighted.count())
-        k_means = KMeans(k=k, maxIter=100, tol=1e-6, weightCol="count")
+        k = min(k, weighted.count())
+        if k < 2:
+            return users.withColumn("cluster_id", F.lit(0))
+        k_means = KMeans(k=k, maxIter=100, tol=1e-4, weightCol="count", solver="row")
         k_means.setFeaturesCol("vector").setPredictionCol("cluster_id")
         for seed in _SEEDS:
             model = k_means.setSeed(seed).fit(weighted)
-            if all(model.summary.clusterSizes[:wanted]):
-                return model
-    raise RuntimeError(f"k-means did not find {wanted} non-empty clusters")
+            if all(model.summary.clusterSizes):
+                return model.transform(users)
+    raise RuntimeError(f"k-means did not find {k} non-empty clusters")

@@ -6,7 +6,7 @@ rejected, on its quoting and width alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.functions.delimited import STANDARD, CsvDialect
@@ -15,12 +15,20 @@ from chattally.schemas import EXPORT_COLUMNS
 WIDTH = len(EXPORT_COLUMNS)
 
 
+def verdict(dialect: CsvDialect = STANDARD) -> Column:
+    """What a record is: ``header``, ``accepted`` or ``rejected``."""
+    return (
+        F.when(F.col("record_no") == 0, "header")
+        .when(dialect.has_width(F.col("record_text"), WIDTH), "accepted")
+        .otherwise("rejected")
+    )
+
+
 def accepted(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The records of seven validly quoted fields, bound by position to the export columns."""
-    text = F.col("record_text")
     return (
-        records.where((F.col("record_no") != 0) & dialect.has_width(text, WIDTH))
-        .withColumn("fields", dialect.fields(text))
+        records.where(verdict(dialect) == "accepted")
+        .withColumn("fields", dialect.fields(F.col("record_text")))
         .select(
             "file_id",
             "record_no",
@@ -31,14 +39,14 @@ def accepted(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
 
 def rejected(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The other records, with their unchanged text and the ``reason``."""
-    text, field_count = F.col("record_text"), F.col("field_count")
+    field_count = F.col("field_count")
     reason = (
         F.when(field_count.isNull(), "bad_quoting")
         .when(field_count < WIDTH, "too_few_fields")
         .otherwise("too_many_fields")
     )
     return (
-        records.where((F.col("record_no") != 0) & ~dialect.has_width(text, WIDTH))
-        .withColumn("field_count", dialect.field_count(text))
+        records.where(verdict(dialect) == "rejected")
+        .withColumn("field_count", dialect.field_count(F.col("record_text")))
         .select("file_id", "record_no", reason.alias("reason"), "field_count", "record_text")
     )

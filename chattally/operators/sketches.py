@@ -99,6 +99,8 @@ def frequent_words(
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("summary"),
             F.count("*").alias("words"),
         )
+        # Without a grouping key, Spark would try to merge zero summaries when there are no words.
+        .groupBy(F.lit("all"))
         .agg(F.expr(leaders).alias("leaders"), F.sum("words").alias("total_words"))
         .select(F.inline("leaders").alias("word", "approx_count"), "total_words")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("total_words"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chattally.functions.delimited import LEGACY, STANDARD, CsvDialect
 from chattally.jobs import publishing
+from chattally.jobs.archive import Archive
 from chattally.operators import payloads, reconcile, records, timing
 from chattally.plans.common import (
     ACCEPTED_RECORDS,
@@ -20,7 +21,7 @@ from chattally.plans.common import (
 from chattally.schemas import EXPORT_COLUMNS, LOG_POSITION_COLUMNS, WIRE_NAMES
 from chattally.sources.dataset import Dataset
 from chattally.sources.exports import split_files
-from chattally.streaming.ingest import DeadLetters, ExportPublisher
+from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
 from chattally.streaming.replay import Deliveries
 from chattally.streaming.runner import await_all
 
@@ -95,6 +96,20 @@ _DATED_AS_TEXT = "(SELECT *, strftime(sent_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS date_
 REPUBLISHED_ARCHIVE_SQL = f"SELECT payload FROM {_json_of(_DATED_AS_TEXT)}"
 
 
+def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing: each export file's header, accepted and rejected records."""
+    exported = Dataset(spark, data_dir).export_records
+    return exported.groupBy("file_id", records.verdict().alias("verdict")).count()
+
+
+RECORD_VERDICTS_SQL = f"""
+    SELECT file_id, CASE WHEN record_no = 0 THEN 'header' WHEN len(written) = 7 THEN 'accepted'
+                         ELSE 'rejected' END AS verdict,
+           count(*) AS count
+    FROM export_records LEFT JOIN {JUDGED_RECORDS} USING (file_id, record_no) GROUP BY ALL
+"""
+
+
 def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export records that cannot be published, with the reason, and return them."""
     quarantine = publishing.quarantine_table(scratch_store(spark))
@@ -161,6 +176,20 @@ EXPORT_DELIVERY_SQL = f"""
 """
 
 
+def stream_log_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into the archive, and show how far each partition has been taken in."""
+    archive = Archive(scratch_store(spark))
+    await_all(start_archiving(Dataset(spark, data_dir).log, archive, scratch_runner(spark)))
+    return archive.log_coverage()
+
+
+LOG_COVERAGE_SQL = """
+    SELECT log_partition, count(*) AS entry_count, min(log_offset) AS first_offset,
+           max(log_offset) AS last_offset
+    FROM message_log GROUP BY log_partition
+"""
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the log into a clean and a dead-letter table, and list the dead letters."""
     letters = DeadLetters(scratch_store(spark))

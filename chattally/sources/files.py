@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,44 +19,42 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._hadoop_path)
 
     def create(self) -> Folder:
-        file_system, path = self._resolve()
-        if not file_system.mkdirs(path):
+        if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
         return self
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names inside the folder that start with ``prefix``; none if it is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        statuses = self._file_system.listStatus(self._hadoop_path)
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if name.startswith(prefix))
 
     def size(self) -> int:
         """The bytes in all files at or below the path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, which makes all of its files appear at ``target`` at once."""
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller created in this run."""
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        self._file_system.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
         """Like ``remove``, but when the Spark application ends."""
-        file_system, path = self._resolve()
-        file_system.deleteOnExit(path)
+        self._file_system.deleteOnExit(self._hadoop_path)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,4 +1,4 @@
-"""Streams at the entrance: export files into the log, and faulty log entries out of the way."""
+"""Streams at the entrance: export files into the log, and the log into tables of messages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.functions.delimited import STANDARD, CsvDialect
+from chattally.jobs.archive import Archive
 from chattally.jobs.publishing import log_entries, quarantine_records
 from chattally.operators.payloads import decode, fault
 from chattally.schemas import EXPORT_RECORD, LOG_POSITION, MESSAGE
@@ -55,6 +56,11 @@ class ExportPublisher:
         return runner.start("publishing", arrivals, publish)
 
 
+def start_archiving(log: MessageLog, archive: Archive, runner: Runner) -> StreamingQuery:
+    """Append every log entry to the archive, decoded and exactly once."""
+    return runner.start("archive", log.stream(), archive.append_entries)
+
+
 class DeadLetters:
     """Puts every log entry in exactly one of two tables: decoded, or raw with its fault."""
 
