@@ -30,6 +30,7 @@ from chattally.streaming.event_time import LateMessages, WindowedActivity
 from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
 from chattally.streaming.moderation import FloodAlerts, MentionAnswers
 from chattally.streaming.runner import Runner, await_all
+from chattally.workspace import materialize
 
 _SHOWN_ROWS = 100
 
@@ -44,9 +45,8 @@ _MONITORS = {
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV exports to the log and quarantine their faulty records."""
-    dialect, quarantine = _dialect(args), quarantine_table(_store(spark, args))
-    records = read_export_files(spark, args.exports, dialect)
-    print(publish_records(records, open_log(spark, args.log), quarantine, dialect))
+    log, quarantine = open_log(spark, args.log), quarantine_table(_store(spark, args))
+    print(publish_records(_export_records(spark, args), log, quarantine, _dialect(args)))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +97,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Publish, count and show the dashboard in one go."""
     report = application.run(
-        read_export_files(spark, args.exports, _dialect(args)),
+        _export_records(spark, args),
         read_stop_words(spark, args.stop_words),
         read_member_files(spark, args.members),
         open_log(spark, args.log),
@@ -214,6 +214,10 @@ def _dialect(args: Namespace) -> CsvDialect:
     return CsvDialect(args.charset, args.escape, "\r\n" if args.crlf else "\n")
 
 
+def _export_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return materialize(read_export_files(spark, args.exports, _dialect(args)))
+
+
 def _store(spark: SparkSession, args: Namespace) -> Store:
     return Store(spark, args.tables, args.table_format)
 

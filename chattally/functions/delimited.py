@@ -1,8 +1,8 @@
 """Fields and records of CSV exports and member files.
 
-Spark's CSV reader repairs bad quoting silently and cannot say how wide a rejected record was.
-These expressions keep both facts. Their quantifiers are possessive, so a field of any length is
-matched in linear time and without recursion.
+Spark's CSV parser repairs bad quoting silently, cannot say how wide a rejected record was and
+misreads some rare characters. These expressions are exact. Their quantifiers are possessive, so a
+field of any length is matched in linear time and without recursion.
 """
 
 from __future__ import annotations
@@ -40,17 +40,23 @@ class CsvDialect:
     def field_count(self, record: Column) -> Column:
         """The number of fields in a record, null if its quoting is invalid."""
         valid = record.rlike(rf"(?s)\A{self._field}(?:,{self._field})*+\z")
-        return F.when(valid, F.size(self._written_fields(record)))
-
-    def fields(self, record: Column) -> Column:
-        """The values in a validly quoted record, unquoted but otherwise untouched."""
-        escape = re.escape(self.escape)
-
-        def value(field: Column) -> Column:
-            unescaped = F.regexp_replace(_inside_quotes(field), f'{escape}(["{escape}])', "$1")
-            return F.when(_is_quoted(field), unescaped).otherwise(field)
-
-        return F.transform(self._written_fields(record), value)
+        return F.when(valid, F.size(self.written_fields(record)))
+
+    def written_fields(self, record: Column) -> Column:
+        """The fields of a validly quoted record, with their quotes."""
+        terminated = F.concat(record, F.lit(","))
+        matched = F.regexp_extract_all(terminated, F.lit(f"(?s)({self._field}),"), 1)
+        return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+    def value(self, field: Column) -> Column:
+        """A written field without its quoting, and otherwise untouched."""
+        escape, inside = re.escape(self.escape), _inside_quotes(field)
+        unescaped = F.regexp_replace(inside, f'{escape}(["{escape}])', "$1")
+        return (
+            F.when(~_is_quoted(field), field)
+            .when(inside.contains(self.escape), unescaped)
+            .otherwise(inside)
+        )
 
     def text(self, content: Column) -> Column:
         """Bytes in the dialect's charset as a string; malformed UTF-8 becomes U+FFFD."""
@@ -83,9 +89,6 @@ class CsvDialect:
             return rf'(?>"{self._quoted_text}"|[^",\r\n]*+)'
         return f'(?>"{self._quoted_text}"|(?!"))[^,]*+'
 
-    def _written_fields(self, record: Column) -> Column:
-        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"(?s)({self._field}),"), 1)
-
 
 STANDARD = CsvDialect()
 LEGACY = CsvDialect(charset="ISO-8859-1", escape="\\", line_end="\r\n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chattally.functions.times import utc_month
 from chattally.jobs.count_tables import CountTables
 from chattally.operators.payloads import decode
-from chattally.operators.reconcile import missing_messages
+from chattally.operators.reconcile import exported_copies, missing_copies
 from chattally.schemas import LOG_POSITION, LOG_POSITION_COLUMNS, MESSAGE, MESSAGE_COLUMNS
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
@@ -49,8 +49,14 @@ class Archive:
         )
 
     def merge_exports(self, exported: DataFrame) -> None:
-        """Add accepted export records, except those held already or exported twice."""
-        self.append(missing_messages(exported, self.read()))
+        """Add accepted export records, except those held already or exported twice.
+
+        Only the months that the exports cover are read from the archive.
+        """
+        due = materialize(exported_copies(exported))
+        months = [row[0] for row in due.select(utc_month("sent_at")).distinct().collect()]
+        covered = self.read().where(F.col("month").isin(months) | F.col("month").isNull())
+        self.append(missing_copies(due, covered))
 
     def erase(self, user_ids: DataFrame, counts: CountTables, stop_words: DataFrame) -> DataFrame:
         """Delete these users' messages and take them out of the counts; return the changed counts.
@@ -61,7 +67,7 @@ class Archive:
         user_ids = materialize(user_ids)
         messages = self.read()
         erasure = Batch("erasure", self._table.version())
-        erased = messages.join(user_ids, "user_id", "left_semi")
+        erased = materialize(messages.join(user_ids, "user_id", "left_semi"))
         changes = counts.subtract(erased, stop_words, erasure)
         self._table.overwrite(messages.join(user_ids, "user_id", "left_anti"))
         for folder in self._table.purge():

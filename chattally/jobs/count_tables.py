@@ -101,11 +101,7 @@ def add_increments(table: KeyedTable, increments: DataFrame) -> DataFrame:
 def _merge_and_report(
     table: KeyedTable, incoming: DataFrame, merge: Callable[[DataFrame], None], matched: str
 ) -> DataFrame:
-    incoming = materialize(incoming)
-    outcomes = materialize(
-        merge_outcomes(table.read(), incoming, table.keys, F.lit(matched)).select(
-            *table.keys, F.col("stored.count").alias("previous_count"), "outcome"
-        )
-    )
-    merge(incoming)
-    return null_safe_join(table.read(), outcomes, table.keys, "left")
+    outcomes = materialize(merge_outcomes(table.read(), incoming, table.keys, F.lit(matched)))
+    merge(outcomes.dropna(subset="incoming").select(*table.keys, "incoming.*"))
+    pasts = outcomes.select(*table.keys, F.col("stored.count").alias("previous_count"), "outcome")
+    return null_safe_join(table.read(), pasts, table.keys, "left")

@@ -27,12 +27,9 @@ def member_table(store: Store) -> KeyedTable:
 
 def merge_members(table: KeyedTable, members: DataFrame) -> DataFrame:
     """Upsert a member export, whose rows win whole; return the table with each ``outcome``."""
-    incoming = materialize(current_members(members))
     matched = F.when(F.col("stored") == F.col("incoming"), "unchanged").otherwise("updated")
-    outcomes = materialize(
-        merge_outcomes(table.read(), incoming, ["member_id"], matched).select(
-            "member_id", "outcome"
-        )
-    )
-    table.upsert(incoming)
-    return table.read().join(outcomes, "member_id", "left")
+    incoming = current_members(members)
+    outcomes = materialize(merge_outcomes(table.read(), incoming, ["member_id"], matched))
+    changed = outcomes.where(F.col("outcome").isin("inserted", "updated"))
+    table.upsert(changed.select("member_id", "incoming.*"))
+    return table.read().join(outcomes.select("member_id", "outcome"), "member_id", "left")

@@ -73,7 +73,7 @@ def publish_records(
 ) -> RecordTally:
     """Quarantine the faulty records and append the others to the log, without a shuffle.
 
-    Read and write errors reach the caller.
+    ``records`` is read twice, so it should be stored. Read and write errors reach the caller.
     """
     tally = quarantine_records(records, quarantine, dialect)
     log.publish(log_entries(records, dialect))

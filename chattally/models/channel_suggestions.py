@@ -6,12 +6,11 @@ of weights that is learned by counting and applied by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattally.functions.text import digest, filled, words
+from chattally.functions.text import filled, words
 from chattally.models.evaluation import report_quality, split_newest_delivery
-from chattally.operators.joins import skew_join
 from chattally.operators.ranking import most_first, top_per_group
 from chattally.operators.words import drop_stop_words
 from chattally.sources.store import Store
@@ -31,43 +30,42 @@ def train(
     A word is evidence for a channel only if ``min_share`` of its uses, shrunk towards the prior
     by ``smoothing`` uses, fall there. That selection keeps the model sparse.
     """
-    channel_sizes = materialize(messages.groupBy("server_id", "channel").count())
-    priors = _with_total(channel_sizes, ["server_id"]).select(
-        "server_id", "channel", (F.col("count") / F.col("total")).alias("prior")
-    )
-    uses = materialize(
+    channel_sizes = messages.groupBy("server_id", "channel").count()
+    prior = F.col("count") / F.sum("count").over(Window.partitionBy("server_id"))
+    priors = materialize(channel_sizes.select("server_id", "channel", prior.alias("prior")))
+    uses_in_server = F.sum("count").over(Window.partitionBy("server_id", "word"))
+    share = (F.col("count") + smoothing * F.col("prior")) / (F.col("uses") + smoothing)
+    evidence = (
         messages.withColumn("word", F.explode(F.array_distinct(words("message"))))
         .transform(drop_stop_words, stop_words)
         .groupBy("server_id", "word", "channel")
         .count()
-    )
-    prior = F.col("prior")
-    share = (F.col("count") + smoothing * prior) / (F.col("total") + smoothing)
-    evidence = (
-        skew_join(_with_total(uses, ["server_id", "word"]), priors, ["server_id", "channel"])
-        .where((share >= min_share) & (share > prior))
-        .select("server_id", "word", "channel", F.log(prior), F.log(share / prior))
+        .withColumn("uses", uses_in_server)
+        .join(priors, ["server_id", "channel"])
+        .where((share >= min_share) & (share > F.col("prior")))
+        .select("server_id", "word", "channel", F.log("prior"), F.log(share / F.col("prior")))
     )
     busiest = top_per_group(priors, ["server_id"], most_first("prior", "channel"), 1)
-    fallback = busiest.select("server_id", F.lit(_ANY_TEXT), "channel", F.log(prior), F.lit(0.0))
+    fallback = busiest.select("server_id", F.lit(_ANY_TEXT), "channel", F.log("prior"), F.lit(0.0))
     return evidence.union(fallback).toDF("server_id", "word", "channel", "log_prior", "weight")
 
 
 def predict(weights: DataFrame, messages: DataFrame) -> DataFrame:
     """Add ``suggested_channel`` to the messages of known servers. Equal texts are scored once."""
-    text = ["server_id", "text"]
-    messages = messages.withColumn("text", digest("message"))
+    text = ["server_id", "message"]
+    different = messages.select(*text).distinct()
+    texts = materialize(different.withColumn("text_no", F.monotonically_increasing_id()))
     features = F.array_append(F.array_distinct(words("message")), _ANY_TEXT)
     scores = (
-        messages.select(*text, "message")
-        .distinct()
-        .select(*text, F.explode(features).alias("word"))
+        texts.select("text_no", "server_id", F.explode(features).alias("word"))
         .join(weights, ["server_id", "word"])
-        .groupBy(*text, F.col("channel").alias("suggested_channel"))
+        .groupBy("text_no", F.col("channel").alias("suggested_channel"))
         .agg(F.round(F.max("log_prior") + F.sum("weight"), 9).alias("score"))
     )
-    best = top_per_group(scores, text, most_first("score", "suggested_channel"), 1)
-    return skew_join(messages, best.select(*text, "suggested_channel"), text).drop("text")
+    best = top_per_group(scores, ["text_no"], most_first("score", "suggested_channel"), 1)
+    return messages.join(texts.join(best, "text_no"), text).select(
+        *messages.columns, "suggested_channel"
+    )
 
 
 def suggest_channels(messages: DataFrame, stop_words: DataFrame, store: Store) -> DataFrame:
@@ -89,7 +87,3 @@ def suggest_channels(messages: DataFrame, stop_words: DataFrame, store: Store) -
     )
     report_quality(store, MODEL, quality.first().asDict())
     return suggestions
-
-
-def _with_total(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return skew_join(counts, counts.groupBy(*keys).agg(F.sum("count").alias("total")), keys)

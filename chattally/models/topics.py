@@ -23,6 +23,8 @@ from chattally.workspace import materialize
 
 MODEL = "topic_model"
 _DOCUMENT = ["server_id", "channel", "month"]
+_STEPS = 20
+_MIN_STEP_DOCUMENTS = 1_000
 _TOPIC_MIX = (
     "server_id string, channel string, month string, topic_id int, share double, top_words string"
 )
@@ -32,7 +34,7 @@ def discover_topics(
     messages: DataFrame,
     stop_words: DataFrame,
     store: Store,
-    k: int = 12,
+    k: int = 20,
     vocabulary_size: int = 2_000,
 ) -> DataFrame:
     """Each channel's monthly ``share`` of ``k`` topics, which are described by their top words.
@@ -40,60 +42,61 @@ def discover_topics(
     The model is saved. A channel's month without any word of the model has an even mix.
     """
     placed = messages.where(filled("server_id", "channel") & F.col("sent_at").isNotNull())
-    keep = ["server_id", "channel", utc_month("sent_at").alias("month")]
-    counts = materialize(message_words(placed, stop_words, keep).groupBy(*_DOCUMENT, "word").count())
-    vocabulary = materialize(_topical_words(counts, vocabulary_size))
-    terms = vocabulary.count()
-    mixes = store.table("topic_mixes", _TOPIC_MIX)
-    if not terms:
-        return mixes.read().limit(0)
-
-    documents = materialize(_documents(counts, vocabulary, terms))
-    lda = LDA(k=k, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=0)
-    model = lda.setOptimizeDocConcentration(False).fit(documents)
+    words = message_words(placed.withColumn("month", utc_month("sent_at")), stop_words, _DOCUMENT)
+    counts = materialize(words.groupBy(*_DOCUMENT, "word").count())
+    sizes = materialize(counts.groupBy(*_DOCUMENT).agg(F.sum("count").alias("size")))
+    document_count, word_count = sizes.agg(F.count("*"), F.sum("size")).first()
+    if not document_count:
+        return store.spark.createDataFrame([], _TOPIC_MIX)
+
+    vocabulary = materialize(_topical_words(counts, sizes, word_count, vocabulary_size))
+    documents = materialize(_documents(counts, sizes, vocabulary))
+    model = _fit(documents, document_count, k)
     model.save(store.new_model_path(MODEL))
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    mixes.overwrite(
+    return (
         model.transform(documents)
         .select(*_DOCUMENT, shares)
         .withColumn("share", F.coalesce(F.nullifzero("share"), F.lit(1 / k)))
         .join(_top_words(model, vocabulary), "topic_id")
+        .select(*_DOCUMENT, "topic_id", "share", "top_words")
     )
-    return mixes.read()
 
 
-def _topical_words(counts: DataFrame, size: int) -> DataFrame:
-    """The words that say most about the channel they stand in, numbered as ``term`` from 0.
+def _topical_words(counts: DataFrame, sizes: DataFrame, word_count: int, k: int) -> DataFrame:
+    """The model's features: the words that say most about a document, as ``term`` from 0.
 
-    A word's worth is its G statistic against an even spread over the channels. Words that are
-    merely common would otherwise lead every topic.
+    A topical word repeats within documents more often than an even spread would make it (the
+    Potthoff-Whittinghill ratio). Words that are merely common would otherwise lead every topic.
     """
-    channel = ["server_id", "channel"]
-    in_channel = counts.groupBy(*channel, "word").agg(F.sum("count").alias("count"))
-    channel_sizes = counts.groupBy(*channel).agg(F.sum("count").alias("channel_size"))
-    all_words = counts.agg(F.sum("count")).scalar()
-    uses = F.col("uses")
-    worth = (
-        skew_join(in_channel, channel_sizes, channel)
-        .groupBy("word")
-        .agg(
-            F.sum("count").alias("uses"),
-            F.sum(F.col("count") * F.log(F.col("count") / F.col("channel_size"))).alias("fit"),
-        )
-        .withColumn("worth", F.round(F.col("fit") - uses * F.log(uses / all_words), 6))
-    )
-    leaders = top_rows(worth, most_first("worth", "word"), size)
+    uses, count = F.sum("count"), F.col("count")
+    repeats = F.sum(count / F.col("size") * (count - 1))
+    clumping = F.greatest(repeats / (uses / word_count * uses), F.lit(1.0))
+    worth = uses * F.log(clumping / 2)
+    rated = counts.join(sizes, _DOCUMENT).groupBy("word").agg(F.round(worth, 6).alias("worth"))
+    leaders = top_rows(rated, most_first("worth", "word"), k)
     return leaders.select("word", (F.col("place") - 1).alias("term"))
 
 
-def _documents(counts: DataFrame, vocabulary: DataFrame, terms: int) -> DataFrame:
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", F.col("count").cast("double")))
-    return (
-        counts.join(vocabulary, "word", "left")
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(entry.cast("struct<term int, uses double>"))).alias("bag"))
-        .select(*_DOCUMENT, _sparse_vector(terms, F.col("bag.term"), F.col("bag.uses")))
-    )
+def _documents(counts: DataFrame, sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    bag = F.sort_array(F.collect_list(F.struct("term", "count")))
+    bags = counts.join(vocabulary, "word").groupBy(*_DOCUMENT).agg(bag.alias("bag"))
+    terms, uses = (F.coalesce(f"bag.{field}", F.array()) for field in ("term", "count"))
+    features = _sparse_vector(vocabulary.count(), terms, uses)
+    return sizes.join(bags, _DOCUMENT, "left").select(*_DOCUMENT, features)
+
+
+def _fit(documents: DataFrame, document_count: int, k: int) -> LDAModel:
+    """Online variational Bayes. The steps add up to one pass over a large corpus."""
+    step_share = min(1.0, max(1 / _STEPS, _MIN_STEP_DOCUMENTS / document_count))
+    return LDA(
+        k=k,
+        maxIter=_STEPS,
+        subsamplingRate=step_share,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=0,
+    ).fit(documents)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

@@ -89,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _compose(renamings)
 
 
-def communities(edges: DataFrame, max_levels: int = 3, max_sweeps: int = 6) -> DataFrame:
+def communities(edges: DataFrame, max_levels: int = 3, max_sweeps: int = 4) -> DataFrame:
     """A ``label`` for each ``node`` such that nodes of one label are unusually well connected.
 
     The Louvain method (Blondel and others, 2008), with direction ignored: nodes move to the

@@ -36,19 +36,23 @@ def export_delivery(exported: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def missing_messages(exported: DataFrame, archived: DataFrame) -> DataFrame:
-    """The exported messages to add to the archive, one row per missing copy.
+def exported_copies(exported: DataFrame) -> DataFrame:
+    """Each different exported message, with the number of copies that are ``due`` in the archive.
 
     Equal records within a file are separate messages, while equal records in two files are the
     same ones exported twice. So a message is due as often as any one file holds it.
     """
-    due = (
+    return (
         exported.withColumn("sent_at", parse_instant(F.col("date_text")))
         .groupBy("file_id", *MESSAGE_COLUMNS)
         .count()
         .groupBy(*MESSAGE_COLUMNS)
         .agg(F.max("count").alias("due"))
     )
+
+
+def missing_copies(due: DataFrame, archived: DataFrame) -> DataFrame:
+    """One row for each of the ``exported_copies`` that the archive lacks."""
     content = row_digest(F.unix_micros("sent_at").cast("string"), *MESSAGE_COLUMNS[1:])
     held = archived.groupBy(content.alias("content")).agg(F.count("*").alias("held"))
     compared = due.withColumn("content", content).join(held, "content", "left")

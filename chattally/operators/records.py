@@ -26,14 +26,11 @@ def verdict(dialect: CsvDialect = STANDARD) -> Column:
 
 def accepted(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The records of seven validly quoted fields, bound by position to the export columns."""
+    values = (dialect.value(F.get("fields", i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS))
     return (
         records.where(verdict(dialect) == "accepted")
-        .withColumn("fields", dialect.fields(F.col("record_text")))
-        .select(
-            "file_id",
-            "record_no",
-            *(F.get("fields", index).alias(name) for index, name in enumerate(EXPORT_COLUMNS)),
-        )
+        .withColumn("fields", dialect.written_fields(F.col("record_text")))
+        .select("file_id", "record_no", *values)
     )
 
 

@@ -5,7 +5,7 @@ The month table has one row per calendar month, so windows over all of it stay t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.times import month_part, year_part
@@ -43,23 +43,28 @@ def monthly_series(month_counts: DataFrame) -> DataFrame:
 
 def available_years(month_counts: DataFrame) -> DataFrame:
     """The years that have messages, in order. The latest is the default."""
-    is_latest = F.lead("year").over(Window.orderBy("year")).isNull()
-    return _years(month_counts).withColumn("is_default", is_latest)
+    years = split_year_month(month_counts).select("year").dropna().distinct()
+    return years.withColumn("is_default", F.lead("year").over(Window.orderBy("year")).isNull())
 
 
 def months_of_year(month_counts: DataFrame, year: int | None = None) -> DataFrame:
     """The months with messages in one year, by default the latest."""
-    return split_year_month(month_counts).join(_chosen(month_counts, year), "year", "left_semi")
+    chosen = F.max("year").over(Window.partitionBy()) if year is None else F.lit(f"{year:04d}")
+    months = split_year_month(month_counts).withColumn("chosen", chosen)
+    return months.where(F.col("year") == F.col("chosen")).drop("chosen")
 
 
 def full_years(month_counts: DataFrame) -> DataFrame:
     """Twelve rows for every year that has messages, with 0 for silent months."""
-    return _twelve_months(_years(month_counts), month_counts)
+    return _twelve_months(split_year_month(month_counts).dropna().groupBy("year"), F.col("year"))
 
 
 def year_activity(month_counts: DataFrame, year: int | None = None) -> DataFrame:
     """The twelve months of a year, in order; by default the latest year, if there is any."""
-    return _twelve_months(_chosen(month_counts, year), month_counts).orderBy("month").limit(12)
+    months = months_of_year(month_counts, year)
+    if year is None:
+        return _twelve_months(months.groupBy("year"), F.col("year"))
+    return _twelve_months(months.groupBy(), F.lit(f"{year:04d}"))
 
 
 def dashboard(
@@ -83,20 +88,10 @@ def dashboard(
     )
 
 
-def _years(month_counts: DataFrame) -> DataFrame:
-    return split_year_month(month_counts).select("year").dropna().distinct()
-
-
-def _chosen(month_counts: DataFrame, year: int | None) -> DataFrame:
-    if year is None:
-        return month_counts.agg(year_part(F.max("month")).alias("year")).dropna()
-    return month_counts.sparkSession.range(0, 1, 1, 1).select(F.lit(f"{year:04d}").alias("year"))
+def _twelve_months(years: GroupedData, year: Column) -> DataFrame:
+    def month(number: str) -> Column:
+        count = F.sum(F.when(F.col("month") == number, F.col("count")))
+        return F.struct(F.lit(number).alias("month"), F.zeroifnull(count).alias("count"))
 
-
-def _twelve_months(years: DataFrame, month_counts: DataFrame) -> DataFrame:
-    months = F.lit([f"{month:02d}" for month in range(1, 13)])
-    return (
-        years.withColumn("month", F.explode(months))
-        .join(split_year_month(month_counts), ["year", "month"], "left")
-        .fillna(0, ["count"])
-    )
+    calendar = F.array(*(month(f"{number:02d}") for number in range(1, 13)))
+    return years.agg(calendar.alias("calendar")).select(year.alias("year"), F.inline("calendar"))

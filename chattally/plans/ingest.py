@@ -24,6 +24,7 @@ from chattally.sources.exports import split_files
 from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
 from chattally.streaming.replay import Deliveries
 from chattally.streaming.runner import await_all
+from chattally.workspace import materialize
 
 
 def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ PUBLISHED_EXPORTS_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM {ACCEPTED_RECO
 
 def publish_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``publish_exports``, for whole ISO-8859-1 files with backslash escapes."""
-    files = Dataset(spark, data_dir).legacy_exports
-    return _publish_and_read_back(split_files(files, LEGACY), LEGACY)
+    exported = split_files(Dataset(spark, data_dir).legacy_exports, LEGACY)
+    return _publish_and_read_back(materialize(exported), LEGACY)
 
 
 _LEGACY_FIELD = r'(?:"(?:[^"\\]|\\.)*"|[^",\r][^,\r]*|)'

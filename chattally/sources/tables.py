@@ -128,9 +128,11 @@ class AppendTable(_Table):
         """The rows as they stand now, none if the table is absent."""
         return self._scan(self._current_writes())
 
-    def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that one batch appended."""
-        return self._scan([write for write in self._writes() if write.batch == str(batch)])
+    def split_at(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """The rows that were there before a batch, and the rows that it appended."""
+        writes = self._current_writes()
+        position = [write.batch for write in writes].index(str(batch))
+        return self._scan(writes[:position]), self._scan([writes[position]])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows.to(self._schema), "append", batch)

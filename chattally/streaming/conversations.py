@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from chattally.functions.times import MINUTE, micros, micros_between, slot_numbe
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import cached
+from chattally.workspace import temporary_tables
 
 _CHANNEL = ["server_id", "channel"]
 _KEY = [*_CHANNEL, "started_at"]
@@ -38,6 +38,7 @@ class Conversations:
         totals = "ended_at timestamp, message_count bigint, user_count bigint"
         self._conversations = store.keyed_table("conversations", f"{key}, {totals}", _KEY)
         self._participants = store.table("participants", f"{key}, user_id string")
+        self._spark = store.spark
         self._max_gap = max_gap
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
@@ -45,9 +46,12 @@ class Conversations:
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
         """Merge one batch. Participants are written first, so it can be repeated after a crash."""
-        with cached(self._turns(messages)) as turns, cached(self._pieces(turns)) as pieces:
-            self._participants.append(self._new_participants(turns, pieces), batch)
-            self._conversations.upsert(self._changes(pieces), batch)
+        with temporary_tables(self._spark) as materialize:
+            turns = materialize(self._turns(messages))
+            pieces = materialize(self._pieces(turns))
+            self._participants.append(self._unfiled_participants(turns, pieces), batch)
+            _, newly_filed = self._participants.split_at(batch)
+            self._conversations.upsert(_changes(pieces, newly_filed), batch)
 
     def read(self) -> DataFrame:
         return self._conversations.read()
@@ -71,35 +75,32 @@ class Conversations:
         """
         gap = micros(self._max_gap)
         slots = turns.groupBy(*_CHANNEL, "slot").agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("message_count").alias("message_count"),
+            F.min("started_at").alias("started_at"), *_end_and_size()
         )
         earliest = turns.groupBy(*_CHANNEL).agg(F.min("started_at").alias("earliest"))
         within_reach = (
             self._conversations.read()
             .join(earliest, _CHANNEL)
             .where(micros_between("ended_at", "earliest") <= gap)
-            .select(*_KEY, "ended_at", "message_count")
+            .drop("earliest")
         )
         in_order = Window.partitionBy(*_CHANNEL).orderBy("started_at", "slot")
         ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(micros_between(ended_before, "started_at") > gap, F.lit(True))
+        continues = micros_between(ended_before, "started_at") <= gap
         return (
             slots.unionByName(within_reach, allowMissingColumns=True)
-            .withColumn("opens", opens)
-            .withColumn("merged_start", F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_order))
+            .withColumn("opened_at", F.when(continues, None).otherwise(F.col("started_at")))
+            .withColumn("merged_start", F.max("opened_at").over(in_order))
             .withColumn("new_slots", F.count("slot").over(Window.partitionBy(*_MERGED_KEY)))
             .where(F.col("new_slots") > 0)
+            .drop("opened_at", "new_slots")
         )
 
-    def _new_participants(self, turns: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _unfiled_participants(self, turns: DataFrame, pieces: DataFrame) -> DataFrame:
         """Everyone in a changed conversation who is not yet filed under its new start."""
-        slots = pieces.select(*_MERGED_KEY, "slot")
-        stored = pieces.where(F.col("slot").isNull()).select(*_MERGED_KEY, "started_at")
+        arrived = turns.where(filled("user_id")).join(pieces, [*_CHANNEL, "slot"])
+        known = self._participants.read().join(_stored(pieces), _KEY)
         is_filed = F.col("started_at") == F.col("merged_start")
-        arrived = turns.where(filled("user_id")).join(slots, [*_CHANNEL, "slot"])
-        known = self._participants.read().join(stored, _KEY)
         return (
             arrived.select(*_MERGED_KEY, "user_id", F.lit(False).alias("is_filed"))
             .unionByName(known.select(*_MERGED_KEY, "user_id", is_filed.alias("is_filed")))
@@ -109,27 +110,24 @@ class Conversations:
             .withColumnRenamed("merged_start", "started_at")
         )
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The merged conversations, and deletions for the stored ones that they absorb."""
-        merged = (
-            pieces.groupBy(*_MERGED_KEY)
-            .agg(F.max("ended_at").alias("ended_at"), F.sum("message_count").alias("message_count"))
-            .withColumnRenamed("merged_start", "started_at")
-        )
-        user_counts = (
-            self._participants.read()
-            .join(pieces.where("opens"), _KEY, "left_semi")
-            .groupBy(*_KEY)
-            .agg(F.count("*").alias("user_count"))
-        )
-        absorbed = pieces.where(
-            F.col("slot").isNull() & (F.col("started_at") != F.col("merged_start"))
-        )
-        return (
-            merged.join(user_counts, _KEY, "left")
-            .fillna(0, ["user_count"])
-            .withColumn("is_deleted", F.lit(False))
-            .unionByName(
-                absorbed.select(*_KEY, F.lit(True).alias("is_deleted")), allowMissingColumns=True
-            )
-        )
+
+def _changes(pieces: DataFrame, newly_filed: DataFrame) -> DataFrame:
+    """The merged conversations. A stored start that is left without messages is deleted."""
+    moved = pieces.select(
+        *_CHANNEL, F.col("merged_start").alias("started_at"), "ended_at", "message_count"
+    )
+    users = _stored(pieces).select(*_KEY, "user_count").union(newly_filed.select(*_KEY, F.lit(1)))
+    return (
+        moved.unionByName(users, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(*_end_and_size(), F.zeroifnull(F.sum("user_count")).alias("user_count"))
+        .withColumn("is_deleted", F.col("message_count").isNull())
+    )
+
+
+def _stored(pieces: DataFrame) -> DataFrame:
+    return pieces.where(F.col("slot").isNull())
+
+
+def _end_and_size() -> list[Column]:
+    return [F.max("ended_at").alias("ended_at"), F.sum("message_count").alias("message_count")]

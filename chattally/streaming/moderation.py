@@ -1,64 +1,80 @@
 """Flood alerts and unanswered mentions, exact for messages of any lateness.
 
 With no limit on lateness, stream state would grow with every message. These jobs keep a narrow
-trace of each message in a table instead, and a batch looks up only the days and keys it touches.
+trace of each message in a table instead, and recompute only the part that a batch touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chattally.functions.markup import mentioned_ids
 from chattally.functions.text import digest, filled
-from chattally.functions.times import DAY, MINUTE, day_number, micros, micros_between, slot_number
-from chattally.operators.content import mentions
-from chattally.operators.series import slice_of, slices_within
+from chattally.functions.times import DAY, MINUTE, micros, micros_between, slot_number
+from chattally.operators.series import SLICE, slice_of, slices_within
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import cached
+
+
+class _Trace:
+    """Stored rows in cells that can be judged on their own: one per key and ``slot`` of time."""
+
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], slot: timedelta):
+        self._table = store.table(name, f"day int, slot bigint, {schema}")
+        self._slots_per_day = DAY / slot
+        self.cell = [*keys, "slot"]
+
+    def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Store a batch's rows, and return them together with all earlier rows of their cells.
+
+        Files are sorted by day, so Parquet statistics skip the days that the batch leaves alone.
+        """
+        dated = rows.withColumn("day", F.floor(F.col("slot") / self._slots_per_day))
+        self._table.append(dated.sortWithinPartitions("day"), batch)
+        earlier, added = self._table.split_at(batch)
+        days = [str(row.day) for row in added.select("day").distinct().collect()]
+        nearby = earlier.where(f"day IN ({', '.join(days) or 'NULL'})")
+        return added.unionByName(nearby.join(added, self.cell, "left_semi"))
 
 
 class FloodAlerts:
     """One alert per user, server and clock minute with at least ``threshold`` messages."""
 
     COLUMNS = ("server_id", "user_id", "sent_at", "message")
-    _MINUTE = ["server_id", "user_id", "minute_start"]
 
     def __init__(self, store: Store, threshold: int = 10):
-        minute = "server_id string, user_id string, minute_start timestamp"
-        self._texts = store.table("minute_texts", f"day int, {minute}, text binary, count bigint")
-        self._alerts = store.keyed_table(
-            "flood_alerts", f"{minute}, message_count bigint, distinct_texts bigint", self._MINUTE
-        )
+        author, keys = "server_id string, user_id string", ["server_id", "user_id"]
+        alert = f"{author}, minute_start timestamp, message_count bigint, distinct_texts bigint"
+        texts = f"{author}, text binary, count bigint"
+        self._texts = _Trace(store, "minute_texts", texts, keys, MINUTE)
+        self._alerts = store.keyed_table("flood_alerts", alert, [*keys, "minute_start"])
         self._threshold = threshold
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
         return runner.start("flood_alerts", messages.select(*self.COLUMNS), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        minute_start = F.timestamp_seconds(slot_number("sent_at", MINUTE) * MINUTE.seconds)
         texts = (
             messages.where(filled("server_id", "user_id") & F.col("sent_at").isNotNull())
-            .withColumns({"minute_start": minute_start, "text": digest("message")})
-            .groupBy(*self._MINUTE, "text")
+            .withColumns({"slot": slot_number("sent_at", MINUTE), "text": digest("message")})
+            .groupBy(*self._texts.cell, "text")
             .count()
         )
-        self._texts.append(_sorted_by_day(texts, "minute_start"), batch)
-        new_texts = self._texts.read_batch(batch)
         alerts = (
-            self._texts.read()
-            .where(_on_days_of(new_texts))
-            .join(new_texts, self._MINUTE, "left_semi")
-            .groupBy(*self._MINUTE)
+            self._texts.add(texts, batch)
+            .groupBy(*self._texts.cell)
             .agg(
                 F.sum("count").alias("message_count"),
                 F.count_distinct("text").alias("distinct_texts"),
             )
             .where(F.col("message_count") >= self._threshold)
+            .withColumn("minute_start", F.timestamp_micros(F.col("slot") * micros(MINUTE)))
         )
         self._alerts.upsert(alerts, batch)
 
@@ -69,22 +85,21 @@ class FloodAlerts:
 class MentionAnswers:
     """Each mention with the time of the mentioned user's next message in the channel, if prompt.
 
-    The table keeps the earliest answer that any batch has found, so it does not matter whether
-    the mention or the answer arrives first.
+    Every user has a timeline per channel that holds their own messages and the mentions of them.
+    Read backwards, it gives each mention its answer without forming any pairs.
     """
 
     COLUMNS = ("server_id", "channel", "user_id", "sent_at", "message")
-    _MENTION = ["server_id", "channel", "user_id", "mentioned_id", "sent_at"]
-    _ADDRESS = ["server_id", "channel", "mentioned_id"]
 
     def __init__(self, store: Store, patience: timedelta = 10 * MINUTE):
-        post = "day int, server_id string, channel string, user_id string, sent_at timestamp"
-        self._posts = store.table("posts", post)
-        self._mentions = store.keyed_table(
-            "mention_answers",
-            f"{post}, mentioned_id string, answered_at timestamp",
-            ["day", *self._MENTION],
-            {"answered_at": "min"},
+        timeline = ["server_id", "channel", "mentioned_id"]
+        event = (
+            "server_id string, channel string, user_id string, mentioned_id string, "
+            "sent_at timestamp"
+        )
+        self._timelines = _Trace(store, "mention_timelines", event, timeline, SLICE)
+        self._answers = store.keyed_table(
+            "mention_answers", f"{event}, answered_at timestamp", [*timeline, "user_id", "sent_at"]
         )
         self._patience = patience
 
@@ -92,62 +107,32 @@ class MentionAnswers:
         return runner.start("mention_answers", messages.select(*self.COLUMNS), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        usable = filled("server_id", "channel", "user_id") & F.col("sent_at").isNotNull()
-        with cached(messages.where(usable)) as messages:
-            posts = messages.drop("message").distinct()
-            self._posts.append(_sorted_by_day(posts, "sent_at"), batch)
-            new_posts = self._posts.read_batch(batch)
-            nearby = _on_days_of(new_posts, margin=self._patience)
-
-            new_replies = self._as_replies(new_posts)
-            new_mentions = mentions(messages, keep=["server_id", "channel", "sent_at"]).distinct()
-            old_mentions = self._mentions.read().where(nearby).select(*self._MENTION)
-            old_replies = self._as_replies(self._posts.read().where(nearby))
-            matched = self._match(
-                old_mentions.join(new_replies, self._ADDRESS, "left_semi").unionByName(new_mentions),
-                old_replies.join(new_mentions, self._ADDRESS, "left_semi").unionByName(new_replies),
-            )
-            self._mentions.add(_sorted_by_day(matched, "sent_at"), batch)
-
-    def read(self) -> DataFrame:
-        return self._mentions.read().select(*self._MENTION, "answered_at")
-
-    def _as_replies(self, posts: DataFrame) -> DataFrame:
-        renamed = posts.withColumnsRenamed({"user_id": "mentioned_id", "sent_at": "replied_at"})
-        return renamed.select(*self._ADDRESS, "replied_at")
-
-    def _match(self, asked: DataFrame, replies: DataFrame) -> DataFrame:
-        """An as-of join: both sides on one timeline, read backwards, so no pairs are formed."""
-        timeline = asked.withColumn("slice", slice_of("sent_at")).unionByName(
-            replies.withColumn("slice", F.explode(slices_within("replied_at", -self._patience))),
-            allowMissingColumns=True,
+        # A message enters its author's timeline as a mention of themselves.
+        is_own = F.col("mentioned_id") == F.col("user_id")
+        mentioned = mentioned_ids(F.coalesce("message", F.lit("")))
+        slots = F.when(is_own, slices_within("sent_at", -self._patience))
+        events = (
+            messages.where(filled("server_id", "channel", "user_id") & F.col("sent_at").isNotNull())
+            .withColumn("mentioned_id", F.explode(F.array_append(mentioned, F.col("user_id"))))
+            .withColumn("slot", F.explode(slots.otherwise(F.array(slice_of("sent_at")))))
+            .drop("message")
+            .distinct()
         )
         # At equal times the mention is read first, because an answer must be strictly later.
         backwards = (
-            Window.partitionBy(*self._ADDRESS, "slice")
-            .orderBy(F.coalesce("sent_at", "replied_at").desc(), F.asc_nulls_first("replied_at"))
+            Window.partitionBy(*self._timelines.cell)
+            .orderBy(F.desc("sent_at"), is_own)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        is_prompt = micros_between("sent_at", "next_reply") <= micros(self._patience)
-        return (
-            timeline.withColumn("next_reply", F.min("replied_at").over(backwards))
-            .where(F.col("replied_at").isNull())
-            .groupBy(*self._MENTION, "slice")
-            .agg(F.min(F.when(is_prompt, F.col("next_reply"))).alias("answered_at"))
+        is_prompt = micros_between("sent_at", "next_own") <= micros(self._patience)
+        answers = (
+            self._timelines.add(events, batch)
+            .withColumn("next_own", F.min(F.when(is_own, F.col("sent_at"))).over(backwards))
+            .where(~is_own)
+            .withColumn("answered_at", F.when(is_prompt, F.col("next_own")))
+            .distinct()
         )
+        self._answers.upsert(answers, batch)
 
-
-def _sorted_by_day(rows: DataFrame, instant: str) -> DataFrame:
-    """Add ``day`` and sort by it, so that Parquet statistics can skip the days not asked for."""
-    return rows.withColumn("day", day_number(instant)).sortWithinPartitions("day")
-
-
-def _on_days_of(rows: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A filter, which reaches the scan, for the calendar days within ``margin`` of these rows."""
-    reach = -(-margin // DAY)
-    days = {
-        row.day + offset
-        for row in rows.select("day").distinct().collect()
-        for offset in range(-reach, reach + 1)
-    }
-    return F.expr(f"day IN ({', '.join(map(str, sorted(days)))})") if days else F.lit(False)
+    def read(self) -> DataFrame:
+        return self._answers.read()

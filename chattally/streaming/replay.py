@@ -16,6 +16,8 @@ from chattally.streaming.runner import Runner, stopping
 from chattally.workspace import scratch_folder
 
 _PREFIX = "delivery="
+# One task may write most of a delivery. Small row groups let many tasks read it.
+_SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024}
 
 
 class Deliveries:
@@ -31,7 +33,7 @@ class Deliveries:
         self._waiting = folder / "waiting"
         self._schema = rows.schema
         numbered = rows.withColumn("delivery", delivery.cast("bigint"))
-        numbered.write.parquet(self._waiting.path, partitionBy="delivery")
+        numbered.write.options(**_SPLITTABLE).parquet(self._waiting.path, partitionBy="delivery")
 
     def waiting(self) -> list[int]:
         """The deliveries that have rows and have not arrived yet, in order."""

@@ -7,7 +7,7 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.sources.files import Folder
@@ -16,13 +16,7 @@ from chattally.workspace import session_settings
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
-# All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.2
 
 
@@ -62,8 +56,7 @@ class Runner:
             .option("checkpointLocation", (self.progress / name).path)
             .trigger(**trigger)
         )
-        defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        with session_settings(spark, {**defaults, **(settings or {})}):
+        with session_settings(spark, {**_state_settings(spark), **(settings or {})}):
             query = writer.start()
         query_id.set_result(str(query.id))
         return query
@@ -85,3 +78,18 @@ def await_all(*queries: StreamingQuery) -> None:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How stream state is kept, where the session does not say.
+
+    All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
+    Every state partition costs a commit per batch, so one machine gets only one per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}

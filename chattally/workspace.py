@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder inside the shared one that lasts until the application ends."""
-    folder = (shared_folder(spark) / f"chattally-{uuid.uuid4().hex}").create()
+    folder = _new_folder(spark)
     folder.remove_at_exit()
     return folder
 
@@ -46,6 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose results last until the block ends, for jobs that run for ever."""
+    folder = _new_folder(spark)
+    try:
+        yield lambda rows: _write_and_read(rows, folder / uuid.uuid4().hex)
+    finally:
+        folder.remove()
+
+
 class Iterations:
     """The successive states of a loop, materialized so that no iteration replays an earlier one.
 
@@ -101,6 +111,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
         return [action.result() for action in running]
 
 
+def _new_folder(spark: SparkSession) -> Folder:
+    return (shared_folder(spark) / f"chattally-{uuid.uuid4().hex}").create()
+
+
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -49,7 +49,7 @@ def _messages() -> list[dict]:
                 server_id=draw.choice(["900"] * 8 + ["", None]),
                 server_name=draw.choice(["Attic"] * 12 + ["attic", "Cellar", "", None]),
                 user_id=draw.choice(users),
-                message=f"<@{draw.choice(users[:4])}> {draw.choice(['ping', 'pong'])}",
+                message=draw.choice([None, "pong", *(f"<@{user}> ping" for user in users[:4])]),
                 batch_no=draw.choice([3, 4, 5, 11][min(step // 80, 3) :]),
             )
         )
@@ -57,7 +57,7 @@ def _messages() -> list[dict]:
         sent_at = at("2024-02-29 23:59") + timedelta(seconds=5 * second)
         text = ["spam", "Spam", "spam ", None][second % 4]
         rows.append(message(sent_at=sent_at, user_id="3", message=text, batch_no=3 + second % 3))
-    return rows + rows[::9]
+    return rows + rows[::9] + [row | {"batch_no": 11} for row in rows[::7]]
 
 
 def _message_log() -> list[dict]:

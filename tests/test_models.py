@@ -181,7 +181,7 @@ def test_words_are_matched_within_their_theme_and_misspellings_are_marked(spark)
     odd = ["gitar chorus tempo drums", "tulips hedge lawn shovel", "alone", None]
     rows = [*themed_messages(80), *(message(message=text) for text in odd)]
     found = word_similarity.similar_words(
-        messages_of(spark, rows), stop_list(spark, "the"), k=2, head_words=18, dimensions=6
+        messages_of(spark, rows), stop_list(spark, "the"), k=2, head_share=0.01, dimensions=6
     ).collect()
     theme_of = {**THEME_OF, "gitar": "music", "tulips": "garden"}
     assert {row.word for row in found if row.place == 2} == set(theme_of)

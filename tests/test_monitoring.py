@@ -62,7 +62,7 @@ def test_the_earliest_prompt_answer_is_found_across_batches_and_midnight(spark,
         message(sent_at=minute(5, micros=1), user_id="4"),
         message(sent_at=minute(0), user_id="4", channel="elsewhere"),
     ]
-    earlier_answer = [message(sent_at=minute(1), user_id="2")]
+    earlier_answer = [message(sent_at=minute(1), user_id="2", message=None), *asked]
     found = deliver(spark, MentionAnswers(store), *[asked, some_answers, earlier_answer][::order])
     answers = rows_of(found.select("mentioned_id", "answered_at"))
     assert answers == [("2", minute(1)), ("3", minute(5)), ("4", None)]

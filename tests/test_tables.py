@@ -109,7 +109,7 @@ def test_an_append_table_takes_each_batch_once(spark, store):
     for number in (0, 1, 1):
         table.append(counts(spark, {"a": number}), Batch("stream", number))
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
-    assert rows_of(table.read_batch(Batch("stream", 1))) == [("a", 1)]
+    assert [rows_of(part) for part in table.split_at(Batch("stream", 1))] == [[("a", 0)], [("a", 1)]]
 
 
 def test_the_delta_merge_is_valid_up_to_the_missing_table_format(spark, tmp_path):
