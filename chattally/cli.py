@@ -59,8 +59,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def count(spark: SparkSession, args: Namespace) -> None:
     """Keep the word, month and user counts current from the log."""
     log, tables = open_log(spark, args.log), CountTables(_store(spark, args))
-    stop_words = read_stop_words(spark, args.stop_words)
-    await_all(*count_streams.start_running_counts(log, tables, _runner(spark, args), stop_words))
+    runner, stop_words = _runner(spark, args), read_stop_words(spark, args.stop_words)
+    if args.additive:
+        await_all(count_streams.start_additive_counts(log, tables, runner, stop_words))
+    else:
+        await_all(*count_streams.start_running_counts(log, tables, runner, stop_words))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -131,8 +134,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Correct the count tables from the archive and show what differed."""
-    messages = _existing_archive(spark, args).read()
-    _show(CountTables(_store(spark, args)).repair(messages, read_stop_words(spark, args.stop_words)))
+    counts, stop_words = CountTables(_store(spark, args)), read_stop_words(spark, args.stop_words)
+    _show(counts.repair(_existing_archive(spark, args).read(), stop_words))
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +164,7 @@ _ARGUMENTS = {
     "--table-format": {"choices": sorted(KEYED_FORMATS), "default": "parquet"},
     "--progress": {"required": True, "help": "folder in which streams save their progress"},
     "--interval": {"help": "keep running and look for input this often, such as '10 seconds'"},
+    "--additive": {"action": "store_true", "help": "keep the totals in the tables alone"},
     "--stop-words": {"required": True, "help": "stop list, one entry per line"},
     "--members": {"required": True, "help": "semicolon-separated member file, or folder of them"},
     "--former-members": {"required": True, "help": "the member files as they were before"},
@@ -180,7 +184,7 @@ _STREAM = ("--log", *_TABLES, "--progress")
 _COMMANDS = {
     publish: (*_EXPORTS, "--log", *_TABLES),
     watch: (*_EXPORTS, *_STREAM, "--interval"),
-    count: (*_STREAM, "--interval", "--stop-words"),
+    count: (*_STREAM, "--interval", "--stop-words", "--additive"),
     backfill: (*_STREAM, "--stop-words", "--max-entries"),
     dashboard: (*_TABLES, "--members", "--year", "--every"),
     sql: (*_TABLES, "--members", "statement"),

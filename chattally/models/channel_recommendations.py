@@ -38,11 +38,12 @@ def recommend(visits: DataFrame, k: int = 2, smoothing: float = 20.0) -> DataFra
     )
     server_sizes = users.groupBy("server_id").agg(F.count("*").alias("users"))
     home_sizes = users.groupBy(*_HOME).agg(F.count("*").alias("peers"))
+    server_votes = smoothing * F.col("writers") / F.col("users")
     by_server = (
         visits.groupBy("server_id", "channel")
         .agg(F.count("*").alias("writers"))
         .transform(skew_join, server_sizes, ["server_id"])
-        .select("server_id", "channel", (smoothing * F.col("writers") / F.col("users")).alias("votes"))
+        .select("server_id", "channel", server_votes.alias("votes"))
     )
     by_home = (
         visits.join(users, _USER)
@@ -51,26 +52,23 @@ def recommend(visits: DataFrame, k: int = 2, smoothing: float = 20.0) -> DataFra
         .transform(skew_join, by_server, ["server_id", "channel"])
         .select(*_HOME, "channel", (F.col("votes") + F.col("writers")).alias("votes"))
     )
-    lookups = users.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("visited") + k)))
+    ranks = F.explode(F.sequence(F.lit(1), F.col("visited") + k))
+    lookups = skew_join(users, home_sizes, _HOME).withColumn("rank", ranks)
 
     def look_up(ranking: DataFrame, keys: list[str]) -> DataFrame:
         best_first = Window.partitionBy(*keys).orderBy(*most_first("votes", "channel"))
         ranked = ranking.withColumn("rank", F.row_number().over(best_first))
-        return lookups.join(ranked, [*keys, "rank"]).select(*_USER, "home", "channel", "votes")
+        return lookups.join(ranked, [*keys, "rank"]).select(*_USER, "channel", "votes", "peers")
 
     candidates = (
         look_up(by_home, _HOME)
         .union(look_up(by_server, ["server_id"]))
-        .groupBy(*_USER, "home", "channel")
-        .agg(F.max("votes").alias("votes"))
+        .groupBy(*_USER, "channel")
+        .agg(F.max(F.col("votes") / (F.col("peers") + smoothing)).alias("score"))
         .join(visits, [*_USER, "channel"], "left_anti")
     )
-    score = F.col("votes") / (F.col("peers") + smoothing)
-    return (
-        top_per_group(candidates, _USER, most_first("votes", "channel"), k)
-        .transform(skew_join, home_sizes, _HOME)
-        .select(*_USER, "place", "channel", score.alias("score"))
-    )
+    best = top_per_group(candidates, _USER, most_first("score", "channel"), k)
+    return best.select(*_USER, "place", "channel", "score")
 
 
 def recommend_channels(messages: DataFrame, store: Store, k: int = 2) -> DataFrame:

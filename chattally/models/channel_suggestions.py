@@ -73,7 +73,8 @@ def suggest_channels(messages: DataFrame, stop_words: DataFrame, store: Store) -
 
     Its accuracy is reported beside that of always suggesting the server's busiest channel.
     """
-    earlier, newest = split_newest_delivery(messages.where(filled("server_id", "channel", "message")))
+    labelled = messages.where(filled("server_id", "channel", "message"))
+    earlier, newest = split_newest_delivery(labelled)
     saved = store.table(MODEL, _WEIGHTS)
     saved.overwrite(train(earlier, stop_words))
     weights = saved.read()

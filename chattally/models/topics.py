@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from chattally.functions.text import filled
 from chattally.functions.times import utc_month
-from chattally.operators.joins import skew_join
 from chattally.operators.ranking import most_first, top_rows
 from chattally.operators.words import message_words
 from chattally.sources.store import Store
@@ -116,8 +115,8 @@ def _top_words(model: LDAModel, vocabulary: DataFrame, count: int = 8) -> DataFr
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     return (
         model.describeTopics(count)
-        .select(F.col("topic").alias("topic_id"), F.posexplode("termIndices").alias("place", "term"))
+        .select("topic", F.posexplode("termIndices").alias("place", "term"))
         .join(vocabulary, "term")
-        .groupBy("topic_id")
+        .groupBy(F.col("topic").alias("topic_id"))
         .agg(F.array_join(in_order["word"], " ").alias("top_words"))
     )

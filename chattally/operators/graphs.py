@@ -23,11 +23,12 @@ def page_rank(
     that is equal for all and makes the scores sum to 1.
     """
     edges = materialize(edges)
+    shards = F.ceil(F.count("weight") / shard_edges)
     nodes = materialize(
         edges.select(F.col("source").alias("node"), "weight")
         .unionByName(edges.select(F.col("target").alias("node")), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("weight").alias("total"), F.ceil(F.count("weight") / shard_edges).alias("shards"))
+        .agg(F.sum("weight").alias("total"), shards.alias("shards"))
     )
     shares = (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
@@ -104,7 +105,7 @@ def communities(edges: DataFrame, max_levels: int = 3, max_sweeps: int = 4) -> D
         renamings.append(placed.select("node", "label"))
         if not has_moved or len(renamings) == max_levels:
             break
-        nodes = placed.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
+        nodes = _volumes(placed).toDF("node", "strength")
         between = _contract(edges, renamings[-1]).groupBy("source", "target")
         edges = materialize(between.agg(F.sum("weight").alias("weight")))
     return _compose(renamings)
@@ -113,7 +114,9 @@ def communities(edges: DataFrame, max_levels: int = 3, max_sweeps: int = 4) -> D
 def named_groups(labels: DataFrame) -> DataFrame:
     """Each ``node`` with the ``smallest`` node of its label and that group's ``size``."""
     labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return skew_join(labels, groups, ["label"]).select("node", "smallest", "size")
 
 
@@ -125,14 +128,14 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, max_sweeps: int) -> tuple[Da
     for sweep in range(max_sweeps):
         # Moves only go one way along an order that is reversed or redrawn after every sweep, so
         # two nodes cannot keep swapping communities.
-        draw, is_reversed = (F.lit(part) for part in divmod(sweep, 2))
+        draw, is_reversed = F.lit(sweep // 2), sweep % 2
         goes_down = F.xxhash64("best", draw) < F.xxhash64("label", draw)
-        label = F.when(goes_down.cast("int") != is_reversed, F.col("best")).otherwise(F.col("label"))
+        may_move = ~goes_down if is_reversed else goes_down
         placed, counted = states.save(
             _best_communities(edges, placed, totals["all"] or 1).select(
                 "node",
                 "strength",
-                label.alias("label"),
+                F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
                 (F.col("best") != F.col("label")).alias("was_unsettled"),
             ),
             unsettled=F.count(F.when(F.col("was_unsettled"), 1)),
@@ -154,7 +157,7 @@ def _best_communities(edges: DataFrame, placed: DataFrame, total_strength: int)
         .groupBy("node", F.col("label").alias("option"))
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = placed.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
+    volumes = _volumes(placed).toDF("option", "volume")
     is_own = F.col("option") == F.col("label")
     others_volume = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total_strength * others_volume
@@ -168,6 +171,10 @@ def _best_communities(edges: DataFrame, placed: DataFrame, total_strength: int)
     )
 
 
+def _volumes(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("label").sum("strength")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return (
         edges.select("source", "target", "weight")

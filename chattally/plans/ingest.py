@@ -22,7 +22,7 @@ from chattally.schemas import EXPORT_COLUMNS, LOG_POSITION_COLUMNS, WIRE_NAMES
 from chattally.sources.dataset import Dataset
 from chattally.sources.exports import split_files
 from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
-from chattally.streaming.replay import Deliveries
+from chattally.streaming.replay import deliveries_of
 from chattally.streaming.runner import await_all
 from chattally.workspace import materialize
 
@@ -135,10 +135,11 @@ def resume_export_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = Dataset(spark, data_dir).export_records
     log, runner = scratch_log(spark), scratch_runner(spark)
     quarantine = publishing.quarantine_table(scratch_store(spark))
-    arrivals = Deliveries(exported, F.xxhash64("file_id") > 0)
-    for number in arrivals.waiting():
-        arrivals.release(number)
-        await_all(ExportPublisher(log, quarantine).watch_records(spark, arrivals.inbox.path, runner))
+    with deliveries_of(exported, F.xxhash64("file_id") > 0) as arrivals:
+        for number in arrivals.waiting():
+            arrivals.release(number)
+            publisher = ExportPublisher(log, quarantine)
+            await_all(publisher.watch_records(spark, arrivals.inbox.path, runner))
 
     def per_file(rows: DataFrame, file_id: str, name: str) -> DataFrame:
         by_file = rows.groupBy(F.col(file_id).cast("bigint").alias("file_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,14 @@ from chattally.sources.dataset import Dataset
 from chattally.sources.log import FileLog
 from chattally.sources.tables import Batch
 from chattally.streaming import counts as streams
-from chattally.streaming.replay import Deliveries, replay, replay_runner
+from chattally.streaming.replay import deliveries_of, replay, replay_runner
 from chattally.streaming.runner import await_all
 from chattally.workspace import materialize
 
 
 def maintain_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the word, month and user tables at once, and return all three."""
-    data, counts = Dataset(spark, data_dir), CountTables(scratch_store(spark))
-    await_all(*streams.start_running_counts(data.log, counts, scratch_runner(spark), data.stop_words))
-    return counts.read()
+    return _count_log(spark, data_dir, "word", "month", "user").read()
 
 
 LOG_COUNTS_SQL = f"SELECT * FROM {counts_of(DECODED_LOG)}"
@@ -40,7 +39,7 @@ LOG_COUNTS_SQL = f"SELECT * FROM {counts_of(DECODED_LOG)}"
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the table of all-time word counts."""
-    return _stream_one_count(spark, data_dir, "word")
+    return _count_log(spark, data_dir, "word")["word"].read()
 
 
 LOG_WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {words_of(DECODED_LOG)} GROUP BY word"
@@ -48,7 +47,7 @@ LOG_WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {words_of(DECODED_LO
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the table of messages per UTC month."""
-    return _stream_one_count(spark, data_dir, "month")
+    return _count_log(spark, data_dir, "month")["month"].read()
 
 
 LOG_MONTH_COUNTS_SQL = f"SELECT {MONTH} AS month, count(*) AS count FROM {DECODED_LOG} GROUP BY 1"
@@ -56,16 +55,17 @@ LOG_MONTH_COUNTS_SQL = f"SELECT {MONTH} AS month, count(*) AS count FROM {DECODE
 
 def stream_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the table of messages per user."""
-    return _stream_one_count(spark, data_dir, "user")
+    return _count_log(spark, data_dir, "user")["user"].read()
 
 
 LOG_USER_COUNTS_SQL = f"SELECT user_id, count(*) AS count FROM {DECODED_LOG} GROUP BY user_id"
 
 
-def _stream_one_count(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    data, counts = Dataset(spark, data_dir), CountTables(scratch_store(spark), [name])
-    await_all(*streams.start_running_counts(data.log, counts, scratch_runner(spark), data.stop_words))
-    return counts[name].read()
+def _count_log(spark: SparkSession, data_dir: str, *names: str) -> CountTables:
+    data, runner = Dataset(spark, data_dir), scratch_runner(spark)
+    counts = CountTables(scratch_store(spark), names)
+    await_all(*streams.start_running_counts(data.log, counts, runner, data.stop_words))
+    return counts
 
 
 def stream_user_counts_readded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +104,15 @@ def resume_counts_after_stop(
 ) -> DataFrame:
     """Count the log up to ``stop_at``, stop, then resume; show the counts at both points."""
     data, counts = Dataset(spark, data_dir), CountTables(scratch_store(spark))
-    entries = Deliveries(data.log.read(), F.col("appended_at") >= stop_at)
-    log, runner = FileLog(entries.inbox), scratch_runner(spark)
-
-    entries.release(0)
-    await_all(*streams.start_running_counts(log, counts, runner, data.stop_words))
-    at_stop = materialize(counts.read().withColumnRenamed("count", "count_at_stop"))
-
-    entries.release(1)
-    await_all(*streams.start_running_counts(log, counts, runner, data.stop_words))
+    runner = scratch_runner(spark)
+    with deliveries_of(data.log.read(), F.col("appended_at") >= stop_at) as entries:
+        log = FileLog(entries.inbox)
+        entries.release(0)
+        await_all(*streams.start_running_counts(log, counts, runner, data.stop_words))
+        at_stop = materialize(counts.read().withColumnRenamed("count", "count_at_stop"))
+
+        entries.release(1)
+        await_all(*streams.start_running_counts(log, counts, runner, data.stop_words))
     both = null_safe_join(counts.read(), at_stop, ["table_name", "count_key"], "left")
     return both.select("table_name", "count_key", "count_at_stop", "count").fillna(0)
 
@@ -133,24 +133,22 @@ def replay_batch_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     batch comes again and must add nothing.
     """
     messages = Dataset(spark, data_dir).messages.select("user_id", "batch_no")
-    deliveries, runner = Deliveries(messages, F.col("batch_no")), replay_runner(spark)
-    table = streams.delivered_counts_table(scratch_store(spark))
-    fatal_batch, drill = len(deliveries.waiting()) // 2, "recovery drill: failing on purpose"
+    table, runner = streams.delivered_counts_table(scratch_store(spark)), replay_runner(spark)
+    drill = "recovery drill: failing on purpose"
 
-    def add(rows: DataFrame, batch: Batch) -> None:
+    def add(rows: DataFrame, batch: Batch, crash_after: int | None = None) -> None:
         streams.add_delivery(table, rows, batch)
-
-    def add_and_crash(rows: DataFrame, batch: Batch) -> None:
-        add(rows, batch)
-        if batch.number == fatal_batch:
+        if batch.number == crash_after:
             raise RuntimeError(drill)
 
-    try:
-        deliveries.feed(runner.start("user_counts", deliveries.stream(), add_and_crash))
-    except StreamingQueryException as failure:
-        if drill not in str(failure):
-            raise
-    deliveries.feed(runner.start("user_counts", deliveries.stream(), add))
+    with deliveries_of(messages, F.col("batch_no")) as deliveries:
+        add_and_crash = partial(add, crash_after=len(deliveries.waiting()) // 2)
+        try:
+            deliveries.feed(runner.start("user_counts", deliveries.stream(), add_and_crash))
+        except StreamingQueryException as failure:
+            if drill not in str(failure):
+                raise
+        deliveries.feed(runner.start("user_counts", deliveries.stream(), add))
     return table.read()
 
 
@@ -181,7 +179,7 @@ def preload_counts_then_stream(
     """The user table, filled from the archive before ``cutover`` and from the log after it."""
     data, table = Dataset(spark, data_dir), streams.handover_table(scratch_store(spark))
     runner = scratch_runner(spark)
-    await_all(streams.start_user_counts_from_archive(data.messages, data.log, cutover, runner, table))
+    await_all(streams.start_from_archive(data.messages, data.log, cutover, runner, table))
     return table.read()
 
 

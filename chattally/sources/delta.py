@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from chattally.sources.files import Folder
 from chattally.sources.tables import Batch
-from chattally.workspace import session_settings
+from chattally.workspace import cached, session_settings
 
 _COMBINED = {
     "sum": "stored.{0} + incoming.{0}",
@@ -64,7 +64,9 @@ class DeltaKeyedTable:
             self.overwrite(rows.where(~F.col("is_deleted")), batch)
             return
         statement = merge_statement(f"delta.`{self.folder.path}`", self.keys, updates)
-        with session_settings(rows.sparkSession, _at_most_once(batch)):
+        with cached(rows), session_settings(rows.sparkSession, _at_most_once(batch)):
+            # A stream saves its state only if the batch is computed, even one that Delta skips.
+            rows.count()
             rows.sparkSession.sql(statement, rows=rows)
 
 

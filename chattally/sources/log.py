@@ -93,7 +93,7 @@ class KafkaLog:
         return self._load(self._spark.readStream)
 
     def stream_backlog(self, max_entries: int, progress: Folder) -> DataFrame:
-        """The topic in batches of at most ``max_entries``; offsets need no files in ``progress``."""
+        """The topic in batches of at most ``max_entries``, which Kafka offsets can limit."""
         return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", max_entries))
 
     def _load(self, reader) -> DataFrame:

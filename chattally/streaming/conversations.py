@@ -17,7 +17,7 @@ from chattally.functions.times import MINUTE, micros, micros_between, slot_numbe
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import temporary_tables
+from chattally.workspace import materialize, temporary_folder
 
 _CHANNEL = ["server_id", "channel"]
 _KEY = [*_CHANNEL, "started_at"]
@@ -46,9 +46,9 @@ class Conversations:
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
         """Merge one batch. Participants are written first, so it can be repeated after a crash."""
-        with temporary_tables(self._spark) as materialize:
-            turns = materialize(self._turns(messages))
-            pieces = materialize(self._pieces(turns))
+        with temporary_folder(self._spark) as folder:
+            turns = materialize(self._turns(messages), folder)
+            pieces = materialize(self._pieces(turns), folder)
             self._participants.append(self._unfiled_participants(turns, pieces), batch)
             _, newly_filed = self._participants.split_at(batch)
             self._conversations.upsert(_changes(pieces, newly_filed), batch)

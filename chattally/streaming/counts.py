@@ -6,6 +6,7 @@ These are all-time counts: a message counts however late it comes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
 
@@ -39,13 +40,30 @@ def start_running_counts(
     queries = []
     with ExitStack() as started:
         for name in counts.names:
-            totals = count(name, decode(log.stream(), [COUNT_INPUTS[name]]), stop_words)
+            totals = count(name, _counted_fields(log.stream(), [name]), stop_words)
             queries.append(runner.start(f"{name}_counts", totals, counts[name].upsert))
             started.callback(queries[-1].stop)
         started.pop_all()
     return queries
 
 
+def start_additive_counts(
+    log: MessageLog, counts: CountTables, runner: Runner, stop_words: DataFrame
+) -> StreamingQuery:
+    """Start one query that decodes the log once and adds each batch's counts to all the tables.
+
+    The totals then live only in the tables and not in stream state as well, so a repair or an
+    erasure stays in effect.
+    """
+    stop_words = materialize(stop_words)
+
+    def add(messages: DataFrame, batch: Batch) -> None:
+        with cached(messages):
+            counts.add(messages, stop_words, batch)
+
+    return runner.start("additive_counts", _counted_fields(log.stream(), counts.names), add)
+
+
 def start_readded_user_counts(
     messages: DataFrame, runner: Runner, table: KeyedTable
 ) -> StreamingQuery:
@@ -96,10 +114,10 @@ def handover_table(store: Store) -> KeyedTable:
     return store.keyed_table("handover_user_counts", schema, ["user_id"])
 
 
-def start_user_counts_from_archive(
+def start_from_archive(
     archived: DataFrame, log: MessageLog, cutover: datetime, runner: Runner, table: KeyedTable
 ) -> StreamingQuery:
-    """Count the archive up to the cutover, once, and the log from the cutover on."""
+    """Count users in the archive up to the cutover, once, and in the log from then on."""
     if not table.exists():
         earlier = user_counts(archived.where(F.col("sent_at") < cutover))
         table.overwrite(earlier.withColumn("preloaded_count", F.col("count")))
@@ -129,8 +147,7 @@ def backfill(
     """
     if max_entries < 1:
         raise ValueError("max_entries must be at least 1")
-    columns = [COUNT_INPUTS[name] for name in counts.names]
-    backlog = decode(log.stream_backlog(max_entries, runner.progress), columns).select(*columns)
+    backlog = _counted_fields(log.stream_backlog(max_entries, runner.progress), counts.names)
 
     def add(messages: DataFrame, batch: Batch) -> None:
         with cached(messages):
@@ -141,3 +158,8 @@ def backfill(
         logger.info("backfill batch %d held %d entries", batch.number, size)
 
     await_all(runner.start("backfill", backlog, add))
+
+
+def _counted_fields(entries: DataFrame, count_names: Sequence[str]) -> DataFrame:
+    columns = [COUNT_INPUTS[name] for name in count_names]
+    return decode(entries, columns).select(*columns)

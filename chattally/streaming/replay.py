@@ -6,14 +6,15 @@ archive needs the original batches, not just the original rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.streaming.runner import Runner, stopping
-from chattally.workspace import scratch_folder
+from chattally.workspace import scratch_folder, temporary_folder
 
 _PREFIX = "delivery="
 # One task may write most of a delivery. Small row groups let many tasks read it.
@@ -27,8 +28,7 @@ class Deliveries:
     all of it or none.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
-        folder = scratch_folder(rows.sparkSession)
+    def __init__(self, rows: DataFrame, delivery: Column, folder: Folder):
         self.inbox = (folder / "inbox").create()
         self._waiting = folder / "waiting"
         self._schema = rows.schema
@@ -59,6 +59,13 @@ class Deliveries:
                 query.processAllAvailable()
 
 
+@contextmanager
+def deliveries_of(rows: DataFrame, delivery: Column) -> Iterator[Deliveries]:
+    """``Deliveries`` whose copy of the rows is removed when the block ends."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield Deliveries(rows, delivery, folder)
+
+
 def replay_runner(spark: SparkSession) -> Runner:
     """A runner with fresh progress whose streams take each delivery as soon as it arrives."""
     return Runner(scratch_folder(spark), interval="0 seconds")
@@ -66,5 +73,5 @@ def replay_runner(spark: SparkSession) -> Runner:
 
 def replay(messages: DataFrame, start: Callable[[DataFrame, Runner], StreamingQuery]) -> None:
     """Run the job that ``start`` begins over archived messages, one batch per ``batch_no``."""
-    deliveries = Deliveries(messages, F.col("batch_no"))
-    deliveries.feed(start(deliveries.stream(), replay_runner(messages.sparkSession)))
+    with deliveries_of(messages, F.col("batch_no")) as deliveries:
+        deliveries.feed(start(deliveries.stream(), replay_runner(messages.sparkSession)))

@@ -37,25 +37,25 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
-
-    This cuts the lineage, and it tells the planner the real size of the rows, so that a join
-    broadcasts them only if they are small and can split their hot keys if they are not.
-    """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
-
-
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``materialize`` whose results last until the block ends, for jobs that run for ever."""
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder inside the shared one that lasts until the block ends."""
     folder = _new_folder(spark)
     try:
-        yield lambda rows: _write_and_read(rows, folder / uuid.uuid4().hex)
+        yield folder
     finally:
         folder.remove()
 
 
+def materialize(rows: DataFrame, inside: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once, by default into a scratch folder, and read them from there.
+
+    This cuts the lineage, and it tells the planner the real size of the rows, so that a join
+    broadcasts them only if they are small and can split their hot keys if they are not.
+    """
+    return _write_and_read(rows, (inside or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex)
+
+
 class Iterations:
     """The successive states of a loop, materialized so that no iteration replays an earlier one.
 

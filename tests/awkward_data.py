@@ -16,8 +16,8 @@ _TEXTS = [
     "",
     "''' \t\n",
     "L'équipe était là, peut-être c’est TRÈS bien",
-    "a b x\x0by Kelvin été привет 世界",
-    'quote " backslash \\u001f \x00\x1f\x7f  end\\',
+    "a\u00a0b x\x0by \u212aelvin e\u0301te\u0301 привет 世界",
+    'quote " backslash \\u001f \x00\x1f\x7f\u2028 end\\',
     "go GO go go go go go",
     "<@1><@!1><@&2><#3><@><@2a> <@02>",
     "HTTP://WWW.Example.test.. http://www. https://www.www.a.test http://http://b http://...",
@@ -80,7 +80,7 @@ def _message_log() -> list[dict]:
         payload(UserID=123456789012345678, Message=True),
         payload(UserID="", Message=None),
         payload(Message=None),
-        payload(Message="é \U0001f600 \\ \""),
+        payload(Message='é \U0001f600 \\ "'),
         *(payload(Date=date) for date in dates),
     ]
     return [
@@ -111,7 +111,12 @@ def _export_records() -> list[dict]:
 
 def _legacy_exports() -> list[dict]:
     good = '"d","é","s","n","u","say \\"hi\\",\r\nback\\\\",""'
-    files = ["", "header", f"{good}\r\n{good}\r\n\r\nbare, text,,,,,\r\n{good}", f'h\r\n{good[:-1]}']
+    files = [
+        "",
+        "header",
+        f"{good}\r\n{good}\r\n\r\nbare, text,,,,,\r\n{good}",
+        f"header\r\n{good[:-1]}",
+    ]
     return [
         {"file_id": file_id, "file_bytes": text.encode("latin-1")}
         for file_id, text in enumerate(files)

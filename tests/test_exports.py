@@ -49,7 +49,8 @@ def legacy_file(rows):
 
 
 def accepted_values(exported, dialect):
-    return in_order(records.accepted(exported, dialect).orderBy("record_no").select(*EXPORT_COLUMNS))
+    accepted = records.accepted(exported, dialect)
+    return in_order(accepted.orderBy("record_no").select(*EXPORT_COLUMNS))
 
 
 @pytest.mark.parametrize(("dialect", "write"), [(STANDARD, standard_file), (LEGACY, legacy_file)])
@@ -59,7 +60,8 @@ class TestRoundTrip:
         (tmp_path / "export.csv").write_bytes(write(rows))
         with session_settings(spark, TINY_BLOCKS):
             assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
-            assert accepted_values(read_export_files(spark, str(tmp_path), dialect), dialect) == rows
+            exported = read_export_files(spark, str(tmp_path), dialect)
+            assert accepted_values(exported, dialect) == rows
 
     def test_of_a_file_stored_whole(self, spark, dialect, write):
         rows = [*random_rows(200), ('long "text" \\ ' * 100_000,) * 7]

@@ -19,8 +19,8 @@ def test_exports_add_only_the_missing_copies_and_only_once(spark, store):
     def record(text):
         return f"2024-01-15T13:00:00+01:00,general,900,Attic,1,{text},"
 
-    files = {1: ["header", *map(record, ["held", "twice", "twice"])], 2: ["header", record("twice")]}
-    landed = [(f, n, text) for f, texts in files.items() for n, text in enumerate(texts)]
+    files = {1: ["header", "held", "twice", "twice"], 2: ["header", "twice"]}
+    landed = [(f, n, record(text)) for f, texts in files.items() for n, text in enumerate(texts)]
     archive = Archive(store)
     held = [message(message="held")] * 2 + [message(message="twice", attachments=None)]
     archive.append(messages_of(spark, held))
@@ -51,7 +51,8 @@ def test_a_repair_corrects_inserts_and_deletes(spark, store):
     stop_words = stop_list(spark)
     counts = CountTables(store, ["word"])
     counts.rebuild(messages_of(spark, [message(message="right wrong wrong stale")]), stop_words)
-    differences = counts.repair(messages_of(spark, [message(message="right wrong lost")]), stop_words)
+    archived = messages_of(spark, [message(message="right wrong lost")])
+    differences = counts.repair(archived, stop_words)
     assert rows_of(differences.drop("table_name")) == [
         ("lost", None, 1),
         ("stale", 1, None),

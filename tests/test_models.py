@@ -42,7 +42,7 @@ def at_hours(user_id, hours):
 
 
 class TestRhythms:
-    def test_every_author_is_nearest_to_the_saved_mean_of_their_cluster(self, spark, samples, store):
+    def test_authors_are_nearest_to_the_saved_mean_of_their_cluster(self, spark, samples, store):
         messages = Dataset(spark, samples / "sf0.01").messages
         clustered = rhythms.cluster_rhythms(messages, store)
         users = clustered.join(rhythms.hourly_profiles(messages), "user_id").collect()
@@ -87,15 +87,16 @@ class TestChannelSuggestions:
 
     def test_the_newest_sample_delivery_is_placed_better_than_by_size(self, spark, samples, store):
         data = Dataset(spark, samples / "sf0.01")
-        found = channel_suggestions.suggest_channels(data.messages, data.stop_words, store).collect()
+        found = channel_suggestions.suggest_channels(data.messages, data.stop_words, store)
         ((expected_rows,),) = sql_rows(
             samples / "sf0.01",
             """SELECT count(*) FROM messages
                WHERE batch_no = 5 AND server_id <> '' AND channel <> '' AND message <> ''""",
         )
         quality = read_quality(store, channel_suggestions.MODEL)
-        assert len(found) == expected_rows
-        assert np.mean([r.channel == r.suggested_channel for r in found]) == quality["accuracy"]
+        is_right = [row.channel == row.suggested_channel for row in found.collect()]
+        assert len(is_right) == expected_rows
+        assert np.mean(is_right) == quality["accuracy"]
         assert quality["accuracy"] > quality["baseline_accuracy"] + 0.1
 
 
@@ -122,16 +123,16 @@ class TestChannelRecommendations:
                 votes += sum(channel in visited[key] for key in peers)
                 scores[channel] = votes / (len(peers) + 20)
             best = sorted(scores, key=lambda c: (-scores[c], c))[:2]
-            expected += [
-                (server, user, place, c, pytest.approx(scores[c])) for place, c in enumerate(best, 1)
-            ]
+            for place, channel in enumerate(best, 1):
+                expected.append((server, user, place, channel, pytest.approx(scores[channel])))
 
         schema = "server_id string, user_id string, channel string, count bigint"
         visits = frame(spark, schema, [(*key, count) for key, count in counts.items()])
         assert rows_of(channel_recommendations.recommend(visits)) == expected
 
     def test_sample_users_follow_them_more_often_than_random_ones(self, spark, samples, store):
-        channel_recommendations.recommend_channels(Dataset(spark, samples / "sf0.1").messages, store)
+        messages = Dataset(spark, samples / "sf0.1").messages
+        channel_recommendations.recommend_channels(messages, store)
         quality = read_quality(store, channel_recommendations.MODEL)
         assert quality["hits"] > 1.2 * quality["random_hits"] > 50
 
@@ -164,7 +165,9 @@ class TestBots:
 
 def test_each_channel_gets_the_topic_planted_in_it(spark, store):
     rows = [
-        row for month in range(1, 13) for row in themed_messages(month + 8, sent_at=at(f"2024-{month:02d}-01"))
+        row
+        for month in range(1, 13)
+        for row in themed_messages(month + 8, sent_at=at(f"2024-{month:02d}-01"))
     ]
     rows += [message(message="🙂"), message(channel=None), message(sent_at=None)]
     mixes = topics.discover_topics(messages_of(spark, rows), stop_list(spark, "the"), store, k=6)

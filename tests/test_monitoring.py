@@ -4,13 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from chattally.schemas import MEMBER
 from chattally.sources.tables import Batch, KeyedTable
 from chattally.streaming.conversations import Conversations
 from chattally.streaming.event_time import LateMessages, WindowedActivity
 from chattally.streaming.moderation import FloodAlerts, MentionAnswers
 from chattally.streaming.replay import replay
 from chattally.streaming.reports import NewcomerActivity, SlidingTopWords
-from chattally.schemas import MEMBER
 from tests.support import at, frame, message, messages_of, rows_of, stop_list
 
 MIDNIGHT = at("2024-02-01")
@@ -89,7 +89,8 @@ def test_a_closed_window_is_forgotten_and_never_changes(spark, store):
     messages = messages_of(spark, [message(batch_no=n, sent_at=minute(m)) for n, m in arrivals])
     job, started = WindowedActivity(store), []
     replay(messages, lambda *stream: started.append(job.start(*stream)) or started[0])
-    assert rows_of(job.read().drop("server_id")) == [(minute(0), 1), (minute(10), 1), (minute(20), 2)]
+    windows = rows_of(job.read().drop("server_id"))
+    assert windows == [(minute(0), 1), (minute(10), 1), (minute(20), 2)]
     assert started[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 

@@ -43,6 +43,16 @@ def test_counts_resume_after_a_crash_and_take_late_messages(spark, store, log, r
     ]
 
 
+def test_additive_counts_keep_a_correction_made_between_batches(spark, store, log, runner):
+    counts, stop_words = CountTables(store, ["word"]), stop_list(spark)
+    log.publish(entries_of(spark, [payload(Message="cat cat")]))
+    await_all(streams.start_additive_counts(log, counts, runner, stop_words))
+    counts.repair(messages_of(spark, [message(message="cat")]), stop_words)
+    log.publish(entries_of(spark, [payload(Message="cat")]))
+    await_all(streams.start_additive_counts(log, counts, runner, stop_words))
+    assert rows_of(counts.read()) == [("word", "cat", 2)]
+
+
 def test_one_failing_count_stops_the_others(spark, store, log, runner, monkeypatch):
     def refuse(rows, batch):
         raise OSError("the user table is not writable")
@@ -81,13 +91,13 @@ def test_publishing_the_whole_log_again_changes_no_deduplicated_count(spark, sto
     assert rows_of(table.read()) == [(None, 2), ("1", 2), ("2", 1)]
 
 
-def test_the_archive_is_preloaded_once_and_the_cutover_belongs_to_the_log(spark, store, log, runner):
+def test_preloading_happens_once_and_the_cutover_belongs_to_the_log(spark, store, log, runner):
     cutover, table = at("2024-01-01"), streams.handover_table(store)
     times = [at("2023-12-31 23:59:59.999999"), cutover, None]
     archived = messages_of(spark, [message(sent_at=sent_at) for sent_at in times])
     for _restart in range(2):
         log.publish(entries_of(spark, [payload(Date=day) for day in ("2023-12-31", "2024-01-01")]))
-        await_all(streams.start_user_counts_from_archive(archived, log, cutover, runner, table))
+        await_all(streams.start_from_archive(archived, log, cutover, runner, table))
     assert rows_of(table.read()) == [("1", 1, 3)]
 
 

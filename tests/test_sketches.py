@@ -1,6 +1,7 @@
 """Estimates against exact answers, on made-up messages numerous enough to fill the sketches."""
 
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,5 +95,5 @@ def test_length_quantiles_of_awkward_messages(spark, awkward_dir):
     for row, (server, lengths) in zip(found, sql_rows(awkward_dir, statement), strict=True):
         assert row[:2] == (server, len(lengths))
         for estimate, quantile in zip(row[2:], (0.5, 0.9, 0.99)):
-            assert sum(length < estimate for length in lengths) <= (quantile + 0.005) * len(lengths)
-            assert sum(length <= estimate for length in lengths) >= (quantile - 0.005) * len(lengths)
+            assert fmean(length < estimate for length in lengths) <= quantile + 0.005
+            assert fmean(length <= estimate for length in lengths) >= quantile - 0.005

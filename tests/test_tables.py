@@ -60,7 +60,7 @@ def test_any_mix_of_merges_and_compactions_equals_a_dictionary(spark, store):
 
 
 def test_a_merge_writes_only_its_own_rows(spark, table):
-    table.upsert(spark.range(5_000).select(F.col("id").cast("string").alias("word"), F.col("id").alias("count")))
+    table.upsert(counts(spark, {str(number): number for number in range(5_000)}))
     table.upsert(counts(spark, {"7": 0}))
     latest = table.folder / table.folder.names()[-1]
     assert spark.read.parquet(latest.path).count() == 1
@@ -109,7 +109,8 @@ def test_an_append_table_takes_each_batch_once(spark, store):
     for number in (0, 1, 1):
         table.append(counts(spark, {"a": number}), Batch("stream", number))
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
-    assert [rows_of(part) for part in table.split_at(Batch("stream", 1))] == [[("a", 0)], [("a", 1)]]
+    before, added = table.split_at(Batch("stream", 1))
+    assert (rows_of(before), rows_of(added)) == ([("a", 0)], [("a", 1)])
 
 
 def test_the_delta_merge_is_valid_up_to_the_missing_table_format(spark, tmp_path):

@@ -11,10 +11,10 @@ CASES = [
     ("c’est TRÈS bien", "cest trs bien", "c est très bien"),
     ("peut-être demain!", "peuttre demain", "peutêtre demain"),
     ("<@123> https://a.b/c_d", "123 httpsabc_d", "123 httpsabc_d"),
-    ("a b x\x0by", "ab x y", "a b x y"),
+    ("a\u00a0b x\x0by", "ab x y", "a b x y"),
     ("go GO go", "go go go", "go go go"),
-    ("Kelvin", "elvin", "kelvin"),
-    ("é é", "e", "é é"),
+    ("\u212aelvin", "elvin", "kelvin"),
+    ("e\u0301 é", "e", "e\u0301 é"),
     ("ΟΔΟΣ'ΑΣΑ", "", "οδος ασα"),
     ("🙂 ... '", "", ""),
     ("", "", ""),
