@@ -1,8 +1,8 @@
 """Fields and records of CSV exports and member files.
 
 Spark's CSV parser repairs bad quoting silently, cannot say how wide a rejected record was and
-misreads some rare characters. These expressions are exact. Their quantifiers are possessive, so a
-field of any length is matched in linear time and without recursion.
+misreads some rare characters. These expressions are exact. They never backtrack into a field, so
+one of any length is matched in linear time and without recursion.
 """
 
 from __future__ import annotations
@@ -40,23 +40,12 @@ class CsvDialect:
     def field_count(self, record: Column) -> Column:
         """The number of fields in a record, null if its quoting is invalid."""
         valid = record.rlike(rf"(?s)\A{self._field}(?:,{self._field})*+\z")
-        return F.when(valid, F.size(self.written_fields(record)))
+        return F.when(valid, F.size(self._written_fields(record)))
 
-    def written_fields(self, record: Column) -> Column:
-        """The fields of a validly quoted record, with their quotes."""
-        terminated = F.concat(record, F.lit(","))
-        matched = F.regexp_extract_all(terminated, F.lit(f"(?s)({self._field}),"), 1)
-        return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
-
-    def value(self, field: Column) -> Column:
-        """A written field without its quoting, and otherwise untouched."""
-        escape, inside = re.escape(self.escape), _inside_quotes(field)
-        unescaped = F.regexp_replace(inside, f'{escape}(["{escape}])', "$1")
-        return (
-            F.when(~_is_quoted(field), field)
-            .when(inside.contains(self.escape), unescaped)
-            .otherwise(inside)
-        )
+    def values(self, record: Column) -> Column:
+        """The fields of a validly quoted record without their quoting, and otherwise untouched."""
+        unquoted = F.transform(self._written_fields(record), self._value)
+        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
     def text(self, content: Column) -> Column:
         """Bytes in the dialect's charset as a string; malformed UTF-8 becomes U+FFFD."""
@@ -76,18 +65,31 @@ class CsvDialect:
         closed = f'(?:"{self._quoted_text}"|(?!"))[^,]*+'
         return line.rlike(rf'(?s)\A(?:{closed},)*+"{self._quoted_text}\z')
 
+    def _written_fields(self, record: Column) -> Column:
+        terminated = F.concat(record, F.lit(","))
+        return F.regexp_extract_all(terminated, F.lit(f"(?s)({self._field}),"), 1)
+
+    def _value(self, field: Column) -> Column:
+        escape, inside = re.escape(self.escape), _inside_quotes(field)
+        unescaped = F.regexp_replace(inside, f'{escape}(["{escape}])', "$1")
+        return (
+            F.when(~_is_quoted(field), field)
+            .when(inside.contains(self.escape), unescaped)
+            .otherwise(inside)
+        )
+
     @property
     def _quoted_text(self) -> str:
         if self.escape == '"':
-            return '(?:[^"]++|"")*+'
+            return '(?:[^"]+|"")*+'
         escape = re.escape(self.escape)
-        return f'(?:[^"{escape}]++|{escape}.?)*+'
+        return f'(?:[^"{escape}]+|{escape}.?)*+'
 
     @property
     def _field(self) -> str:
         if self.escape == '"':
-            return rf'(?>"{self._quoted_text}"|[^",\r\n]*+)'
-        return f'(?>"{self._quoted_text}"|(?!"))[^,]*+'
+            return rf'(?>"{self._quoted_text}"|[^",\r\n]*)'
+        return f'(?>(?:"{self._quoted_text}"|(?!"))[^,]*)'
 
 
 STANDARD = CsvDialect()

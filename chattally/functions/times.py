@@ -53,6 +53,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """The instant that much elapsed time later, or earlier if ``by`` is negative."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+
+
 def slot_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole slots of ``length`` (whole seconds) lie between 1970 and the instant."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())

@@ -45,14 +45,19 @@ def quarantine_records(
 
     The input is tallied in the same pass, and the job fails unless every record is accounted for.
     """
-    read, kept = Observation(), Observation()
-    tallied = records.observe(
-        read,
-        F.count("*").alias("records"),
-        F.count_if(validation.verdict(dialect) == "header").alias("headers"),
-        F.count_if(validation.verdict(dialect) == "accepted").alias("accepted"),
+    read, kept, verdict = Observation(), Observation(), F.col("verdict")
+    rejected = (
+        records.withColumn("verdict", validation.verdict(dialect))
+        .observe(
+            read,
+            F.count("*").alias("records"),
+            F.count_if(verdict == "header").alias("headers"),
+            F.count_if(verdict == "accepted").alias("accepted"),
+        )
+        .where(verdict == "rejected")
+        .transform(validation.with_reasons, dialect)
+        .observe(kept, F.count("*").alias("records"))
     )
-    rejected = validation.rejected(tallied, dialect).observe(kept, F.count("*").alias("records"))
     quarantine.append(rejected.withColumn("file_id", F.col("file_id").cast("string")), batch)
 
     tally = RecordTally(read.get["headers"], read.get["accepted"], kept.get["records"])

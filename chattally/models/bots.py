@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +90,10 @@ def score_accounts(messages: DataFrame, members: DataFrame, store: Store) -> Dat
 
     if kinds.get(False) == 2:
         path = store.new_model_path(MODEL)
-        _train(authors.where(is_listed & ~F.col("held_out"))).save(path)
-        predictions = PipelineModel.load(path).transform(authors)
+        examples = authors.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+        training = examples.where(is_listed & ~F.col("held_out"))
+        LogisticRegression(regParam=0.01, tol=1e-4).fit(training).save(path)
+        predictions = LogisticRegressionModel.load(path).transform(examples)
         scored = predictions.withColumn("bot_score", vector_to_array("probability")[1])
     else:
         scored = authors.withColumn("bot_score", F.lit(0.5))
@@ -104,8 +104,3 @@ def score_accounts(messages: DataFrame, members: DataFrame, store: Store) -> Dat
         area = evaluator.evaluate(scored.where(is_listed & F.col("held_out")))
     report_quality(store, MODEL, {"held_out_area_under_roc": area})
     return scored.select("user_id", "message_count", "has_bot_role", "held_out", "bot_score")
-
-
-def _train(examples: DataFrame) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.01, tol=1e-4)]).fit(examples)

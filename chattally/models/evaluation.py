@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable
+from chattally.workspace import one_row
 
 logger = logging.getLogger(__name__)
 
@@ -24,11 +25,8 @@ def split_newest_delivery(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def report_quality(store: Store, model: str, measures: Mapping[str, float | None]) -> None:
     """Log a model's measures and store them beside it. An undefined measure is null."""
     logger.info("quality of %s: %s", model, dict(measures))
-    rows = (
-        F.struct(F.lit(name).alias("measure"), F.lit(value).cast("double").alias("value"))
-        for name, value in measures.items()
-    )
-    report = store.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    values = {name: F.lit(value).cast("double") for name, value in measures.items()}
+    report = one_row(store.spark, **values).unpivot([], None, "measure", "value")
     _quality_table(store, model).overwrite(report)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from chattally.functions.text import filled
 from chattally.functions.times import utc_month
 from chattally.operators.ranking import most_first, top_rows
-from chattally.operators.words import message_words
+from chattally.operators.words import count_words
 from chattally.sources.store import Store
 from chattally.workspace import materialize
 
@@ -41,8 +41,8 @@ def discover_topics(
     The model is saved. A channel's month without any word of the model has an even mix.
     """
     placed = messages.where(filled("server_id", "channel") & F.col("sent_at").isNotNull())
-    words = message_words(placed.withColumn("month", utc_month("sent_at")), stop_words, _DOCUMENT)
-    counts = materialize(words.groupBy(*_DOCUMENT, "word").count())
+    placed = placed.withColumn("month", utc_month("sent_at"))
+    counts = materialize(count_words(placed, stop_words, per=_DOCUMENT))
     sizes = materialize(counts.groupBy(*_DOCUMENT).agg(F.sum("count").alias("size")))
     document_count, word_count = sizes.agg(F.count("*"), F.sum("size")).first()
     if not document_count:

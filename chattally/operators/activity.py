@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chattally.functions import times
 from chattally.functions.text import filled, null_if_empty
 from chattally.operators.series import fill_gaps
+from chattally.workspace import materialize_and_measure
 
 _HOURS_PER_WEEK = 168
 # 1 January 1970 was a Thursday, 72 hours into its week.
@@ -101,8 +102,10 @@ def forecast_monthly_messages(
 
     The current month is the archive's latest. It is incomplete, so it is not fitted.
     """
-    counts = _server_counts(messages, times.month_number("sent_at").alias("month"))
-    current = counts.agg(F.max("month")).scalar()
+    counts, latest = materialize_and_measure(
+        _server_counts(messages, times.month_number("sent_at").alias("month")), month=F.max("month")
+    )
+    current = F.lit(latest["month"]).cast("int")
     past = counts.select("server_id", (F.col("month") - current).alias("ahead"), "count")
     history = fill_gaps(past.where("ahead < 0"), ["server_id"], "ahead", end=lambda _: F.lit(-1))
     trend = F.col("intercept") + F.col("slope") * F.col("ahead")

@@ -6,14 +6,14 @@ All are partially aggregated before the shuffle, so a hot word or user costs one
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.functions.text import ASCII, Alphabet
-from chattally.functions.times import month_label, month_number, utc_month
-from chattally.operators.words import message_words
+from chattally.functions.text import ASCII, Alphabet, words
+from chattally.functions.times import month_label, month_number
+from chattally.operators.words import count_items, count_words, drop_stop_words
 
 # Each count's name, with its key column and with the one message column that it reads.
 COUNT_KEYS = {"word": "word", "month": "month", "user": "user_id"}
@@ -24,12 +24,17 @@ def word_counts(
     messages: DataFrame, stop_words: DataFrame, alphabet: Alphabet = ASCII
 ) -> DataFrame:
     """Occurrences per word; repeats within a message all count."""
-    return message_words(messages, stop_words, alphabet=alphabet).groupBy("word").count()
+    if messages.isStreaming:
+        # A stream that updates its totals can hold only one aggregation.
+        return count_words(messages, stop_words, alphabet=alphabet)
+    counted = count_items(messages, partial(words, alphabet=alphabet), "word")
+    return drop_stop_words(counted, stop_words)
 
 
 def month_counts(messages: DataFrame) -> DataFrame:
     """Messages per UTC month; undated messages share one null month."""
-    return messages.groupBy(utc_month("sent_at").alias("month")).count()
+    by_number = messages.groupBy(month_number("sent_at").alias("month")).count()
+    return by_number.withColumn("month", month_label(F.col("month")))
 
 
 def user_counts(messages: DataFrame) -> DataFrame:

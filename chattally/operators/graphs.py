@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.operators.joins import skew_join
-from chattally.workspace import Iterations, cached, materialize
+from chattally.workspace import Iterations, materialize, materialize_and_measure, one_row
+
+_POOL = ""
+_ITERATIONS_PER_SAVE = 5
+_PICKS_FOLLOWED = 3
 
 
 def page_rank(
@@ -18,73 +22,37 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node``. A node without out-edges hands its score to everyone.
 
-    The edges are partitioned once, with a source's edges in shards of about ``shard_edges``, and
-    only scores move afterwards. A score is the damped amount received along edges plus a base
-    that is equal for all and makes the scores sum to 1.
+    A source's edges are joined in shards of about ``shard_edges``. Several iterations form one
+    plan, in which Spark shuffles the edges once and then moves only scores.
     """
-    edges = materialize(edges)
-    shards = F.ceil(F.count("weight") / shard_edges)
-    nodes = materialize(
-        edges.select(F.col("source").alias("node"), "weight")
-        .unionByName(edges.select(F.col("target").alias("node")), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("weight").alias("total"), shards.alias("shards"))
-    )
-    shares = (
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .withColumn("shard", F.pmod(F.xxhash64("target"), F.col("shards")))
-        .select("source", "shard", "target", (F.col("weight") / F.col("total")).alias("share"))
-        .repartition("source", "shard")
-    )
-    node_count = max(nodes.count(), 1)
-    nothing_received = nodes.select("node", "shards", F.lit(0.0).alias("received"))
-    state, base = nothing_received, 1 / node_count
+    transfers, scores = _transfers(materialize(edges), damping, shard_edges)
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    received = F.sum(F.col("score") * F.col("share"))
     states = Iterations(edges.sparkSession)
-    with cached(shares):
-        for _ in range(iterations):
-            scores = state.where(F.col("shards") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                (F.col("received") + base).alias("score"),
-            )
-            handed_out = shares.join(scores, ["source", "shard"]).select(
-                F.col("target").alias("node"),
-                (damping * F.col("score") * F.col("share")).alias("received"),
-            )
-            state, totals = states.save(
-                nothing_received.unionByName(handed_out, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("received").alias("received")),
-                received=F.sum("received"),
-            )
-            base = (1 - (totals["received"] or 0)) / node_count
-    return state.select("node", (F.col("received") + base).alias("score"))
+    for done in range(1, iterations + 1):
+        scores = (
+            transfers.join(scores.select("node", shard, "score"), ["node", "shard"])
+            .groupBy("target", "target_shards")
+            .agg(received)
+            .toDF("node", "shards", "score")
+        )
+        if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
+            scores, _ = states.save(scores)
+    return scores.where(F.col("node") != _POOL).select("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that it shares with exactly those it is connected to.
 
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node is renamed after the one
-    with the smallest hash among itself and its neighbours, until no edge is left. Each step
-    removes a constant share of the nodes, so even a chain takes logarithmically many.
+    Randomized contraction in the manner of Borůvka: every node picks its neighbour with the
+    smallest hash and is merged along such picks, until no edge is left. A star collapses in one
+    step, and even a chain takes only logarithmically many.
     """
     graphs = Iterations(edges.sparkSession)
     edges, left = graphs.save(edges.select("source", "target"), edges=F.count("*"))
     renamings = []
     while left["edges"] or not renamings:
-        step = F.lit(len(renamings))
-        drawn = (
-            F.struct(F.xxhash64(end, step).alias("lot"), F.col(end).alias("label"))
-            for end in ("source", "target")
-        )
-        renamings.append(
-            materialize(
-                edges.withColumn("winner", F.least(*drawn))
-                .select(F.explode(F.array("source", "target")).alias("node"), "winner")
-                .groupBy("node")
-                .agg(F.min("winner")["label"].alias("label"))
-            )
-        )
+        renamings.append(materialize(_draw_leaders(edges, seed=len(renamings))))
         contracted = _contract(edges, renamings[-1]).select("source", "target").distinct()
         edges, left = graphs.save(contracted, edges=F.count("*"))
     return _compose(renamings)
@@ -120,6 +88,65 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return skew_join(labels, groups, ["label"]).select("node", "smallest", "size")
 
 
+def _transfers(edges: DataFrame, damping: float, shard_edges: int) -> tuple[DataFrame, DataFrame]:
+    """The ``share`` of its score that a ``node`` hands to each ``target``, and the first scores.
+
+    What everyone gets alike comes from one extra node, the pool. Whoever hands something to a
+    node also pays in the part that this node will not pass along its edges. So an iteration is
+    one join and one sum, and needs no total over all nodes.
+    """
+    nodes, totals = materialize_and_measure(
+        edges.select(F.col("source").alias("node"), "weight")
+        .unionByName(edges.select(F.col("target").alias("node")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.sum("weight").alias("total"),
+            (F.floor(F.count("weight") / shard_edges) + 1).alias("shards"),
+            F.when(F.count("weight") > 0, 1 - damping).otherwise(1.0).alias("pooled"),
+        ),
+        nodes=F.count("*"),
+        pooled=F.sum("pooled"),
+    )
+    even = 1 / max(totals["nodes"], 1)
+    pool, pool_shards = F.lit(_POOL), F.lit(totals["nodes"] // shard_edges + 1)
+    along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source", "shards", "target", damping * F.col("weight") / F.col("total")
+    )
+    handed = (
+        along_edges.union(nodes.select(pool, pool_shards, "node", F.lit(1.0)))
+        .toDF("node", "shards", "target", "share")
+        .withColumn("shard", F.pmod(F.xxhash64("target"), F.col("shards")))
+        .join(nodes.drop("total").toDF("target", "target_shards", "pooled"), "target")
+    )
+    paid_in = handed.groupBy("node", "shard").agg(
+        pool, pool_shards, F.sum(F.col("share") * F.col("pooled")) * even
+    )
+    in_pool = (totals["pooled"] or 0.0) * even * even
+    first_pool = one_row(edges.sparkSession, node=pool, shards=pool_shards, score=in_pool)
+    transfers = handed.select("node", "shard", "target", "target_shards", "share").union(paid_in)
+    scores = nodes.select("node", "shards", F.lit(even).alias("score")).union(first_pool)
+    return materialize(transfers), scores
+
+
+def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """A ``label`` from each ``node``'s own component, found by following picks.
+
+    A trail of picks ends with two nodes that pick each other, so its last two steps name it.
+    """
+    lot = F.struct(F.xxhash64("pick", F.lit(str(seed))).alias("lot"), "pick")
+    picks = materialize(
+        edges.union(edges.select("target", "source"))
+        .toDF("node", "pick")
+        .groupBy("node")
+        .agg(F.min(lot)["pick"].alias("pick"))
+    )
+    trails = picks
+    for _ in range(_PICKS_FOLLOWED):
+        reached = trails.select("node", F.col("pick").alias("reached"))
+        trails = reached.join(picks.toDF("reached", "pick"), "reached")
+    return trails.select("node", F.least("reached", "pick").alias("label"))
+
+
 def _move_nodes(edges: DataFrame, nodes: DataFrame, max_sweeps: int) -> tuple[DataFrame, bool]:
     """One Louvain level, starting from one community per node; also whether any node moved."""
     states = Iterations(edges.sparkSession)
@@ -198,6 +225,6 @@ def _compose(renamings: list[DataFrame]) -> DataFrame:
     """Follow successive ``(node, label)`` renamings to the end, from the smallest upwards."""
     labels = renamings[-1]
     for earlier in reversed(renamings[:-1]):
-        followed = skew_join(earlier, labels.toDF("label", "final"), ["label"], "left")
+        followed = earlier.join(labels.toDF("label", "final"), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels

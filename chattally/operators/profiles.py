@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from chattally.functions.text import filled
 from chattally.functions.times import day_number
 from chattally.operators.ranking import most_first, top_per_group
-from chattally.operators.words import message_words
+from chattally.operators.words import count_words
 
 
 def user_profiles(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Volume, active period, longest streak of consecutive UTC days and most used word."""
     signed = messages.where(filled("user_id"))
-    word_counts = message_words(signed, stop_words, ["user_id"]).groupBy("user_id", "word").count()
+    word_counts = count_words(signed, stop_words, per=["user_id"])
     favourites = top_per_group(word_counts, ["user_id"], most_first("count", "word"), 1)
     top_words = favourites.select("user_id", F.col("word").alias("top_word"))
     return _activity(signed).join(top_words, "user_id", "left")

@@ -26,24 +26,28 @@ def verdict(dialect: CsvDialect = STANDARD) -> Column:
 
 def accepted(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The records of seven validly quoted fields, bound by position to the export columns."""
-    values = (dialect.value(F.get("fields", i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS))
+    values = (F.get("values", i).alias(name) for i, name in enumerate(EXPORT_COLUMNS))
     return (
         records.where(verdict(dialect) == "accepted")
-        .withColumn("fields", dialect.written_fields(F.col("record_text")))
+        .withColumn("values", dialect.values(F.col("record_text")))
         .select("file_id", "record_no", *values)
     )
 
 
 def rejected(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The other records, with their unchanged text and the ``reason``."""
+    return with_reasons(records.where(verdict(dialect) == "rejected"), dialect)
+
+
+def with_reasons(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
+    """Add the ``reason`` and the ``field_count`` to records that have been rejected."""
     field_count = F.col("field_count")
     reason = (
         F.when(field_count.isNull(), "bad_quoting")
         .when(field_count < WIDTH, "too_few_fields")
         .otherwise("too_many_fields")
     )
-    return (
-        records.where(verdict(dialect) == "rejected")
-        .withColumn("field_count", dialect.field_count(F.col("record_text")))
-        .select("file_id", "record_no", reason.alias("reason"), "field_count", "record_text")
+    measured = faulty.withColumn("field_count", dialect.field_count(F.col("record_text")))
+    return measured.select(
+        "file_id", "record_no", reason.alias("reason"), "field_count", "record_text"
     )

@@ -89,9 +89,11 @@ def dashboard(
 
 
 def _twelve_months(years: GroupedData, year: Column) -> DataFrame:
-    def month(number: str) -> Column:
-        count = F.sum(F.when(F.col("month") == number, F.col("count")))
-        return F.struct(F.lit(number).alias("month"), F.zeroifnull(count).alias("count"))
-
-    calendar = F.array(*(month(f"{number:02d}") for number in range(1, 13)))
-    return years.agg(calendar.alias("calendar")).select(year.alias("year"), F.inline("calendar"))
+    counts = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    month = F.format_string("%02d", "number")
+    count = F.zeroifnull(F.try_element_at("counts", month))
+    return (
+        years.agg(counts.alias("counts"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .select(year.alias("year"), month.alias("month"), count.alias("count"))
+    )

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattally.functions.times import HOUR, micros, slot_number
+from chattally.functions.times import HOUR, shifted, slot_number
 
 # Row-level windows run over slices of this length.
 SLICE = 2 * HOUR
@@ -53,5 +53,4 @@ def slices_within(instant: Column | str, reach: timedelta) -> Column:
     A row that is copied into all of them meets every neighbour within reach in the neighbour's
     own slice.
     """
-    reached = F.timestamp_micros(F.unix_micros(instant) + micros(reach))
-    return F.sequence(slice_of(instant), slice_of(reached))
+    return F.sequence(slice_of(instant), slice_of(shifted(instant, reach)))

@@ -13,6 +13,7 @@ NAME_HISTORY = (
     "server_id string, version_no int, server_name string, "
     "valid_from timestamp, valid_to timestamp, message_count bigint"
 )
+_SLICE = ["server_id", "slice"]
 
 
 def name_history(messages: DataFrame) -> DataFrame:
@@ -21,9 +22,9 @@ def name_history(messages: DataFrame) -> DataFrame:
     Runs are found within time slices. One summary row per slice then says how many runs came
     before it, so no task orders a whole server, even if its name changes with every message.
     """
-    runs = materialize(_runs_within_slices(messages))
+    runs = _runs_within_slices(messages)
     versions = (
-        runs.join(_versions_before_slices(runs), ["server_id", "slice"])
+        runs.join(_versions_before_slices(runs), _SLICE)
         .withColumn("version_no", (F.col("versions_before") + F.col("run_no")).cast("int"))
         .groupBy("server_id", "version_no", "server_name")
         .agg(F.min("valid_from").alias("valid_from"), F.sum("count").alias("message_count"))
@@ -39,16 +40,28 @@ def name_history(messages: DataFrame) -> DataFrame:
 
 
 def _runs_within_slices(messages: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("server_id", "slice").orderBy("sent_at", "server_name")
+    """A slice with one name is one run. Only the few others need their messages put in order."""
+    named = messages.where(filled("server_id", "server_name") & F.col("sent_at").isNotNull())
+    named = named.withColumn("slice", slice_of("sent_at"))
+    names = materialize(
+        named.groupBy(*_SLICE, "server_name")
+        .agg(F.min("sent_at").alias("valid_from"), F.count("*").alias("count"))
+        .withColumn("is_mixed", F.count("*").over(Window.partitionBy(*_SLICE)) > 1)
+    )
+    mixed = materialize(names.where("is_mixed").select(*_SLICE).distinct())
+    uniform = names.where(~F.col("is_mixed")).drop("is_mixed").withColumn("run_no", F.lit(1))
+    return uniform.unionByName(_ordered_runs(named.join(mixed, _SLICE, "left_semi")))
+
+
+def _ordered_runs(messages: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_SLICE).orderBy("sent_at", "server_name")
     is_renamed = ~F.lag("server_name").over(in_order).eqNullSafe(F.col("server_name"))
-    return (
-        messages.where(filled("server_id", "server_name") & F.col("sent_at").isNotNull())
-        .groupBy("server_id", "sent_at", "server_name")
+    return materialize(
+        messages.groupBy(*_SLICE, "sent_at", "server_name")
         .count()
-        .withColumn("slice", slice_of("sent_at"))
         .withColumn("is_renamed", is_renamed)
         .withColumn("run_no", F.count_if("is_renamed").over(in_order))
-        .groupBy("server_id", "slice", "run_no", "server_name")
+        .groupBy(*_SLICE, "run_no", "server_name")
         .agg(F.min("sent_at").alias("valid_from"), F.sum("count").alias("count"))
     )
 
@@ -58,7 +71,7 @@ def _versions_before_slices(runs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("server_id").orderBy("slice")
     continues = F.lag("last_name").over(in_order).eqNullSafe(F.col("first_name"))
     return (
-        runs.groupBy("server_id", "slice")
+        runs.groupBy(*_SLICE)
         .agg(
             F.min_by("server_name", "run_no").alias("first_name"),
             F.max_by("server_name", "run_no").alias("last_name"),
@@ -66,5 +79,5 @@ def _versions_before_slices(runs: DataFrame) -> DataFrame:
         )
         .withColumn("new_versions", F.col("runs") - continues.cast("int"))
         .withColumn("versions_before", F.sum("new_versions").over(in_order) - F.col("runs"))
-        .select("server_id", "slice", "versions_before")
+        .select(*_SLICE, "versions_before")
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.text import filled
@@ -65,6 +66,7 @@ def audience_overlap(sketches: DataFrame) -> DataFrame:
         .withColumn("latest", F.max(first).over(Window.partitionBy()))
         .where(first < F.col("latest"))
         .select(first, F.explode(F.sequence(first + 1, "latest")).alias("second"))
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "first", "second")
     )
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_BITS))
@@ -107,17 +109,23 @@ def frequent_words(
     )
 
 
-def length_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Each server's median, 90th and 99th percentile length, off by ``1 / accuracy`` in rank."""
-    percents = (50, 90, 99)
-    lengths = F.percentile_approx(F.length("message"), [p / 100 for p in percents], accuracy)
+def length_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each server's percentiles of message length, in code points.
+
+    Lengths are small whole numbers, so their histogram is as small as a sketch and has no error.
+    """
+    server = Window.partitionBy("server_id")
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("up_to_here") >= percent * F.col("message_count")
+        return F.min(F.when(is_reached, F.col("length"))).alias(f"p{percent}")
+
     return (
         messages.where(filled("server_id") & F.col("message").isNotNull())
-        .groupBy("server_id")
-        .agg(F.count("*").alias("message_count"), lengths.alias("lengths"))
-        .select(
-            "server_id",
-            "message_count",
-            *(F.col("lengths")[index].alias(f"p{p}") for index, p in enumerate(percents)),
-        )
+        .groupBy("server_id", F.length("message").alias("length"))
+        .count()
+        .withColumn("up_to_here", F.sum("count").over(server.orderBy("length")))
+        .withColumn("message_count", F.sum("count").over(server))
+        .groupBy("server_id", "message_count")
+        .agg(*map(percentile, percents))
     )

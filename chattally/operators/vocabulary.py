@@ -12,7 +12,7 @@ from chattally.functions import text
 from chattally.functions.times import month_label, month_number, utc_day
 from chattally.operators.joins import skew_join
 from chattally.operators.ranking import most_first, top_per_group
-from chattally.operators.words import drop_stop_words, message_words, word_sequences
+from chattally.operators.words import count_items, count_words, drop_stop_words, word_sequences
 from chattally.workspace import materialize
 
 
@@ -78,15 +78,29 @@ def vocabulary_growth(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
 def daily_word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Occurrences per UTC day and word."""
     dated = messages.where(F.col("sent_at").isNotNull())
-    words = message_words(dated, stop_words, keep=[utc_day("sent_at").alias("day")])
-    return words.groupBy("day", "word").count()
+    return count_words(dated, stop_words, per=[utc_day("sent_at").alias("day")])
 
 
 def sliding_top_words(daily_counts: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
-    """The most used words of every run of ``days`` days, which is named by its last day."""
+    """The most used words of every run of ``days`` days, which is named by its last day.
+
+    A leader's total is at least the ``k``-th count of any day in its window, so on its own best
+    day it has a ``days``-th of that. Words that never do are left out before days are multiplied
+    into windows, which happens after the shuffle.
+    """
+    daily_leaders = top_per_group(daily_counts, ["day"], [F.desc("count")], k)
+    bars = daily_leaders.where(F.col("place") == k).select("day", F.col("count").alias("bar"))
+    contenders = (
+        skew_join(daily_counts, bars, ["day"], "left")
+        .where(F.col("count") * days >= F.zeroifnull("bar"))
+        .select("word")
+        .distinct()
+    )
     last_day = F.date_add("day", F.col("days_later")).alias("last_day")
     totals = (
-        daily_counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        daily_counts.repartition("word")
+        .join(contenders, "word", "left_semi")
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(last_day, "word")
         .agg(F.sum("count").alias("count"))
     )
@@ -129,12 +143,7 @@ def word_pairs(messages: DataFrame, stop_words: DataFrame, min_count: int = 5) -
 
 def audit_stop_words(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per stop list entry: how often it is listed, whether it can match, and what it removes."""
-    removed = (
-        messages.select(F.explode(text.words("message")).alias("word"))
-        .join(stop_words, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("removed_count"))
-    )
+    removed = count_items(messages, text.words, "word").toDF("word", "removed_count")
     return (
         stop_words.groupBy("word")
         .agg(F.count("*").alias("line_count"))
@@ -156,9 +165,9 @@ def stop_word_candidates(
     )
     return (
         messages.select(F.explode(F.array_distinct(text.words("message"))).alias("word"))
-        .transform(drop_stop_words, stop_words)
         .groupBy("word")
         .agg(F.count("*").alias("message_count"))
+        .transform(drop_stop_words, stop_words)
         .withColumn("share", F.col("message_count") / messages.agg(F.count("*")).scalar())
         .join(cleaned_entries.distinct(), "word", "left")
         .fillna(False, ["is_cleaned_entry"])
@@ -167,11 +176,9 @@ def stop_word_candidates(
 
 
 def _server_word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
-    words = message_words(messages.where(text.filled("server_id")), stop_words, ["server_id"])
-    return words.groupBy("server_id", "word").count()
+    return count_words(messages.where(text.filled("server_id")), stop_words, per=["server_id"])
 
 
 def _month_word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     dated = messages.where(F.col("sent_at").isNotNull())
-    words = message_words(dated, stop_words, keep=[month_number("sent_at").alias("month")])
-    return words.groupBy("month", "word").count()
+    return count_words(dated, stop_words, per=[month_number("sent_at").alias("month")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,38 @@ def message_words(
     alphabet: Alphabet = ASCII,
 ) -> DataFrame:
     """One row per occurrence of a ``word``, with the columns to ``keep``. Also works on streams."""
-    kept = messages.select(*keep, "message")
-    occurrences = kept.withColumn("word", F.explode(text.words("message", alphabet)))
-    return drop_stop_words(occurrences.drop("message"), stop_words)
+    return drop_stop_words(_occurrences(messages, keep, alphabet), stop_words)
+
+
+def count_words(
+    messages: DataFrame,
+    stop_words: DataFrame,
+    per: Sequence[Column | str] = (),
+    alphabet: Alphabet = ASCII,
+) -> DataFrame:
+    """The ``count`` of each ``word`` in each group of messages. Also works on streams.
+
+    Stop words are dropped from the counts. Spark moves that join ahead of the counting only if
+    the list is small enough to broadcast, so single occurrences are never shuffled.
+    """
+    occurrences = _occurrences(messages, per, alphabet)
+    return drop_stop_words(occurrences.groupBy(*occurrences.columns).count(), stop_words)
+
+
+def count_items(messages: DataFrame, items: Callable[[str], Column], name: str) -> DataFrame:
+    """The ``count`` of each of the ``items`` in all texts, for items that never span a space.
+
+    Chat repeats itself. The pieces between spaces are counted first, which needs no regex, and
+    ``items`` then runs once per different piece. That halves the work of counting words.
+    """
+    return (
+        messages.select(F.explode(F.split("message", " ")).alias("piece"))
+        .groupBy("piece")
+        .count()
+        .select(F.explode(items("piece")).alias(name), "count")
+        .groupBy(name)
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def word_sequences(
@@ -52,3 +81,10 @@ def word_sequences(
         .agg(in_order["word"].alias("words"))
         .select("words")
     )
+
+
+def _occurrences(
+    messages: DataFrame, keep: Sequence[Column | str], alphabet: Alphabet
+) -> DataFrame:
+    kept = messages.select(*keep, "message")
+    return kept.withColumn("word", F.explode(text.words("message", alphabet))).drop("message")

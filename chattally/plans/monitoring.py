@@ -1,7 +1,7 @@
 """Reports and alerts that follow the message stream.
 
-The archive is replayed delivery by delivery where earlier batches decide what a later one does.
-Jobs that only add up are given it in place, in batches of bounded size.
+The archive is replayed delivery by delivery where the result depends on the batches. The other
+jobs read it in place, in batches of bounded size, which saves copying it.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ FLOOD_ALERTS_SQL = """
 def stream_channel_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's messages grouped into conversations, which end at 30 minutes of silence."""
     job = Conversations(scratch_store(spark))
-    replay(Dataset(spark, data_dir).messages.select(*job.COLUMNS, "batch_no"), job.start)
+    await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
 
 
@@ -172,7 +172,7 @@ CONVERSATIONS_SQL = """
 def stream_mention_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mention with the mentioned user's answer in that channel, if within ten minutes."""
     job = MentionAnswers(scratch_store(spark))
-    replay(Dataset(spark, data_dir).messages.select(*job.COLUMNS, "batch_no"), job.start)
+    await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
 
 

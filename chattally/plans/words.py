@@ -23,7 +23,7 @@ MESSAGE_TOKENS_SQL = f"SELECT sent_at, token FROM {tokens_of('messages')}"
 
 def token_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every written token with its count and the word it becomes, which may be empty."""
-    spellings = message_tokens(spark, data_dir).groupBy("token").count()
+    spellings = words.count_items(Dataset(spark, data_dir).messages, text.tokens, "token")
     return spellings.select("token", text.normalized("token").alias("word"), "count")
 
 

@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chattally.functions.delimited import STANDARD, CsvDialect
 from chattally.sources.file_streams import file_stream
 
+# A file up to this size is cut into records by the task that reads it, without a shuffle.
+_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 
-def read_export_files(spark: SparkSession, path: str, dialect: CsvDialect = STANDARD) -> DataFrame:
+def read_export_files(
+    spark: SparkSession,
+    path: str,
+    dialect: CsvDialect = STANDARD,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+) -> DataFrame:
     """The records of the CSV files at ``path``; a file's id is its full path."""
-    lines = spark.read.text(path, lineSep=dialect.line_end, recursiveFileLookup=True)
-    return assemble_records(_located(lines, dialect), dialect)
 
+    def reader() -> DataFrameReader:
+        return spark.read.option("recursiveFileLookup", True)
+
+    return records_of(_texts(reader, path, dialect, whole_file_bytes), dialect)
+
+
+def stream_export_texts(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
+    """The files that arrive at ``path``, for ``records_of``. A micro-batch holds whole files."""
+    return _texts(lambda: file_stream(spark), path, dialect, _WHOLE_FILE_BYTES)
 
-def stream_export_lines(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
-    """The lines of files that arrive at ``path``. Each micro-batch holds whole files."""
-    return _located(file_stream(spark).text(path, lineSep=dialect.line_end), dialect)
+
+def records_of(texts: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """The records in freshly read texts: small files whole, and large ones line by line."""
+    is_whole = F.col("is_whole")
+    return _cut(texts.where(is_whole), F.col("text"), dialect).unionByName(
+        _assemble(texts.where(~is_whole).withColumnRenamed("text", "line"), dialect)
+    )
 
 
 def split_files(files: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
@@ -25,15 +46,36 @@ def split_files(files: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
 
     The task that reads a file only cuts it up; its records are then spread evenly.
     """
-    records = F.posexplode(dialect.records(dialect.text(F.col("file_bytes"))))
-    return (
-        files.select("file_id", records.alias("record_no", "text"))
-        .select("file_id", F.col("record_no").cast("bigint"), _record_text(F.col("text"), dialect))
-        .hint("rebalance")
+    return _cut(files, dialect.text(F.col("file_bytes")), dialect).hint("rebalance")
+
+
+def _texts(reader: Callable, path: str, dialect: CsvDialect, whole_file_bytes: int) -> DataFrame:
+    """Spark applies a filter on the size to the list of files, so each file is opened one way."""
+
+    def located(texts: DataFrame, is_whole: bool) -> DataFrame:
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        return texts.where(is_small if is_whole else ~is_small).select(
+            F.lit(is_whole).alias("is_whole"),
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            dialect.text(F.col("value").cast("binary")).alias("text"),
+        )
+
+    files = located(reader().text(path, wholetext=True), is_whole=True)
+    return files.union(located(reader().text(path, lineSep=dialect.line_end), is_whole=False))
+
+
+def _cut(files: DataFrame, text: Column, dialect: CsvDialect) -> DataFrame:
+    """A file's last line end is not text, even after a quote that was never closed."""
+    records = files.select("file_id", F.posexplode(dialect.records(text)).alias("number", "record"))
+    return records.select(
+        "file_id",
+        F.col("number").cast("bigint").alias("record_no"),
+        _record_text(_without_suffix(F.col("record"), dialect.line_end), dialect),
     )
 
 
-def assemble_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+def _assemble(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """Join freshly read lines into records, working on all blocks of a file in parallel.
 
     A quoted field can span lines, so a block cannot tell whether it starts inside quotes. Each
@@ -97,15 +139,10 @@ def _running(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _located(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        dialect.text(F.col("value").cast("binary")).alias("line"),
-    )
-
-
 def _record_text(text: Column, dialect: CsvDialect) -> Column:
     """A dialect that ends records at a line feed also takes CR LF."""
-    trimmed = F.regexp_replace(text, r"\r\z", "") if dialect.line_end == "\n" else text
-    return trimmed.alias("record_text")
+    return (_without_suffix(text, "\r") if dialect.line_end == "\n" else text).alias("record_text")
+
+
+def _without_suffix(text: Column, suffix: str) -> Column:
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)

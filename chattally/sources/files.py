@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def create(self) -> Folder:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
@@ -30,8 +33,12 @@ class Folder:
         """The sorted names inside the folder that start with ``prefix``; none if it is absent."""
         if not self.exists():
             return []
+        # The paths come over as one string. Fetched singly, each would cost three calls to the JVM.
         statuses = self._file_system.listStatus(self._hadoop_path)
-        names = (status.getPath().getName() for status in statuses)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        each = self._java("org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(each, "\0\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def size(self) -> int:
@@ -51,9 +58,12 @@ class Folder:
         """Like ``remove``, but when the Spark application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

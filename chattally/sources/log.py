@@ -18,6 +18,8 @@ _KAFKA_SCHEME = "kafka://"
 _STORED_ENTRY = f"{LOG_ENTRY}, origin string"
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_MAX_FILE_ENTRIES = 1_000_000
+_BATCH_ENTRIES_PER_CORE = 2_000_000
 
 
 class FileLog:
@@ -28,7 +30,7 @@ class FileLog:
 
     def publish(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Append the entries all at once. A batch that is already there is not appended again."""
-        table = AppendTable(self._folder, _STORED_ENTRY)
+        table = AppendTable(self._folder, _STORED_ENTRY, max_file_rows=_MAX_FILE_ENTRIES)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         placed = _with_origin(entries).withColumns(
             {
@@ -44,23 +46,15 @@ class FileLog:
         reader = self._folder.spark.read.schema(_STORED_ENTRY)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        return file_stream(self._folder.spark).schema(LOG_ENTRY).parquet(self._folder.path)
-
-    def stream_backlog(self, max_entries: int, progress: Folder) -> DataFrame:
-        """The entries waiting at the first start, in batches of at most ``max_entries``.
-
-        A file stream can only limit files, so the backlog is cut once into files of a known
-        length. They are kept with the stream's ``progress``, where a restart finds them.
-        """
-        spark = self._folder.spark
-        files_per_batch = min(spark.sparkContext.defaultParallelism, max_entries)
-        backlog = AppendTable(
-            progress / "backlog", LOG_ENTRY, max_file_rows=max_entries // files_per_batch
-        )
-        if not backlog.exists():
-            backlog.append(self.read())
-        return file_stream(spark, files_per_batch).schema(LOG_ENTRY).parquet(backlog.folder.path)
+    def stream(self, max_entries: int | None = None) -> DataFrame:
+        """The log in batches of at most ``max_entries``, but of at least one whole file."""
+        max_files = None
+        if max_entries is not None:
+            files = self.read().groupBy("_metadata.file_path").count()
+            (longest,) = files.agg(F.max("count")).first()
+            max_files = max(1, max_entries // (longest or 1))
+        reader = file_stream(self._folder.spark, max_files)
+        return reader.schema(LOG_ENTRY).parquet(self._folder.path)
 
 
 class KafkaLog:
@@ -68,42 +62,32 @@ class KafkaLog:
 
     def __init__(self, spark: SparkSession, servers: str, topic: str):
         self._spark = spark
-        self._writing = {"kafka.bootstrap.servers": servers, "topic": topic}
-        self._reading = {
-            "kafka.bootstrap.servers": servers,
-            "subscribe": topic,
-            "startingOffsets": "earliest",
-            "minPartitions": spark.sparkContext.defaultParallelism,
-        }
+        self._servers = {"kafka.bootstrap.servers": servers}
+        self._topic = topic
 
     def publish(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Send the entries. Kafka cannot recognize a ``batch``, so delivery is at least once."""
-        origin = F.struct(
-            F.lit("origin").alias("key"), F.col("origin").cast("binary").alias("value")
-        )
-        records = _with_origin(entries).select(
-            F.col("payload").alias("value"), F.array(origin).alias("headers")
-        )
-        records.write.format("kafka").options(**self._writing).save()
+        kafka_records(entries).write.save(format="kafka", topic=self._topic, **self._servers)
 
     def read(self) -> DataFrame:
-        return self._load(self._spark.read)
-
-    def stream(self) -> DataFrame:
-        return self._load(self._spark.readStream)
-
-    def stream_backlog(self, max_entries: int, progress: Folder) -> DataFrame:
-        """The topic in batches of at most ``max_entries``, which Kafka offsets can limit."""
-        return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", max_entries))
-
-    def _load(self, reader) -> DataFrame:
-        records = reader.format("kafka").options(**self._reading).load()
-        return records.select(
-            F.col("partition").cast("bigint").alias("log_partition"),
-            F.col("offset").alias("log_offset"),
-            F.col("timestamp").alias("appended_at"),
-            F.col("value").alias("payload"),
-        )
+        """All entries so far, with their ``origin``."""
+        return kafka_entries(self._spark.read.load(format="kafka", **self.subscription()))
+
+    def stream(self, max_entries: int | None = None) -> DataFrame:
+        """The topic in batches of at most ``max_entries``, by default what the cluster can hold."""
+        cores = self._spark.sparkContext.defaultParallelism
+        limit = {"maxOffsetsPerTrigger": max_entries or cores * _BATCH_ENTRIES_PER_CORE}
+        records = self._spark.readStream.load(format="kafka", **self.subscription(), **limit)
+        return kafka_entries(records).drop("origin")
+
+    def subscription(self) -> dict:
+        """The reader's options. Even a topic of one partition is read by all cores."""
+        return self._servers | {
+            "subscribe": self._topic,
+            "startingOffsets": "earliest",
+            "includeHeaders": True,
+            "minPartitions": self._spark.sparkContext.defaultParallelism,
+        }
 
 
 MessageLog = FileLog | KafkaLog
@@ -119,6 +103,26 @@ def open_log(spark: SparkSession, location: str) -> MessageLog:
     return KafkaLog(spark, servers, topic)
 
 
+def kafka_records(entries: DataFrame) -> DataFrame:
+    """Entries as keyless Kafka records, with the origin in a header."""
+    origin = F.struct(F.lit("origin").alias("key"), F.col("origin").cast("binary").alias("value"))
+    return _with_origin(entries).select(
+        F.col("payload").alias("value"), F.array(origin).alias("headers")
+    )
+
+
+def kafka_entries(records: DataFrame) -> DataFrame:
+    """Kafka records as log entries."""
+    origins = F.filter("headers", lambda header: header["key"] == "origin")
+    return records.select(
+        F.col("partition").cast("bigint").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("appended_at"),
+        F.col("value").alias("payload"),
+        F.get(origins, 0)["value"].cast("string").alias("origin"),
+    )
+
+
 def _with_origin(entries: DataFrame) -> DataFrame:
     origin = F.col("origin") if "origin" in entries.columns else F.lit(None)
     return entries.select("payload", origin.cast("string").alias("origin"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from chattally.operators.merges import add_rows, replace_rows
 from chattally.sources.files import Folder
+from chattally.workspace import UNMARKED
 
 _PREFIX = "write="
 
@@ -56,7 +57,7 @@ class _Table:
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
+        self._options = UNMARKED | ({"maxRecordsPerFile": max_file_rows} if max_file_rows else {})
         self._own_writes: set[_Write] = set()
 
     def exists(self) -> bool:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.functions.text import filled
-from chattally.functions.times import MINUTE, micros, micros_between, slot_number
+from chattally.functions.times import MINUTE, micros, micros_between, shifted, slot_number
+from chattally.operators.joins import skew_join
+from chattally.sources.files import Folder
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import materialize, temporary_folder
+from chattally.workspace import materialize_and_measure, temporary_folder
 
 _CHANNEL = ["server_id", "channel"]
 _KEY = [*_CHANNEL, "started_at"]
@@ -45,11 +47,18 @@ class Conversations:
         return runner.start("conversations", messages.select(*self.COLUMNS), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        """Merge one batch. Participants are written first, so it can be repeated after a crash."""
+        """Merge one batch. Participants are written first, so it can be repeated after a crash.
+
+        Both tables are filtered by the earliest time that matters, so their older files are
+        skipped unless the batch holds a message that old.
+        """
         with temporary_folder(self._spark) as folder:
-            turns = materialize(self._turns(messages), folder)
-            pieces = materialize(self._pieces(turns), folder)
-            self._participants.append(self._unfiled_participants(turns, pieces), batch)
+            turns, first_turn = _materialize_from(self._turns(messages), folder)
+            reach = shifted(first_turn, -self._max_gap)
+            recent = self._conversations.read().where(F.col("ended_at") >= reach)
+            pieces, first_piece = _materialize_from(self._pieces(turns, recent), folder)
+            filed = self._participants.read().where(F.col("started_at") >= first_piece)
+            self._participants.append(_unfiled_participants(turns, pieces, filed), batch)
             _, newly_filed = self._participants.split_at(batch)
             self._conversations.upsert(_changes(pieces, newly_filed), batch)
 
@@ -68,7 +77,7 @@ class Conversations:
             )
         )
 
-    def _pieces(self, turns: DataFrame) -> DataFrame:
+    def _pieces(self, turns: DataFrame, stored: DataFrame) -> DataFrame:
         """The batch's slots and the stored conversations they touch, each with its new start.
 
         A channel has at most two pieces per slot of the calendar, however busy it is.
@@ -79,8 +88,7 @@ class Conversations:
         )
         earliest = turns.groupBy(*_CHANNEL).agg(F.min("started_at").alias("earliest"))
         within_reach = (
-            self._conversations.read()
-            .join(earliest, _CHANNEL)
+            skew_join(stored, earliest, _CHANNEL)
             .where(micros_between("ended_at", "earliest") <= gap)
             .drop("earliest")
         )
@@ -96,19 +104,26 @@ class Conversations:
             .drop("opened_at", "new_slots")
         )
 
-    def _unfiled_participants(self, turns: DataFrame, pieces: DataFrame) -> DataFrame:
-        """Everyone in a changed conversation who is not yet filed under its new start."""
-        arrived = turns.where(filled("user_id")).join(pieces, [*_CHANNEL, "slot"])
-        known = self._participants.read().join(_stored(pieces), _KEY)
-        is_filed = F.col("started_at") == F.col("merged_start")
-        return (
-            arrived.select(*_MERGED_KEY, "user_id", F.lit(False).alias("is_filed"))
-            .unionByName(known.select(*_MERGED_KEY, "user_id", is_filed.alias("is_filed")))
-            .groupBy(*_MERGED_KEY, "user_id")
-            .agg(F.max("is_filed").alias("is_filed"))
-            .where(~F.col("is_filed"))
-            .withColumnRenamed("merged_start", "started_at")
-        )
+
+def _materialize_from(spans: DataFrame, folder: Folder) -> tuple[DataFrame, Column]:
+    """Materialize spans of time, and give the earliest start among them as a constant."""
+    spans, first = materialize_and_measure(spans, folder, start=F.min(F.unix_micros("started_at")))
+    return spans, F.timestamp_micros(F.lit(first["start"]).cast("bigint"))
+
+
+def _unfiled_participants(turns: DataFrame, pieces: DataFrame, filed: DataFrame) -> DataFrame:
+    """Everyone in a changed conversation who is not yet filed under its new start."""
+    arrived = turns.where(filled("user_id")).join(pieces, [*_CHANNEL, "slot"])
+    known = filed.join(_stored(pieces), _KEY)
+    is_filed = F.col("started_at") == F.col("merged_start")
+    return (
+        arrived.select(*_MERGED_KEY, "user_id", F.lit(False).alias("is_filed"))
+        .unionByName(known.select(*_MERGED_KEY, "user_id", is_filed.alias("is_filed")))
+        .groupBy(*_MERGED_KEY, "user_id")
+        .agg(F.max("is_filed").alias("is_filed"))
+        .where(~F.col("is_filed"))
+        .withColumnRenamed("merged_start", "started_at")
+    )
 
 
 def _changes(pieces: DataFrame, newly_filed: DataFrame) -> DataFrame:

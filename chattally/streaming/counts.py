@@ -18,14 +18,18 @@ from chattally.functions.text import digest
 from chattally.jobs.count_tables import CountTables
 from chattally.operators.counts import COUNT_INPUTS, count, user_counts
 from chattally.operators.payloads import decode
+from chattally.schemas import LOG_ENTRY
+from chattally.sources.file_streams import file_stream
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch, KeyedTable
 from chattally.streaming.runner import Runner, await_all
-from chattally.workspace import cached, materialize
+from chattally.workspace import cached, materialize, one_row
 
 logger = logging.getLogger(__name__)
 
+_ADDITIVE = "additive_counts"
+
 
 def start_running_counts(
     log: MessageLog, counts: CountTables, runner: Runner, stop_words: DataFrame | None = None
@@ -55,13 +59,14 @@ def start_additive_counts(
     The totals then live only in the tables and not in stream state as well, so a repair or an
     erasure stays in effect.
     """
+    _refuse_recount(counts, runner)
     stop_words = materialize(stop_words)
 
     def add(messages: DataFrame, batch: Batch) -> None:
         with cached(messages):
             counts.add(messages, stop_words, batch)
 
-    return runner.start("additive_counts", _counted_fields(log.stream(), counts.names), add)
+    return runner.start(_ADDITIVE, _counted_fields(log.stream(), counts.names), add)
 
 
 def start_readded_user_counts(
@@ -143,21 +148,40 @@ def backfill(
 ) -> None:
     """Count a backlog in batches of at most ``max_entries``, recording the size of each.
 
-    One query feeds all the tables, so the backlog is read and decoded once.
+    The log is read in place, and ``start_additive_counts`` can go on from a finished backfill. A
+    log file that alone exceeds the limit is first cut into shorter ones, beside the progress.
     """
     if max_entries < 1:
         raise ValueError("max_entries must be at least 1")
-    backlog = _counted_fields(log.stream_backlog(max_entries, runner.progress), counts.names)
+    _refuse_recount(counts, runner)
+    files_per_batch = min(counts.spark.sparkContext.defaultParallelism, max_entries)
+    cut = AppendTable(
+        runner.progress / "cut_files", LOG_ENTRY, max_file_rows=max_entries // files_per_batch
+    )
 
-    def add(messages: DataFrame, batch: Batch) -> None:
-        with cached(messages):
-            size = messages.count()
+    def add(entries: DataFrame, batch: Batch) -> None:
+        size = entries.count()
+        if size > max_entries:
+            cut.append(entries, batch)
+            return
+        with cached(_counted_fields(entries, counts.names)) as messages:
             counts.add(messages, stop_words, batch)
-        report = counts.spark.range(batch.number, batch.number + 1, 1, 1).toDF("batch_no")
-        batch_sizes.append(report.withColumn("entry_count", F.lit(size)), batch)
-        logger.info("backfill batch %d held %d entries", batch.number, size)
-
-    await_all(runner.start("backfill", backlog, add))
+        report = one_row(counts.spark, batch_no=batch_sizes.version(), entry_count=size)
+        batch_sizes.append(report, batch)
+        logger.info("counted a batch of %d entries", size)
+
+    await_all(runner.start(_ADDITIVE, log.stream(max_entries), add))
+    if cut.exists():
+        shorter = file_stream(counts.spark, files_per_batch).schema(LOG_ENTRY)
+        await_all(runner.start("cut_file_counts", shorter.parquet(cut.folder.path), add))
+
+
+def _refuse_recount(counts: CountTables, runner: Runner) -> None:
+    if any(runner.has_started(f"{name}_counts") for name in counts.names):
+        raise ValueError(
+            f"the running counts in {runner.progress.path} have read this log; "
+            "adding it to their tables would count it twice"
+        )
 
 
 def _counted_fields(entries: DataFrame, count_names: Sequence[str]) -> DataFrame:

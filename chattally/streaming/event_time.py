@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.functions.text import filled
-from chattally.functions.times import MINUTE, micros, micros_between, utc_month
+from chattally.functions.times import DAY, MINUTE, micros, micros_between, shifted, utc_month
 from chattally.operators.timing import LATENESS_ALLOWANCE
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
@@ -21,6 +21,9 @@ _CURRENT_WATERMARK = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A new watermark stands at 1970 and would drop anything older, so windows are counted on a clock
+# that runs at least this far ahead.
+_HEAD_START = 2_000 * 366 * DAY
 
 
 class LateMessages:
@@ -75,12 +78,14 @@ class WindowedActivity:
         self._allowance = allowance
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        ahead = (_HEAD_START // self._length + 1) * self._length
         totals = (
             messages.where(filled("server_id") & F.col("sent_at").isNotNull())
+            .withColumn("sent_at", shifted("sent_at", ahead))
             .withWatermark("sent_at", f"{micros(self._allowance)} microseconds")
             .groupBy("server_id", F.window("sent_at", f"{micros(self._length)} microseconds"))
             .count()
-            .select("server_id", F.col("window.start").alias("window_start"), "count")
+            .select("server_id", shifted("window.start", -ahead).alias("window_start"), "count")
         )
         return runner.start("window_counts", totals, self._table.upsert, _CURRENT_WATERMARK)
 

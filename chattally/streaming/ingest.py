@@ -13,7 +13,7 @@ from chattally.jobs.archive import Archive
 from chattally.jobs.publishing import log_entries, quarantine_records
 from chattally.operators.payloads import decode, fault
 from chattally.schemas import EXPORT_RECORD, LOG_POSITION, MESSAGE
-from chattally.sources.exports import assemble_records, stream_export_lines
+from chattally.sources.exports import records_of, stream_export_texts
 from chattally.sources.file_streams import file_stream
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
@@ -36,8 +36,8 @@ class ExportPublisher:
 
     def watch_files(self, spark: SparkSession, path: str, runner: Runner) -> StreamingQuery:
         """Watch for CSV files, which must be moved in whole."""
-        lines = stream_export_lines(spark, path, self._dialect)
-        return self._start(lines, lambda rows: assemble_records(rows, self._dialect), runner)
+        texts = stream_export_texts(spark, path, self._dialect)
+        return self._start(texts, lambda rows: records_of(rows, self._dialect), runner)
 
     def watch_records(self, spark: SparkSession, path: str, runner: Runner) -> StreamingQuery:
         """Watch for exports that are landed as Parquet, one row per record."""

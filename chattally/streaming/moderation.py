@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from chattally.functions.markup import mentioned_ids
 from chattally.functions.text import digest, filled
 from chattally.functions.times import DAY, MINUTE, micros, micros_between, slot_number
+from chattally.operators.joins import skew_join
 from chattally.operators.series import SLICE, slice_of, slices_within
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
+from chattally.workspace import materialize, temporary_folder
 
 
 class _Trace:
@@ -40,7 +42,8 @@ class _Trace:
         earlier, added = self._table.split_at(batch)
         days = [str(row.day) for row in added.select("day").distinct().collect()]
         nearby = earlier.where(f"day IN ({', '.join(days) or 'NULL'})")
-        return added.unionByName(nearby.join(added, self.cell, "left_semi"))
+        touched = added.select(*self.cell).distinct()
+        return added.unionByName(skew_join(nearby, touched, self.cell, "left_semi"))
 
 
 class FloodAlerts:
@@ -51,8 +54,7 @@ class FloodAlerts:
     def __init__(self, store: Store, threshold: int = 10):
         author, keys = "server_id string, user_id string", ["server_id", "user_id"]
         alert = f"{author}, minute_start timestamp, message_count bigint, distinct_texts bigint"
-        texts = f"{author}, text binary, count bigint"
-        self._texts = _Trace(store, "minute_texts", texts, keys, MINUTE)
+        self._texts = _Trace(store, "minute_texts", f"{author}, text binary", keys, MINUTE)
         self._alerts = store.keyed_table("flood_alerts", alert, [*keys, "minute_start"])
         self._threshold = threshold
 
@@ -60,23 +62,26 @@ class FloodAlerts:
         return runner.start("flood_alerts", messages.select(*self.COLUMNS), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        texts = (
+        """Take one batch. Texts are compared only in the minutes that turn out to be floods."""
+        cell = self._texts.cell
+        arrived = (
             messages.where(filled("server_id", "user_id") & F.col("sent_at").isNotNull())
-            .withColumns({"slot": slot_number("sent_at", MINUTE), "text": digest("message")})
-            .groupBy(*self._texts.cell, "text")
-            .count()
+            .withColumn("slot", slot_number("sent_at", MINUTE))
+            .select(*cell, digest("message").alias("text"))
         )
-        alerts = (
-            self._texts.add(texts, batch)
-            .groupBy(*self._texts.cell)
-            .agg(
-                F.sum("count").alias("message_count"),
-                F.count_distinct("text").alias("distinct_texts"),
+        texts = self._texts.add(arrived, batch)
+        floods = texts.groupBy(*cell).count().where(F.col("count") >= self._threshold)
+        minute_start = F.timestamp_micros(F.col("slot") * micros(MINUTE)).alias("minute_start")
+        with temporary_folder(messages.sparkSession) as folder:
+            alerts = (
+                texts.join(materialize(floods, folder), cell, "left_semi")
+                .groupBy("server_id", "user_id", minute_start)
+                .agg(
+                    F.count("*").alias("message_count"),
+                    F.count_distinct("text").alias("distinct_texts"),
+                )
             )
-            .where(F.col("message_count") >= self._threshold)
-            .withColumn("minute_start", F.timestamp_micros(F.col("slot") * micros(MINUTE)))
-        )
-        self._alerts.upsert(alerts, batch)
+            self._alerts.upsert(alerts, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -115,8 +120,7 @@ class MentionAnswers:
             messages.where(filled("server_id", "channel", "user_id") & F.col("sent_at").isNotNull())
             .withColumn("mentioned_id", F.explode(F.array_append(mentioned, F.col("user_id"))))
             .withColumn("slot", F.explode(slots.otherwise(F.array(slice_of("sent_at")))))
-            .drop("message")
-            .distinct()
+            .select(*self._timelines.cell, "user_id", "sent_at")
         )
         # At equal times the mention is read first, because an answer must be strictly later.
         backwards = (
@@ -127,10 +131,10 @@ class MentionAnswers:
         is_prompt = micros_between("sent_at", "next_own") <= micros(self._patience)
         answers = (
             self._timelines.add(events, batch)
+            .distinct()
             .withColumn("next_own", F.min(F.when(is_own, F.col("sent_at"))).over(backwards))
             .where(~is_own)
             .withColumn("answered_at", F.when(is_prompt, F.col("next_own")))
-            .distinct()
         )
         self._answers.upsert(answers, batch)
 

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.sources.files import Folder
 from chattally.sources.tables import Batch
 from chattally.workspace import session_settings
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 0.2
 
 
@@ -31,6 +37,10 @@ class Runner:
     progress: Folder
     interval: str | None = None
 
+    def has_started(self, name: str) -> bool:
+        """Whether a stream of this name has saved progress."""
+        return (self.progress / name).exists()
+
     def start(
         self,
         name: str,
@@ -47,7 +57,9 @@ class Runner:
         query_id: Future[str] = Future()
 
         def on_batch(changed: DataFrame, number: int) -> None:
+            started = time.monotonic()
             handle(changed, Batch(query_id.result(), number))
+            logger.info("%s: batch %d took %.1f s", name, number, time.monotonic() - started)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -56,7 +68,7 @@ class Runner:
             .option("checkpointLocation", (self.progress / name).path)
             .trigger(**trigger)
         )
-        with session_settings(spark, {**_state_settings(spark), **(settings or {})}):
+        with session_settings(spark, {**_default_settings(self.progress), **(settings or {})}):
             query = writer.start()
         query_id.set_result(str(query.id))
         return query
@@ -80,16 +92,18 @@ def await_all(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """How stream state is kept, where the session does not say.
-
-    All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
-    Every state partition costs a commit per batch, so one machine gets only one per core.
-    """
+def _default_settings(progress: Folder) -> dict[str, str]:
+    """How a stream keeps its state and progress, where the session does not say."""
+    spark = progress.spark
+    # All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    # Every state partition costs a commit per batch, so one machine gets only one per core.
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # On a local disk, the default manager starts several shell commands for each file it saves.
+    if progress.is_local():
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}

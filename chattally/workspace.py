@@ -10,9 +10,13 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chattally.sources.files import Folder
 
+# Writer options for a folder that nobody looks into before the write has returned.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -53,7 +57,21 @@ def materialize(rows: DataFrame, inside: Folder | None = None) -> DataFrame:
     This cuts the lineage, and it tells the planner the real size of the rows, so that a join
     broadcasts them only if they are small and can split their hot keys if they are not.
     """
-    return _write_and_read(rows, (inside or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex)
+    spark = rows.sparkSession
+    folder = inside / uuid.uuid4().hex if inside else scratch_folder(spark)
+    rows.write.options(**UNMARKED).parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_and_measure(
+    rows: DataFrame, inside: Folder | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, with aggregates that are taken while the rows are written."""
+    if not measures:
+        return materialize(rows, inside), {}
+    observation = Observation()
+    observed = rows.observe(observation, *(c.alias(name) for name, c in measures.items()))
+    return materialize(observed, inside), observation.get
 
 
 class Iterations:
@@ -68,14 +86,11 @@ class Iterations:
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next state; return it with aggregates measured while it was written."""
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(c.alias(name) for name, c in measures.items()))
-        stored = _write_and_read(rows, self._folder / str(self._saved))
+        saved = materialize_and_measure(rows, self._folder / str(self._saved), **measures)
         if self._saved >= 2:
             (self._folder / str(self._saved - 2)).remove()
         self._saved += 1
-        return stored, observation.get if measures else {}
+        return saved
 
 
 @contextmanager
@@ -111,10 +126,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
         return [action.result() for action in running]
 
 
-def _new_folder(spark: SparkSession) -> Folder:
-    return (shared_folder(spark) / f"chattally-{uuid.uuid4().hex}").create()
+def one_row(spark: SparkSession, **values) -> DataFrame:
+    """A row of constants, made in the JVM so that no Python worker has to start for it."""
+    return spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(name) for name, v in values.items()))
 
 
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+def _new_folder(spark: SparkSession) -> Folder:
+    return (shared_folder(spark) / f"chattally-{uuid.uuid4().hex}").create()

@@ -22,6 +22,7 @@ from chattally.workspace import session_settings
 from tests.support import forget_last_commit, frame, in_order, rows_of, sort
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
+EITHER_WAY = pytest.mark.parametrize("whole", [0, 2**30], ids=["line by line", "whole"])
 
 
 def random_rows(count):
@@ -60,30 +61,40 @@ class TestRoundTrip:
         (tmp_path / "export.csv").write_bytes(write(rows))
         with session_settings(spark, TINY_BLOCKS):
             assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
-            exported = read_export_files(spark, str(tmp_path), dialect)
+            exported = read_export_files(spark, str(tmp_path), dialect, whole_file_bytes=0)
             assert accepted_values(exported, dialect) == rows
 
+    def test_of_a_small_and_a_large_file_in_one_folder(self, spark, tmp_path, dialect, write):
+        small, large = random_rows(5), random_rows(80)
+        (tmp_path / "small.csv").write_bytes(write(small))
+        (tmp_path / "large.csv").write_bytes(write(large))
+        (tmp_path / "empty.csv").write_bytes(b"")
+        exported = read_export_files(spark, str(tmp_path), dialect, len(write(small)))
+        assert sort(accepted_values(exported, dialect)) == sort(small + large)
+
     def test_of_a_file_stored_whole(self, spark, dialect, write):
         rows = [*random_rows(200), ('long "text" \\ ' * 100_000,) * 7]
         files = frame(spark, EXPORT_FILE, [(1, write(rows)), (2, b""), (3, write([]))])
         assert accepted_values(split_files(files, dialect), dialect) == rows
 
 
-def test_sample_files_are_cut_into_their_landed_records(spark, samples, tmp_path):
+@EITHER_WAY
+def test_sample_files_are_cut_into_their_landed_records(spark, samples, tmp_path, whole):
     landed = pq.read_table(samples / "sf0.01" / "export_records.parquet").to_pandas()
     for file_id, file in landed.sort_values("record_no").groupby("file_id"):
         (tmp_path / str(file_id)).write_bytes(("\n".join(file.record_text) + "\n").encode())
     read = [
         (int(path.rpartition("/")[2]), number, text)
-        for path, number, text in in_order(read_export_files(spark, str(tmp_path)))
+        for path, number, text in in_order(read_export_files(spark, str(tmp_path), STANDARD, whole))
         if number
     ]
     assert sort(read) == sort(landed[landed.record_no > 0].itertuples(index=False, name=None))
 
 
-def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
+@EITHER_WAY
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, whole):
     (tmp_path / "export.csv").write_text('header\na,5" disk,c,d,e,f,g\na,b,c,d,e,f,g\na,"cut\noff')
-    exported = read_export_files(spark, str(tmp_path))
+    exported = read_export_files(spark, str(tmp_path), STANDARD, whole)
     assert rows_of(exported.select("record_no", records.verdict())) == [
         (0, "header"),
         (1, "rejected"),
@@ -92,6 +103,16 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("dialect", [STANDARD, LEGACY], ids=["standard", "legacy"])
+def test_garbled_files_give_the_same_records_whole_and_line_by_line(spark, tmp_path, dialect):
+    draw = random.Random(4)
+    for number in range(25):
+        garbled = draw.choices(["a", ",", '"', ',"', "\\", "\r", "\n", "\r\n"], k=40)
+        (tmp_path / str(number)).write_bytes("".join(garbled).encode())
+    whole, by_line = (read_export_files(spark, str(tmp_path), dialect, size) for size in (999, 0))
+    assert rows_of(whole) == rows_of(by_line)
+
+
 def test_rejected_records_get_a_reason(spark):
     cases = {
         "": ("too_few_fields", 1),

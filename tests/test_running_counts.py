@@ -105,13 +105,35 @@ def test_a_backfill_keeps_every_batch_within_the_limit(spark, store, log, runner
     log.publish(entries_of(spark, [payload()] * 11).coalesce(1))
     counts, sizes = CountTables(store, ["user"]), streams.batch_size_table(store)
     streams.backfill(log, counts, sizes, runner, max_entries=4)
-    forget_last_commit(runner, "backfill")
+    forget_last_commit(runner, "additive_counts")
+    forget_last_commit(runner, "cut_file_counts")
     streams.backfill(log, counts, sizes, runner, max_entries=4)
     reported = [size for _, size in rows_of(sizes.read())]
     assert max(reported) <= 4 and sum(reported) == 11
     assert rows_of(counts["user"].read()) == [("1", 11)]
 
 
+def test_short_log_files_are_backfilled_in_place_and_counting_goes_on(spark, store, log, runner):
+    for size in (2, 2, 1):
+        log.publish(entries_of(spark, [payload()] * size).coalesce(1))
+    counts, sizes = CountTables(store, ["user"]), streams.batch_size_table(store)
+    streams.backfill(log, counts, sizes, runner, max_entries=4)
+    assert rows_of(sizes.read()) == [(0, 4), (1, 1)]
+    assert runner.progress.names() == ["additive_counts"]
+
+    log.publish(entries_of(spark, [payload()]))
+    await_all(streams.start_additive_counts(log, counts, runner, stop_list(spark)))
+    assert rows_of(counts["user"].read()) == [("1", 6)]
+
+
+def test_a_log_that_the_running_counts_have_read_is_not_added_again(spark, store, log, runner):
+    counts = CountTables(store, ["user"])
+    log.publish(entries_of(spark, [payload()]))
+    await_all(*streams.start_running_counts(log, counts, runner))
+    with pytest.raises(ValueError, match="count it twice"):
+        streams.start_additive_counts(log, counts, runner, stop_list(spark))
+
+
 def test_every_entry_lands_in_exactly_one_of_the_two_tables(spark, store, log, runner):
     faulty = {
         b"\xff": "unreadable",
