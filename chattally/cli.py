@@ -4,154 +4,18 @@ from __future__ import annotations
 
 import argparse
 import logging
-import time
-from argparse import Namespace
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from chattally.functions.delimited import CsvDialect
-from chattally.jobs import application
-from chattally.jobs.archive import Archive
-from chattally.jobs.count_tables import CountTables
-from chattally.jobs.dashboard import refresh, register_views
-from chattally.jobs.publishing import publish_records, quarantine_table
-from chattally.operators.members import departed_ids
-from chattally.operators.payloads import decode
+from chattally.commands import COMMANDS, MONITORS, Call
 from chattally.plans.catalog import all_queries
-from chattally.sources.exports import read_export_files
-from chattally.sources.files import Folder
-from chattally.sources.log import open_log
-from chattally.sources.lookups import read_member_files, read_stop_words
-from chattally.sources.store import KEYED_FORMATS, Store
-from chattally.streaming import counts as count_streams
-from chattally.streaming.conversations import Conversations
-from chattally.streaming.event_time import LateMessages, WindowedActivity
-from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
-from chattally.streaming.moderation import FloodAlerts, MentionAnswers
-from chattally.streaming.runner import Runner, await_all
-from chattally.workspace import materialize
-
-_SHOWN_ROWS = 100
-
-_MONITORS = {
-    "conversations": Conversations,
-    "floods": FloodAlerts,
-    "late-messages": LateMessages,
-    "mention-answers": MentionAnswers,
-    "windows": WindowedActivity,
-}
-
-
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish CSV exports to the log and quarantine their faulty records."""
-    log, quarantine = open_log(spark, args.log), quarantine_table(_store(spark, args))
-    print(publish_records(_export_records(spark, args), log, quarantine, _dialect(args)))
-
-
-def watch(spark: SparkSession, args: Namespace) -> None:
-    """Publish the CSV exports in a folder that have not been published yet."""
-    quarantine = quarantine_table(_store(spark, args))
-    publisher = ExportPublisher(open_log(spark, args.log), quarantine, _dialect(args))
-    await_all(publisher.watch_files(spark, args.exports, _runner(spark, args)))
-
-
-def count(spark: SparkSession, args: Namespace) -> None:
-    """Keep the word, month and user counts current from the log."""
-    log, tables = open_log(spark, args.log), CountTables(_store(spark, args))
-    runner, stop_words = _runner(spark, args), read_stop_words(spark, args.stop_words)
-    if args.additive:
-        await_all(count_streams.start_additive_counts(log, tables, runner, stop_words))
-    else:
-        await_all(*count_streams.start_running_counts(log, tables, runner, stop_words))
-
-
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Count a backlog of the log in batches of limited size, then stop."""
-    store = _store(spark, args)
-    sizes = count_streams.batch_size_table(store)
-    count_streams.backfill(
-        open_log(spark, args.log),
-        CountTables(store),
-        sizes,
-        Runner(Folder(spark, args.progress)),
-        args.max_entries,
-        read_stop_words(spark, args.stop_words),
-    )
-    _show(sizes.read().orderBy("batch_no"))
-
-
-def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the top words, the top users and one year's months."""
-    tables = _existing_counts(spark, args)
-    while True:
-        _show(refresh(tables, read_member_files(spark, args.members), args.year))
-        if args.every is None:
-            return
-        time.sleep(args.every)
-
-
-def sql(spark: SparkSession, args: Namespace) -> None:
-    """Query word_counts, month_counts, user_counts and member_directory."""
-    register_views(_existing_counts(spark, args), read_member_files(spark, args.members))
-    _show(spark.sql(args.statement))
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Publish, count and show the dashboard in one go."""
-    report = application.run(
-        _export_records(spark, args),
-        read_stop_words(spark, args.stop_words),
-        read_member_files(spark, args.members),
-        open_log(spark, args.log),
-        _store(spark, args),
-        Runner(Folder(spark, args.progress)),
-        _dialect(args),
-        args.year,
-    )
-    _show(report)
-
-
-def archive(spark: SparkSession, args: Namespace) -> None:
-    """Keep the archive of decoded messages current from the log."""
-    log = open_log(spark, args.log)
-    await_all(start_archiving(log, Archive(_store(spark, args)), _runner(spark, args)))
-
-
-def dead_letters(spark: SparkSession, args: Namespace) -> None:
-    """Sort the log's entries into a clean table and a dead-letter table."""
-    letters = DeadLetters(_store(spark, args))
-    await_all(letters.start(open_log(spark, args.log), _runner(spark, args)))
-    _show(letters.faulty.read().groupBy("reason").count())
-
-
-def monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep one monitoring table current from the log."""
-    job = _MONITORS[args.monitor](_store(spark, args))
-    await_all(job.start(decode(open_log(spark, args.log).stream()), _runner(spark, args)))
-    _show(job.read())
-
-
-def repair(spark: SparkSession, args: Namespace) -> None:
-    """Correct the count tables from the archive and show what differed."""
-    counts, stop_words = CountTables(_store(spark, args)), read_stop_words(spark, args.stop_words)
-    _show(counts.repair(_existing_archive(spark, args).read(), stop_words))
+from chattally.sources.store import KEYED_FORMATS
 
 
-def erase(spark: SparkSession, args: Namespace) -> None:
-    """Erase the messages of members who have left from the archive and the counts."""
-    directories = (read_member_files(spark, path) for path in (args.former_members, args.members))
-    counts, stop_words = _existing_counts(spark, args), read_stop_words(spark, args.stop_words)
-    _show(_existing_archive(spark, args).erase(departed_ids(*directories), counts, stop_words))
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a dataset folder."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it has an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 _ARGUMENTS = {
@@ -169,81 +33,37 @@ _ARGUMENTS = {
     "--members": {"required": True, "help": "semicolon-separated member file, or folder of them"},
     "--former-members": {"required": True, "help": "the member files as they were before"},
     "--max-entries": {"required": True, "type": int, "help": "most log entries in one batch"},
+    "--cutover": {"required": True, "type": instant, "help": "ISO time from which the log counts"},
     "--year": {"type": int, "help": "year to show, by default the latest"},
     "--every": {"type": float, "help": "show the dashboard again after this many seconds"},
-    "--data": {"required": True, "help": "dataset folder"},
+    "--data": {"required": True, "help": "dataset folder, or the folder of the stored tables"},
     "--out": {"help": "new folder for the whole result as Parquet, in place of showing its start"},
     "statement": {"help": "a Spark SQL query"},
-    "monitor": {"choices": sorted(_MONITORS)},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-}
-_EXPORTS = ("--exports", "--charset", "--escape", "--crlf")
-_TABLES = ("--tables", "--table-format")
-_STREAM = ("--log", *_TABLES, "--progress")
-
-_COMMANDS = {
-    publish: (*_EXPORTS, "--log", *_TABLES),
-    watch: (*_EXPORTS, *_STREAM, "--interval"),
-    count: (*_STREAM, "--interval", "--stop-words", "--additive"),
-    backfill: (*_STREAM, "--stop-words", "--max-entries"),
-    dashboard: (*_TABLES, "--members", "--year", "--every"),
-    sql: (*_TABLES, "--members", "statement"),
-    run: (*_EXPORTS, *_STREAM, "--stop-words", "--members", "--year"),
-    archive: (*_STREAM, "--interval"),
-    dead_letters: (*_STREAM, "--interval"),
-    monitor: ("monitor", *_STREAM, "--interval"),
-    repair: (*_TABLES, "--stop-words"),
-    erase: (*_TABLES, "--stop-words", "--former-members", "--members"),
-    query: ("name", "--data", "--out"),
+    "monitor": {"choices": sorted(MONITORS)},
+    "rule": {
+        "choices": ["deduplicated", "readded"],
+        "help": "count identical payloads once, or add each running total to the stored one",
+    },
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "as listed by 'queries'"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chattally").setLevel(logging.INFO)
+    args.command(Call(args))
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chattally", description="Chat analytics on Spark.")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page meanwhile")
+    parser.set_defaults(interval=None, out=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command, arguments in _COMMANDS.items():
+    for command, arguments in COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("chattally").setLevel(logging.INFO)
-    args.command(SparkSession.builder.appName("chattally").getOrCreate(), args)
-
-
-def _dialect(args: Namespace) -> CsvDialect:
-    return CsvDialect(args.charset, args.escape, "\r\n" if args.crlf else "\n")
-
-
-def _export_records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return materialize(read_export_files(spark, args.exports, _dialect(args)))
-
-
-def _store(spark: SparkSession, args: Namespace) -> Store:
-    return Store(spark, args.tables, args.table_format)
-
-
-def _runner(spark: SparkSession, args: Namespace) -> Runner:
-    return Runner(Folder(spark, args.progress), args.interval)
-
-
-def _existing_counts(spark: SparkSession, args: Namespace) -> CountTables:
-    counts = CountTables(_store(spark, args))
-    for name in counts.names:
-        if not counts[name].exists():
-            raise SystemExit(f"there is no {name} count table in {args.tables}")
-    return counts
-
-
-def _existing_archive(spark: SparkSession, args: Namespace) -> Archive:
-    stored = Archive(_store(spark, args))
-    if not stored.exists():
-        raise SystemExit(f"there is no archive in {args.tables}")
-    return stored
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    return parser

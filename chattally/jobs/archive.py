@@ -11,7 +11,7 @@ from chattally.functions.times import utc_month
 from chattally.jobs.count_tables import CountTables
 from chattally.operators.payloads import decode
 from chattally.operators.reconcile import exported_copies, missing_copies
-from chattally.schemas import LOG_POSITION, LOG_POSITION_COLUMNS, MESSAGE, MESSAGE_COLUMNS
+from chattally.schemas import LOG_POSITION_COLUMNS, MESSAGE_COLUMNS
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.workspace import materialize
@@ -23,7 +23,7 @@ class Archive:
     """Decoded messages with their ``month``, and with their log position if they have one."""
 
     def __init__(self, store: Store):
-        self._table = store.table("archive", f"{LOG_POSITION}, {MESSAGE}, month string", "month")
+        self._table = store.archive()
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -33,12 +33,25 @@ class Archive:
         return self._table.read()
 
     def append(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        self._table.append(_filed_by_month(messages), batch)
+        """Store messages as the next delivery, unless they have a ``batch_no`` already."""
+        defaults = dict.fromkeys(LOG_POSITION_COLUMNS, F.lit(None).cast("bigint"))
+        defaults["batch_no"] = F.lit(self._table.version())
+        missing = {name: value for name, value in defaults.items() if name not in messages.columns}
+        complete = messages.withColumns({**missing, "month": utc_month("sent_at")})
+        self._table.append(_by_month(complete.select(*defaults, *MESSAGE_COLUMNS, "month")), batch)
 
     def append_entries(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Decode and store log entries. An unreadable one becomes an all-null message."""
         self.append(decode(entries), batch)
 
+    def compact(self) -> list[str]:
+        """Rewrite the small files that a stream leaves as a few large ones per month.
+
+        Returns the replaced folders of earlier runs, which are the owner's to remove.
+        """
+        self._table.overwrite(_by_month(self.read()))
+        return self._table.purge()
+
     def log_coverage(self) -> DataFrame:
         """Per log partition, the archived entries and the offsets they span."""
         from_log = self.read().dropna(subset="log_partition")
@@ -75,11 +88,6 @@ class Archive:
         return changes
 
 
-def _filed_by_month(messages: DataFrame) -> DataFrame:
+def _by_month(messages: DataFrame) -> DataFrame:
     """Rebalancing gives each month few files, and still splits a large month over many tasks."""
-    position = (
-        F.col(name) if name in messages.columns else F.lit(None).cast("bigint").alias(name)
-        for name in LOG_POSITION_COLUMNS
-    )
-    month = utc_month("sent_at").alias("month")
-    return messages.select(*position, *MESSAGE_COLUMNS, month).hint("rebalance", "month")
+    return messages.hint("rebalance", "month")

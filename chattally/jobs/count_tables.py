@@ -72,6 +72,24 @@ class CountTables:
             raise RuntimeError("the count tables still differ from the archive after the repair")
         return differences
 
+    def change_stop_list(
+        self, former: DataFrame, current: DataFrame, messages: DataFrame
+    ) -> DataFrame:
+        """Bring the word table in line with an edited stop list, and return the changed words.
+
+        Newly listed words are deleted. ``messages`` is read only if entries were taken off the
+        list, to count the words that they used to hide.
+        """
+        listed = self["word"].read().join(current, "word", "left_semi")
+        changes = listed.withColumn("is_deleted", F.lit(True))
+        freed = former.join(current, "word", "left_anti")
+        if not freed.isEmpty():
+            recounted = counts.word_counts(messages, current).join(freed, "word", "left_semi")
+            changes = changes.union(recounted.withColumn("is_deleted", F.lit(False)))
+        changes = materialize(changes)
+        self["word"].upsert(changes)
+        return changes
+
     def _count(self, messages: DataFrame, stop_words: DataFrame) -> DataFrame:
         return counts.stack({name: counts.count(name, messages, stop_words) for name in self.names})
 

@@ -20,11 +20,6 @@ def load_directory(store: Store, members: DataFrame) -> DataFrame:
     return table.read()
 
 
-def member_table(store: Store) -> KeyedTable:
-    """The directory with one row per member."""
-    return store.keyed_table("members", MEMBER, ["member_id"])
-
-
 def merge_members(table: KeyedTable, members: DataFrame) -> DataFrame:
     """Upsert a member export, whose rows win whole; return the table with each ``outcome``."""
     matched = F.when(F.col("stored") == F.col("incoming"), "unchanged").otherwise("updated")

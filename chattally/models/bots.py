@@ -104,3 +104,9 @@ def score_accounts(messages: DataFrame, members: DataFrame, store: Store) -> Dat
         area = evaluator.evaluate(scored.where(is_listed & F.col("held_out")))
     report_quality(store, MODEL, {"held_out_area_under_roc": area})
     return scored.select("user_id", "message_count", "has_bot_role", "held_out", "bot_score")
+
+
+def without_bots(users: DataFrame, scored: DataFrame, max_score: float = 0.5) -> DataFrame:
+    """The rows whose ``user_id`` neither has the bot role nor behaves as if it had."""
+    automated = scored.where(F.col("has_bot_role") | (F.col("bot_score") > max_score))
+    return users.join(automated, "user_id", "left_anti")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chattally.functions import times
 from chattally.functions.text import filled, null_if_empty
 from chattally.operators.series import fill_gaps
-from chattally.workspace import materialize_and_measure
 
 _HOURS_PER_WEEK = 168
 # 1 January 1970 was a Thursday, 72 hours into its week.
@@ -40,7 +39,7 @@ def activity_rollup(messages: DataFrame) -> DataFrame:
 def weekday_hour_activity(messages: DataFrame) -> DataFrame:
     """Each server's messages in all 168 UTC hours of the week; Monday is weekday 1."""
     hours = times.slot_number("sent_at", times.HOUR) + _FIRST_HOUR_OF_1970
-    counts = _server_counts(messages, F.pmod(hours, F.lit(_HOURS_PER_WEEK)).alias("slot"))
+    counts = server_counts(messages, F.pmod(hours, F.lit(_HOURS_PER_WEEK)).alias("slot"))
     week = fill_gaps(
         counts, ["server_id"], "slot", lambda _: F.lit(0), lambda _: F.lit(_HOURS_PER_WEEK - 1)
     )
@@ -56,7 +55,7 @@ def weekday_hour_activity(messages: DataFrame) -> DataFrame:
 def server_monthly_growth(messages: DataFrame) -> DataFrame:
     """Each server's months, in whole years, with a running total and the change over a year."""
     months = fill_gaps(
-        _server_counts(messages, times.month_number("sent_at").alias("number")),
+        server_counts(messages, times.month_number("sent_at").alias("number")),
         ["server_id"],
         "number",
         start=lambda first: first - first % 12,
@@ -81,7 +80,7 @@ def daily_volume_spikes(
     in_order = Window.partitionBy("server_id").orderBy("day")
     earlier = F.sum("count").over(in_order.rangeBetween(-baseline_days, -1))
     return (
-        _server_counts(messages, times.day_number("sent_at").alias("day"))
+        server_counts(messages, times.day_number("sent_at").alias("day"))
         .withColumn("earlier", F.coalesce(earlier, F.lit(0)))
         .withColumn("age", F.col("day") - F.min("day").over(in_order))
         .where((F.col("age") >= baseline_days) & (F.col("count") >= min_count))
@@ -95,38 +94,7 @@ def daily_volume_spikes(
     )
 
 
-def forecast_monthly_messages(
-    messages: DataFrame, horizon: int = 3, min_history: int = 6
-) -> DataFrame:
-    """Each server's least-squares trend, continued from the current month on and never below 0.
-
-    The current month is the archive's latest. It is incomplete, so it is not fitted.
-    """
-    counts, latest = materialize_and_measure(
-        _server_counts(messages, times.month_number("sent_at").alias("month")), month=F.max("month")
-    )
-    current = F.lit(latest["month"]).cast("int")
-    past = counts.select("server_id", (F.col("month") - current).alias("ahead"), "count")
-    history = fill_gaps(past.where("ahead < 0"), ["server_id"], "ahead", end=lambda _: F.lit(-1))
-    trend = F.col("intercept") + F.col("slope") * F.col("ahead")
-    return (
-        history.groupBy("server_id")
-        .agg(
-            F.count("*").cast("int").alias("history_months"),
-            F.regr_slope("count", "ahead").alias("slope"),
-            F.regr_intercept("count", "ahead").alias("intercept"),
-        )
-        .where(F.col("history_months") >= min_history)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(
-            "server_id",
-            times.month_label(current + F.col("ahead")).alias("month"),
-            "history_months",
-            F.greatest(trend, F.lit(0.0)).alias("forecast"),
-        )
-    )
-
-
-def _server_counts(messages: DataFrame, step: Column) -> DataFrame:
+def server_counts(messages: DataFrame, step: Column) -> DataFrame:
+    """Dated messages per server and calendar ``step``."""
     placed = messages.where(filled("server_id") & F.col("sent_at").isNotNull())
     return placed.groupBy("server_id", step).count()

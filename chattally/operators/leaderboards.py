@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattally.functions.text import filled
 from chattally.functions.times import month_label, month_number
-from chattally.operators.members import with_display_names
+from chattally.operators.members import name_leaders, with_display_names
 from chattally.operators.ranking import most_first, top_per_group
 from chattally.workspace import materialize
 
@@ -51,7 +51,7 @@ def monthly_leaderboard(messages: DataFrame, members: DataFrame, k: int = 3) ->
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
     return (
-        with_display_names(leaders.join(previous_places, ["month", "place"], "left"), members)
+        name_leaders(leaders.join(previous_places, ["month", "place"], "left"), members)
         .withColumn("month", month_label(F.col("month")))
         .select("month", "place", "user_id", "display_name", "count", "previous_place")
     )

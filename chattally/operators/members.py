@@ -40,6 +40,12 @@ def with_display_names(users: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def name_leaders(leaders: DataFrame, members: DataFrame) -> DataFrame:
+    """``with_display_names`` for a few users. Only their rows of the directory are shuffled."""
+    ids = leaders.select(F.col("user_id").alias("member_id"))
+    return with_display_names(leaders, members.join(ids, "member_id", "left_semi"))
+
+
 def join_times(members: DataFrame) -> DataFrame:
     """Each ``user_id`` that has a valid join time, with the earliest as ``joined_at``."""
     joined_at = parse_join_time(F.col("joined_at"))

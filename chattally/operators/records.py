@@ -51,3 +51,39 @@ def with_reasons(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame
     return measured.select(
         "file_id", "record_no", reason.alias("reason"), "field_count", "record_text"
     )
+
+
+def recovered(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
+    """A proposed reading of the ``rejected`` records that are sound up to the message.
+
+    Both ids must stand in their places. The message then runs up to the next field that is empty
+    or a link, the links from there on are the attachments, and anything else is dropped. ``repair``
+    says what that assumes, so that someone can check it before the records are published.
+    """
+
+    def is_link(value: Column) -> Column:
+        return value.rlike(r"\Ahttps?://")
+
+    start = EXPORT_COLUMNS.index("message")
+    leading = {name: F.get("values", i) for i, name in enumerate(EXPORT_COLUMNS[:start])}
+    after_start = F.array_append(F.slice("values", start + 2, F.col("field_count")), "")
+    pieces = F.array_position(F.transform(after_start, lambda v: (v == "") | is_link(v)), True)
+    repair = (
+        F.when(F.col("field_count") < WIDTH, "missing_attachments")
+        .when(F.col("pieces") > 1, "unquoted_commas")
+        .otherwise("extra_fields")
+    )
+    return (
+        faulty.where(F.col("field_count") > start)
+        .withColumn("values", dialect.values(F.col("record_text")))
+        .withColumns({**leading, "pieces": pieces.cast("int")})
+        .where(F.concat_ws(",", "server_id", "user_id").rlike(r"\A[0-9]+,[0-9]+\z"))
+        .select(
+            "file_id",
+            "record_no",
+            repair.alias("repair"),
+            *leading,
+            F.array_join(F.slice("values", start + 1, F.col("pieces")), ",").alias("message"),
+            F.array_join(F.filter(after_start, is_link), ",").alias("attachments"),
+        )
+    )

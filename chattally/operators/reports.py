@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.times import month_part, year_part
-from chattally.operators.members import with_display_names
+from chattally.operators.members import name_leaders
 from chattally.operators.ranking import most_first, top_rows
 
 
@@ -24,7 +24,7 @@ def top_users(user_counts: DataFrame, members: DataFrame | None, k: int = 3) ->
     if members is None:
         named = leaders.withColumn("display_name", F.col("user_id"))
     else:
-        named = with_display_names(leaders, members).orderBy("place").limit(k)
+        named = name_leaders(leaders, members).orderBy("place").limit(k)
     return named.select("place", "user_id", "display_name", "count")
 
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.text import filled
-from chattally.functions.times import MICROS_PER_SECOND, MINUTE, micros, micros_between, utc_month
+from chattally.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros,
+    micros_between,
+    utc_month,
+)
 from chattally.operators.medians import exact_medians
 from chattally.operators.payloads import decode
 from chattally.operators.series import slice_of, slices_within
@@ -71,3 +80,26 @@ def log_delays(entries: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) ->
         .withColumn("max_delay", F.col("longest") / MICROS_PER_SECOND)
         .drop("median", "longest")
     )
+
+
+def lateness_by_allowance(
+    entries: DataFrame,
+    allowances: Sequence[timedelta] = (MINUTE, LATENESS_ALLOWANCE, HOUR, DAY, 7 * DAY, 30 * DAY),
+) -> DataFrame:
+    """How many dated log entries each allowance would call late, to choose a watermark by."""
+
+    def outcome(allowance: timedelta) -> Column:
+        return F.struct(
+            F.lit(int(allowance.total_seconds())).alias("allowance_seconds"),
+            F.count_if(F.col("delay") > micros(allowance)).alias("late_count"),
+        )
+
+    return (
+        decode(entries, ["sent_at"])
+        .select(micros_between("sent_at", "appended_at").alias("delay"))
+        .agg(F.count("delay").alias("dated"), F.array(*map(outcome, allowances)).alias("outcomes"))
+        .where(F.col("dated") > 0)
+        .select(F.inline("outcomes"), "dated")
+        .withColumn("late_share", F.col("late_count") / F.col("dated"))
+        .drop("dated")
+    )

@@ -1,4 +1,4 @@
-"""Word statistics beyond the plain count: by server, over time, in pairs, against the stop list.
+"""Word statistics beyond the plain count: by server, over time, in pairs and by spelling.
 
 Each starts by counting occurrences per word and group, so that only counts are shuffled.
 """
@@ -141,38 +141,20 @@ def word_pairs(messages: DataFrame, stop_words: DataFrame, min_count: int = 5) -
     return with_lift(materialize(pairs.groupBy("first_word", "second_word").count()), min_count)
 
 
-def audit_stop_words(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per stop list entry: how often it is listed, whether it can match, and what it removes."""
-    removed = count_items(messages, text.words, "word").toDF("word", "removed_count")
-    return (
-        stop_words.groupBy("word")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("can_match", text.is_word("word"))
-        .join(removed, "word", "left")
-        .fillna(0, ["removed_count"])
-    )
-
-
-def stop_word_candidates(
-    messages: DataFrame, stop_words: DataFrame, min_share: float = 0.01
-) -> DataFrame:
-    """Words to add to the stop list: cleaned forms of its entries, and words used everywhere.
-
-    Entries are matched as written, so an accented one lets its stripped form through.
-    """
-    cleaned_entries = stop_words.select(
-        text.normalized("word").alias("word"), F.lit(True).alias("is_cleaned_entry")
-    )
-    return (
-        messages.select(F.explode(F.array_distinct(text.words("message"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("message_count"))
-        .transform(drop_stop_words, stop_words)
-        .withColumn("share", F.col("message_count") / messages.agg(F.count("*")).scalar())
-        .join(cleaned_entries.distinct(), "word", "left")
-        .fillna(False, ["is_cleaned_entry"])
-        .where(F.col("is_cleaned_entry") | (F.col("share") >= min_share))
+def readable_word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The word counts with each word's most common ``spelling``, so that ``trs`` reads ``très``."""
+    spellings = (
+        count_items(messages, text.tokens, "token")
+        .groupBy(
+            text.normalized("token").alias("word"),
+            text.normalized("token", text.UNICODE).alias("spelling"),
+        )
+        .agg(F.sum("count").alias("count"))
+        .where(text.filled("word"))
     )
+    usual = F.min(F.struct(-F.col("count"), "spelling"))["spelling"]
+    counts = spellings.groupBy("word").agg(usual.alias("spelling"), F.sum("count").alias("count"))
+    return drop_stop_words(counts, stop_words)
 
 
 def _server_word_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -115,12 +115,12 @@ JUDGED_RECORDS = f"""(
 
 EXPORT_FIELDS = ", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(EXPORT_COLUMNS, 1))
 
+UNQUOTED_FIELDS = """[if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN written] AS fields"""
+
 ACCEPTED_RECORDS = f"""(
     SELECT *, {_SENT_AT}
     FROM (SELECT file_id, record_no, {EXPORT_FIELDS}
-          FROM (SELECT *, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN written]
-                    AS fields
-                FROM {JUDGED_RECORDS} WHERE len(written) = 7)))"""
+          FROM (SELECT *, {UNQUOTED_FIELDS} FROM {JUDGED_RECORDS} WHERE len(written) = 7)))"""
 
 _MEMBER_FIELDS = ", ".join(
     f"nullif(fields[{i}], '') AS {name}" for i, name in enumerate(MEMBER_COLUMNS, 1)

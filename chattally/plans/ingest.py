@@ -14,6 +14,7 @@ from chattally.plans.common import (
     DECODED_LOG,
     EXPORT_FIELDS,
     JUDGED_RECORDS,
+    UNQUOTED_FIELDS,
     scratch_log,
     scratch_runner,
     scratch_store,
@@ -127,6 +128,28 @@ QUARANTINED_RECORDS_SQL = f"""
 """
 
 
+def recover_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose seven fields for quarantined records that only go wrong from the message on."""
+    return records.recovered(quarantine_export_records(spark, data_dir))
+
+
+RECOVERED_RECORDS_SQL = f"""
+    SELECT file_id, record_no,
+           CASE WHEN len(fields) = 6 THEN 'missing_attachments'
+                WHEN last_piece > 6 THEN 'unquoted_commas' ELSE 'extra_fields' END AS repair,
+           date_text, channel, server_id, server_name, user_id,
+           array_to_string(fields[6:last_piece], ',') AS message,
+           array_to_string([f FOR f IN fields[last_piece + 1:] IF regexp_matches(f, '^https?://')],
+                           ',') AS attachments
+    FROM (SELECT *, {EXPORT_FIELDS},
+                 [n FOR n IN range(6, len(fields) + 1)
+                  IF regexp_matches(coalesce(fields[n + 1], ''), '^(https?://|$)')][1] AS last_piece
+          FROM (SELECT *, {UNQUOTED_FIELDS} FROM {JUDGED_RECORDS}))
+    WHERE len(fields) >= 6 AND len(fields) <> 7
+        AND regexp_full_match(server_id, '[0-9]+') AND regexp_full_match(user_id, '[0-9]+')
+"""
+
+
 def resume_export_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish from a watched folder across a restart; count each file's entries and rejects.
 
@@ -222,3 +245,18 @@ LOG_DELAYS_SQL = f"""
     FROM (SELECT *, (epoch_us(appended_at) - epoch_us(sent_at)) / 1e6 AS delay FROM {DECODED_LOG})
     GROUP BY ALL
 """
+
+
+def lateness_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the log that would be late under allowances from a minute to a month."""
+    return timing.lateness_by_allowance(Dataset(spark, data_dir).log.read())
+
+
+LATENESS_BY_ALLOWANCE_SQL = f"""
+    SELECT allowance_seconds, count(*) FILTER (delay > allowance_seconds) AS late_count,
+           late_count / count(*) AS late_share
+    FROM (SELECT (epoch_us(appended_at) - epoch_us(sent_at)) / 1e6 AS delay,
+                 unnest([60, 600, 3600, 86400, 604800, 2592000]) AS allowance_seconds
+          FROM {DECODED_LOG} WHERE sent_at IS NOT NULL)
+    GROUP BY allowance_seconds
+"""

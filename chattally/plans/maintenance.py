@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattally.jobs.archive import Archive
 from chattally.jobs.count_tables import CountTables, add_increments, replace_totals
-from chattally.operators import counts, members, records
+from chattally.operators import counts, members, records, stop_list
 from chattally.operators.joins import null_safe_join
 from chattally.plans.common import (
     ACCEPTED_RECORDS,
@@ -21,6 +21,7 @@ from chattally.plans.common import (
 from chattally.schemas import MESSAGE_COLUMNS
 from chattally.sources.dataset import Dataset
 from chattally.sources.lookups import members_from_lines
+from chattally.workspace import run_together
 
 _MESSAGE_COLUMNS = ", ".join(MESSAGE_COLUMNS)
 
@@ -70,11 +71,27 @@ def upsert_add_counts(spark: SparkSession, data_dir: str, first_new: int = 3) ->
 ADDED_USER_COUNTS_SQL = _merged_counts("user_id", "messages", "added")
 
 
+def extend_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored word table after the stop list has gained the cleaned forms of its entries."""
+    data, tables = Dataset(spark, data_dir), CountTables(scratch_store(spark), ["word"])
+    former = data.stop_words
+    tables.rebuild(data.messages, former)
+    tables.change_stop_list(former, former.union(stop_list.cleaned_entries(former)), data.messages)
+    return tables["word"].read()
+
+
+EXTENDED_STOP_LIST_COUNTS_SQL = rf"""
+    SELECT word, count(*) AS count FROM {MESSAGE_WORDS}
+    WHERE word NOT IN (SELECT lower(regexp_replace(word, '\W', '', 'g')) FROM stop_words)
+    GROUP BY word
+"""
+
+
 def decode_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log as an archive of typed messages, organized by month, and return it."""
     archive = Archive(scratch_store(spark))
     archive.append_entries(Dataset(spark, data_dir).log.read())
-    return archive.read().drop("month")
+    return archive.read().drop("month", "batch_no")
 
 
 DECODED_MESSAGES_SQL = f"SELECT log_partition, log_offset, {_MESSAGE_COLUMNS} FROM {DECODED_LOG}"
@@ -110,9 +127,10 @@ MERGED_ARCHIVE_SQL = f"""
 def erase_departed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the messages of members missing from the newer directory; list the changed counts."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    archive = Archive(store)
-    archive.append(data.messages)
-    tables = CountTables(store).rebuild(data.messages, data.stop_words)
+    archive, tables, messages = Archive(store), CountTables(store), data.messages
+    run_together(
+        spark, [lambda: archive.append(messages), lambda: tables.rebuild(messages, data.stop_words)]
+    )
     departed = members.departed_ids(data.members, members_from_lines(data.member_lines))
     return archive.erase(departed, tables, data.stop_words)
 

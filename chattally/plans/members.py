@@ -28,7 +28,7 @@ LOADED_DIRECTORY_SQL = f"SELECT * FROM {EXPORTED_MEMBERS}"
 
 def merge_member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newer member files into the stored directory, leaving one row per member."""
-    data, table = Dataset(spark, data_dir), directory.member_table(scratch_store(spark))
+    data, table = Dataset(spark, data_dir), scratch_store(spark).members()
     table.overwrite(members.current_members(data.members))
     return directory.merge_members(table, members_from_lines(data.member_lines))
 

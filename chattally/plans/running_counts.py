@@ -37,6 +37,14 @@ def maintain_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_COUNTS_SQL = f"SELECT * FROM {counts_of(DECODED_LOG)}"
 
 
+def stream_additive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same three tables from one query, which decodes the log once and keeps no state."""
+    data, counts = Dataset(spark, data_dir), CountTables(scratch_store(spark))
+    runner = scratch_runner(spark)
+    await_all(streams.start_additive_counts(data.log, counts, runner, data.stop_words))
+    return counts.read()
+
+
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the table of all-time word counts."""
     return _count_log(spark, data_dir, "word")["word"].read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattally.operators import activity, audience, servers, timing
+from chattally.operators import activity, audience, forecasts, servers, timing
 from chattally.plans.common import MONTH, scratch_store
 from chattally.sources.dataset import Dataset
 
@@ -66,17 +66,18 @@ SERVER_MONTHLY_GROWTH_SQL = f"""
 
 def forecast_monthly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's monthly messages for three months ahead, from its fitted trend."""
-    return activity.forecast_monthly_messages(Dataset(spark, data_dir).messages)
+    return forecasts.monthly_forecasts(Dataset(spark, data_dir).messages)
 
 
-MONTHLY_FORECAST_SQL = f"""
+_WITH_HISTORY = f"""
     WITH months AS (SELECT *, max(start) OVER () AS current FROM {_SERVER_MONTHS}),
     history AS (
         SELECT server_id, current, datediff('month', current, start) AS x, coalesce(sent, 0) AS y
         FROM (SELECT server_id, current,
                      unnest(range(min(start), current, INTERVAL 1 MONTH)) AS start
               FROM months GROUP BY server_id, current)
-        LEFT JOIN {_SERVER_MONTHS} USING (server_id, start))
+        LEFT JOIN {_SERVER_MONTHS} USING (server_id, start))"""
+MONTHLY_FORECAST_SQL = f"""{_WITH_HISTORY}
     SELECT server_id, strftime(current + to_months(ahead), '%Y-%m') AS month, history_months,
            greatest(intercept + slope * ahead, 0) AS forecast
     FROM (SELECT server_id, current, count(*)::INT AS history_months, regr_slope(y, x) AS slope,
@@ -85,6 +86,23 @@ MONTHLY_FORECAST_SQL = f"""
 """
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each server's trend has been, beside simply repeating the month before."""
+    return forecasts.forecast_errors(Dataset(spark, data_dir).messages)
+
+
+FORECAST_ERRORS_SQL = f"""{_WITH_HISTORY}
+    SELECT server_id, count(*) AS tested_months, avg(abs(greatest(trend, 0) - y)) AS trend_error,
+           avg(abs(previous - y)) AS repeat_error
+    FROM (SELECT this.server_id, this.y, arg_max(past.y, past.x) AS previous,
+                 regr_intercept(past.y, past.x) + regr_slope(past.y, past.x) * this.x AS trend
+          FROM history AS this JOIN history AS past
+              ON past.server_id = this.server_id AND past.x < this.x
+          GROUP BY this.server_id, this.x, this.y HAVING count(*) >= 6)
+    GROUP BY server_id
+"""
+
+
 def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a server was far busier than in the four weeks before."""
     return activity.daily_volume_spikes(Dataset(spark, data_dir).messages)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattally.functions import text
 from chattally.jobs.count_tables import CountTables
-from chattally.operators import counts, vocabulary, words
+from chattally.operators import counts, stop_list, vocabulary, words
 from chattally.plans.common import MESSAGE_WORDS, MONTH, scratch_store, tokens_of, words_of
 from chattally.sources.dataset import Dataset
 
@@ -65,10 +65,24 @@ UNICODE_WORD_COUNTS_SQL = r"""
 """
 
 
+def readable_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word counts, each with the accents and letters that people usually write it with."""
+    data = Dataset(spark, data_dir)
+    return vocabulary.readable_word_counts(data.messages, data.stop_words)
+
+
+READABLE_WORD_COUNTS_SQL = rf"""
+    SELECT word, lower(regexp_replace(token, '[^\pL\pM\pN_]', '', 'g')) AS spelling,
+           sum(count(*)) OVER (PARTITION BY word)::BIGINT AS count
+    FROM {MESSAGE_WORDS} GROUP BY word, spelling
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY count(*) DESC, spelling) = 1
+"""
+
+
 def audit_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stop list entries remove words, how many, and which can never match."""
     data = Dataset(spark, data_dir)
-    return vocabulary.audit_stop_words(data.messages, data.stop_words)
+    return stop_list.audit_stop_words(data.messages, data.stop_words)
 
 
 STOP_WORD_AUDIT_SQL = f"""
@@ -83,7 +97,7 @@ STOP_WORD_AUDIT_SQL = f"""
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to add to the stop list: cleaned forms of entries, and those in 1% of messages."""
     data = Dataset(spark, data_dir)
-    return vocabulary.stop_word_candidates(data.messages, data.stop_words)
+    return stop_list.stop_word_candidates(data.messages, data.stop_words)
 
 
 _NUMBERED_WORDS = words_of("(SELECT message, row_number() OVER () AS message_no FROM messages)")

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chattally import schemas
 from chattally.sources.file_streams import file_stream
 from chattally.sources.files import Folder
 from chattally.sources.log import FileLog
+from chattally.sources.store import Store
 
 
 class Dataset:
-    """Reads ``<path>/<table>.parquet``, a file or a folder, with the table's declared schema."""
+    """Reads ``<path>/<table>.parquet``, a file or a folder, with the table's declared schema.
+
+    ``path`` may also be the folder of the stored tables. Its archive, members and stop list are
+    then read in place.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, str(path))
+        self._store = Store(spark, path)
 
     @property
     def messages(self) -> DataFrame:
         """The archive of decoded messages."""
-        return self._read("messages", schemas.DELIVERED_MESSAGE)
+        return self._read("messages", schemas.DELIVERED_MESSAGE, self._store.archive)
 
     @property
     def message_stream(self) -> DataFrame:
@@ -46,7 +55,7 @@ class Dataset:
     @property
     def members(self) -> DataFrame:
         """The member directory as last loaded."""
-        return self._read("members", schemas.MEMBER)
+        return self._read("members", schemas.MEMBER, self._store.members)
 
     @property
     def member_lines(self) -> DataFrame:
@@ -56,10 +65,13 @@ class Dataset:
     @property
     def stop_words(self) -> DataFrame:
         """The stop list, one row per line."""
-        return self._read("stop_words", schemas.STOP_WORD)
+        return self._read("stop_words", schemas.STOP_WORD, self._store.stop_words)
 
     def _table(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._table(name).path)
+    def _read(self, name: str, schema: str, stored: Callable | None = None) -> DataFrame:
+        table = self._table(name)
+        if stored and not table.exists() and stored().exists():
+            return stored().read().to(StructType.fromDDL(schema))
+        return self._spark.read.schema(schema).parquet(table.path)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,7 @@ _COMBINED = {
     "min": "least(stored.{0}, incoming.{0})",
     "max": "greatest(stored.{0}, incoming.{0})",
 }
+_SESSION_LOCKS: WeakKeyDictionary[SparkSession, Lock] = WeakKeyDictionary()
 
 
 class DeltaKeyedTable:
@@ -35,7 +39,7 @@ class DeltaKeyedTable:
         self._combine = combine or {}
 
     def exists(self) -> bool:
-        return bool((self.folder / "_delta_log").names("0"))
+        return is_delta_table(self.folder)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -43,7 +47,7 @@ class DeltaKeyedTable:
         return self.folder.spark.read.format("delta").load(self.folder.path)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        with session_settings(rows.sparkSession, _at_most_once(batch)):
+        with _at_most_once(rows.sparkSession, batch):
             rows.to(self._schema).write.format("delta").mode("overwrite").save(self.folder.path)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -64,12 +68,16 @@ class DeltaKeyedTable:
             self.overwrite(rows.where(~F.col("is_deleted")), batch)
             return
         statement = merge_statement(f"delta.`{self.folder.path}`", self.keys, updates)
-        with cached(rows), session_settings(rows.sparkSession, _at_most_once(batch)):
+        with cached(rows), _at_most_once(rows.sparkSession, batch):
             # A stream saves its state only if the batch is computed, even one that Delta skips.
             rows.count()
             rows.sparkSession.sql(statement, rows=rows)
 
 
+def is_delta_table(folder: Folder) -> bool:
+    return bool((folder / "_delta_log").names("0"))
+
+
 def merge_statement(table: str, keys: Sequence[str], updates: Mapping[str, str]) -> str:
     """A null-safe ``MERGE`` of the placeholder ``{rows}`` into a table."""
     columns = [*keys, *updates]
@@ -83,11 +91,15 @@ def merge_statement(table: str, keys: Sequence[str], updates: Mapping[str, str])
     """
 
 
-def _at_most_once(batch: Batch | None) -> dict[str, str]:
-    """The settings with which Delta Lake skips a write that it has already committed."""
-    if batch is None:
-        return {}
-    return {
-        "spark.databricks.delta.write.txnAppId": batch.writer,
-        "spark.databricks.delta.write.txnVersion": str(batch.number),
-    }
+@contextmanager
+def _at_most_once(spark: SparkSession, batch: Batch | None) -> Iterator[None]:
+    """Make Delta Lake skip the write inside the block if it has committed that batch already.
+
+    The batch is named in session settings, so threads that share a session must take turns.
+    """
+    settings = {}
+    if batch is not None:
+        settings["spark.databricks.delta.write.txnAppId"] = batch.writer
+        settings["spark.databricks.delta.write.txnVersion"] = str(batch.number)
+    with _SESSION_LOCKS.setdefault(spark, Lock()), session_settings(spark, settings):
+        yield

@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from chattally.sources.delta import DeltaKeyedTable
+from chattally.schemas import DELIVERED_MESSAGE, LOG_POSITION, MEMBER, STOP_WORD
+from chattally.sources.delta import DeltaKeyedTable, is_delta_table
 from chattally.sources.files import Folder
 from chattally.sources.tables import AppendTable, KeyedTable
 
@@ -26,8 +27,23 @@ class Store:
 
     def keyed_table(
         self, name: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
-    ) -> KeyedTable:
-        return self._keyed_table(self.folder / name, schema, keys, combine)
+    ) -> KeyedTable | DeltaKeyedTable:
+        """A table that is already kept in Delta Lake is opened as such, whatever the format."""
+        folder = self.folder / name
+        kind = DeltaKeyedTable if is_delta_table(folder) else self._keyed_table
+        return kind(folder, schema, keys, combine)
+
+    def archive(self) -> AppendTable:
+        """Decoded messages by ``month``, with their delivery and, if any, their log position."""
+        return self.table("archive", f"{LOG_POSITION}, {DELIVERED_MESSAGE}, month string", "month")
+
+    def members(self) -> KeyedTable:
+        """The directory, with one row per member."""
+        return self.keyed_table("members", MEMBER, ["member_id"])
+
+    def stop_words(self) -> AppendTable:
+        """The stop list that the word table was last brought in line with."""
+        return self.table("stop_words", STOP_WORD)
 
     def new_model_path(self, name: str) -> str:
         """A folder for the next version of a model. Earlier versions stay where they are."""

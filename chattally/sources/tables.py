@@ -21,6 +21,7 @@ from chattally.sources.files import Folder
 from chattally.workspace import UNMARKED
 
 _PREFIX = "write="
+_MAX_MERGES = 256
 
 
 class Batch(NamedTuple):
@@ -92,7 +93,11 @@ class _Table:
             return False
         attempt = uuid.uuid4().hex
         hidden = self.folder / f"_{attempt}"
-        rows.write.options(**self._options).parquet(hidden.path, partitionBy=self._partition_by)
+        try:
+            rows.write.options(**self._options).parquet(hidden.path, partitionBy=self._partition_by)
+        except Exception:
+            hidden.remove()
+            raise
         write = _Write(self.version() + 1, kind, str(batch or attempt))
         hidden.move_to(self.folder / write.name)
         self._own_writes.add(write)
@@ -144,7 +149,7 @@ class KeyedTable(_Table):
 
     A merge writes only the incoming rows, so a batch costs what it holds and not what the table
     holds; ``read`` applies them. The table is rewritten once the merges amount to half its size,
-    which is checked after every ``compact_every`` of them.
+    which is checked after every ``compact_every`` of them, or are too many to read quickly.
     """
 
     def __init__(
@@ -201,8 +206,9 @@ class KeyedTable(_Table):
             rows.write.format("noop").mode("append").save()
             return
         base, *merges = (self.folder / write.name for write in self._current_writes())
-        is_due = len(merges) % self._compact_every == 0
-        if is_due and 2 * sum(merge.size() for merge in merges) >= base.size():
+        if len(merges) % self._compact_every:
+            return
+        if len(merges) >= _MAX_MERGES or 2 * sum(merge.size() for merge in merges) >= base.size():
             self.overwrite(self.read().hint("rebalance"))
 
     def _latest_changes(self, writes: Sequence[_Write]) -> DataFrame:

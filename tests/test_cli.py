@@ -4,6 +4,7 @@ import pytest
 
 from chattally.cli import main
 from chattally.jobs.count_tables import CountTables
+from chattally.plans.catalog import all_queries
 from tests.support import rows_of
 
 EXPORT = """\
@@ -65,6 +66,40 @@ def test_a_monitor_follows_the_published_log(chattally):
     assert sorted(shown) == [["2023-05", "1", "0"], ["2024-01", "1", "0"], ["2024-03", "1", "0"]]
 
 
+def test_a_republished_archive_counts_the_same_and_only_once_if_asked(chattally, store):
+    for _twice in range(2):
+        chattally("merge-exports", using="exports tables")
+        chattally("republish", using="tables log")
+    chattally("count-users", "deduplicated", using="log tables progress")
+    assert rows_of(CountTables(store)["user"].read()) == [("1", 2), ("2", 1)]
+    handed_over = chattally("hand-over", "--cutover=2024-02-01", using="log tables progress")
+    assert sorted(handed_over) == [["1", "1", "3"], ["2", "1", "1"]]
+
+
+def test_queries_read_the_stored_tables_in_place(chattally, store):
+    chattally("merge-exports", using="exports tables")
+    chattally("compact", using="tables")
+    assert chattally("load-members", using="tables members") == [["inserted", "1"]]
+    chattally("load-stop-words", using="tables stop-words")
+    data = f"--data={store.folder.path}"
+    assert chattally("query", "top_users", data, using="")[0] == ["1", "1", "Nick", "2"]
+    assert len(chattally("query", "top_words", data, using="")) == 3
+
+
+def test_published_exports_pass_the_audit(chattally):
+    chattally("publish", using="exports log tables")
+    ((_file, *tally),) = chattally("audit", using="exports log")
+    assert tally == ["3", "3", "NULL"]
+    assert chattally("recover", using="tables") == []
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+    assert listed["top_words"] == "The ten most used words."
+
+
 def test_a_dashboard_without_tables_says_so(chattally):
     with pytest.raises(SystemExit, match="no word count table"):
         chattally("dashboard", using="tables members")

@@ -128,6 +128,24 @@ def test_rejected_records_get_a_reason(spark):
     assert {row.record_text: (row.reason, row.field_count) for row in found} == cases
 
 
+def test_records_that_go_wrong_from_the_message_on_are_recovered(spark):
+    tails = {
+        "hi": ("missing_attachments", "hi", ""),
+        "well, hi,": ("unquoted_commas", "well, hi", ""),
+        '"a,b",https://f.test/1,https://f.test/2': (
+            "extra_fields",
+            "a,b",
+            "https://f.test/1,https://f.test/2",
+        ),
+        ",,1,0": ("extra_fields", "", ""),
+    }
+    hopeless = ["", "d,c,900", "d,c,900,Attic, the,1,hi,", 'd,c,900,Attic,1,"cut off']
+    texts = [*(f"d,c,900,Attic,1,{tail}" for tail in tails), *hopeless]
+    exported = frame(spark, EXPORT_RECORD, [(1, n, text) for n, text in enumerate(texts, 1)])
+    found = records.recovered(records.rejected(exported)).orderBy("record_no")
+    assert in_order(found.select("repair", "message", "attachments")) == list(tails.values())
+
+
 def test_publishing_accounts_for_every_record(spark, store, log):
     texts = ["a,b,c,d,e,f,header", "a,b,c,d,e,f,", "a,b,c,d,e,f,", "short"]
     exported = frame(spark, EXPORT_RECORD, [(1, n, text) for n, text in enumerate(texts)])

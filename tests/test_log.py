@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
-from chattally.sources.log import FileLog, KafkaLog, open_log
+from chattally.sources.log import FileLog, KafkaLog, kafka_entries, kafka_records, open_log
 from chattally.sources.tables import Batch
-from tests.support import entries_of, payload
+from tests.support import at, entries_of, frame, payload, rows_of
 
 
 def test_every_entry_has_a_position_of_its_own(spark, log):
@@ -17,3 +18,18 @@ def test_a_location_names_a_topic_or_a_folder(spark, tmp_path):
     assert isinstance(open_log(spark, str(tmp_path)), FileLog)
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_log(spark, "kafka://a:9092")
+
+
+def test_a_topic_is_read_from_its_earliest_entry(spark):
+    options = open_log(spark, "kafka://a:9092,b:9092/messages").subscription()
+    assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
+    assert (options["subscribe"], options["startingOffsets"]) == ("messages", "earliest")
+
+
+def test_entries_become_keyless_kafka_records_and_come_back(spark):
+    published = [(None, None), (payload(), "first.csv")]
+    sent = kafka_records(frame(spark, "payload binary, origin string", published))
+    assert sent.columns == ["value", "headers"]
+    placed = {"partition": 2, "offset": 2**40, "timestamp": at("2024-01-15")}
+    received = sent.withColumns({name: F.lit(value) for name, value in placed.items()})
+    assert rows_of(kafka_entries(received)) == [(*placed.values(), *entry) for entry in published]

@@ -61,6 +61,25 @@ def test_a_repair_corrects_inserts_and_deletes(spark, store):
     assert rows_of(counts["word"].read()) == [("lost", 1), ("right", 1), ("wrong", 1)]
 
 
+def test_an_edited_stop_list_deletes_some_words_and_brings_others_back(spark, store):
+    messages = messages_of(spark, [message(message="the the cat lol a")])
+    former, current = stop_list(spark, "the", "a"), stop_list(spark, "a", "lol", "lol")
+    counts = CountTables(store, ["word"]).rebuild(messages, former)
+    for _attempt in range(2):
+        counts.change_stop_list(former, current, messages)
+        assert rows_of(counts["word"].read()) == [("cat", 1), ("the", 2)]
+
+
+def test_compacting_keeps_every_message_and_its_delivery_in_one_file_per_month(spark, store):
+    archive = Archive(store)
+    for _delivery in range(3):
+        archive.append(messages_of(spark, [message(), message(sent_at=None)]).drop("batch_no"))
+    before = rows_of(archive.read())
+    assert archive.compact() == []
+    assert rows_of(archive.read()) == before and len(archive.read().inputFiles()) == 2
+    assert rows_of(archive.read().groupBy("batch_no").count()) == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_an_interrupted_erasure_can_be_repeated(spark, store, monkeypatch):
     stop_words, leaving = stop_list(spark), frame(spark, "user_id string", [("2",)])
     messages = messages_of(
@@ -90,7 +109,7 @@ def test_an_interrupted_erasure_can_be_repeated(spark, store, monkeypatch):
 
 
 def test_an_exported_member_wins_whole_and_merging_again_changes_nothing(spark, store):
-    table = directory.member_table(store)
+    table = store.members()
     table.overwrite(frame(spark, MEMBER, [("1", "one", "Nick", "2020", "mod"), ("2", "two")]))
     exported = frame(spark, MEMBER, [("1", "one", "", "2019", None), ("3", "three"), ("", "no id")])
     assert rows_of(directory.merge_members(table, exported)) == [

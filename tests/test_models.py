@@ -16,6 +16,7 @@ from chattally.models import (
     word_similarity,
 )
 from chattally.models.evaluation import read_quality
+from chattally.plans import dashboard, learning
 from chattally.schemas import MEMBER
 from chattally.sources.dataset import Dataset
 from tests.support import at, frame, message, messages_of, rows_of, sql_rows, stop_list
@@ -151,6 +152,19 @@ class TestBots:
         reported = read_quality(store, bots.MODEL)["held_out_area_under_roc"]
         assert ordered_rightly > 0.8 and reported == pytest.approx(ordered_rightly, abs=0.01)
 
+    def test_marked_and_unmarked_bots_are_kept_off_the_counts(self, spark):
+        scores = [("marked", True, 0.1), ("unmarked", None, 0.9), ("unlisted", None, 0.5)]
+        scored = frame(spark, "user_id string, has_bot_role boolean, bot_score double", scores)
+        users = frame(spark, "user_id string", [*scores, ("too quiet to score",)])
+        assert rows_of(bots.without_bots(users, scored)) == [("too quiet to score",), ("unlisted",)]
+
+    def test_the_busiest_sample_account_is_not_among_the_top_people(self, spark, samples):
+        data_dir = str(samples / "sf0.01")
+        busiest = dashboard.top_users(spark, data_dir).first()
+        people = learning.top_human_users(spark, data_dir).collect()
+        assert [row.place for row in people] == [1, 2, 3]
+        assert busiest.user_id not in {row.user_id for row in people}
+
     def test_nothing_is_learned_without_examples_of_both_kinds(self, spark, store):
         authors = ["10", "13", "14", "", None]
         rows = [message(user_id=user, message=None, sent_at=None) for user in authors] * 10

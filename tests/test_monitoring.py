@@ -94,6 +94,23 @@ def test_a_closed_window_is_forgotten_and_never_changes(spark, store):
     assert started[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_the_first_batch_has_no_late_messages_even_before_1970(spark, store):
+    job = WindowedActivity(store)
+    replay(messages_of(spark, [message(sent_at=at("1969-07-20 20:17"))]), job.start)
+    assert rows_of(job.read()) == [("900", at("1969-07-20 20:10"), 1)]
+
+
+def test_a_steady_word_wins_the_week_without_winning_a_day(spark, store):
+    week = [
+        message(sent_at=MIDNIGHT + timedelta(days=day), message="steady " + f"fad{day} " * 6)
+        for day in range(7)
+    ]
+    job = SlidingTopWords(store, stop_list(spark))
+    deliver(spark, job, week)
+    whole_week = job.read(k=1).where("last_day = '2024-02-07'")
+    assert rows_of(whole_week.select("word", "count")) == [("steady", 7)]
+
+
 def test_sliding_windows_add_up_over_batches(spark, store):
     job = SlidingTopWords(store, stop_list(spark))
     first = [message(sent_at=minute(0), message="b b"), message(sent_at=minute(-1), message="a")]

@@ -16,6 +16,10 @@ from chattally.plans import (
     words,
 )
 from chattally.plans.catalog import all_queries
+from chattally.sources.dataset import Dataset
+from chattally.streaming.conversations import Conversations
+from chattally.streaming.moderation import FloodAlerts, MentionAnswers
+from chattally.streaming.replay import replay
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -25,12 +29,15 @@ STATEMENTS = {
     ingest.republish_archive: ingest.REPUBLISHED_ARCHIVE_SQL,
     ingest.record_verdicts: ingest.RECORD_VERDICTS_SQL,
     ingest.quarantine_export_records: ingest.QUARANTINED_RECORDS_SQL,
+    ingest.recover_export_records: ingest.RECOVERED_RECORDS_SQL,
     ingest.resume_export_publishing: ingest.PUBLISHED_PER_FILE_SQL,
     ingest.audit_export_delivery: ingest.EXPORT_DELIVERY_SQL,
     ingest.stream_log_to_archive: ingest.LOG_COVERAGE_SQL,
     ingest.stream_dead_letters: ingest.DEAD_LETTERS_SQL,
     ingest.log_delay_report: ingest.LOG_DELAYS_SQL,
+    ingest.lateness_by_allowance: ingest.LATENESS_BY_ALLOWANCE_SQL,
     running_counts.maintain_running_counts: running_counts.LOG_COUNTS_SQL,
+    running_counts.stream_additive_counts: running_counts.LOG_COUNTS_SQL,
     running_counts.stream_word_counts: running_counts.LOG_WORD_COUNTS_SQL,
     running_counts.stream_monthly_counts: running_counts.LOG_MONTH_COUNTS_SQL,
     running_counts.stream_user_counts: running_counts.LOG_USER_COUNTS_SQL,
@@ -60,6 +67,7 @@ STATEMENTS = {
     words.message_words: words.MESSAGE_WORDS_SQL,
     words.word_counts: words.WORD_COUNTS_SQL,
     words.word_counts_unicode: words.UNICODE_WORD_COUNTS_SQL,
+    words.readable_word_counts: words.READABLE_WORD_COUNTS_SQL,
     words.audit_stop_words: words.STOP_WORD_AUDIT_SQL,
     words.stop_word_candidates: words.STOP_WORD_CANDIDATES_SQL,
     words.top_words_per_server: words.TOP_WORDS_PER_SERVER_SQL,
@@ -70,6 +78,7 @@ STATEMENTS = {
     maintenance.rebuild_count_tables: maintenance.ARCHIVE_COUNTS_SQL,
     maintenance.upsert_replace_counts: maintenance.REPLACED_WORD_COUNTS_SQL,
     maintenance.upsert_add_counts: maintenance.ADDED_USER_COUNTS_SQL,
+    maintenance.extend_stop_list: maintenance.EXTENDED_STOP_LIST_COUNTS_SQL,
     maintenance.decode_message_log: maintenance.DECODED_MESSAGES_SQL,
     maintenance.merge_exports_into_archive: maintenance.MERGED_ARCHIVE_SQL,
     maintenance.erase_departed_members: maintenance.ERASED_COUNTS_SQL,
@@ -87,6 +96,7 @@ STATEMENTS = {
     servers.weekday_hour_activity: servers.WEEKDAY_HOUR_ACTIVITY_SQL,
     servers.server_monthly_growth: servers.SERVER_MONTHLY_GROWTH_SQL,
     servers.forecast_monthly_messages: servers.MONTHLY_FORECAST_SQL,
+    servers.backtest_forecasts: servers.FORECAST_ERRORS_SQL,
     servers.daily_volume_spikes: servers.DAILY_VOLUME_SPIKES_SQL,
     servers.rolling_active_users: servers.ROLLING_ACTIVE_USERS_SQL,
     servers.monthly_user_flow: servers.MONTHLY_USER_FLOW_SQL,
@@ -119,6 +129,7 @@ WITHOUT_STATEMENT = [
     learning.discover_topics,
     learning.recommend_channels,
     learning.score_bot_accounts,
+    learning.top_human_users,
     learning.similar_words,
     learning.suggest_message_channel,
 ]
@@ -126,6 +137,7 @@ WITHOUT_STATEMENT = [
 # One query for each way of looping, measuring or streaming that could trip over no rows.
 ALSO_ON_EMPTY_TABLES = [
     content.mention_components,
+    content.mention_influence,
     dashboard.exports_to_dashboard,
     dashboard.overall_totals_sql,
     dashboard.year_activity,
@@ -134,8 +146,16 @@ ALSO_ON_EMPTY_TABLES = [
     monitoring.stream_channel_conversations,
     monitoring.stream_flood_alerts,
     running_counts.backfill_in_bounded_batches,
+    servers.forecast_monthly_messages,
 ]
 
+# Jobs whose result must not depend on how the messages are divided into batches.
+ANY_BATCHES = {
+    Conversations: monitoring.CONVERSATIONS_SQL,
+    FloodAlerts: monitoring.FLOOD_ALERTS_SQL,
+    MentionAnswers: monitoring.MENTION_ANSWERS_SQL,
+}
+
 
 def test_every_query_is_tested():
     assert set(all_queries().values()) == {*STATEMENTS, *WITHOUT_STATEMENT}
@@ -154,3 +174,10 @@ def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, query):
 @pytest.mark.parametrize("query", WITHOUT_STATEMENT)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("kind", ANY_BATCHES)
+def test_a_job_matches_its_statement_delivery_by_delivery(spark, awkward_dir, store, kind):
+    job = kind(store)
+    replay(Dataset(spark, awkward_dir).messages, job.start)
+    assert_matches_sql(job.read(), awkward_dir, ANY_BATCHES[kind])

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter only at scale, and of the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,19 +9,36 @@ from pyspark.sql import functions as F
 from chattally import workspace
 from chattally.operators.joins import skew_join
 from chattally.plans import content, dashboard, members, servers, words
+from chattally.sources.exports import read_export_files
 from chattally.workspace import session_settings
 from tests.support import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def shuffled_by(plan):
+    """For each hash shuffle from the top down, the partial aggregate that feeds it, if any."""
+    return re.findall(r"Exchange hashpartitioning.*\n(?:.*(partial_[a-z]+))?", plan)
+
+
 def test_top_words_reads_one_column_and_shuffles_only_partial_counts(spark, awkward_dir):
     plan = final_plan(dashboard.top_words(spark, awkward_dir))
     assert "ReadSchema: struct<message:string>" in plan
-    assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert shuffled_by(plan) == ["partial_sum", "partial_count"]
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_stop_list_too_large_to_broadcast_is_joined_to_counts(spark, awkward_dir):
+    with session_settings(spark, NO_BROADCAST):
+        plan = final_plan(words.top_words_per_server(spark, awkward_dir))
+    assert plan.index("LeftAnti") < plan.index("partial_count") < plan.index("explode")
+
+
+def test_small_export_files_are_read_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("header\na,b,c,d,e,f,g\n")
+    assert "Exchange" not in final_plan(read_export_files(spark, str(tmp_path)))
+
+
 def test_a_group_is_cut_to_its_leaders_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in final_plan(words.top_words_per_server(spark, awkward_dir))
 

@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     )
     with pytest.raises(PySparkException, match="disk full"):
         table.add(failing, Batch("stream", 1))
-    assert rows_of(table.read()) == [("a", 1)]
+    assert rows_of(table.read()) == [("a", 1)] and len(table.folder.names()) == 1
     table.add(counts(spark, {"a": 1}), Batch("stream", 1))
     assert rows_of(table.read()) == [("a", 2)]
 
@@ -120,3 +121,25 @@ def test_the_delta_merge_is_valid_up_to_the_missing_table_format(spark, tmp_path
     )
     with pytest.raises(PySparkException, match="MERGE INTO TABLE"):
         spark.sql(statement, rows=counts(spark, {"a": 1}).withColumn("is_deleted", F.lit(False)))
+
+
+def test_the_delta_merge_adds_inserts_and_deletes_where_merge_is_available():
+    statement = merge_statement("counts", ["word"], {"count": "stored.count + incoming.count"})
+    with duckdb.connect() as database:
+        database.execute(
+            """CREATE TABLE counts AS
+                   FROM (VALUES ('kept', 1), (NULL, 2), ('gone', 3)) AS t(word, count);
+               CREATE TABLE changes AS
+                   FROM (VALUES (NULL, 4, false), ('new', 5, false), ('gone', 0, true),
+                                ('never there', 0, true)) AS t(word, count, is_deleted)"""
+        )
+        database.execute(statement.format(rows="changes").replace("<=>", "IS NOT DISTINCT FROM"))
+        assert dict(database.sql("FROM counts").fetchall()) == {"kept": 1, None: 6, "new": 5}
+
+
+def test_folder_names_come_back_as_written(store):
+    names = ["a, b", "c%20d", "é=1"]
+    for name in names:
+        Path(store.folder.path, name).mkdir(parents=True)
+    assert store.folder.names() == names
+    assert (store.folder / names[0]).names() == (store.folder / "absent").names() == []
