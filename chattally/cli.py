@@ -28,7 +28,7 @@ _ARGUMENTS = {
     "--table-format": {"choices": sorted(KEYED_FORMATS), "default": "parquet"},
     "--progress": {"required": True, "help": "folder in which streams save their progress"},
     "--interval": {"help": "keep running and look for input this often, such as '10 seconds'"},
-    "--additive": {"action": "store_true", "help": "keep the totals in the tables alone"},
+    "--independent": {"action": "store_true", "help": "run each count as a query of its own"},
     "--stop-words": {"required": True, "help": "stop list, one entry per line"},
     "--members": {"required": True, "help": "semicolon-separated member file, or folder of them"},
     "--former-members": {"required": True, "help": "the member files as they were before"},

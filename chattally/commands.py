@@ -174,14 +174,14 @@ def audit(call: Call) -> None:
     call.report(export_delivery(exported, call.log.read()))
 
 
-@_command(*_LIVE_STREAM, "--stop-words", "--additive")
+@_command(*_LIVE_STREAM, "--stop-words", "--independent")
 def count(call: Call) -> None:
     """Keep the word, month and user counts current from the log."""
     job = call.log, call.counts, call.runner, call.stop_words
-    if call.args.additive:
-        await_all(count_streams.start_additive_counts(*job))
-    else:
+    if call.args.independent:
         await_all(*count_streams.start_running_counts(*job))
+    else:
+        await_all(count_streams.start_additive_counts(*job))
 
 
 @_command("rule", *_LIVE_STREAM)
@@ -277,10 +277,10 @@ def load_members(call: Call) -> None:
 
 @_command(*_TABLES, "--stop-words")
 def load_stop_words(call: Call) -> None:
-    """Store a stop list and, if there is a word table, correct it with the archive's help."""
-    stored = call.store.stop_words()
+    """Store a stop list and, if there is a word table, bring that in line with it."""
+    stored, archived = call.store.stop_words(), call.store.archive()
     if call.counts["word"].exists():
-        messages = call.existing_archive.read()
+        messages = archived.read() if archived.exists() else None
         call.report(call.counts.change_stop_list(stored.read(), call.stop_words, messages))
     stored.overwrite(call.stop_words)
 

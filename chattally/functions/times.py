@@ -88,8 +88,8 @@ def month_number(instant: Column | str) -> Column:
 
 def month_label(number: Column) -> Column:
     """A ``month_number`` as ``yyyy-MM``."""
-    first_day = F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
-    return F.substring(first_day.cast("string"), 1, 7)
+    year, month = F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1
+    return F.substring(F.make_date(year, month, F.lit(1)).cast("string"), 1, 7)
 
 
 def year_part(month: Column | str) -> Column:

@@ -10,7 +10,7 @@ from chattally.jobs.count_tables import CountTables
 from chattally.jobs.publishing import publish_records, quarantine_table
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
-from chattally.streaming.counts import start_running_counts
+from chattally.streaming.counts import refuse_recount, start_additive_counts
 from chattally.streaming.runner import Runner, await_all
 
 
@@ -28,7 +28,8 @@ def run(
 
     A later run with the same locations adds its exports to the same counts.
     """
-    publish_records(records, log, quarantine_table(store), dialect)
     counts = CountTables(store)
-    await_all(*start_running_counts(log, counts, runner, stop_words))
+    refuse_recount(counts, runner)
+    publish_records(records, log, quarantine_table(store), dialect)
+    await_all(start_additive_counts(log, counts, runner, stop_words))
     return dashboard.refresh(counts, members, year)

@@ -73,17 +73,19 @@ class CountTables:
         return differences
 
     def change_stop_list(
-        self, former: DataFrame, current: DataFrame, messages: DataFrame
+        self, former: DataFrame, current: DataFrame, messages: DataFrame | None = None
     ) -> DataFrame:
         """Bring the word table in line with an edited stop list, and return the changed words.
 
-        Newly listed words are deleted. ``messages`` is read only if entries were taken off the
+        Newly listed words are deleted. ``messages`` is needed only if entries were taken off the
         list, to count the words that they used to hide.
         """
         listed = self["word"].read().join(current, "word", "left_semi")
         changes = listed.withColumn("is_deleted", F.lit(True))
         freed = former.join(current, "word", "left_anti")
         if not freed.isEmpty():
+            if messages is None:
+                raise ValueError("words that left the stop list must be counted from an archive")
             recounted = counts.word_counts(messages, current).join(freed, "word", "left_semi")
             changes = changes.union(recounted.withColumn("is_deleted", F.lit(False)))
         changes = materialize(changes)

@@ -18,7 +18,7 @@ from chattally.functions.times import utc_month
 from chattally.operators.ranking import most_first, top_rows
 from chattally.operators.words import count_words
 from chattally.sources.store import Store
-from chattally.workspace import materialize
+from chattally.workspace import materialize, materialize_and_measure
 
 MODEL = "topic_model"
 _DOCUMENT = ["server_id", "channel", "month"]
@@ -38,26 +38,31 @@ def discover_topics(
 ) -> DataFrame:
     """Each channel's monthly ``share`` of ``k`` topics, which are described by their top words.
 
-    The model is saved. A channel's month without any word of the model has an even mix.
+    The model is saved. A channel's month without any word of the model has an even mix. Only the
+    ``vocabulary_size`` words of the model and its ``k`` descriptions are broadcast.
     """
     placed = messages.where(filled("server_id", "channel") & F.col("sent_at").isNotNull())
     placed = placed.withColumn("month", utc_month("sent_at"))
     counts = materialize(count_words(placed, stop_words, per=_DOCUMENT))
-    sizes = materialize(counts.groupBy(*_DOCUMENT).agg(F.sum("count").alias("size")))
-    document_count, word_count = sizes.agg(F.count("*"), F.sum("size")).first()
-    if not document_count:
+    sizes, totals = materialize_and_measure(
+        counts.groupBy(*_DOCUMENT).agg(F.sum("count").alias("size")),
+        documents=F.count("*"),
+        words=F.sum("size"),
+    )
+    if not totals["documents"]:
         return store.spark.createDataFrame([], _TOPIC_MIX)
 
-    vocabulary = materialize(_topical_words(counts, sizes, word_count, vocabulary_size))
+    topical = _topical_words(counts, sizes, totals["words"], vocabulary_size)
+    vocabulary = F.broadcast(materialize(topical))
     documents = materialize(_documents(counts, sizes, vocabulary))
-    model = _fit(documents, document_count, k)
+    model = _fit(documents, totals["documents"], k)
     model.save(store.new_model_path(MODEL))
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
     return (
         model.transform(documents)
         .select(*_DOCUMENT, shares)
         .withColumn("share", F.coalesce(F.nullifzero("share"), F.lit(1 / k)))
-        .join(_top_words(model, vocabulary), "topic_id")
+        .join(F.broadcast(_top_words(model, vocabulary)), "topic_id")
         .select(*_DOCUMENT, "topic_id", "share", "top_words")
     )
 

@@ -1,7 +1,8 @@
 """Iterative graph algorithms over edges ``(source, target, weight)`` without self-loops.
 
-Every iteration is a few joins and partial aggregations whose result is materialized, so a hub
-never has its neighbours gathered in one task and a lost executor costs one iteration at most.
+Nodes are non-empty strings. Every iteration is a few joins and partial aggregations, so a hub never
+has its neighbours gathered in one task. Results are materialized along the way, so a lost executor
+costs a few iterations at most.
 """
 
 from __future__ import annotations

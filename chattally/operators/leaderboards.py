@@ -29,7 +29,7 @@ def monthly_leaderboard(messages: DataFrame, members: DataFrame, k: int = 3) ->
     """Each month's most active users, with the place they had the month before, however low.
 
     No month is ranked in full. A leader's previous place is the number of users who stood at or
-    above them, which is a plain count.
+    above them, which is a plain count. The leaders are broadcast: there are ``k`` per month.
     """
     counts = materialize(
         messages.where(filled("user_id") & F.col("sent_at").isNotNull())
@@ -45,7 +45,7 @@ def monthly_leaderboard(messages: DataFrame, members: DataFrame, k: int = 3) ->
     rivals = a_month_later.withColumnsRenamed({"user_id": "rival_id", "count": "rival_count"})
     wins_tie = (F.col("rival_count") == F.col("previous")) & (F.col("rival_id") <= F.col("user_id"))
     previous_places = (
-        rivals.join(leaders, "month")
+        rivals.join(F.broadcast(leaders), "month")
         .where((F.col("rival_count") > F.col("previous")) | wins_tie)
         .groupBy("month", "place")
         .agg(F.count("*").cast("int").alias("previous_place"))

@@ -44,15 +44,18 @@ def _narrow(
     """Shrink each search to the bucket that holds its rank: a single value, if few are left."""
     wide_bucket = F.expr(f"(value - low) div ((high - low) div {max_buckets} + 1)")
     bucket = F.when(_possible_values() <= max_buckets, F.col("value")).otherwise(wide_bucket)
-    up_to_here = F.sum("size").over(Window.partitionBy(*keys, "side").orderBy("bucket"))
+    up_to_here = F.sum("size").over(Window.partitionBy("search").orderBy("bucket"))
+    # Grouping by the bare join keys would reuse the join's partitions, and a hot one could then
+    # not be split.
+    search = F.struct(*keys, "side").alias("search")
     return (
         values.join(searches, list(keys))
         .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy(*keys, "side", "rank", bucket.alias("bucket"))
+        .groupBy(search, "rank", bucket.alias("bucket"))
         .agg(*_range_of_values())
         .withColumn("rank", F.col("rank") - (up_to_here - F.col("size")))
         .where(F.col("rank").between(1, F.col("size")))
-        .drop("bucket")
+        .select("search.*", "rank", "low", "high", "size")
     )
 
 

@@ -41,8 +41,8 @@ def with_display_names(users: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def name_leaders(leaders: DataFrame, members: DataFrame) -> DataFrame:
-    """``with_display_names`` for a few users. Only their rows of the directory are shuffled."""
-    ids = leaders.select(F.col("user_id").alias("member_id"))
+    """``with_display_names`` for a ranking of bounded length, without shuffling the directory."""
+    ids = F.broadcast(leaders.select(F.col("user_id").alias("member_id")))
     return with_display_names(leaders, members.join(ids, "member_id", "left_semi"))
 
 

@@ -16,17 +16,20 @@ from chattally.functions.times import parse_instant
 from chattally.operators.joins import null_safe_join
 from chattally.operators.payloads import decode_fields
 from chattally.schemas import EXPORT_COLUMNS, MESSAGE_COLUMNS
+from chattally.workspace import materialize
 
 
 def export_delivery(exported: DataFrame, entries: DataFrame) -> DataFrame:
     """Per export file, how many accepted records the log holds, and the first that it lacks."""
     content = row_digest(*EXPORT_COLUMNS).alias("content")
-    logged = decode_fields(entries).select(content, F.lit(True).alias("is_logged")).distinct()
-    is_logged = F.col("is_logged").isNotNull()
+    copies = materialize(
+        exported.groupBy("file_id", content).agg(
+            F.count("*").alias("copies"), F.min("record_no").alias("record_no")
+        )
+    )
+    is_logged = F.col("held").isNotNull()
     return (
-        exported.groupBy("file_id", content)
-        .agg(F.count("*").alias("copies"), F.min("record_no").alias("record_no"))
-        .join(logged, "content", "left")
+        _with_held_copies(copies, decode_fields(entries).select(content))
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("accepted_count"),
@@ -54,8 +57,9 @@ def exported_copies(exported: DataFrame) -> DataFrame:
 def missing_copies(due: DataFrame, archived: DataFrame) -> DataFrame:
     """One row for each of the ``exported_copies`` that the archive lacks."""
     content = row_digest(F.unix_micros("sent_at").cast("string"), *MESSAGE_COLUMNS[1:])
-    held = archived.groupBy(content.alias("content")).agg(F.count("*").alias("held"))
-    compared = due.withColumn("content", content).join(held, "content", "left")
+    compared = _with_held_copies(
+        due.withColumn("content", content), archived.select(content.alias("content"))
+    )
     lacking = F.col("due") - F.coalesce("held", F.lit(0))
     return repeat_rows(compared, lacking).select(*MESSAGE_COLUMNS)
 
@@ -100,3 +104,13 @@ def merge_outcomes(
     )
     both = null_safe_join(packed(stored, "stored"), packed(incoming, "incoming"), keys, "full")
     return both.withColumn("outcome", outcome)
+
+
+def _with_held_copies(wanted: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add how often each wanted ``content`` is ``held``, null if never.
+
+    The semi join changes no result. But if few contents are wanted, Spark broadcasts them and
+    moves it ahead of the counting, so that the large side is hardly shuffled at all.
+    """
+    held = contents.groupBy("content").agg(F.count("*").alias("held"))
+    return wanted.join(held.join(wanted, "content", "left_semi"), "content", "left")

@@ -57,8 +57,9 @@ def _ordered_runs(messages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_SLICE).orderBy("sent_at", "server_name")
     is_renamed = ~F.lag("server_name").over(in_order).eqNullSafe(F.col("server_name"))
     return materialize(
-        messages.groupBy(*_SLICE, "sent_at", "server_name")
+        messages.groupBy("server_id", "sent_at", "server_name")
         .count()
+        .withColumn("slice", slice_of("sent_at"))
         .withColumn("is_renamed", is_renamed)
         .withColumn("run_no", F.count_if("is_renamed").over(in_order))
         .groupBy(*_SLICE, "run_no", "server_name")

@@ -89,9 +89,9 @@ def sliding_top_words(daily_counts: DataFrame, days: int = 7, k: int = 10) -> Da
     into windows, which happens after the shuffle.
     """
     daily_leaders = top_per_group(daily_counts, ["day"], [F.desc("count")], k)
-    bars = daily_leaders.where(F.col("place") == k).select("day", F.col("count").alias("bar"))
+    bar_per_day = daily_leaders.where(F.col("place") == k).selectExpr("day", "count AS bar")
     contenders = (
-        skew_join(daily_counts, bars, ["day"], "left")
+        daily_counts.join(F.broadcast(bar_per_day), "day", "left")
         .where(F.col("count") * days >= F.zeroifnull("bar"))
         .select("word")
         .distinct()

@@ -12,7 +12,11 @@ _NUMBERED = "(SELECT *, row_number() OVER () AS message_no FROM messages)"
 
 
 def shared_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that people link to."""
+    """The sites that people link to.
+
+    One row per host, with its links, the messages that hold them and their authors. Many links from
+    few authors point to advertising. Attachments are not links.
+    """
     return content.link_hosts(Dataset(spark, data_dir).messages)
 
 
@@ -28,7 +32,11 @@ LINK_HOSTS_SQL = rf"""
 
 
 def attachment_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attached files per month and file type."""
+    """Attached files per month and file type.
+
+    Shows what storage and previews have to handle. The type is the lower-case extension of the
+    file's name, or empty without one, and undated messages share a null month.
+    """
     return content.attachment_types(Dataset(spark, data_dir).messages)
 
 
@@ -42,7 +50,11 @@ ATTACHMENT_TYPES_SQL = rf"""
 
 
 def custom_emoji_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each custom emoji is used in each server, and when it was last seen."""
+    """How much each custom emoji is used in each server, and when it was last seen.
+
+    Tells moderators which emoji they can retire. An emoji is its id; if it was renamed, it goes by
+    the first of its names in text order.
+    """
     return content.emoji_usage(Dataset(spark, data_dir).messages)
 
 
@@ -57,7 +69,11 @@ EMOJI_USAGE_SQL = r"""
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who mentions whom, and whether the other mentions them back."""
+    """Who mentions whom, and whether the other mentions them back.
+
+    One row per direction, which is the input of the other network queries. Mentions of roles,
+    channels and oneself are left out, and the mentioned user need not be an author.
+    """
     return content.mention_edges(Dataset(spark, data_dir).messages)
 
 
@@ -70,7 +86,11 @@ MENTION_EDGES_SQL = f"""
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users ranked by the attention they get from other well-noticed users."""
+    """Users ranked by the attention they get from other well-noticed users.
+
+    The score is PageRank after 20 iterations, weighted by the number of mentions, so writing a lot
+    does not raise it. The scores sum to 1.
+    """
     return network.influence(Dataset(spark, data_dir).messages)
 
 
@@ -96,7 +116,11 @@ MENTION_INFLUENCE_SQL = f"""
 
 
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users who are connected through mutual mentions."""
+    """The groups of users who are connected through mutual mentions.
+
+    One row per user who has such a tie, with their group's size and smallest id. Small groups are
+    the circles that have no contact with the rest.
+    """
     return network.mutual_groups(Dataset(spark, data_dir).messages)
 
 
@@ -113,5 +137,9 @@ MENTION_COMPONENTS_SQL = f"""
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of users who mostly address each other."""
+    """Circles of users who mostly address each other.
+
+    One row per user who mentions or is mentioned, with their circle's size and smallest id. Unlike
+    ``mention_components``, this also divides a network that hangs together.
+    """
     return network.circles(Dataset(spark, data_dir).messages)

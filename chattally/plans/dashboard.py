@@ -26,7 +26,11 @@ from chattally.sources.lookups import members_from_lines
 
 
 def exports_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole application: publish the exports, stream the log into the tables and report."""
+    """The whole application: publish the exports, stream the log into the tables and report.
+
+    The result has the shape of ``refresh_dashboard``. Rejected records go to a quarantine table and
+    their number is logged.
+    """
     data = Dataset(spark, data_dir)
     locations = scratch_log(spark), scratch_store(spark), scratch_runner(spark)
     return application.run(data.export_records, data.stop_words, data.members, *locations)
@@ -36,7 +40,11 @@ EXPORTS_DASHBOARD_SQL = f"SELECT * FROM {dashboard_of(ACCEPTED_RECORDS, 'members
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Store the archive's three counts and report from them, with names from the member files."""
+    """Store the archive's three counts and report from them, with names from the member files.
+
+    One row per ``report`` and ``place``: ten words, three users and the twelve months of ``year``,
+    by default the latest that has messages.
+    """
     data = Dataset(spark, data_dir)
     tables = CountTables(scratch_store(spark)).rebuild(data.messages, data.stop_words)
     return dashboard.refresh(tables, members_from_lines(data.member_lines), year)
@@ -46,7 +54,11 @@ ARCHIVE_DASHBOARD_SQL = f"SELECT * FROM {dashboard_of('messages', EXPORTED_MEMBE
 
 
 def overall_totals_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline totals, answered in SQL from the stored counts and the directory."""
+    """The headline totals, answered in SQL from the stored counts and the directory.
+
+    A single row with the numbers of messages, words and users and the months they span, to put
+    above the dashboard or to check the tables against the archive.
+    """
     data = Dataset(spark, data_dir)
     tables = CountTables(scratch_store(spark)).rebuild(data.messages, data.stop_words)
     return dashboard.headline_totals(tables, data.members)
@@ -64,7 +76,10 @@ OVERALL_TOTALS_SQL = f"""
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most used words."""
+    """The ten most used words.
+
+    Every occurrence counts, stop words do not, and a tie goes to the smaller word.
+    """
     data = Dataset(spark, data_dir)
     return reports.top_words(counts.word_counts(data.messages, data.stop_words))
 
@@ -76,7 +91,11 @@ TOP_WORDS_SQL = f"""
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three users who sent the most messages, by display name."""
+    """The three users who sent the most messages, by display name.
+
+    Authors without an id compete as one user. A tie goes to the smaller id, and someone whom the
+    directory lists twice still takes one place.
+    """
     data = Dataset(spark, data_dir)
     return reports.top_users(counts.user_counts(data.messages), data.members)
 
@@ -118,7 +137,11 @@ def monthly_counts_local_time(
     data_dir: str,
     time_zones: Sequence[str] = ("UTC", "Europe/Paris", "America/Toronto"),
 ) -> DataFrame:
-    """Messages per month on the clocks of the dashboard's readers."""
+    """Messages per month on the clocks of the dashboard's readers.
+
+    Around midnight at the end of a month, readers in different zones disagree on which month a
+    message belongs to. Each zone's rows add up to all messages, with a null month for undated ones.
+    """
     return counts.local_month_counts(Dataset(spark, data_dir).messages, time_zones)
 
 
@@ -142,7 +165,11 @@ YEAR_MONTH_COUNTS_SQL = """
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per year and month, numbered in date order."""
+    """Messages per year and month, numbered in date order.
+
+    This is the data of a chart over all time. Undated messages come first, and silent months have
+    no row.
+    """
     return reports.monthly_series(monthly_counts(spark, data_dir))
 
 
@@ -177,7 +204,10 @@ FULL_YEARS_SQL = _twelve_months_of(_YEARS)
 
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that the stored month table offers, with the default marked."""
+    """The years that the stored month table offers, with the default marked.
+
+    These are the choices for the dashboard's year. The default is the latest.
+    """
     return reports.available_years(_stored_months(spark, data_dir))
 
 
@@ -185,7 +215,10 @@ AVAILABLE_YEARS_SQL = f"SELECT year, year = max(year) OVER () AS is_default FROM
 
 
 def year_activity(spark: SparkSession, data_dir: str, year: int | None = 2022) -> DataFrame:
-    """The twelve months of a year from the stored month table; ``None`` is the latest year."""
+    """The twelve months of a year from the stored month table; ``None`` is the latest year.
+
+    Silent months have 0, so the chart has no gaps even for a year without any message.
+    """
     return reports.year_activity(_stored_months(spark, data_dir), year)
 
 

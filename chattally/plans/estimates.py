@@ -10,25 +10,41 @@ from chattally.sources.dataset import Dataset
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of authors per server and month, and estimate every wider view from them."""
+    """Store a sketch of authors per server and month, and estimate every wider view from them.
+
+    Distinct counts cannot be added up, but sketches can, so totals per server, per month and
+    overall need no second pass. ``grain`` names the view. Message counts are exact.
+    """
     table = scratch_store(spark).table("author_sketches", sketches.AUTHOR_SKETCH)
     table.overwrite(sketches.author_sketches(Dataset(spark, data_dir).messages))
     return sketches.active_users(table.read())
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of authors per month, and estimate how many any two months share."""
+    """Store a sketch of authors per month, and estimate how many any two months share.
+
+    One row per pair of months, with the authors of both and of either. It shows how fast the
+    audience turns over without ever joining on user ids.
+    """
     table = scratch_store(spark).table("audience_sketches", sketches.AUDIENCE_SKETCH)
     table.overwrite(sketches.audience_sketches(Dataset(spark, data_dir).messages))
     return sketches.audience_overlap(table.read())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent words, found in memory that does not grow with the vocabulary."""
+    """The frequent words, found in memory that does not grow with the vocabulary.
+
+    Lists every word that makes up 0.2% of all words and none under 0.1%. The counts are off by less
+    than 0.1% of ``total_words``, which is exact.
+    """
     data = Dataset(spark, data_dir)
     return sketches.frequent_words(data.messages, data.stop_words)
 
 
 def approx_message_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme message lengths in every server."""
+    """Typical and extreme message lengths in every server.
+
+    The median and the 90th and 99th percentile in code points, for choosing length limits. Empty
+    messages count as 0 and null ones not at all.
+    """
     return sketches.length_quantiles(Dataset(spark, data_dir).messages)

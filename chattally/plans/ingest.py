@@ -29,7 +29,11 @@ from chattally.workspace import materialize
 
 
 def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid export records as JSON and return the seven fields of each log entry."""
+    """Publish the valid export records as JSON and return the seven fields of each log entry.
+
+    Values lose their quoting and nothing else: dates stay text and empty fields stay empty. Records
+    of another width or with broken quotes are quarantined.
+    """
     return _publish_and_read_back(Dataset(spark, data_dir).export_records, STANDARD)
 
 
@@ -88,7 +92,11 @@ ENCODED_EXPORT_RECORDS_SQL = f"SELECT file_id, record_no, payload FROM {_json_of
 
 
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive to a fresh log, from which a consumer can rebuild its tables."""
+    """Publish the archive to a fresh log, from which a consumer can rebuild its tables.
+
+    Returns each entry's JSON. Nulls become empty strings, as in an export, and times keep their
+    microseconds.
+    """
     log = scratch_log(spark)
     log.publish(payloads.encode_messages(Dataset(spark, data_dir).messages))
     return log.read().select(F.col("payload").cast("string"))
@@ -113,7 +121,11 @@ RECORD_VERDICTS_SQL = f"""
 
 
 def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export records that cannot be published, with the reason, and return them."""
+    """Store the export records that cannot be published, with the reason, and return them.
+
+    The reason is ``bad_quoting``, ``too_few_fields`` or ``too_many_fields``. The text is kept
+    unchanged for repair, and the job fails if any record is unaccounted for.
+    """
     quarantine = publishing.quarantine_table(scratch_store(spark))
     publishing.quarantine_records(Dataset(spark, data_dir).export_records, quarantine)
     return quarantine.read().withColumn("file_id", F.col("file_id").cast("bigint"))
@@ -186,7 +198,11 @@ PUBLISHED_PER_FILE_SQL = f"""
 
 
 def audit_export_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which export files reached the log completely, partly or not at all."""
+    """Which export files reached the log completely, partly or not at all.
+
+    A record is delivered if some log entry has exactly its seven values. Each file's first missing
+    record shows where publishing broke off.
+    """
     data = Dataset(spark, data_dir)
     return reconcile.export_delivery(records.accepted(data.export_records), data.log.read())
 
@@ -216,7 +232,11 @@ LOG_COVERAGE_SQL = """
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the log into a clean and a dead-letter table, and list the dead letters."""
+    """Sort the log into a clean and a dead-letter table, and list the dead letters.
+
+    An entry is a dead letter if it is unreadable or lacks its date, user or message. The table
+    keeps its bytes, so that it can be published again once the sender is fixed.
+    """
     letters = DeadLetters(scratch_store(spark))
     await_all(letters.start(Dataset(spark, data_dir).log, scratch_runner(spark)))
     payload_bytes = F.length("payload").alias("payload_bytes")
@@ -234,7 +254,11 @@ DEAD_LETTERS_SQL = f"""
 
 
 def log_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late messages reach the log, per partition and month, to judge the allowance by."""
+    """How late messages reach the log, per partition and month, to judge the allowance by.
+
+    The month is that of arrival. Delays are in seconds, late means over ten minutes, and the median
+    is exact.
+    """
     return timing.log_delays(Dataset(spark, data_dir).log.read())
 
 

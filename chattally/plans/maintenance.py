@@ -36,7 +36,11 @@ ARCHIVE_COUNTS_SQL = f"SELECT * FROM {counts_of('messages')}"
 
 
 def upsert_replace_counts(spark: SparkSession, data_dir: str, first_new: int = 3) -> DataFrame:
-    """Store the early deliveries' words, then merge the new totals of those the later ones use."""
+    """Store the early deliveries' words, then merge the new totals of those the later ones use.
+
+    Returns the table with each word's ``previous_count`` and whether it was ``replaced``,
+    ``inserted`` or ``kept``. Such a merge is safe to repeat.
+    """
     data, table = Dataset(spark, data_dir), CountTables(scratch_store(spark))["word"]
     is_new = F.col("batch_no") >= first_new
     table.upsert(counts.word_counts(data.messages.where(~is_new), data.stop_words))
@@ -61,7 +65,11 @@ REPLACED_WORD_COUNTS_SQL = _merged_counts("word", MESSAGE_WORDS, "replaced")
 
 
 def upsert_add_counts(spark: SparkSession, data_dir: str, first_new: int = 3) -> DataFrame:
-    """Store the early deliveries' messages per user, then add those of the later ones."""
+    """Store the early deliveries' messages per user, then add those of the later ones.
+
+    Returns the table with each user's ``previous_count`` and whether it was ``added`` to,
+    ``inserted`` or ``kept``. Null ids match each other, so they stay one row.
+    """
     messages, table = Dataset(spark, data_dir).messages, CountTables(scratch_store(spark))["user"]
     is_new = F.col("batch_no") >= first_new
     table.add(counts.user_counts(messages.where(~is_new)))
@@ -76,7 +84,7 @@ def extend_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     data, tables = Dataset(spark, data_dir), CountTables(scratch_store(spark), ["word"])
     former = data.stop_words
     tables.rebuild(data.messages, former)
-    tables.change_stop_list(former, former.union(stop_list.cleaned_entries(former)), data.messages)
+    tables.change_stop_list(former, former.union(stop_list.cleaned_entries(former)))
     return tables["word"].read()
 
 
@@ -88,7 +96,11 @@ EXTENDED_STOP_LIST_COUNTS_SQL = rf"""
 
 
 def decode_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log as an archive of typed messages, organized by month, and return it."""
+    """Store the log as an archive of typed messages, organized by month, and return it.
+
+    Every entry gives one row under its log position. An unreadable entry has only nulls, and an
+    invalid date spoils only ``sent_at``.
+    """
     archive = Archive(scratch_store(spark))
     archive.append_entries(Dataset(spark, data_dir).log.read())
     return archive.read().drop("month", "batch_no")
@@ -98,7 +110,11 @@ DECODED_MESSAGES_SQL = f"SELECT log_partition, log_offset, {_MESSAGE_COLUMNS} FR
 
 
 def merge_exports_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the exports' missing messages to a copy of the archive; count each month's gain."""
+    """Add the exports' missing messages to a copy of the archive; count each month's gain.
+
+    Exports overlap, and messages have no id. A message is added until the archive holds it as often
+    as any single file does, so the merge can be repeated.
+    """
     data, archive = Dataset(spark, data_dir), Archive(scratch_store(spark))
     archive.append(data.messages)
     before = archive.read().groupBy("month").agg(F.count("*").alias("before_count"))
@@ -125,7 +141,11 @@ MERGED_ARCHIVE_SQL = f"""
 
 
 def erase_departed_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the messages of members missing from the newer directory; list the changed counts."""
+    """Erase the messages of members missing from the newer directory; list the changed counts.
+
+    The archive loses the messages, and the three count tables lose what those had contributed. A
+    key that falls to zero is deleted, so it leaves no trace of its author.
+    """
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     archive, tables, messages = Archive(store), CountTables(store), data.messages
     run_together(

@@ -18,7 +18,11 @@ from chattally.sources.lookups import members_from_lines
 
 
 def load_member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the semicolon-separated member files into a stored directory of five strings."""
+    """Read the semicolon-separated member files into a stored directory of five strings.
+
+    Nothing is trimmed, checked or merged, and ids stay text so that they keep all digits. Empty and
+    missing fields are null, and blank lines are skipped.
+    """
     exported = members_from_lines(Dataset(spark, data_dir).member_lines)
     return directory.load_directory(scratch_store(spark), exported)
 
@@ -27,7 +31,11 @@ LOADED_DIRECTORY_SQL = f"SELECT * FROM {EXPORTED_MEMBERS}"
 
 
 def merge_member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newer member files into the stored directory, leaving one row per member."""
+    """Merge the newer member files into the stored directory, leaving one row per member.
+
+    The newer row replaces the older one whole, and members who are missing from the files stay.
+    ``outcome`` is ``inserted``, ``updated``, ``unchanged`` or ``kept``.
+    """
     data, table = Dataset(spark, data_dir), scratch_store(spark).members()
     table.overwrite(members.current_members(data.members))
     return directory.merge_members(table, members_from_lines(data.member_lines))
@@ -65,7 +73,10 @@ DISPLAY_NAMES_SQL = f"""
 
 
 def named_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's message count and display name, also of those the directory lacks."""
+    """Every author's message count and display name, also of those the directory lacks.
+
+    ``is_member`` shows the gaps in the directory. The counts add up to all messages.
+    """
     data = Dataset(spark, data_dir)
     named = members.with_display_names(counts.user_counts(data.messages), data.members)
     return named.select("user_id", "display_name", "is_member", "count")
@@ -79,7 +90,11 @@ NAMED_USER_COUNTS_SQL = f"""
 
 
 def top_users_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every server's three most active users, with their share of its messages."""
+    """Every server's three most active users, with their share of its messages.
+
+    A large share means that a server hangs on a few people. Messages without server or author are
+    left out of both the ranking and the total.
+    """
     data = Dataset(spark, data_dir)
     return leaderboards.top_users_per_server(data.messages, data.members)
 
@@ -96,7 +111,10 @@ TOP_USERS_PER_SERVER_SQL = f"""
 
 
 def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month's three most active users, and where each stood the month before."""
+    """Every month's three most active users, and where each stood the month before.
+
+    ``previous_place`` is their place among all that month's authors, or null if they wrote nothing.
+    """
     data = Dataset(spark, data_dir)
     return leaderboards.monthly_leaderboard(data.messages, data.members)
 
@@ -117,7 +135,11 @@ MONTHLY_LEADERBOARD_SQL = f"""
 
 
 def role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, authors and messages for every role in the directory."""
+    """Members, authors and messages for every role in the directory.
+
+    Shows which roles are in use. A member has the roles of all their rows, and members without any
+    share a null role.
+    """
     data = Dataset(spark, data_dir)
     return members.role_activity(data.messages, data.members)
 
@@ -136,7 +158,11 @@ ROLE_ACTIVITY_SQL = """
 
 
 def inactive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members who never wrote, or have not written for more than 90 days."""
+    """Members who never wrote, or have not written for more than 90 days.
+
+    These are the candidates for a reminder or for pruning. The days count back from the archive's
+    latest message, so the result does not depend on when the job runs.
+    """
     data = Dataset(spark, data_dir)
     return members.inactive_members(data.messages, data.members)
 
@@ -153,7 +179,11 @@ INACTIVE_MEMBERS_SQL = f"""
 
 
 def join_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the members who joined in a month that still writes in later months."""
+    """The share of the members who joined in a month that still writes in later months.
+
+    One row per cohort and number of months since, wherever someone wrote. A member's cohort is the
+    month of their earliest valid join time; without one they are left out.
+    """
     data = Dataset(spark, data_dir)
     return audience.cohort_retention(data.messages, data.members)
 
@@ -170,7 +200,10 @@ COHORT_RETENTION_SQL = f"""
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's volume, active period, longest daily streak and favourite word."""
+    """Every author's volume, active period, longest daily streak and favourite word.
+
+    Days are UTC days. Undated messages count towards the volume and the word, but not the rest.
+    """
     data = Dataset(spark, data_dir)
     return profiles.user_profiles(data.messages, data.stop_words)
 

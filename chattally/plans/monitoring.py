@@ -27,7 +27,11 @@ from chattally.streaming.runner import await_all
 
 
 def dashboard_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three reports as they stood after every delivery."""
+    """The three reports as they stood after every delivery.
+
+    Keeping each refresh shows how the rankings moved. Users appear under their ids, because their
+    names may change later.
+    """
     data = Dataset(spark, data_dir)
     job = DashboardHistory(scratch_store(spark), data.stop_words)
     replay(data.messages.select(*job.COLUMNS), job.start)
@@ -61,7 +65,11 @@ DASHBOARD_HISTORY_SQL = f"""
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly counts that include late messages, and how many came over ten minutes late."""
+    """Monthly counts that include late messages, and how many came over ten minutes late.
+
+    Lateness is measured against the newest message of the earlier deliveries. ``late_count`` is
+    therefore what a watermark of ten minutes would cost.
+    """
     job = LateMessages(scratch_store(spark))
     replay(Dataset(spark, data_dir).messages.select("sent_at", "batch_no"), job.start)
     return job.read()
@@ -83,7 +91,11 @@ LATE_MESSAGES_SQL = f"""
 
 
 def stream_windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's messages in ten-minute windows that close ten minutes after their end."""
+    """Each server's messages in ten-minute windows that close ten minutes after their end.
+
+    This is the one count that drops late messages. In return its state stays small and a closed
+    window's row is final.
+    """
     job = WindowedActivity(scratch_store(spark))
     replay(Dataset(spark, data_dir).messages.select("server_id", "sent_at", "batch_no"), job.start)
     return job.read()
@@ -98,7 +110,10 @@ WINDOWED_ACTIVITY_SQL = f"""
 
 
 def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most used words of the last seven days, for every day."""
+    """The ten most used words of the last seven days, for every day.
+
+    A window is named by its ``last_day``. Late messages correct the windows that they belong to.
+    """
     data = Dataset(spark, data_dir)
     job = SlidingTopWords(scratch_store(spark), data.stop_words)
     await_all(job.start(data.message_stream, scratch_runner(spark)))
@@ -116,7 +131,11 @@ SLIDING_TOP_WORDS_SQL = f"""
 
 
 def stream_newcomer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly messages by newcomers, established members and unknown authors."""
+    """Monthly messages by newcomers, established members and unknown authors.
+
+    Shows whether growth comes from new people. Someone is a newcomer until seven days after their
+    earliest valid join time, and unknown without one.
+    """
     data = Dataset(spark, data_dir)
     job = NewcomerActivity(scratch_store(spark), data.members)
     await_all(job.start(data.message_stream, scratch_runner(spark)))
@@ -134,7 +153,11 @@ NEWCOMER_ACTIVITY_SQL = f"""
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for users who send ten or more messages to a server within a clock minute."""
+    """Alerts for users who send ten or more messages to a server within a clock minute.
+
+    ``distinct_texts`` tells one text sent over and over from fast typing. An alert is raised or
+    raised higher whenever more of its minute arrives, however late.
+    """
     job = FloodAlerts(scratch_store(spark))
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
@@ -149,7 +172,11 @@ FLOOD_ALERTS_SQL = """
 
 
 def stream_channel_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's messages grouped into conversations, which end at 30 minutes of silence."""
+    """Each channel's messages grouped into conversations, which end at 30 minutes of silence.
+
+    One row per conversation with its span, messages and participants, open ones included. A late
+    message that bridges a silence joins two rows into one.
+    """
     job = Conversations(scratch_store(spark))
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
@@ -170,7 +197,11 @@ CONVERSATIONS_SQL = """
 
 
 def stream_mention_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mention with the mentioned user's answer in that channel, if within ten minutes."""
+    """Each mention with the mentioned user's answer in that channel, if within ten minutes.
+
+    Any later message of theirs is an answer. Rows with a null ``answered_at`` are the questions
+    that nobody took up.
+    """
     job = MentionAnswers(scratch_store(spark))
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()

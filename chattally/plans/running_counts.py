@@ -30,7 +30,11 @@ from chattally.workspace import materialize
 
 
 def maintain_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the word, month and user tables at once, and return all three."""
+    """Stream the log into the word, month and user tables at once, and return all three.
+
+    Each count is a query of its own that replaces the changed totals after every batch. The tables
+    are returned stacked, under ``table_name`` and ``count_key``.
+    """
     return _count_log(spark, data_dir, "word", "month", "user").read()
 
 
@@ -46,7 +50,10 @@ def stream_additive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the table of all-time word counts."""
+    """Stream the log into the table of all-time word counts.
+
+    The date plays no part, so late and undated messages count like any other.
+    """
     return _count_log(spark, data_dir, "word")["word"].read()
 
 
@@ -54,7 +61,10 @@ LOG_WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {words_of(DECODED_LO
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the table of messages per UTC month."""
+    """Stream the log into the table of messages per UTC month.
+
+    Entries without a valid date share a null month, so the table adds up to the whole log.
+    """
     return _count_log(spark, data_dir, "month")["month"].read()
 
 
@@ -62,7 +72,10 @@ LOG_MONTH_COUNTS_SQL = f"SELECT {MONTH} AS month, count(*) AS count FROM {DECODE
 
 
 def stream_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the table of messages per user."""
+    """Stream the log into the table of messages per user.
+
+    Entries without a user share a null id, so the table adds up to the whole log.
+    """
     return _count_log(spark, data_dir, "user")["user"].read()
 
 
@@ -77,7 +90,11 @@ def _count_log(spark: SparkSession, data_dir: str, *names: str) -> CountTables:
 
 
 def stream_user_counts_readded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inflated user table that results from adding running totals after every delivery."""
+    """The inflated user table that results from adding running totals after every delivery.
+
+    Deliveries of 2, 1 and 1 messages store 2 + 3 + 4. Use it only to continue or explain tables
+    that were filled that way; ``stream_user_counts`` gives the true numbers.
+    """
     table = CountTables(scratch_store(spark))["user"]
     replay(
         Dataset(spark, data_dir).messages.select("user_id", "batch_no"),
@@ -95,7 +112,11 @@ READDED_USER_COUNTS_SQL = """
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per user from the log, counting byte-identical payloads once."""
+    """Messages per user from the log, counting byte-identical payloads once.
+
+    This protects the counts from an export that is published twice. The price is state for every
+    payload, and that someone's two identical messages of the same moment count as one.
+    """
     log, table = Dataset(spark, data_dir).log, CountTables(scratch_store(spark))["user"]
     await_all(streams.start_deduplicated_user_counts(log, scratch_runner(spark), table))
     return table.read()
@@ -110,7 +131,10 @@ DEDUPLICATED_USER_COUNTS_SQL = f"""
 def resume_counts_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2023, 6, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Count the log up to ``stop_at``, stop, then resume; show the counts at both points."""
+    """Count the log up to ``stop_at``, stop, then resume; show the counts at both points.
+
+    The restart reads only the new entries, and ends with the totals of an uninterrupted run.
+    """
     data, counts = Dataset(spark, data_dir), CountTables(scratch_store(spark))
     runner = scratch_runner(spark)
     with deliveries_of(data.log.read(), F.col("appended_at") >= stop_at) as entries:
@@ -169,7 +193,11 @@ DELIVERED_USER_COUNTS_SQL = """
 def backfill_in_bounded_batches(
     spark: SparkSession, data_dir: str, max_entries: int | None = None
 ) -> DataFrame:
-    """Count months and users of the whole log in batches, by default of 40% of it at most."""
+    """Count months and users of the whole log in batches, by default of 40% of it at most.
+
+    Small batches limit the memory that a backlog needs and the work that a failure undoes. On a
+    real backlog, set ``max_entries`` to what the cluster handles comfortably.
+    """
     log, store = Dataset(spark, data_dir).log, scratch_store(spark)
     if max_entries is None:
         max_entries = max(1, math.ceil(0.4 * log.read().count()))
@@ -184,7 +212,11 @@ BACKFILLED_COUNTS_SQL = f"{LOG_COUNTS_SQL} WHERE table_name <> 'word'"
 def preload_counts_then_stream(
     spark: SparkSession, data_dir: str, cutover: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The user table, filled from the archive before ``cutover`` and from the log after it."""
+    """The user table, filled from the archive before ``cutover`` and from the log after it.
+
+    This starts a table whose history the log no longer holds. The message's own date decides the
+    source, so undated messages count in neither.
+    """
     data, table = Dataset(spark, data_dir), streams.handover_table(scratch_store(spark))
     runner = scratch_runner(spark)
     await_all(streams.start_from_archive(data.messages, data.log, cutover, runner, table))

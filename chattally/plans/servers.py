@@ -15,7 +15,11 @@ _SERVER_MONTHS = f"""(
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and authors per server, channel and month, with subtotals."""
+    """Messages and authors per server, channel and month, with subtotals.
+
+    ``grain`` is ``total``, ``server``, ``channel`` or ``month``, and tells a subtotal from a group
+    whose value is null. Authors are counted exactly at every grain.
+    """
     return activity.activity_rollup(Dataset(spark, data_dir).messages)
 
 
@@ -31,7 +35,10 @@ ACTIVITY_ROLLUP_SQL = f"""
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which hours of the week people write in each server."""
+    """At which hours of the week people write in each server.
+
+    A full heat map of 7 by 24 UTC hours per server, with each hour's share. Monday is 1.
+    """
     return activity.weekday_hour_activity(Dataset(spark, data_dir).messages)
 
 
@@ -47,7 +54,11 @@ WEEKDAY_HOUR_ACTIVITY_SQL = f"""
 
 
 def server_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free monthly series per server, with running totals and the change over a year."""
+    """Gap-free monthly series per server, with running totals and the change over a year.
+
+    A series covers whole years, from the server's first to its last. ``yearly_change`` is null in
+    the first.
+    """
     return activity.server_monthly_growth(Dataset(spark, data_dir).messages)
 
 
@@ -65,7 +76,11 @@ SERVER_MONTHLY_GROWTH_SQL = f"""
 
 
 def forecast_monthly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's monthly messages for three months ahead, from its fitted trend."""
+    """Each server's monthly messages for three months ahead, from its fitted trend.
+
+    The trend is a straight line through the complete months, silent ones included. Servers with
+    fewer than six of those get no forecast.
+    """
     return forecasts.monthly_forecasts(Dataset(spark, data_dir).messages)
 
 
@@ -104,7 +119,11 @@ FORECAST_ERRORS_SQL = f"""{_WITH_HISTORY}
 
 
 def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a server was far busier than in the four weeks before."""
+    """The days on which a server was far busier than in the four weeks before.
+
+    A spike is at least 20 messages and over five times the daily mean, which often means a raid or
+    an event. A server's first four weeks are not judged.
+    """
     return activity.daily_volume_spikes(Dataset(spark, data_dir).messages)
 
 
@@ -121,7 +140,10 @@ DAILY_VOLUME_SPIKES_SQL = f"""
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and monthly active users for every day."""
+    """Exact daily, weekly and monthly active users for every day.
+
+    The week and the month are the 7 and the 30 days up to that day. Silent days have rows too.
+    """
     return audience.rolling_active_users(Dataset(spark, data_dir).messages)
 
 
@@ -140,7 +162,11 @@ ROLLING_ACTIVE_USERS_SQL = """
 
 
 def monthly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's new, retained, returned and lost authors per month."""
+    """Each server's new, retained, returned and lost authors per month.
+
+    Retained authors also wrote the month before, and returned ones only earlier. Lost ones wrote
+    the month before but not now.
+    """
     return audience.monthly_user_flow(Dataset(spark, data_dir).messages)
 
 
@@ -166,7 +192,11 @@ MONTHLY_USER_FLOW_SQL = f"""
 
 
 def channel_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly someone else answers in each channel."""
+    """How quickly someone else answers in each channel.
+
+    An answer follows another user's message within 30 minutes. The mean and the exact median are in
+    seconds.
+    """
     return timing.response_times(Dataset(spark, data_dir).messages)
 
 
@@ -182,7 +212,11 @@ RESPONSE_TIMES_SQL = f"""
 
 
 def server_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every name that a server has had, with the time it was valid."""
+    """Store and return every name that a server has had, with the time it was valid.
+
+    Reports can join it to label a server as it was called at the time. A name that comes back is a
+    new version, and the current one has a null ``valid_to``.
+    """
     table = scratch_store(spark).table("server_names", servers.NAME_HISTORY)
     table.overwrite(servers.name_history(Dataset(spark, data_dir).messages))
     return table.read()

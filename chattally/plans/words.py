@@ -33,7 +33,10 @@ TOKEN_SPELLINGS_SQL = f"""
 
 
 def message_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned words that remain after the stop list, one dated row per occurrence."""
+    """The cleaned words that remain after the stop list, one dated row per occurrence.
+
+    All word reports count these rows. ``functions.text`` defines what a word is.
+    """
     data = Dataset(spark, data_dir)
     return words.message_words(data.messages, data.stop_words, keep=["sent_at"])
 
@@ -42,7 +45,10 @@ MESSAGE_WORDS_SQL = f"SELECT sent_at, word FROM {MESSAGE_WORDS}"
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored word table from the archive and return it."""
+    """Rebuild the stored word table from the archive and return it.
+
+    This is the batch twin of ``stream_word_counts``, for a first load or a change of rules.
+    """
     data, tables = Dataset(spark, data_dir), CountTables(scratch_store(spark), ["word"])
     return tables.rebuild(data.messages, data.stop_words)["word"].read()
 
@@ -51,7 +57,11 @@ WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {MESSAGE_WORDS} GROUP BY
 
 
 def word_counts_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts that keep accented letters and other scripts."""
+    """Word counts that keep accented letters and other scripts.
+
+    Typographic apostrophes and all kinds of space also separate words here, and accented stop words
+    take effect. Composed and decomposed accents remain different words.
+    """
     data = Dataset(spark, data_dir)
     return counts.word_counts(data.messages, data.stop_words, text.UNICODE)
 
@@ -80,7 +90,11 @@ READABLE_WORD_COUNTS_SQL = rf"""
 
 
 def audit_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stop list entries remove words, how many, and which can never match."""
+    """Which stop list entries remove words, how many, and which can never match.
+
+    Entries are compared as written with words that have been cleaned, so one with a capital, an
+    accent or a hyphen is dead weight.
+    """
     data = Dataset(spark, data_dir)
     return stop_list.audit_stop_words(data.messages, data.stop_words)
 
@@ -95,7 +109,11 @@ STOP_WORD_AUDIT_SQL = f"""
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words to add to the stop list: cleaned forms of entries, and those in 1% of messages."""
+    """Words to add to the stop list: cleaned forms of entries, and those in 1% of messages.
+
+    The first kind slip through because the list has ``très`` while the cleaned word is ``trs``. The
+    second are too common to say anything.
+    """
     data = Dataset(spark, data_dir)
     return stop_list.stop_word_candidates(data.messages, data.stop_words)
 
@@ -112,7 +130,10 @@ STOP_WORD_CANDIDATES_SQL = rf"""
 
 
 def top_words_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every server's ten most used words."""
+    """Every server's ten most used words.
+
+    The overall list is that of the largest servers; this gives small ones their own.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.top_words_per_server(data.messages, data.stop_words)
 
@@ -126,7 +147,11 @@ TOP_WORDS_PER_SERVER_SQL = f"""
 
 
 def server_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that set each server apart from the others."""
+    """The ten words that set each server apart from the others.
+
+    A word's score is its count times the logarithm of how rare it is among servers, so words that
+    all servers use never appear.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.signature_words(data.messages, data.stop_words)
 
@@ -147,7 +172,11 @@ SIGNATURE_WORDS_SQL = f"""
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that rose most in each month against the month before."""
+    """The ten words that rose most in each month against the month before.
+
+    The score is the count over the earlier count plus ten, which keeps a word that went from one
+    use to three from winning.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.trending_words(data.messages, data.stop_words)
 
@@ -169,7 +198,10 @@ TRENDING_WORDS_SQL = f"""
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new words each month adds to the word table."""
+    """How many new words each month adds to the word table.
+
+    The word table and its stream state never forget a word, so this is the curve to size them by.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.vocabulary_growth(data.messages, data.stop_words)
 
@@ -185,7 +217,11 @@ VOCABULARY_GROWTH_SQL = f"""
 
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-word phrases seen at least five times, and how strongly their words belong together."""
+    """Two-word phrases seen at least five times, and how strongly their words belong together.
+
+    Words are neighbours once the stop words between them are gone. A ``lift`` of 1 is what chance
+    would give, and fixed expressions lie far above it.
+    """
     data = Dataset(spark, data_dir)
     return vocabulary.word_pairs(data.messages, data.stop_words)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from chattally.sources.files import Folder
 from chattally.sources.tables import Batch
-from chattally.workspace import cached, session_settings
+from chattally.workspace import cached, compute, session_settings
 
 _COMBINED = {
     "sum": "stored.{0} + incoming.{0}",
@@ -70,7 +70,7 @@ class DeltaKeyedTable:
         statement = merge_statement(f"delta.`{self.folder.path}`", self.keys, updates)
         with cached(rows), _at_most_once(rows.sparkSession, batch):
             # A stream saves its state only if the batch is computed, even one that Delta skips.
-            rows.count()
+            compute(rows)
             rows.sparkSession.sql(statement, rows=rows)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from chattally.operators.merges import add_rows, replace_rows
 from chattally.sources.files import Folder
-from chattally.workspace import UNMARKED
+from chattally.workspace import UNMARKED, compute
 
 _PREFIX = "write="
 _MAX_MERGES = 256
@@ -203,7 +203,7 @@ class KeyedTable(_Table):
     def _merge(self, rows: DataFrame, kind: str, batch: Batch | None) -> None:
         if not self._write(rows, kind, batch):
             # A stream saves its state only if the batch is computed, so a repeat is still run.
-            rows.write.format("noop").mode("append").save()
+            compute(rows)
             return
         base, *merges = (self.folder / write.name for write in self._current_writes())
         if len(merges) % self._compact_every:

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch, KeyedTable
 from chattally.streaming.runner import Runner, await_all
-from chattally.workspace import cached, materialize, one_row
+from chattally.workspace import cached, compute, materialize, one_row
 
 logger = logging.getLogger(__name__)
 
@@ -59,14 +60,9 @@ def start_additive_counts(
     The totals then live only in the tables and not in stream state as well, so a repair or an
     erasure stays in effect.
     """
-    _refuse_recount(counts, runner)
-    stop_words = materialize(stop_words)
-
-    def add(messages: DataFrame, batch: Batch) -> None:
-        with cached(messages):
-            counts.add(messages, stop_words, batch)
-
-    return runner.start(_ADDITIVE, _counted_fields(log.stream(), counts.names), add)
+    refuse_recount(counts, runner)
+    add = partial(_add_entries, counts, materialize(stop_words))
+    return runner.start(_ADDITIVE, log.stream().select("payload"), add)
 
 
 def start_readded_user_counts(
@@ -153,7 +149,7 @@ def backfill(
     """
     if max_entries < 1:
         raise ValueError("max_entries must be at least 1")
-    _refuse_recount(counts, runner)
+    refuse_recount(counts, runner)
     files_per_batch = min(counts.spark.sparkContext.defaultParallelism, max_entries)
     cut = AppendTable(
         runner.progress / "cut_files", LOG_ENTRY, max_file_rows=max_entries // files_per_batch
@@ -164,8 +160,7 @@ def backfill(
         if size > max_entries:
             cut.append(entries, batch)
             return
-        with cached(_counted_fields(entries, counts.names)) as messages:
-            counts.add(messages, stop_words, batch)
+        _add_entries(counts, stop_words, entries, batch)
         report = one_row(counts.spark, batch_no=batch_sizes.version(), entry_count=size)
         batch_sizes.append(report, batch)
         logger.info("counted a batch of %d entries", size)
@@ -176,14 +171,24 @@ def backfill(
         await_all(runner.start("cut_file_counts", shorter.parquet(cut.folder.path), add))
 
 
-def _refuse_recount(counts: CountTables, runner: Runner) -> None:
+def refuse_recount(counts: CountTables, runner: Runner) -> None:
+    """Fail if adding the log to these tables would count what they already hold."""
     if any(runner.has_started(f"{name}_counts") for name in counts.names):
         raise ValueError(
-            f"the running counts in {runner.progress.path} have read this log; "
+            f"the independent counts in {runner.progress.path} have read this log; "
             "adding it to their tables would count it twice"
         )
 
 
+def _add_entries(
+    counts: CountTables, stop_words: DataFrame | None, entries: DataFrame, batch: Batch
+) -> None:
+    with cached(_counted_fields(entries, counts.names)) as messages:
+        # The counts run side by side, and would each decode the batch if the cache were not full.
+        compute(messages)
+        counts.add(messages, stop_words, batch)
+
+
 def _counted_fields(entries: DataFrame, count_names: Sequence[str]) -> DataFrame:
     columns = [COUNT_INPUTS[name] for name in count_names]
     return decode(entries, columns).select(*columns)

@@ -103,6 +103,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a plan only for its side effects, such as filling a cache."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block and give the caller's session back as it was."""

@@ -52,6 +52,14 @@ def test_one_run_goes_from_exports_to_the_dashboard(chattally):
     assert total == [["3"]]
 
 
+@pytest.mark.parametrize("options", [[], ["--independent"]], ids=["together", "independent"])
+def test_counting_again_takes_only_the_new_entries(chattally, store, options):
+    for _twice in range(2):
+        chattally("publish", using="exports log tables")
+        chattally("count", *options, using="log tables progress stop-words")
+    assert rows_of(CountTables(store)["user"].read()) == [("1", 4), ("2", 2)]
+
+
 def test_the_archive_repairs_the_counts_and_erases_from_them(chattally, store):
     chattally("watch", using="exports log tables progress")
     chattally("archive", using="log tables progress")

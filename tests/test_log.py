@@ -1,3 +1,5 @@
+"""The message log, with made-up entries."""
+
 import pytest
 from pyspark.sql import functions as F
 

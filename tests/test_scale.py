@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chattally import workspace
 from chattally.operators.joins import skew_join
-from chattally.plans import content, dashboard, members, servers, words
+from chattally.operators.medians import exact_medians
+from chattally.plans import content, dashboard, ingest, members, servers, words
 from chattally.sources.exports import read_export_files
 from chattally.workspace import session_settings
 from tests.support import final_plan
@@ -34,6 +35,11 @@ def test_a_stop_list_too_large_to_broadcast_is_joined_to_counts(spark, awkward_d
     assert plan.index("LeftAnti") < plan.index("partial_count") < plan.index("explode")
 
 
+def test_a_small_export_is_audited_without_shuffling_the_rest_of_the_log(spark, awkward_dir):
+    plan = final_plan(ingest.audit_export_delivery(spark, awkward_dir))
+    assert plan.index("hashpartitioning(content") < plan.index("LeftSemi") < plan.index("from_json")
+
+
 def test_small_export_files_are_read_without_a_shuffle(spark, tmp_path):
     (tmp_path / "export.csv").write_text("header\na,b,c,d,e,f,g\n")
     assert "Exchange" not in final_plan(read_export_files(spark, str(tmp_path)))
@@ -61,16 +67,24 @@ def test_plans_need_no_broadcast_cross_join_or_python(spark, awkward_dir, query)
     assert not any(node in plan for node in ("Broadcast", "Cartesian", "Python"))
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows: skew_join(rows, rows.groupBy("key").count(), ["key"]),
+        lambda rows: exact_medians(rows, ["key"], "value"),
+    ],
+    ids=["join to an aggregate", "medians"],
+)
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, job):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "64",
     }
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 90_000, 1, 6).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    rows = spark.range(0, 90_000, 1, 6).select(key.alias("key"), F.hash("id").alias("value"))
     with session_settings(spark, NO_BROADCAST | small_limits):
-        assert "skew=true" in final_plan(skew_join(rows, rows.groupBy("key").count(), ["key"]))
+        assert "skew=true" in final_plan(job(rows))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -48,3 +48,10 @@ def test_calendar_parts_are_utc_on_both_sides_of_1970(spark):
 def test_elapsed_time_ignores_daylight_saving(spark):
     night = frame(spark, "a timestamp, b timestamp", [(at("2024-03-10"), at("2024-03-11"))])
     assert in_order(night.select(times.micros_between("a", "b"))) == [(times.micros(times.DAY),)]
+
+
+def test_a_date_at_either_end_of_the_calendar_cannot_stop_a_count(spark):
+    texts = frame(spark, "text string", [("0000-01-01T00:00+02:00",), ("9999-12-31T23:00-02:00",)])
+    instant = times.parse_instant(F.col("text"))
+    labels = texts.select(times.month_label(times.month_number(instant)), times.utc_month(instant))
+    assert all(by_number == directly for by_number, directly in in_order(labels))
