@@ -55,16 +55,13 @@ class CsvDialect:
 
     def records(self, text: Column) -> Column:
         """The records of a whole file. An unclosed quote runs to the end of the file."""
-        unquoted = r"[^,\n]*+" if self.line_end == "\n" else r"(?:[^,\r]++|\r(?!\n))*+"
-        field = f'(?:"{self._quoted_text}"?)?+{unquoted}'
-        record = rf"(?s)\G(?!\z)({field}(?:,{field})*+)(?:{self.line_end}|\z)"
+        plain = r'[^"\n]+' if self.line_end == "\n" else r'[^"\r]+|\r(?!\n)'
+        quoted = f'"{self._quoted_text}"?'
+        # A quote opens only at the start of a field. Anywhere else it is text.
+        fields = f'(?:{quoted})?+(?:{plain}|(?<=,){quoted}|")*+'
+        record = rf"(?s)\G(?!\z)({fields})(?:{self.line_end}|\z)"
         return F.regexp_extract_all(text, F.lit(record), 1)
 
-    def ends_inside_quotes(self, line: Column) -> Column:
-        """Whether a record that starts with this line goes on in the next one."""
-        closed = f'(?:"{self._quoted_text}"|(?!"))[^,]*+'
-        return line.rlike(rf'(?s)\A(?:{closed},)*+"{self._quoted_text}\z')
-
     def _written_fields(self, record: Column) -> Column:
         terminated = F.concat(record, F.lit(","))
         return F.regexp_extract_all(terminated, F.lit(f"(?s)({self._field}),"), 1)

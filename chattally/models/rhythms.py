@@ -11,7 +11,7 @@ from chattally.functions.text import filled
 from chattally.functions.times import utc_hour
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable
-from chattally.workspace import cached, materialize
+from chattally.workspace import materialize, materialize_and_measure
 
 _HOURS = range(24)
 _SEEDS = range(10)
@@ -55,15 +55,14 @@ def cluster_rhythms(messages: DataFrame, store: Store, k: int = 4) -> DataFrame:
 
 def _cluster(users: DataFrame, k: int) -> DataFrame:
     """K-means on the different profiles, weighted, and started anew if a cluster stays empty."""
-    weighted = users.groupBy("profile").count().withColumn("vector", array_to_vector("profile"))
-    with cached(weighted):
-        k = min(k, weighted.count())
-        if k < 2:
-            return users.withColumn("cluster_id", F.lit(0))
-        k_means = KMeans(k=k, maxIter=100, tol=1e-4, weightCol="count", solver="row")
-        k_means.setFeaturesCol("vector").setPredictionCol("cluster_id")
-        for seed in _SEEDS:
-            model = k_means.setSeed(seed).fit(weighted)
-            if all(model.summary.clusterSizes):
-                return model.transform(users)
+    profiles, found = materialize_and_measure(users.groupBy("profile").count(), count=F.count("*"))
+    k = min(k, found["count"])
+    if k < 2:
+        return users.withColumn("cluster_id", F.lit(0))
+    k_means = KMeans(k=k, maxIter=100, tol=1e-4, weightCol="count", solver="row")
+    k_means.setFeaturesCol("vector").setPredictionCol("cluster_id")
+    for seed in _SEEDS:
+        model = k_means.setSeed(seed).fit(profiles.withColumn("vector", array_to_vector("profile")))
+        if all(model.summary.clusterSizes):
+            return model.transform(users)
     raise RuntimeError(f"k-means did not find {k} non-empty clusters")

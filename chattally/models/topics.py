@@ -38,8 +38,8 @@ def discover_topics(
 ) -> DataFrame:
     """Each channel's monthly ``share`` of ``k`` topics, which are described by their top words.
 
-    The model is saved. A channel's month without any word of the model has an even mix. Only the
-    ``vocabulary_size`` words of the model and its ``k`` descriptions are broadcast.
+    The model is saved with its vocabulary. A channel's month without any of those words has an even
+    mix. Only the ``vocabulary_size`` words and the ``k`` descriptions are broadcast.
     """
     placed = messages.where(filled("server_id", "channel") & F.col("sent_at").isNotNull())
     placed = placed.withColumn("month", utc_month("sent_at"))
@@ -56,7 +56,9 @@ def discover_topics(
     vocabulary = F.broadcast(materialize(topical))
     documents = materialize(_documents(counts, sizes, vocabulary))
     model = _fit(documents, totals["documents"], k)
-    model.save(store.new_model_path(MODEL))
+    path = store.new_model_path(MODEL)
+    model.save(f"{path}/model")
+    vocabulary.write.parquet(f"{path}/vocabulary")
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
     return (
         model.transform(documents)

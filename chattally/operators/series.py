@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chattally.functions.times import HOUR, shifted, slot_number
+from chattally.sources.files import Folder
+from chattally.workspace import materialize, materialize_and_measure
 
 # Row-level windows run over slices of this length.
 SLICE = 2 * HOUR
+# A slice with more rows than this is split. It is recognized from a thousandth of them.
+CROWDED_ROWS = 100_000
+_TELLING_ROWS = 100
+_MAX_BROADCAST_CELLS = 1_000_000
 
 
 def fill_gaps(
@@ -54,3 +60,63 @@ def slices_within(instant: Column | str, reach: timedelta) -> Column:
     own slice.
     """
     return F.sequence(slice_of(instant), slice_of(shifted(instant, reach)))
+
+
+def in_ordered_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into even runs of their ``order``, numbered by an ascending ``part``.
+
+    The cuts differ from one computation to the next, so a result that is used twice must be
+    materialized.
+    """
+    return rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+
+
+def with_previous(
+    rows: DataFrame,
+    cell: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    folder: Folder | None = None,
+    crowded_rows: int = CROWDED_ROWS,
+) -> DataFrame:
+    """The different rows, each with the last non-null ``value`` before it as ``previous``.
+
+    A ``cell``, whose columns must not be null, is normally ordered by one task. A crowded one, as
+    a raid makes it, is ordered in parts, and each part is then told how the earlier ones ended.
+    Both ways give the same result, so an estimate of the size is enough to choose between them.
+    """
+
+    def last_before(column: Column, in_order: WindowSpec) -> Column:
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    def by_one_task(some: DataFrame) -> DataFrame:
+        in_cell = Window.partitionBy(*cell).orderBy(*order)
+        different = some.repartition(*cell).distinct()
+        return different.withColumn("previous", last_before(value, in_cell))
+
+    share = min(1.0, _TELLING_ROWS / crowded_rows)
+    sizes = rows.sample(share, seed=0).groupBy(*cell).count()
+    crowded, found = materialize_and_measure(
+        sizes.where(F.col("count") > crowded_rows * share), folder, cells=F.count("*")
+    )
+    if not found["cells"]:
+        return by_one_task(rows)
+
+    if found["cells"] <= _MAX_BROADCAST_CELLS:
+        crowded = F.broadcast(crowded)
+    crowd = rows.distinct().join(crowded, list(cell), "left_semi")
+    in_part = Window.partitionBy(*cell, "part").orderBy(*order)
+    parts = materialize(
+        in_ordered_parts(crowd, [*cell, *order])
+        .withColumn("previous", last_before(value, in_part))
+        .withColumn("is_last", F.lead("part").over(in_part).isNull()),
+        folder,
+    )
+    carried = last_before(F.coalesce(value, "previous"), Window.partitionBy(*cell).orderBy("part"))
+    endings = parts.where("is_last").select(*cell, "part", carried.alias("carried"))
+    return by_one_task(rows.join(crowded, list(cell), "left_anti")).unionByName(
+        parts.join(endings, [*cell, "part"]).select(
+            *rows.columns, F.coalesce("previous", "carried").alias("previous")
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.text import filled
-from chattally.operators.series import slice_of
+from chattally.operators.series import in_ordered_parts, slice_of
 from chattally.workspace import materialize
 
 NAME_HISTORY = (
@@ -14,17 +14,18 @@ NAME_HISTORY = (
     "valid_from timestamp, valid_to timestamp, message_count bigint"
 )
 _SLICE = ["server_id", "slice"]
+_PART = [*_SLICE, "part"]
 
 
 def name_history(messages: DataFrame) -> DataFrame:
     """One row per run of consecutive messages under one name, valid until the next run starts.
 
-    Runs are found within time slices. One summary row per slice then says how many runs came
-    before it, so no task orders a whole server, even if its name changes with every message.
+    Runs are found within time slices, or parts of them. One summary row per part then says how many
+    runs came before it, so no task orders a whole server, even if each message renames it.
     """
     runs = _runs_within_slices(messages)
     versions = (
-        runs.join(_versions_before_slices(runs), _SLICE)
+        runs.join(_versions_before_parts(runs), _PART)
         .withColumn("version_no", (F.col("versions_before") + F.col("run_no")).cast("int"))
         .groupBy("server_id", "version_no", "server_name")
         .agg(F.min("valid_from").alias("valid_from"), F.sum("count").alias("message_count"))
@@ -49,30 +50,32 @@ def _runs_within_slices(messages: DataFrame) -> DataFrame:
         .withColumn("is_mixed", F.count("*").over(Window.partitionBy(*_SLICE)) > 1)
     )
     mixed = materialize(names.where("is_mixed").select(*_SLICE).distinct())
-    uniform = names.where(~F.col("is_mixed")).drop("is_mixed").withColumn("run_no", F.lit(1))
+    one_run = {"part": F.lit(0), "run_no": F.lit(1)}
+    uniform = names.where(~F.col("is_mixed")).drop("is_mixed").withColumns(one_run)
     return uniform.unionByName(_ordered_runs(named.join(mixed, _SLICE, "left_semi")))
 
 
 def _ordered_runs(messages: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*_SLICE).orderBy("sent_at", "server_name")
+    in_order = Window.partitionBy(*_PART).orderBy("sent_at", "server_name")
     is_renamed = ~F.lag("server_name").over(in_order).eqNullSafe(F.col("server_name"))
     return materialize(
         messages.groupBy("server_id", "sent_at", "server_name")
         .count()
+        .transform(in_ordered_parts, ["server_id", "sent_at", "server_name"])
         .withColumn("slice", slice_of("sent_at"))
         .withColumn("is_renamed", is_renamed)
         .withColumn("run_no", F.count_if("is_renamed").over(in_order))
-        .groupBy(*_SLICE, "run_no", "server_name")
+        .groupBy(*_PART, "run_no", "server_name")
         .agg(F.min("sent_at").alias("valid_from"), F.sum("count").alias("count"))
     )
 
 
-def _versions_before_slices(runs: DataFrame) -> DataFrame:
-    """What to add to a slice's run numbers. Its first run may continue the last one before it."""
-    in_order = Window.partitionBy("server_id").orderBy("slice")
+def _versions_before_parts(runs: DataFrame) -> DataFrame:
+    """What to add to a part's run numbers. Its first run may continue the last one before it."""
+    in_order = Window.partitionBy("server_id").orderBy("slice", "part")
     continues = F.lag("last_name").over(in_order).eqNullSafe(F.col("first_name"))
     return (
-        runs.groupBy(*_SLICE)
+        runs.groupBy(*_PART)
         .agg(
             F.min_by("server_name", "run_no").alias("first_name"),
             F.max_by("server_name", "run_no").alias("last_name"),
@@ -80,5 +83,5 @@ def _versions_before_slices(runs: DataFrame) -> DataFrame:
         )
         .withColumn("new_versions", F.col("runs") - continues.cast("int"))
         .withColumn("versions_before", F.sum("new_versions").over(in_order) - F.col("runs"))
-        .select(*_SLICE, "versions_before")
+        .select(*_PART, "versions_before")
     )

@@ -58,7 +58,8 @@ def audience_sketches(messages: DataFrame) -> DataFrame:
 def audience_overlap(sketches: DataFrame) -> DataFrame:
     """For any two months, the estimated authors of both and of either.
 
-    There is one sketch per calendar month, so the work here does not grow with the messages.
+    There is one sketch per calendar month, so neither their broadcast nor the number of pairs
+    grows with the messages.
     """
     first, second = F.col("first"), F.col("second")
     pairs = (
@@ -71,8 +72,8 @@ def audience_overlap(sketches: DataFrame) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_BITS))
     return (
-        pairs.join(sketches.toDF("first", "audience_a"), "first")
-        .join(sketches.toDF("second", "audience_b"), "second")
+        pairs.join(F.broadcast(sketches.toDF("first", "audience_a")), "first")
+        .join(F.broadcast(sketches.toDF("second", "audience_b")), "second")
         .select(
             month_label(first).alias("month_a"),
             month_label(second).alias("month_b"),

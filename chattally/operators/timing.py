@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.functions.text import filled
@@ -20,28 +20,31 @@ from chattally.functions.times import (
 )
 from chattally.operators.medians import exact_medians
 from chattally.operators.payloads import decode
-from chattally.operators.series import slice_of, slices_within
+from chattally.operators.series import CROWDED_ROWS, slice_of, slices_within, with_previous
 from chattally.workspace import materialize
 
 # How long after it was written a message may arrive without being late.
 LATENESS_ALLOWANCE = 10 * MINUTE
 
 
-def response_times(messages: DataFrame, max_wait: timedelta = 30 * MINUTE) -> DataFrame:
+def response_times(
+    messages: DataFrame, max_wait: timedelta = 30 * MINUTE, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Per channel, how many seconds pass until someone else writes the next message.
 
     A channel is ordered in overlapping time slices, so a busy one spreads over many tasks.
     """
-    channel = ["server_id", "channel"]
-    in_order = Window.partitionBy(*channel, "slice").orderBy("sent_at", "user_id")
-    waits = materialize(
+    channel, turn = ["server_id", "channel"], ["sent_at", "user_id"]
+    sliced = (
         messages.where(filled(*channel, "user_id") & F.col("sent_at").isNotNull())
-        .select(*channel, "sent_at", "user_id")
-        .distinct()
+        .select(*channel, *turn)
         .withColumn("slice", F.explode(slices_within("sent_at", max_wait)))
-        .withColumn("wait", micros_between(F.lag("sent_at").over(in_order), "sent_at"))
-        .withColumn("is_other_user", F.lag("user_id").over(in_order) != F.col("user_id"))
-        .where(F.col("is_other_user") & (F.col("wait") <= micros(max_wait)))
+    )
+    waits = materialize(
+        with_previous(sliced, [*channel, "slice"], turn, F.struct(*turn), crowded_rows=crowded_rows)
+        .where(F.col("previous.user_id") != F.col("user_id"))
+        .withColumn("wait", micros_between("previous.sent_at", "sent_at"))
+        .where(F.col("wait") <= micros(max_wait))
         .where(F.col("slice") == slice_of("sent_at"))
         .select(*channel, "wait")
     )

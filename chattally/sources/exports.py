@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattally.functions.delimited import STANDARD, CsvDialect
 from chattally.sources.file_streams import file_stream
+from chattally.sources.files import Folder
+from chattally.workspace import materialize_and_measure
 
 # A file up to this size is cut into records by the task that reads it, without a shuffle.
 _WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_CHUNK_LINES = 10_000
+_CHUNK = ["file_id", "block_start", "chunk_no"]
 
 
 def read_export_files(
@@ -33,12 +37,17 @@ def stream_export_texts(spark: SparkSession, path: str, dialect: CsvDialect) ->
     return _texts(lambda: file_stream(spark), path, dialect, _WHOLE_FILE_BYTES)
 
 
-def records_of(texts: DataFrame, dialect: CsvDialect) -> DataFrame:
-    """The records in freshly read texts: small files whole, and large ones line by line."""
+def records_of(texts: DataFrame, dialect: CsvDialect, folder: Folder | None = None) -> DataFrame:
+    """The records in freshly read texts: small files whole, and large ones line by line.
+
+    Large files are worked on in chunks, which are stored in ``folder`` or a scratch folder.
+    """
     is_whole = F.col("is_whole")
-    return _cut(texts.where(is_whole), F.col("text"), dialect).unionByName(
-        _assemble(texts.where(~is_whole).withColumnRenamed("text", "line"), dialect)
+    records = _cut(texts.where(is_whole), F.col("text"), dialect)
+    chunks, stored = materialize_and_measure(
+        _chunks(texts.where(~is_whole), dialect), folder, chunks=F.count("*")
     )
+    return records.unionByName(_assemble(chunks, dialect)) if stored["chunks"] else records
 
 
 def split_files(files: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
@@ -66,81 +75,93 @@ def _texts(reader: Callable, path: str, dialect: CsvDialect, whole_file_bytes: i
 
 
 def _cut(files: DataFrame, text: Column, dialect: CsvDialect) -> DataFrame:
-    """A file's last line end is not text, even after a quote that was never closed."""
     records = files.select("file_id", F.posexplode(dialect.records(text)).alias("number", "record"))
-    return records.select(
-        "file_id",
-        F.col("number").cast("bigint").alias("record_no"),
-        _record_text(_without_suffix(F.col("record"), dialect.line_end), dialect),
-    )
+    record_no = F.col("number").cast("bigint").alias("record_no")
+    return records.select("file_id", record_no, _record_text(F.col("record"), dialect))
 
 
-def _assemble(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    """Join freshly read lines into records, working on all blocks of a file in parallel.
+def _chunks(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Runs of lines as one ``text``, with what each does to the reading of its file.
 
-    A quoted field can span lines, so a block cannot tell whether it starts inside quotes. Each
-    block is therefore numbered under both assumptions. One summary row per block then settles
-    which of the two holds, and how many records came before.
+    A quoted field can span lines, so a chunk cannot tell whether it starts inside quotes. It is
+    read both ways, and ``if_closed`` and ``if_open`` say how many records then end in it and
+    whether it leaves a quote open.
     """
-    line = F.col("line")
-    block = ["file_id", "block_start"]
-    line_order = _running(Window.partitionBy(*block).orderBy("line_order"))
-    block_order = _running(Window.partitionBy("file_id").orderBy("block_start"))
-
-    # Entry i of `open` says whether a quote is open afterwards, given i open quotes before.
-    is_open = (dialect.ends_inside_quotes(text) for text in (line, F.concat(F.lit('"'), line)))
-    records_ended = F.array(*(F.sum(1 - F.col("open")[i]).over(line_order) for i in (0, 1)))
-    numbered = (
-        lines.withColumn("line_order", F.monotonically_increasing_id())
-        .withColumn("open", F.array(*is_open).cast("array<int>"))
-        .transform(_chain_quote_states, line_order)
-        .withColumn("ended", records_ended)
-    )
 
-    ended_in_block = F.col("ended")[F.col("open_before")]
-    previous_block = Window.partitionBy("file_id").orderBy("block_start")
-    blocks = (
-        numbered.groupBy(*block)
-        .agg(*(F.max_by(name, "line_order").alias(name) for name in ("open", "ended")))
-        .transform(_chain_quote_states, block_order)
-        .withColumn("open_before", F.lag(F.col("open")[0], default=0).over(previous_block))
-        .withColumn("ended_before", F.sum(ended_in_block).over(block_order) - ended_in_block)
-        .select(*block, "open_before", "ended_before")
-    )
+    def effect(pieces: str) -> Column:
+        leaves_open = F.element_at(pieces, -1).endswith(dialect.line_end)
+        ended = F.size(pieces) - leaves_open.cast("int")
+        return F.struct(leaves_open.alias("leaves_open"), ended.alias("ended"))
 
-    ends_record = 1 - F.col("open")[F.col("open_before")]
-    record_no = F.col("ended_before") + ended_in_block - ends_record
-    record_lines = F.sort_array(F.collect_list(F.struct("block_start", "line_order", "line")))
+    starts = {"if_closed": F.lit(False), "if_open": F.lit(True)}
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     return (
-        numbered.join(blocks, block)
-        .groupBy("file_id", record_no.alias("record_no"))
-        .agg(_record_text(F.array_join(record_lines["line"], dialect.line_end), dialect))
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("chunk_no", F.expr(f"line_no div {_CHUNK_LINES}"))
+        .groupBy(*_CHUNK)
+        .agg(F.array_join(F.array_append(in_order, ""), dialect.line_end).alias("text"))
+        .withColumns({name: _pieces(is_open, dialect) for name, is_open in starts.items()})
+        .withColumns({name: effect(name) for name in starts})
     )
 
 
-def _chain_quote_states(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each row's own effect on the quote state into that of all rows up to it.
+def _starts(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``starts_open`` and ``ends_open``, and how many records ended before it.
 
-    A row keeps the state, flips it, or forces it to one value. So the state is the last forced
-    value, flipped once for every flipping row since.
+    A chunk keeps the state of the quotes, flips it, or forces it to one value. So the state is the
+    last forced value, flipped once for every flipping chunk since.
     """
-    if_closed, if_open = F.col("open")[0], F.col("open")[1]
-    flips = F.col("flips")
-    forced = F.last(F.when(if_closed == if_open, if_closed + flips), ignorenulls=True).over(order)
-    states = (((F.coalesce(forced, F.lit(start)) + flips) % 2).cast("int") for start in (0, 1))
+    in_order = Window.partitionBy("file_id").orderBy("block_start", "chunk_no")
+    if_closed, if_open = F.col("if_closed.leaves_open"), F.col("if_open.leaves_open")
+    is_flipped = F.col("is_flipped")
+    forced = F.last(F.when(if_closed == if_open, if_closed != is_flipped), ignorenulls=True)
+    ended = F.when(F.col("starts_open"), F.col("if_open.ended")).otherwise(F.col("if_closed.ended"))
     return (
-        rows.withColumn("flips", F.count_if(if_closed > if_open).over(order))
-        .withColumn("open", F.array(*states))
-        .drop("flips")
+        chunks.withColumn("is_flipped", F.count_if(if_closed & ~if_open).over(in_order) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(forced.over(in_order), F.lit(False)) != is_flipped)
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
+        .withColumn("ended_before", F.sum(ended).over(in_order) - ended)
+        .select(*_CHUNK, "starts_open", "ends_open", "ended_before")
     )
 
 
-def _running(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _assemble(chunks: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Cut each chunk on its own. Only the records that cross a border have to be joined up."""
+    placed = chunks.join(_starts(chunks), _CHUNK)
+    starts_open, piece = F.col("starts_open"), F.col("piece")
+    continues = starts_open & (F.col("position") == 0)
+
+    def pieces_of(some: DataFrame) -> DataFrame:
+        pieces = F.posexplode(_pieces(starts_open, dialect)).alias("position", "piece")
+        return some.select(*_CHUNK, starts_open, "ended_before", pieces).select(
+            *_CHUNK,
+            (F.col("ended_before") + F.col("position")).alias("record_no"),
+            (continues | piece.endswith(dialect.line_end)).alias("is_part"),
+            F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("piece"),
+        )
+
+    parts = F.sort_array(F.collect_list(F.struct("block_start", "chunk_no", "piece")))["piece"]
+    crossing = (
+        pieces_of(placed.where(starts_open | F.col("ends_open")))
+        .where("is_part")
+        .groupBy("file_id", "record_no")
+        .agg(F.array_join(parts, "").alias("piece"))
+    )
+    inner = pieces_of(placed).where(~F.col("is_part")).select(*crossing.columns)
+    return inner.union(crossing).select("file_id", "record_no", _record_text(piece, dialect))
+
+
+def _pieces(starts_open: Column, dialect: CsvDialect) -> Column:
+    """A chunk's records. If it starts inside quotes, the first is given an opening quote."""
+    return dialect.records(F.concat(F.when(starts_open, '"').otherwise(""), "text"))
 
 
 def _record_text(text: Column, dialect: CsvDialect) -> Column:
-    """A dialect that ends records at a line feed also takes CR LF."""
+    """A file's last line end is not text, even after a quote that was never closed.
+
+    A dialect that ends records at a line feed also takes CR LF.
+    """
+    text = _without_suffix(text, dialect.line_end)
     return (_without_suffix(text, "\r") if dialect.line_end == "\n" else text).alias("record_text")
 
 

@@ -46,7 +46,7 @@ def start_running_counts(
     with ExitStack() as started:
         for name in counts.names:
             totals = count(name, _counted_fields(log.stream(), [name]), stop_words)
-            queries.append(runner.start(f"{name}_counts", totals, counts[name].upsert))
+            queries.append(runner.start_aggregation(f"{name}_counts", totals, counts[name].upsert))
             started.callback(queries[-1].stop)
         started.pop_all()
     return queries
@@ -72,7 +72,7 @@ def start_readded_user_counts(
 
     This overcounts on purpose. It continues user tables that were filled that way.
     """
-    return runner.start("readded_user_counts", user_counts(messages), table.add)
+    return runner.start_aggregation("readded_user_counts", user_counts(messages), table.add)
 
 
 def start_deduplicated_user_counts(
@@ -94,7 +94,7 @@ def start_deduplicated_user_counts(
     def add_new(payloads: DataFrame, batch: Batch) -> None:
         table.add(user_counts(payloads.where("is_new")), batch)
 
-    return runner.start("deduplicated_user_counts", seen, add_new)
+    return runner.start_aggregation("deduplicated_user_counts", seen, add_new)
 
 
 def delivered_counts_table(store: Store) -> KeyedTable:

@@ -87,7 +87,9 @@ class WindowedActivity:
             .count()
             .select("server_id", shifted("window.start", -ahead).alias("window_start"), "count")
         )
-        return runner.start("window_counts", totals, self._table.upsert, _CURRENT_WATERMARK)
+        return runner.start_aggregation(
+            "window_counts", totals, self._table.upsert, _CURRENT_WATERMARK
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,7 @@ from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import cached
+from chattally.workspace import cached, temporary_folder
 
 
 class ExportPublisher:
@@ -36,24 +34,23 @@ class ExportPublisher:
 
     def watch_files(self, spark: SparkSession, path: str, runner: Runner) -> StreamingQuery:
         """Watch for CSV files, which must be moved in whole."""
-        texts = stream_export_texts(spark, path, self._dialect)
-        return self._start(texts, lambda rows: records_of(rows, self._dialect), runner)
+
+        def publish(texts: DataFrame, batch: Batch) -> None:
+            with temporary_folder(spark) as folder:
+                self._publish(records_of(texts, self._dialect, folder), batch)
+
+        return runner.start("publishing", stream_export_texts(spark, path, self._dialect), publish)
 
     def watch_records(self, spark: SparkSession, path: str, runner: Runner) -> StreamingQuery:
         """Watch for exports that are landed as Parquet, one row per record."""
         records = file_stream(spark).schema(EXPORT_RECORD).parquet(path)
-        return self._start(records, lambda rows: rows, runner)
-
-    def _start(
-        self, arrivals: DataFrame, to_records: Callable[[DataFrame], DataFrame], runner: Runner
-    ) -> StreamingQuery:
-        def publish(rows: DataFrame, batch: Batch) -> None:
-            with cached(to_records(rows)) as records:
-                if not self._quarantine.holds(batch):
-                    quarantine_records(records, self._quarantine, self._dialect, batch)
-                self._log.publish(log_entries(records, self._dialect), batch)
-
-        return runner.start("publishing", arrivals, publish)
+        return runner.start("publishing", records, self._publish)
+
+    def _publish(self, records: DataFrame, batch: Batch) -> None:
+        with cached(records):
+            if not self._quarantine.holds(batch):
+                quarantine_records(records, self._quarantine, self._dialect, batch)
+            self._log.publish(log_entries(records, self._dialect), batch)
 
 
 def start_archiving(log: MessageLog, archive: Archive, runner: Runner) -> StreamingQuery:

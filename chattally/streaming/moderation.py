@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from chattally.functions.markup import mentioned_ids
 from chattally.functions.text import digest, filled
 from chattally.functions.times import DAY, MINUTE, micros, micros_between, slot_number
 from chattally.operators.joins import skew_join
-from chattally.operators.series import SLICE, slice_of, slices_within
+from chattally.operators.series import SLICE, slice_of, slices_within, with_previous
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
@@ -123,20 +123,17 @@ class MentionAnswers:
             .select(*self._timelines.cell, "user_id", "sent_at")
         )
         # At equal times the mention is read first, because an answer must be strictly later.
-        backwards = (
-            Window.partitionBy(*self._timelines.cell)
-            .orderBy(F.desc("sent_at"), is_own)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        backwards = [F.desc("sent_at"), is_own]
+        timelines, own_time = self._timelines.add(events, batch), F.when(is_own, F.col("sent_at"))
         is_prompt = micros_between("sent_at", "next_own") <= micros(self._patience)
-        answers = (
-            self._timelines.add(events, batch)
-            .distinct()
-            .withColumn("next_own", F.min(F.when(is_own, F.col("sent_at"))).over(backwards))
-            .where(~is_own)
-            .withColumn("answered_at", F.when(is_prompt, F.col("next_own")))
-        )
-        self._answers.upsert(answers, batch)
+        with temporary_folder(messages.sparkSession) as folder:
+            answers = (
+                with_previous(timelines, self._timelines.cell, backwards, own_time, folder)
+                .withColumnRenamed("previous", "next_own")
+                .where(~is_own)
+                .withColumn("answered_at", F.when(is_prompt, F.col("next_own")))
+            )
+            self._answers.upsert(answers, batch)
 
     def read(self) -> DataFrame:
         return self._answers.read()

@@ -9,12 +9,12 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.sources.files import Folder
 from chattally.sources.tables import Batch
-from chattally.workspace import session_settings
+from chattally.workspace import is_one_machine, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.2
 
 
@@ -73,6 +74,17 @@ class Runner:
         query_id.set_result(str(query.id))
         return query
 
+    def start_aggregation(
+        self,
+        name: str,
+        totals: DataFrame,
+        handle: BatchHandler,
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Like ``start``, for totals that Spark keeps in stream state."""
+        state = _state_settings(totals.sparkSession)
+        return self.start(name, totals, handle, {**state, **(settings or {})})
+
 
 @contextmanager
 def stopping(queries: Sequence[StreamingQuery]) -> Iterator[None]:
@@ -93,17 +105,32 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def _default_settings(progress: Folder) -> dict[str, str]:
-    """How a stream keeps its state and progress, where the session does not say."""
-    spark = progress.spark
-    # All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
+    """What keeps the batches of a stream short on one machine, where the session does not say."""
+    spark, defaults = progress.spark, {}
+    if is_one_machine(spark):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    # On a local disk, the default manager starts several shell commands for each file it saves.
+    if progress.is_local():
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return _unless_set(spark, defaults)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How stream state is kept.
+
+    All-time counts keep every key for ever, so their state belongs on disk and not on the heap.
+    Every state partition costs a commit per batch, so one machine gets at most one per core.
+    """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    # Every state partition costs a commit per batch, so one machine gets only one per core.
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    # On a local disk, the default manager starts several shell commands for each file it saves.
-    if progress.is_local():
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    settings = _unless_set(spark, defaults)
+    if is_one_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    return settings
+
+
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}

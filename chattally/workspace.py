@@ -18,6 +18,10 @@ from chattally.sources.files import Folder
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="chattally-"))
         path = context.getCheckpointDir()

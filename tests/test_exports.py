@@ -109,8 +109,11 @@ def test_garbled_files_give_the_same_records_whole_and_line_by_line(spark, tmp_p
     for number in range(25):
         garbled = draw.choices(["a", ",", '"', ',"', "\\", "\r", "\n", "\r\n"], k=40)
         (tmp_path / str(number)).write_bytes("".join(garbled).encode())
-    whole, by_line = (read_export_files(spark, str(tmp_path), dialect, size) for size in (999, 0))
-    assert rows_of(whole) == rows_of(by_line)
+    whole = rows_of(read_export_files(spark, str(tmp_path), dialect))
+    for block_bytes in ("11", "999"):
+        blocks = TINY_BLOCKS | {"spark.sql.files.maxPartitionBytes": block_bytes}
+        with session_settings(spark, blocks):
+            assert rows_of(read_export_files(spark, str(tmp_path), dialect, 0)) == whole
 
 
 def test_rejected_records_get_a_reason(spark):

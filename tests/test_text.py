@@ -1,8 +1,14 @@
+import re
+from collections import Counter
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chattally.functions import text
-from chattally.operators.words import message_words, word_sequences
+from chattally.operators.counts import word_counts
+from chattally.operators.words import count_words, message_words, word_sequences
 from tests.support import frame, message, messages_of, rows_of, stop_list
 
 # Made-up messages, with their ASCII words and their Unicode words.
@@ -19,6 +25,7 @@ CASES = [
     ("🙂 ... '", "", ""),
     ("", "", ""),
 ]
+ANY_CHARACTER = st.characters(codec="utf-8") | st.sampled_from("aAb_1 '\t\n\x0b-é")
 
 
 @pytest.mark.parametrize(("alphabet", "column"), [(text.ASCII, 1), (text.UNICODE, 2)])
@@ -29,6 +36,17 @@ def test_words_are_the_normalized_tokens(spark, alphabet, column):
     assert [tuple(row) for row in found] == [(case[column].split(),) * 2 for case in CASES]
 
 
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.none() | st.text(ANY_CHARACTER), min_size=40, max_size=60))
+def test_both_ways_of_counting_agree_with_counting_by_hand(spark, texts):
+    tokens = (token for written in texts for token in re.split("[' \t-\r]", written or ""))
+    by_hand = Counter(re.sub("[^A-Za-z0-9_]", "", token).lower() for token in tokens)
+    del by_hand[""], by_hand["a"]
+    messages = messages_of(spark, [message(message=written) for written in texts])
+    for count in (word_counts, count_words):
+        assert dict(rows_of(count(messages, stop_list(spark, "a")))) == by_hand
+
+
 def test_stop_entries_match_only_as_written(spark):
     messages = messages_of(spark, [message(message="Le très GO go ok"), message(message=None)])
     remaining = message_words(messages, stop_list(spark, "le", "le", "très", "Go", "ok "))
