@@ -45,6 +45,14 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file at the path."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, which makes all of its files appear at ``target`` at once."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
