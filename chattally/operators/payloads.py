@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = f"seal{secrets.token_hex(8)}"
 _UTC_MICROSECONDS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -38,17 +40,17 @@ def decode_fields(entries: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
     no entry is dropped. Naming fewer columns lets the parser skip the other fields.
     """
     fields = ", ".join(f"{WIRE_NAMES[name]} string" for name in columns)
-    # from_json stops after the first value. Inside an envelope, text after it is an error.
+    # from_json stops after the first value. So the payload goes into an array, followed by a seal
+    # that no sender can know. Only after exactly one value is the seal the array's second element.
     envelope = F.concat(
-        F.lit('{"objects":['),
+        F.lit(f'{{"{_SEAL}":['),
         F.try_validate_utf8(F.col("payload").cast("string")),
-        F.lit('],"whole":true}'),
+        F.lit(f',{{"{_SEAL}":true}}]}}'),
     )
-    schema = f"objects array<struct<{fields}>>, whole boolean, corrupt string"
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, corrupt string"
     # Filters do not move below a generator, so they cannot cause a second parse.
     parsed = entries.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    is_whole = F.col("whole") & F.col("corrupt").isNull() & (F.size("objects") == 1)
-    message = F.when(is_whole, F.get("objects", 0))
+    message = F.when(F.get(_SEAL, 1)[_SEAL] & F.col("corrupt").isNull(), F.get(_SEAL, 0))
     return parsed.select(
         *entries.columns,
         message.isNotNull().alias("is_readable"),

@@ -1,5 +1,9 @@
 """All payloads here, the corrupted ones too, are made up for the tests."""
 
+import json
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chattally.operators import payloads
@@ -18,13 +22,37 @@ def test_anything_but_one_json_object_is_an_all_null_message(spark):
         payload() + b"}",
         payload() + b"," + payload(),
         payload() + b"]}",
+        payload() + b'],"x":[1',
+        payload() + b'],"whole":true} junk',
+        b'],"objects":[' + payload(),
+        payload() + b',{"seal":"0"}]',
         payload().replace(b'"', b"'"),
         payload().replace(b"hello", b"\xc3("),
         payload().replace(b"hello", b"raw\nbreak"),
     ]
-    decoded = payloads.decode(entries_of(spark, broken), ["sent_at", "user_id"])
-    found = in_order(decoded.select("is_readable", "sent_at", "user_id"))
-    assert found == [(False, None, None)] * len(broken)
+    decoded = payloads.decode(entries_of(spark, broken), ["sent_at", "user_id", "message"])
+    found = in_order(decoded.select("is_readable", "sent_at", "user_id", payloads.fault()))
+    assert found == [(False, None, None, "unreadable")] * len(broken)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True)
+@given(st.randoms(use_true_random=True))
+def test_mutated_payloads_are_read_as_python_reads_them(spark, random):
+    marks = [*(bytes([byte]) for byte in b'{}[]",:\\ \n0-e.\xff\x00'), b"null", b'"x":', b""]
+    expected = {}
+    for _ in range(5000):
+        content = bytearray(payload(Reply=[1, {"a": None}]))
+        for _ in range(random.randint(1, 3)):
+            at = random.choice([0, len(content), random.randrange(len(content))])
+            content[at : at + random.randint(0, 2)] = b"".join(random.choices(marks, k=2))
+        try:
+            value = json.loads(content.decode())
+        except ValueError:
+            value = None
+        is_object = isinstance(value, dict)
+        expected[bytes(content)] = is_object, value.get("Message") if is_object else None
+    decoded = payloads.decode(entries_of(spark, expected), ["message"])
+    assert {row[0]: row[1:] for row in in_order(decoded)} == expected
 
 
 def test_fields_are_matched_by_exact_name_and_read_as_text(spark):
