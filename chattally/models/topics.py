@@ -1,32 +1,33 @@
-"""Topics of conversation, learned by latent Dirichlet allocation.
+"""Topics of conversation, learned by probabilistic latent semantic analysis (Hofmann, 1999).
 
-Single messages are too short to have a topic, so a document is a month of one channel. It is
-built from word counts and never from its text, so its size is bounded by the vocabulary.
+Single messages are too short to have a topic, so a document is a month of one channel. Every word
+takes part through one of a fixed number of hash buckets, which bounds both a document and the
+model, however large the vocabulary is. Every pass of the training reads every document.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chattally.functions.text import filled
 from chattally.functions.times import utc_month
-from chattally.operators.ranking import most_first, top_rows
+from chattally.operators.joins import skew_join
 from chattally.operators.words import count_words
 from chattally.sources.store import Store
-from chattally.workspace import materialize, materialize_and_measure
+from chattally.workspace import materialize, materialize_and_measure, ship_library
 
 MODEL = "topic_model"
 _DOCUMENT = ["server_id", "channel", "month"]
-_STEPS = 20
-_MIN_STEP_DOCUMENTS = 1_000
-_TOPIC_MIX = (
-    "server_id string, channel string, month string, topic_id int, share double, top_words string"
-)
+_SHARES = "server_id string, channel string, month string, topic_id int, share double"
+_TOP_WORDS = 8
+# Steps in which a document's mix is fitted to given topics, and the least share of a topic.
+_MIX_STEPS, _LEAST_SHARE = 12, 1e-6
+_ENTRIES_AT_ONCE = 20_000
 
 
 def discover_topics(
@@ -34,96 +35,135 @@ def discover_topics(
     stop_words: DataFrame,
     store: Store,
     k: int = 20,
-    vocabulary_size: int = 2_000,
+    passes: int = 10,
+    buckets: int = 2**18,
 ) -> DataFrame:
-    """Each channel's monthly ``share`` of ``k`` topics, which are described by their top words.
+    """The ``share`` of ``k`` topics in each channel's months that have words, and ``top_words``.
 
-    The model is saved with its vocabulary. A channel's month without any of those words has an even
-    mix. Only the ``vocabulary_size`` words and the ``k`` descriptions are broadcast.
+    The model, a weight per topic and bucket, is saved. Only it is collected and broadcast.
     """
+    spark = store.spark
     placed = messages.where(filled("server_id", "channel") & F.col("sent_at").isNotNull())
     placed = placed.withColumn("month", utc_month("sent_at"))
-    counts = materialize(count_words(placed, stop_words, per=_DOCUMENT))
-    sizes, totals = materialize_and_measure(
-        counts.groupBy(*_DOCUMENT).agg(F.sum("count").alias("size")),
-        documents=F.count("*"),
-        words=F.sum("size"),
-    )
-    if not totals["documents"]:
-        return store.spark.createDataFrame([], _TOPIC_MIX)
-
-    topical = _topical_words(counts, sizes, totals["words"], vocabulary_size)
-    vocabulary = F.broadcast(materialize(topical))
-    documents = materialize(_documents(counts, sizes, vocabulary))
-    model = _fit(documents, totals["documents"], k)
-    path = store.new_model_path(MODEL)
-    model.save(f"{path}/model")
-    vocabulary.write.parquet(f"{path}/vocabulary")
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    return (
-        model.transform(documents)
-        .select(*_DOCUMENT, shares)
-        .withColumn("share", F.coalesce(F.nullifzero("share"), F.lit(1 / k)))
-        .join(F.broadcast(_top_words(model, vocabulary)), "topic_id")
-        .select(*_DOCUMENT, "topic_id", "share", "top_words")
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")
+    counts, found = materialize_and_measure(
+        count_words(placed, stop_words, per=_DOCUMENT).withColumn("bucket", bucket),
+        entries=F.count("*"),
     )
+    if not found["entries"]:
+        return spark.createDataFrame([], f"{_SHARES}, top_words string")
+
+    ship_library(spark)
+    documents = materialize(_documents(counts).repartition(spark.sparkContext.defaultParallelism))
+    topics = _first_guess(documents, k, buckets)
+    for _ in range(passes):
+        topics = _improve(topics, documents)
+    _save(topics, store)
 
+    shared = spark.sparkContext.broadcast(topics)
+    shares = documents.mapInArrow(lambda batches: _shares(shared.value, batches), _SHARES)
+    described = shares.join(F.broadcast(_top_words(topics, counts)), "topic_id")
+    return described.select(*_DOCUMENT, "topic_id", "share", "top_words")
 
-def _topical_words(counts: DataFrame, sizes: DataFrame, word_count: int, k: int) -> DataFrame:
-    """The model's features: the words that say most about a document, as ``term`` from 0.
 
-    A topical word repeats within documents more often than an even spread would make it (the
-    Potthoff-Whittinghill ratio). Words that are merely common would otherwise lead every topic.
+def _documents(counts: DataFrame) -> DataFrame:
+    """Each document's ``buckets`` with their ``weights``: uses times inverse document frequency.
+
+    Words that are merely common would otherwise lead every topic. No weight is zero.
     """
-    uses, count = F.sum("count"), F.col("count")
-    repeats = F.sum(count / F.col("size") * (count - 1))
-    clumping = F.greatest(repeats / (uses / word_count * uses), F.lit(1.0))
-    worth = uses * F.log(clumping / 2)
-    rated = counts.join(sizes, _DOCUMENT).groupBy("word").agg(F.round(worth, 6).alias("worth"))
-    leaders = top_rows(rated, most_first("worth", "word"), k)
-    return leaders.select("word", (F.col("place") - 1).alias("term"))
-
-
-def _documents(counts: DataFrame, sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    bag = F.sort_array(F.collect_list(F.struct("term", "count")))
-    bags = counts.join(vocabulary, "word").groupBy(*_DOCUMENT).agg(bag.alias("bag"))
-    terms, uses = (F.coalesce(f"bag.{field}", F.array()) for field in ("term", "count"))
-    features = _sparse_vector(vocabulary.count(), terms, uses)
-    return sizes.join(bags, _DOCUMENT, "left").select(*_DOCUMENT, features)
-
-
-def _fit(documents: DataFrame, document_count: int, k: int) -> LDAModel:
-    """Online variational Bayes. The steps add up to one pass over a large corpus."""
-    step_share = min(1.0, max(1 / _STEPS, _MIN_STEP_DOCUMENTS / document_count))
-    return LDA(
-        k=k,
-        maxIter=_STEPS,
-        subsamplingRate=step_share,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(documents)
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector named ``features``. Its JSON form avoids a Python UDF."""
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    written = F.to_json(F.struct(vector.alias("features")))
-    parsed = F.from_json(written, StructType().add("features", VectorUDT()))
-    return parsed["features"].alias("features")
+    uses = counts.groupBy(*_DOCUMENT, "bucket").agg(F.sum("count").alias("uses"))
+    spread = uses.groupBy("bucket").agg(F.count("*").alias("spread"))
+    n_documents = counts.select(*_DOCUMENT).distinct().count()
+    weight = (F.col("uses") * F.log((n_documents + 1) / F.col("spread"))).cast("float")
+    bag = F.sort_array(F.collect_list(F.struct("bucket", weight.alias("weight"))))
+    bags = skew_join(uses, spread, ["bucket"]).groupBy(*_DOCUMENT)
+    return bags.agg(bag["bucket"].alias("buckets"), bag["weight"].alias("weights"))
 
 
-def _top_words(model: LDAModel, vocabulary: DataFrame, count: int = 8) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+def _first_guess(documents: DataFrame, k: int, buckets: int) -> np.ndarray:
+    """Noise, plus for each topic the heaviest buckets of a large document unlike those before it.
+
+    From noise alone, large topics are found several times and small ones not at all.
+    """
+    heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "buckets"), asc=False), 1, 256)
+    largest = documents.orderBy(F.size("buckets").desc(), *_DOCUMENT).limit(20 * k)
+    candidates = largest.select(heaviest["buckets"], heaviest["weights"]).collect()
+    topics = np.random.default_rng(0).uniform(0.5, 1.5, (buckets, k)) / buckets
+    taken = np.zeros(buckets)
+    for topic in range(k):
+        own, weights = min(candidates, key=lambda row: np.average(taken[row[0]], weights=row[1]))
+        topics[own, topic] += np.divide(weights, sum(weights))
+        taken += np.sqrt(topics[:, topic])
+    return topics.astype(np.float32)
+
+
+def _improve(topics: np.ndarray, documents: DataFrame) -> np.ndarray:
+    """One pass of expectation maximization. Tasks sum up before their totals are shuffled."""
+    shared = documents.sparkSession.sparkContext.broadcast(topics)
+    names = [f"topic_{topic}" for topic in range(topics.shape[1])]
+
+    def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shared.value.shape[::-1])
+        for _, _, buckets, portions in _fit_mixes(shared.value, batches):
+            for total, portion in zip(totals, portions.T.astype(float)):
+                np.add.at(total, buckets, portion)
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], ["bucket", *names])
+
+    schema = ", ".join(["bucket long", *(f"{name} double" for name in names)])
+    summed = documents.mapInArrow(expected_uses, schema).groupBy("bucket").sum(*names).toArrow()
+    shared.destroy()
+    improved = np.zeros_like(topics)
+    improved[summed["bucket"].to_numpy()] = np.column_stack(summed.columns[1:]) + 0.01
+    return improved / improved.sum(axis=0)
+
+
+def _fit_mixes(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A few documents at a time: their rows, their mixes, and for each of their entries its bucket
+    and how its weight divides among the topics."""
+    for batch in batches:
+        sizes = batch["buckets"].value_lengths().to_numpy()
+        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _ENTRIES_AT_ONCE, prepend=-1))
+        for first, lengths in zip(firsts, np.split(sizes, firsts[1:])):
+            rows, starts = batch.slice(first, len(lengths)), np.cumsum(lengths) - lengths
+            buckets, weights = (rows[name].flatten().to_numpy() for name in ("buckets", "weights"))
+            likelihoods, mixes = topics[buckets], np.ones((len(rows), topics.shape[1]), np.float32)
+            for _ in range(_MIX_STEPS):
+                portions = likelihoods * np.repeat(mixes, lengths, axis=0)
+                portions *= (weights / portions.sum(axis=1))[:, None]
+                mixes = np.add.reduceat(portions, starts)
+                mixes = mixes / mixes.sum(axis=1, keepdims=True) + _LEAST_SHARE
+            yield rows, mixes.astype(float), buckets, portions
+
+
+def _shares(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, mixes, _, _ in _fit_mixes(topics, batches):
+        row, topic = np.indices(mixes.shape, np.int32).reshape(2, -1)
+        shares = (mixes / mixes.sum(axis=1, keepdims=True)).ravel()
+        columns = [*rows.select(_DOCUMENT).take(row).columns, topic, shares]
+        yield pa.record_batch(columns, [*_DOCUMENT, "topic_id", "share"])
+
+
+def _save(topics: np.ndarray, store: Store) -> None:
+    used = np.flatnonzero(topics.any(axis=1))
+    weights = {f"topic_{topic}": own for topic, own in enumerate(topics[used].T)}
+    model = store.spark.createDataFrame(pa.table({"bucket": used, **weights}))
+    model.write.parquet(store.new_model_path(MODEL))
+
+
+def _top_words(topics: np.ndarray, counts: DataFrame) -> DataFrame:
+    """Each topic's likely and distinctive buckets, under the names of their commonest words."""
+    relevance = topics * (topics / (topics.sum(axis=1, keepdims=True) + 1e-30))
+    leaders = np.argsort(-relevance, axis=0)[:_TOP_WORDS]
+    place, topic = np.indices(leaders.shape, np.int32).reshape(2, -1)
+    wanted = pa.table({"topic_id": topic, "place": place, "bucket": leaders.ravel()})
     return (
-        model.describeTopics(count)
-        .select("topic", F.posexplode("termIndices").alias("place", "term"))
-        .join(vocabulary, "term")
-        .groupBy(F.col("topic").alias("topic_id"))
-        .agg(F.array_join(in_order["word"], " ").alias("top_words"))
+        counts.join(F.broadcast(counts.sparkSession.createDataFrame(wanted)), "bucket")
+        .groupBy("topic_id", "place", "word")
+        .agg(F.sum("count").alias("uses"))
+        .groupBy("topic_id", "place")
+        .agg(F.max(F.struct("uses", "word"))["word"].alias("word"))
+        .groupBy("topic_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+        .select("topic_id", F.array_join("words", " ").alias("top_words"))
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +21,8 @@ from chattally.sources.files import Folder
 # Writer options for a folder that nobody looks into before the write has returned.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+
 
 def is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -140,5 +146,20 @@ def one_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(name) for name, v in values.items()))
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import the library. One that runs from an archive was shipped already."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    shared = scratch_folder(spark) / f"{package.name}-workers.zip"
+    shared.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(shared.path)
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def _new_folder(spark: SparkSession) -> Folder:
     return (shared_folder(spark) / f"chattally-{uuid.uuid4().hex}").create()
