@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +12,12 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from chattally.workspace import scratch_folder
+from chattally.workspace import ship_library
 
 # Work on a batch takes some tens of bytes per byte of text, so Spark's default is too large.
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
 
 def batch_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """``function`` of Arrow arrays as a column function that Spark evaluates once per row.
@@ -39,17 +33,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import the library, and bound their batches unless the session does."""
     if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = scratch_folder(spark) / f"{package.name}-workers.zip"
-    shared.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(shared.path)
-    _supplied_contexts.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def readable(text: str) -> Column:
