@@ -7,11 +7,19 @@ costs a few iterations at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.operators.joins import skew_join
-from chattally.workspace import Iterations, materialize, materialize_and_measure, one_row
+from chattally.workspace import (
+    Iterations,
+    materialize,
+    materialize_and_measure,
+    one_row,
+    temporary_folder,
+)
 
 _POOL = ""
 _ITERATIONS_PER_SAVE = 5
@@ -59,20 +67,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _compose(renamings)
 
 
-def communities(edges: DataFrame, max_levels: int = 3, max_sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, least_gain: float = 1e-4) -> DataFrame:
     """A ``label`` for each ``node`` such that nodes of one label are unusually well connected.
 
     The Louvain method (Blondel and others, 2008), with direction ignored: nodes move to the
     neighbouring community that raises modularity most, then communities become the nodes of the
-    next level.
+    next level. Both go on until they raise modularity by less than ``least_gain``.
     """
     edges = materialize(edges)
     nodes = _both_ways(edges).groupBy("node").agg(F.sum("weight").alias("strength"))
     renamings = []
-    for _ in range(max_levels):
-        placed, has_moved = _move_nodes(edges, nodes, max_sweeps)
+    while True:
+        placed, gain = _move_nodes(edges, nodes, least_gain)
         renamings.append(placed.select("node", "label"))
-        if not has_moved or len(renamings) == max_levels:
+        if gain < least_gain:
             break
         nodes = _volumes(placed).toDF("node", "strength")
         between = _contract(edges, renamings[-1]).groupBy("source", "target")
@@ -148,34 +156,40 @@ def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return trails.select("node", F.least("reached", "pick").alias("label"))
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, max_sweeps: int) -> tuple[DataFrame, bool]:
-    """One Louvain level, starting from one community per node; also whether any node moved."""
-    states = Iterations(edges.sparkSession)
-    placed, totals = states.save(nodes.withColumn("label", F.col("node")), all=F.sum("strength"))
-    has_moved = False
-    for sweep in range(max_sweeps):
-        # Moves only go one way along an order that is reversed or redrawn after every sweep, so
-        # two nodes cannot keep swapping communities.
-        draw, is_reversed = F.lit(sweep // 2), sweep % 2
-        goes_down = F.xxhash64("best", draw) < F.xxhash64("label", draw)
-        may_move = ~goes_down if is_reversed else goes_down
-        placed, counted = states.save(
-            _best_communities(edges, placed, totals["all"] or 1).select(
-                "node",
-                "strength",
-                F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
-                (F.col("best") != F.col("label")).alias("was_unsettled"),
-            ),
-            unsettled=F.count(F.when(F.col("was_unsettled"), 1)),
-        )
-        if not counted["unsettled"]:
-            break
-        has_moved = True
-    return placed, has_moved
+def _move_nodes(edges: DataFrame, nodes: DataFrame, least_gain: float) -> tuple[DataFrame, float]:
+    """One Louvain level, starting from one community per node; also the modularity it gained.
+
+    Nodes move at the same time, which can do harm, so the best of the sweeps is kept.
+    """
+    with temporary_folder(edges.sparkSession) as folder:
+        alone = nodes.withColumn("label", F.col("node"))
+        placed, totals = materialize_and_measure(alone, folder, all=F.sum("strength"))
+        placements, gains = [], []
+        for sweep in count():
+            judged, found = materialize_and_measure(
+                _best_communities(edges, placed, totals["all"] or 1),
+                folder,
+                gain=F.sum("modularity"),
+                unsettled=F.count_if(F.col("best") != F.col("label")),
+            )
+            placements.append(judged.select("node", "strength", "label"))
+            gains.append(found["gain"] or 0.0)
+            if not found["unsettled"] or sweep >= 2 and max(gains) < max(gains[:-2]) + least_gain:
+                return materialize(placements[gains.index(max(gains))]), max(gains)
+            # Moves only go one way along an order that is reversed or redrawn after every sweep, so
+            # two nodes cannot keep swapping communities.
+            draw, is_reversed = F.lit(sweep // 2), sweep % 2
+            goes_down = F.xxhash64("best", draw) < F.xxhash64("label", draw)
+            moved = F.when(~goes_down if is_reversed else goes_down, F.col("best"))
+            placed = judged.select("node", "strength", F.coalesce(moved, "label").alias("label"))
 
 
 def _best_communities(edges: DataFrame, placed: DataFrame, total_strength: int) -> DataFrame:
-    """Each node with the ``best`` of its own and its neighbours' communities; it stays on a tie."""
+    """Each node with the ``best`` of its own and its neighbours' communities; it stays on a tie.
+
+    The nodes' ``modularity`` in their own communities adds up to that of the graph, but for a
+    constant of the level.
+    """
     neighbour_labels = placed.select(F.col("node").alias("neighbour"), "label")
     ties = (
         _both_ways(edges)
@@ -194,8 +208,11 @@ def _best_communities(edges: DataFrame, placed: DataFrame, total_strength: int)
         .join(placed, "node")
         .withColumn("choice", F.struct(gain.alias("gain"), is_own.alias("is_own"), "option"))
         .groupBy(F.struct("node", "strength", "label").alias("placed"))
-        .agg(F.max("choice")["option"].alias("best"))
-        .select("placed.*", "best")
+        .agg(
+            F.max("choice")["option"].alias("best"),
+            F.max(F.when(is_own, gain / total_strength)).alias("modularity"),
+        )
+        .select("placed.*", "best", "modularity")
     )
 
 

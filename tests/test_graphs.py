@@ -56,6 +56,13 @@ def test_planted_circles_are_found_despite_a_user_whom_everyone_mentions(spark):
     assert groups_in(labels.where("node <> 'star'")) == circles
 
 
+def test_a_long_chain_is_merged_for_as_many_levels_as_it_gains(spark):
+    """A level about halves a chain. The best groups are 64 long, which three levels cannot give."""
+    links = [(f"{a:04d}", f"{b:04d}", 1) for a, b in pairwise(range(4096))]
+    groups = groups_in(graphs.communities(frame(spark, EDGES, links)))
+    assert 45 <= len(groups) <= 90
+
+
 def test_sample_communities_cover_the_network_and_keep_mentions_inside(spark, samples):
     data_dir = str(samples / "sf0.01")
     found = rows_of(content.mention_communities(spark, data_dir))
