@@ -22,13 +22,11 @@ _WEIGHTS = "server_id string, word string, channel string, log_prior double, wei
 _ANY_TEXT = ""
 
 
-def train(
-    messages: DataFrame, stop_words: DataFrame, smoothing: float = 2.0, min_share: float = 0.05
-) -> DataFrame:
+def train(messages: DataFrame, stop_words: DataFrame, smoothing: float = 2.0) -> DataFrame:
     """How much each word raises the log odds of a channel above that channel's prior.
 
-    A word is evidence for a channel only if ``min_share`` of its uses, shrunk towards the prior
-    by ``smoothing`` uses, fall there. That selection keeps the model sparse.
+    A word is evidence for every channel that has more of its uses than of all messages, after
+    shrinking towards that prior by ``smoothing`` uses.
     """
     channel_sizes = messages.groupBy("server_id", "channel").count()
     prior = F.col("count") / F.sum("count").over(Window.partitionBy("server_id"))
@@ -42,7 +40,7 @@ def train(
         .count()
         .withColumn("uses", uses_in_server)
         .join(priors, ["server_id", "channel"])
-        .where((share >= min_share) & (share > F.col("prior")))
+        .where(share > F.col("prior"))
         .select("server_id", "word", "channel", F.log("prior"), F.log(share / F.col("prior")))
     )
     busiest = top_per_group(priors, ["server_id"], most_first("prior", "channel"), 1)

@@ -11,6 +11,7 @@ from chattally.models import (
     bots,
     channel_recommendations,
     channel_suggestions,
+    lapsing,
     rhythms,
     topics,
     word_similarity,
@@ -86,6 +87,15 @@ class TestChannelSuggestions:
             ("🙂", "music"),
         ]
 
+    def test_a_small_channel_is_suggested_although_it_has_little_of_any_word(self, spark, store):
+        rare = [f"word{n}" for n in range(6)]
+        texts = [*rare, *["chatter"] * 30]
+        rows = [message(channel=f"large{n}", message=text) for n in range(49) for text in texts]
+        rows += [message(channel="small", message=" ".join(rare), batch_no=n) for n in (0, 0, 1)]
+        messages = messages_of(spark, rows)
+        found = channel_suggestions.suggest_channels(messages, stop_list(spark), store)
+        assert rows_of(found.select("suggested_channel")) == [("small",)]
+
     def test_the_newest_sample_delivery_is_placed_better_than_by_size(self, spark, samples, store):
         data = Dataset(spark, samples / "sf0.01")
         found = channel_suggestions.suggest_channels(data.messages, data.stop_words, store)
@@ -177,6 +187,71 @@ class TestBots:
         ]
 
 
+class TestLapses:
+    CUTOFF = at("2024-06-01")
+
+    def test_sample_risks_beat_the_count_and_ignore_later_messages(self, spark, samples, store):
+        messages = Dataset(spark, samples / "sf0.1").messages
+        rated = rows_of(lapsing.predict_lapses(messages, self.CUTOFF, store))
+        _, count, lapsed, risk = map(np.array, zip(*rated))
+
+        def area(score):
+            return (np.sign(score[lapsed, None] - score[~lapsed]).mean() + 1) / 2
+
+        assert area(risk) > area(1 / count) + 0.02 and ((risk > 0) & (risk < 1)).all()
+        measured = {"area_under_roc": area(risk), "baseline_area": area(1 / count)}
+        assert read_quality(store, lapsing.MODEL) == pytest.approx(measured)
+        past = messages.where(messages.sent_at < self.CUTOFF)
+        unknowing = rows_of(lapsing.predict_lapses(past, self.CUTOFF, store))
+        assert [row[3] for row in unknowing] == list(risk)
+
+    def test_periods_include_their_start_but_not_their_end(self, spark, store):
+        span, tick = timedelta(days=90), timedelta(microseconds=1)
+        offsets = {
+            "a": [-span, -span, span],
+            "b": [-tick, span - tick],
+            "c": [-tick, 0 * tick],
+            "gone": [-span - tick, 0 * tick],
+            "": [-tick],
+        }
+        rows = [message(user_id=u, sent_at=self.CUTOFF + by) for u in offsets for by in offsets[u]]
+        rated = lapsing.predict_lapses(messages_of(spark, rows), self.CUTOFF, store)
+        assert rows_of(rated) == [("a", 2, True, 0.5), ("b", 1, False, 0.5), ("c", 1, False, 0.5)]
+
+
+@pytest.fixture(scope="module")
+def large_vocabulary(spark):
+    """Over 10,000 made-up words, among which one channel's own are used six times or less."""
+    draw = random.Random(7)
+    common = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(11_000)]
+    months = [at(f"2024-{month:02d}-01") for month in range(1, 7)]
+    rows = [
+        message(channel=f"c{n % 4}", sent_at=draw.choice(months), message=" ".join(words))
+        for n in range(14_000)
+        for words in [draw.choices(common[n % 4 :: 4], k=6)]
+    ]
+    assert len({word for row in rows for word in row["message"].split()}) > 10_000
+    planted = ["sextant", "sextant", "astrolabe", "astrolabe", "astrolabe", "astrolab"]
+    for month, word in zip(months, planted):
+        text = f"brass horizon angle {word} noon latitude chart"
+        rows.append(message(channel="sailing", sent_at=month, message=text))
+    return messages_of(spark, rows)
+
+
+def test_a_topic_is_found_among_the_rarest_words(spark, store, large_vocabulary):
+    mixes = topics.discover_topics(large_vocabulary, stop_list(spark), store, k=8).collect()
+    leading = [row for row in mixes if row.channel == "sailing" and row.share > 0.5]
+    assert len(mixes) == 30 * 8 and len(leading) == 6
+    assert all({"brass", "horizon", "latitude"} <= set(row.top_words.split()) for row in leading)
+
+
+def test_a_synonym_and_a_misspelling_are_found_among_the_rarest_words(spark, large_vocabulary):
+    found = word_similarity.similar_words(large_vocabulary, stop_list(spark), k=2).collect()
+    matches = {(row.word, row.similar_word): row.is_spelling_variant for row in found}
+    assert len({row.word for row in found}) > 10_000
+    assert matches["sextant", "astrolabe"] is False and matches["astrolab", "astrolabe"] is True
+
+
 def test_each_channel_gets_the_topic_planted_in_it(spark, store):
     rows = [
         row
@@ -198,8 +273,10 @@ def test_words_are_matched_within_their_theme_and_misspellings_are_marked(spark)
     odd = ["gitar chorus tempo drums", "tulips hedge lawn shovel", "alone", None]
     rows = [*themed_messages(80), *(message(message=text) for text in odd)]
     found = word_similarity.similar_words(
-        messages_of(spark, rows), stop_list(spark, "the"), k=2, head_share=0.01, dimensions=6
+        messages_of(spark, rows), stop_list(spark, "the"), k=2
     ).collect()
+    assert [row.word for row in found if row.similar_word is None] == ["alone"]
+    found = [row for row in found if row.similar_word]
     theme_of = {**THEME_OF, "gitar": "music", "tulips": "garden"}
     assert {row.word for row in found if row.place == 2} == set(theme_of)
     assert all(theme_of[row.word] == theme_of[row.similar_word] for row in found)
