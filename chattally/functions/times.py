@@ -24,18 +24,16 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast would also take ``2024`` or ``12:30``, and would read in the session's zone.
     """
-
-    def reads(*parts: str) -> Column:
-        return text.rlike(rf"\A{''.join(parts)}\z")
-
-    complete = (
-        F.when(reads(_DATE, _CLOCK, _SECONDS, _OFFSET), text)
-        .when(reads(_DATE, _CLOCK, _SECONDS), F.concat(text, F.lit("Z")))
-        .when(reads(_DATE, _CLOCK, _OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(reads(_DATE, _CLOCK), F.concat(text, F.lit(":00Z")))
-        .when(reads(_DATE), F.concat(text, F.lit("T00:00:00Z")))
+    is_iso = text.rlike(rf"\A{_DATE}(?:{_CLOCK}(?:{_SECONDS})?{_OFFSET}?)?\z")
+    after_minutes = F.substr(text, F.lit(17))
+    has_offset = text.endswith("Z") | text.contains("+") | after_minutes.contains("-")
+    complete = F.concat(
+        F.rpad(text, 16, "T00:00"),
+        F.when(after_minutes.startswith(":"), "").otherwise(":00"),
+        after_minutes,
+        F.when(has_offset, "").otherwise("Z"),
     )
-    return complete.try_cast("timestamp")
+    return F.when(is_iso, complete).try_cast("timestamp")
 
 
 def parse_join_time(text: Column) -> Column:

@@ -27,11 +27,15 @@ def add_rows(
 ) -> DataFrame:
     """Add to matched keys, insert new ones and keep the rest.
 
-    Values are summed, unless ``combine`` names ``min`` or ``max`` for their column.
+    Values are summed, unless ``combine`` names ``min`` or ``max`` for their column. When the
+    increments are small, the stored rows that they leave alone pass through without a shuffle.
     """
     values = [name for name in stored.columns if name not in keys]
-    return (
-        stored.unionByName(increments.select(*stored.columns))
+    kept, matched = (
+        null_safe_join(stored, increments.select(*keys), keys, how) for how in ("anti", "semi")
+    )
+    return kept.unionByName(
+        matched.unionByName(increments.select(*stored.columns))
         .groupBy(*keys)
         .agg(*(COMBINERS[combine.get(name, "sum")](name).alias(name) for name in values))
     )

@@ -29,7 +29,8 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse_members(lines: DataFrame) -> DataFrame:
     """Five strings per non-blank line. Empty and missing fields are null, extra ones ignored."""
-    fields = member_fields(F.col("line_text")).alias("fields")
+    # Filters do not move below a generator, so they cannot cause a second parse.
+    fields = F.explode(F.array(member_fields(F.col("line_text")))).alias("fields")
     return (
         lines.where(F.trim("line_text") != "")
         .select(fields)
