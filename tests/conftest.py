@@ -35,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
