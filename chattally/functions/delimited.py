@@ -7,6 +7,7 @@ one of any length is matched in linear time and without recursion.
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -21,17 +22,28 @@ class CsvDialect:
     With ``escape='"'`` quoting follows RFC 4180: a quote inside quotes is doubled, and unquoted
     fields hold neither quotes nor line breaks. Any other escape character protects a quote or
     itself, and unquoted text is taken as written.
+
+    ``mixed_escapes`` takes doubled quotes as well as the escape character, which then protects
+    itself outside quotes too. Such tools are not strict about where they put a quote, so every
+    other quote opens or closes quoting, even in the middle of a field.
+
+    The charset is UTF-8 or has one byte per character, so that a file can be split at line ends.
     """
 
     charset: str = "UTF-8"
     escape: str = '"'
     line_end: str = "\n"
+    mixed_escapes: bool = False
 
     def __post_init__(self):
         if len(self.escape) != 1:
             raise ValueError(f"escape must be one character, not {self.escape!r}")
         if self.line_end not in ("\n", "\r\n"):
             raise ValueError(f"line_end must be LF or CR LF, not {self.line_end!r}")
+        if self.mixed_escapes and self.escape == '"':
+            raise ValueError("mixed escapes need an escape character other than the quote")
+        if not re.fullmatch(r"utf-8|ascii|iso8859-\d+|cp125\d|cp437|cp850|mac-roman", self._codec):
+            raise ValueError(f"{self.charset} is neither UTF-8 nor a known single-byte charset")
 
     def has_width(self, record: Column, width: int) -> Column:
         """Whether a record is validly quoted and has exactly ``width`` fields."""
@@ -45,20 +57,31 @@ class CsvDialect:
     def values(self, record: Column) -> Column:
         """The fields of a validly quoted record without their quoting, and otherwise untouched."""
         unquoted = F.transform(self._written_fields(record), self._value)
-        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+        return F.when(record.contains('"'), unquoted).otherwise(F.split(self._bare(record), ","))
 
     def text(self, content: Column) -> Column:
-        """Bytes in the dialect's charset as a string; malformed UTF-8 becomes U+FFFD."""
-        if self.charset.upper() == "UTF-8":
+        """Bytes in the dialect's charset as a string; what is invalid in it becomes U+FFFD.
+
+        Spark knows few charsets. The others are read as ISO-8859-1 and corrected where they differ.
+        """
+        if self._codec == "utf-8":
             return F.make_valid_utf8(content.cast("string"))
-        return F.decode(content, self.charset)
+        meant = bytes(range(256)).decode(self._codec, errors="replace")
+        differing = {chr(byte): own for byte, own in enumerate(meant) if own != chr(byte)}
+        read = F.decode(content, "ISO-8859-1")
+        if not differing:
+            return read
+        return F.translate(read, "".join(differing), "".join(differing.values()))
 
     def records(self, text: Column) -> Column:
         """The records of a whole file. An unclosed quote runs to the end of the file."""
         plain = r'[^"\n]+' if self.line_end == "\n" else r'[^"\r]+|\r(?!\n)'
         quoted = f'"{self._quoted_text}"?'
-        # A quote opens only at the start of a field. Anywhere else it is text.
-        fields = f'(?:{quoted})?+(?:{plain}|(?<=,){quoted}|")*+'
+        if self.mixed_escapes:
+            fields = f"(?:{plain}|{quoted})*+"
+        else:
+            # A quote opens only at the start of a field. Anywhere else it is text.
+            fields = f'(?:{quoted})?+(?:{plain}|(?<=,){quoted}|")*+'
         record = rf"(?s)\G(?!\z)({fields})(?:{self.line_end}|\z)"
         return F.regexp_extract_all(text, F.lit(record), 1)
 
@@ -68,29 +91,40 @@ class CsvDialect:
 
     def _value(self, field: Column) -> Column:
         escape, inside = re.escape(self.escape), _inside_quotes(field)
-        unescaped = F.regexp_replace(inside, f'{escape}(["{escape}])', "$1")
+        protects = f'["{escape}]' if self.mixed_escapes else escape
+        unescaped = F.regexp_replace(inside, f'{protects}(["{escape}])', "$1")
         return (
-            F.when(~_is_quoted(field), field)
-            .when(inside.contains(self.escape), unescaped)
+            F.when(~_is_quoted(field), self._bare(field))
+            .when(inside.contains(self.escape) | inside.contains('"'), unescaped)
             .otherwise(inside)
         )
 
+    def _bare(self, text: Column) -> Column:
+        if not self.mixed_escapes:
+            return text
+        return F.replace(text, F.lit(2 * self.escape), F.lit(self.escape))
+
+    @property
+    def _codec(self) -> str:
+        return codecs.lookup(self.charset).name
+
     @property
     def _quoted_text(self) -> str:
         if self.escape == '"':
             return '(?:[^"]+|"")*+'
-        escape = re.escape(self.escape)
-        return f'(?:[^"{escape}]+|{escape}.?)*+'
+        escape, doubled = re.escape(self.escape), '|""' if self.mixed_escapes else ""
+        return f'(?:[^"{escape}]+|{escape}.?{doubled})*+'
 
     @property
     def _field(self) -> str:
-        if self.escape == '"':
+        if self.escape == '"' or self.mixed_escapes:
             return rf'(?>"{self._quoted_text}"|[^",\r\n]*)'
         return f'(?>(?:"{self._quoted_text}"|(?!"))[^,]*)'
 
 
 STANDARD = CsvDialect()
 LEGACY = CsvDialect(charset="ISO-8859-1", escape="\\", line_end="\r\n")
+WINDOWS = CsvDialect(charset="windows-1252", escape="\\", line_end="\r\n", mixed_escapes=True)
 
 
 def member_fields(line: Column) -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.functions.delimited import STANDARD, CsvDialect
@@ -14,6 +16,7 @@ from chattally.operators.payloads import encode
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch
+from chattally.workspace import materialize_and_measure, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,51 +39,58 @@ def quarantine_table(store: Store) -> AppendTable:
 
 
 def quarantine_records(
+    records: DataFrame, quarantine: AppendTable, dialect: CsvDialect = STANDARD
+) -> RecordTally:
+    """Keep the records that cannot be published, with their text and the reason, for repair."""
+    with _judged(records, dialect) as (judged, tally, content):
+        _keep_rejected(judged, tally, quarantine, dialect, content)
+    return tally
+
+
+def publish_records(
     records: DataFrame,
+    log: MessageLog,
     quarantine: AppendTable,
     dialect: CsvDialect = STANDARD,
     batch: Batch | None = None,
 ) -> RecordTally:
-    """Keep the records that cannot be published, with their text and the reason, for repair.
+    """Quarantine the faulty records and append the others to the log, without a shuffle.
 
-    The input is tallied in the same pass, and the job fails unless every record is accounted for.
+    Each entry has its file as the ``origin``. Both outputs take a ``batch`` once. By default it is
+    named after the records and their files, so repeating a run that failed adds nothing twice.
     """
-    read, kept, verdict = Observation(), Observation(), F.col("verdict")
-    rejected = (
-        records.withColumn("verdict", validation.verdict(dialect))
-        .observe(
-            read,
-            F.count("*").alias("records"),
-            F.count_if(verdict == "header").alias("headers"),
-            F.count_if(verdict == "accepted").alias("accepted"),
-        )
-        .where(verdict == "rejected")
-        .transform(validation.with_reasons, dialect)
-        .observe(kept, F.count("*").alias("records"))
-    )
-    quarantine.append(rejected.withColumn("file_id", F.col("file_id").cast("string")), batch)
-
-    tally = RecordTally(read.get["headers"], read.get["accepted"], kept.get["records"])
-    if tally.headers + tally.accepted + tally.rejected != read.get["records"]:
-        raise RuntimeError(f"{tally} does not add up to the {read.get['records']} records read")
-    if tally.rejected:
-        logger.warning("%d rejected records are in %s", tally.rejected, quarantine.folder.path)
+    with _judged(records, dialect) as (judged, tally, content):
+        _keep_rejected(judged, tally, quarantine, dialect, batch or content)
+        fields = validation.with_fields(judged.where("verdict = 'accepted'"), dialect)
+        log.publish(encode(fields, keep=[F.col("file_id").alias("origin")]), batch or content)
+    logger.info("the log holds the %d accepted records", tally.accepted)
     return tally
 
 
-def log_entries(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
-    """The accepted records as JSON payloads, each with its file as the ``origin``."""
-    return encode(validation.accepted(records, dialect), keep=[F.col("file_id").alias("origin")])
-
+@contextmanager
+def _judged(
+    records: DataFrame, dialect: CsvDialect
+) -> Iterator[tuple[DataFrame, RecordTally, Batch]]:
+    """Read the records once: store their ``verdict``, tally them and name their content."""
+    verdict = F.col("verdict")
+    with temporary_folder(records.sparkSession) as folder:
+        judged, found = materialize_and_measure(
+            records.withColumn("verdict", validation.verdict(dialect)),
+            folder,
+            records=F.count("*"),
+            content=F.bit_xor(F.xxhash64("file_id", "record_no", "record_text")),
+            **{kind: F.count_if(verdict == kind) for kind in ("header", "accepted", "rejected")},
+        )
+        tally = RecordTally(found["header"], found["accepted"], found["rejected"])
+        if tally.headers + tally.accepted + tally.rejected != found["records"]:
+            raise RuntimeError(f"{tally} does not add up to the {found['records']} records read")
+        yield judged, tally, Batch(f"exports{found['content'] or 0:x}", found["records"])
 
-def publish_records(
-    records: DataFrame, log: MessageLog, quarantine: AppendTable, dialect: CsvDialect = STANDARD
-) -> RecordTally:
-    """Quarantine the faulty records and append the others to the log, without a shuffle.
 
-    ``records`` is read twice, so it should be stored. Read and write errors reach the caller.
-    """
-    tally = quarantine_records(records, quarantine, dialect)
-    log.publish(log_entries(records, dialect))
-    logger.info("published %d messages", tally.accepted)
-    return tally
+def _keep_rejected(
+    judged: DataFrame, tally: RecordTally, table: AppendTable, dialect: CsvDialect, batch: Batch
+) -> None:
+    rejected = validation.with_reasons(judged.where("verdict = 'rejected'"), dialect)
+    table.append(rejected.withColumn("file_id", F.col("file_id").cast("string")), batch)
+    if tally.rejected:
+        logger.warning("%d rejected records are in %s", tally.rejected, table.folder.path)

@@ -26,12 +26,14 @@ def verdict(dialect: CsvDialect = STANDARD) -> Column:
 
 def accepted(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """The records of seven validly quoted fields, bound by position to the export columns."""
+    return with_fields(records.where(verdict(dialect) == "accepted"), dialect)
+
+
+def with_fields(sound: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
+    """The seven fields of records that have been accepted."""
     values = (F.get("values", i).alias(name) for i, name in enumerate(EXPORT_COLUMNS))
-    return (
-        records.where(verdict(dialect) == "accepted")
-        .withColumn("values", dialect.values(F.col("record_text")))
-        .select("file_id", "record_no", *values)
-    )
+    split = sound.withColumn("values", dialect.values(F.col("record_text")))
+    return split.select("file_id", "record_no", *values)
 
 
 def rejected(records: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
@@ -57,8 +59,9 @@ def recovered(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     """A proposed reading of the ``rejected`` records that are sound up to the message.
 
     Both ids must stand in their places. The message then runs up to the next field that is empty
-    or a link, the links from there on are the attachments, and anything else is dropped. ``repair``
-    says what that assumes, so that someone can check it before the records are published.
+    or a link, and the links from there on are the attachments. Any other text from there on is
+    ``unused_text``, which may well be the rest of the message. ``repair`` says what the reading
+    assumes, so that someone can check it before the records are published.
     """
 
     def is_link(value: Column) -> Column:
@@ -68,6 +71,8 @@ def recovered(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
     leading = {name: F.get("values", i) for i, name in enumerate(EXPORT_COLUMNS[:start])}
     after_start = F.array_append(F.slice("values", start + 2, F.col("field_count")), "")
     pieces = F.array_position(F.transform(after_start, lambda v: (v == "") | is_link(v)), True)
+    after_message = F.slice(after_start, F.col("pieces"), F.col("field_count"))
+    unused = F.filter(after_message, lambda value: (value != "") & ~is_link(value))
     repair = (
         F.when(F.col("field_count") < WIDTH, "missing_attachments")
         .when(F.col("pieces") > 1, "unquoted_commas")
@@ -85,5 +90,6 @@ def recovered(faulty: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
             *leading,
             F.array_join(F.slice("values", start + 1, F.col("pieces")), ",").alias("message"),
             F.array_join(F.filter(after_start, is_link), ",").alias("attachments"),
+            F.array_join(unused, ",").alias("unused_text"),
         )
     )

@@ -22,10 +22,8 @@ from chattally.plans.common import (
 from chattally.schemas import EXPORT_COLUMNS, LOG_POSITION_COLUMNS, WIRE_NAMES
 from chattally.sources.dataset import Dataset
 from chattally.sources.exports import split_files
-from chattally.streaming.ingest import DeadLetters, ExportPublisher, start_archiving
-from chattally.streaming.replay import deliveries_of
+from chattally.streaming.ingest import DeadLetters, start_archiving
 from chattally.streaming.runner import await_all
-from chattally.workspace import materialize
 
 
 def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     Values lose their quoting and nothing else: dates stay text and empty fields stay empty. Records
     of another width or with broken quotes are quarantined.
     """
-    return _publish_and_read_back(Dataset(spark, data_dir).export_records, STANDARD)
+    return publish_and_read_back(Dataset(spark, data_dir).export_records, STANDARD)
 
 
 PUBLISHED_EXPORTS_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM {ACCEPTED_RECORDS}"
@@ -43,7 +41,7 @@ PUBLISHED_EXPORTS_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM {ACCEPTED_RECO
 def publish_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``publish_exports``, for whole ISO-8859-1 files with backslash escapes."""
     exported = split_files(Dataset(spark, data_dir).legacy_exports, LEGACY)
-    return _publish_and_read_back(materialize(exported), LEGACY)
+    return publish_and_read_back(exported, LEGACY)
 
 
 _LEGACY_FIELD = r'(?:"(?:[^"\\]|\\.)*"|[^",\r][^,\r]*|)'
@@ -63,7 +61,8 @@ PUBLISHED_LEGACY_EXPORTS_SQL = rf"""
 """
 
 
-def _publish_and_read_back(exported: DataFrame, dialect: CsvDialect) -> DataFrame:
+def publish_and_read_back(exported: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Publish records to a scratch log, and return the seven fields of its entries."""
     spark = exported.sparkSession
     log, quarantine = scratch_log(spark), publishing.quarantine_table(scratch_store(spark))
     publishing.publish_records(exported, log, quarantine, dialect)
@@ -152,7 +151,9 @@ RECOVERED_RECORDS_SQL = f"""
            date_text, channel, server_id, server_name, user_id,
            array_to_string(fields[6:last_piece], ',') AS message,
            array_to_string([f FOR f IN fields[last_piece + 1:] IF regexp_matches(f, '^https?://')],
-                           ',') AS attachments
+                           ',') AS attachments,
+           array_to_string([f FOR f IN fields[last_piece + 1:]
+                            IF NOT regexp_matches(f, '^(https?://|$)')], ',') AS unused_text
     FROM (SELECT *, {EXPORT_FIELDS},
                  [n FOR n IN range(6, len(fields) + 1)
                   IF regexp_matches(coalesce(fields[n + 1], ''), '^(https?://|$)')][1] AS last_piece
@@ -162,41 +163,6 @@ RECOVERED_RECORDS_SQL = f"""
 """
 
 
-def resume_export_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish from a watched folder across a restart; count each file's entries and rejects.
-
-    About half of the files arrive before the job is stopped, and the others before it restarts.
-    """
-    exported = Dataset(spark, data_dir).export_records
-    log, runner = scratch_log(spark), scratch_runner(spark)
-    quarantine = publishing.quarantine_table(scratch_store(spark))
-    with deliveries_of(exported, F.xxhash64("file_id") > 0) as arrivals:
-        for number in arrivals.waiting():
-            arrivals.release(number)
-            publisher = ExportPublisher(log, quarantine)
-            await_all(publisher.watch_records(spark, arrivals.inbox.path, runner))
-
-    def per_file(rows: DataFrame, file_id: str, name: str) -> DataFrame:
-        by_file = rows.groupBy(F.col(file_id).cast("bigint").alias("file_id"))
-        return by_file.agg(F.count("*").alias(name))
-
-    return (
-        exported.select("file_id")
-        .distinct()
-        .join(per_file(log.read(), "origin", "published_count"), "file_id", "left")
-        .join(per_file(quarantine.read(), "file_id", "rejected_count"), "file_id", "left")
-        .fillna(0, ["published_count", "rejected_count"])
-    )
-
-
-PUBLISHED_PER_FILE_SQL = f"""
-    SELECT file_id, count(*) FILTER (len(written) = 7) AS published_count,
-           count(record_no) FILTER (len(written) IS DISTINCT FROM 7) AS rejected_count
-    FROM (SELECT DISTINCT file_id FROM export_records) LEFT JOIN {JUDGED_RECORDS} USING (file_id)
-    GROUP BY file_id
-"""
-
-
 def audit_export_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which export files reached the log completely, partly or not at all.
 

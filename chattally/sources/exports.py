@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -14,6 +15,8 @@ from chattally.workspace import materialize_and_measure
 
 # A file up to this size is cut into records by the task that reads it, without a shuffle.
 _WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The size of a compressed file says nothing about that of its text.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _CHUNK_LINES = 10_000
 _CHUNK = ["file_id", "block_start", "chunk_no"]
 
@@ -59,15 +62,22 @@ def split_files(files: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
 
 
 def _texts(reader: Callable, path: str, dialect: CsvDialect, whole_file_bytes: int) -> DataFrame:
-    """Spark applies a filter on the size to the list of files, so each file is opened one way."""
+    """Spark applies a filter on the size to the list of files, so each file is opened one way.
+
+    Both ways give the same records. Reading by lines skips a byte order mark, so the other does too.
+    """
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    content = F.col("value").cast("binary")
+    is_marked = F.substring(content, 1, 3) == codecs.BOM_UTF8
+    unmarked = F.when(is_marked, F.substr(content, F.lit(4))).otherwise(content)
 
     def located(texts: DataFrame, is_whole: bool) -> DataFrame:
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
         return texts.where(is_small if is_whole else ~is_small).select(
             F.lit(is_whole).alias("is_whole"),
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            dialect.text(F.col("value").cast("binary")).alias("text"),
+            dialect.text(unmarked if is_whole else content).alias("text"),
         )
 
     files = located(reader().text(path, wholetext=True), is_whole=True)

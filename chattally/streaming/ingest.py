@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattally.functions.delimited import STANDARD, CsvDialect
 from chattally.jobs.archive import Archive
-from chattally.jobs.publishing import log_entries, quarantine_records
+from chattally.jobs.publishing import publish_records
 from chattally.operators.payloads import decode, fault
-from chattally.schemas import EXPORT_RECORD, LOG_POSITION, MESSAGE
+from chattally.schemas import LOG_POSITION, MESSAGE
 from chattally.sources.exports import records_of, stream_export_texts
-from chattally.sources.file_streams import file_stream
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch
@@ -37,21 +36,11 @@ class ExportPublisher:
 
         def publish(texts: DataFrame, batch: Batch) -> None:
             with temporary_folder(spark) as folder:
-                self._publish(records_of(texts, self._dialect, folder), batch)
+                records = records_of(texts, self._dialect, folder)
+                publish_records(records, self._log, self._quarantine, self._dialect, batch)
 
         return runner.start("publishing", stream_export_texts(spark, path, self._dialect), publish)
 
-    def watch_records(self, spark: SparkSession, path: str, runner: Runner) -> StreamingQuery:
-        """Watch for exports that are landed as Parquet, one row per record."""
-        records = file_stream(spark).schema(EXPORT_RECORD).parquet(path)
-        return runner.start("publishing", records, self._publish)
-
-    def _publish(self, records: DataFrame, batch: Batch) -> None:
-        with cached(records):
-            if not self._quarantine.holds(batch):
-                quarantine_records(records, self._quarantine, self._dialect, batch)
-            self._log.publish(log_entries(records, self._dialect), batch)
-
 
 def start_archiving(log: MessageLog, archive: Archive, runner: Runner) -> StreamingQuery:
     """Append every log entry to the archive, decoded and exactly once."""

@@ -97,7 +97,7 @@ def _message_log() -> list[dict]:
 def _export_records() -> list[dict]:
     good = "2024-01-15 12:00:00,general,900,Attic,2,,"
     files = {
-        1: [good, good, good, "", ",,,,,,", good + ",", 'a,b,c,d,e,"open', good, 'a,b"b,c,d,e,f,g'],
+        1: [good, good, good, "", ",,,,,,", good + ",", 'a,b"b,c,d,e,f,g', good, 'a,b,c,d,e,"open'],
         2: ["header", good, 'a,"b"x,c,d,e,f,g', "a,b\nb,c,d,e,f,g", ' a,"""","x,\r\ny",\\,#,"",g '],
         3: ["header only"],
         4: ["header", "a,b,c,d,e,f," + '"' + 'long "" text ' * 20_000 + '"'],

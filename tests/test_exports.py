@@ -1,6 +1,7 @@
 """Export and lookup files. Their contents, the damaged records too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from chattally.functions.delimited import LEGACY, STANDARD, CsvDialect
+from chattally.functions.delimited import LEGACY, STANDARD, WINDOWS, CsvDialect
 from chattally.jobs.publishing import RecordTally, publish_records, quarantine_table
 from chattally.operators import records
 from chattally.operators.payloads import decode_fields
@@ -49,12 +50,26 @@ def legacy_file(rows):
     return "\r\n".join(lines).encode("latin-1")
 
 
+def windows_file(rows):
+    """Quotes are doubled and escaped by turns, and only the fields that need it are quoted."""
+
+    def written(place, value):
+        text = value.replace("\\", "\\\\").replace('"', '""' if place % 2 else '\\"')
+        return f'"{text}"' if set(value) & set('",\r\n') else text
+
+    lines = (",".join(map(written, range(7), row)) for row in [EXPORT_COLUMNS, *rows])
+    return "\r\n".join(lines).encode("cp1252")
+
+
 def accepted_values(exported, dialect):
     accepted = records.accepted(exported, dialect)
     return in_order(accepted.orderBy("record_no").select(*EXPORT_COLUMNS))
 
 
-@pytest.mark.parametrize(("dialect", "write"), [(STANDARD, standard_file), (LEGACY, legacy_file)])
+@pytest.mark.parametrize(
+    ("dialect", "write"),
+    [(STANDARD, standard_file), (LEGACY, legacy_file), (WINDOWS, windows_file)],
+)
 class TestRoundTrip:
     def test_of_a_file_read_in_many_blocks(self, spark, tmp_path, dialect, write):
         rows = random_rows(60)
@@ -103,7 +118,24 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, whole):
     ]
 
 
-@pytest.mark.parametrize("dialect", [STANDARD, LEGACY], ids=["standard", "legacy"])
+@pytest.mark.parametrize("charset", ["UTF-8", "windows-1252", "ISO-8859-15", "latin1", "US-ASCII"])
+def test_a_file_in_any_accepted_charset_reads_the_same_at_any_size(spark, tmp_path, charset):
+    content = "l’œuf à 5 €".encode(charset, "replace") + b"\x81"
+    marked = '\ufeff"two\nlines"\n'.encode() + content
+    (tmp_path / "plain.csv").write_bytes(marked)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(marked))
+    expected = sort([(0, '"two\nlines"'), (1, content.decode(charset, "replace"))] * 2)
+    for whole in (0, 2**30):
+        exported = read_export_files(spark, str(tmp_path), CsvDialect(charset), whole)
+        assert rows_of(exported.drop("file_id")) == expected
+
+
+def test_a_charset_that_cannot_be_split_at_line_ends_is_refused():
+    with pytest.raises(ValueError, match="single-byte"):
+        CsvDialect("UTF-16")
+
+
+@pytest.mark.parametrize("dialect", [STANDARD, LEGACY, WINDOWS])
 def test_garbled_files_give_the_same_records_whole_and_line_by_line(spark, tmp_path, dialect):
     draw = random.Random(4)
     for number in range(25):
@@ -133,20 +165,24 @@ def test_rejected_records_get_a_reason(spark):
 
 def test_records_that_go_wrong_from_the_message_on_are_recovered(spark):
     tails = {
-        "hi": ("missing_attachments", "hi", ""),
-        "well, hi,": ("unquoted_commas", "well, hi", ""),
+        "hi": ("missing_attachments", "hi", "", ""),
+        "well, hi,": ("unquoted_commas", "well, hi", "", ""),
         '"a,b",https://f.test/1,https://f.test/2': (
             "extra_fields",
             "a,b",
             "https://f.test/1,https://f.test/2",
+            "",
         ),
-        ",,1,0": ("extra_fields", "", ""),
+        ",,1,0": ("extra_fields", "", "", "1,0"),
+        "wait,, really now,": ("extra_fields", "wait", "", " really now"),
+        "see,https://a.test/x, it is,": ("extra_fields", "see", "https://a.test/x", " it is"),
     }
     hopeless = ["", "d,c,900", "d,c,900,Attic, the,1,hi,", 'd,c,900,Attic,1,"cut off']
     texts = [*(f"d,c,900,Attic,1,{tail}" for tail in tails), *hopeless]
     exported = frame(spark, EXPORT_RECORD, [(1, n, text) for n, text in enumerate(texts, 1)])
     found = records.recovered(records.rejected(exported)).orderBy("record_no")
-    assert in_order(found.select("repair", "message", "attachments")) == list(tails.values())
+    readings = found.select("repair", "message", "attachments", "unused_text")
+    assert in_order(readings) == list(tails.values())
 
 
 def test_publishing_accounts_for_every_record(spark, store, log):
@@ -158,6 +194,21 @@ def test_publishing_accounts_for_every_record(spark, store, log):
     assert rows_of(quarantine_table(store).read()) == [("1", 3, "too_few_fields", 1, "short")]
 
 
+def test_a_repeated_publish_adds_nothing_twice(spark, store, log, monkeypatch):
+    def publish(file_id):
+        texts = enumerate(["header", "a,b,c,d,e,f,", "short"])
+        exported = frame(spark, EXPORT_RECORD, [(file_id, n, text) for n, text in texts])
+        publish_records(exported, log, quarantine_table(store))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(log, "publish", lambda *_: 1 / 0)
+        publish(1)
+    for file_id in (2, 1, 1):
+        publish(file_id)
+    assert rows_of(log.read().select("origin")) == [("1",), ("2",)]
+    assert rows_of(quarantine_table(store).read().select("file_id")) == [("1",), ("2",)]
+
+
 def test_a_missing_export_fails_visibly(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_export_files(spark, str(tmp_path / "absent"))
