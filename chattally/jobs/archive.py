@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Collection, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.functions.times import utc_month
 from chattally.jobs.count_tables import CountTables
+from chattally.operators.joins import null_safe_join
 from chattally.operators.payloads import decode
 from chattally.operators.reconcile import exported_copies, missing_copies
 from chattally.schemas import LOG_POSITION_COLUMNS, MESSAGE_COLUMNS
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
-from chattally.workspace import materialize
+from chattally.workspace import materialize, temporary_folder
 
 logger = logging.getLogger(__name__)
 
 
 class Archive:
-    """Decoded messages with their ``month``, and with their log position if they have one."""
+    """Decoded messages with their ``month``, and with their log position if they have one.
 
-    def __init__(self, store: Store):
-        self._table = store.archive()
+    No file is written with more than ``max_file_rows``.
+    """
+
+    def __init__(self, store: Store, max_file_rows: int = 500_000):
+        self._table = store.archive(max_file_rows)
+        self._max_file_rows = max_file_rows
+        self._erasure = store.table("erasure", "table_name string, count_key string, count bigint")
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -45,11 +54,19 @@ class Archive:
         self.append(decode(entries), batch)
 
     def compact(self) -> list[str]:
-        """Rewrite the small files that a stream leaves as a few large ones per month.
+        """Rewrite the months whose files are too large, or under half full on average.
 
-        Returns the replaced folders of earlier runs, which are the owner's to remove.
+        Other months keep their files. The new files replace the old ones all at once, after their
+        rows have been counted, so an interrupted run changes nothing. Returns the replaced folders
+        of earlier runs, which are the owner's to remove.
         """
-        self._table.overwrite(_by_month(self.read()))
+        limit, rows = self._max_file_rows, F.sum("count")
+        is_untidy = (F.max("count") > limit) | (F.count("*") > 1 + 2 * rows / limit)
+        files = self.read().groupBy("month", "_metadata.file_path").count()
+        months = files.groupBy("month").agg(F.when(is_untidy, rows).alias("rows"))
+        if sizes := dict(months.dropna(subset="rows").collect()):
+            untidy = _in_full_files(self.read().where(_in_months(sizes)), sizes, limit)
+            self._table.replace(sizes, untidy, sum(sizes.values()))
         return self._table.purge()
 
     def log_coverage(self) -> DataFrame:
@@ -72,22 +89,64 @@ class Archive:
         self.append(missing_copies(due, covered))
 
     def erase(self, user_ids: DataFrame, counts: CountTables, stop_words: DataFrame) -> DataFrame:
-        """Delete these users' messages and take them out of the counts; return the changed counts.
+        """Delete these users' messages and take them out of the counts.
+
+        Returns the changed keys with their ``removed_count`` and ``remaining_count``. Only the
+        months with such messages are rewritten, and no file that is still read holds an erased key.
 
-        The archive is replaced last and the subtraction is tied to its version, so a run that
-        fails half-way can simply be repeated.
+        What the messages contributed is stored first. Replacing the months then decides the
+        erasure, and the next one finishes it if need be. So a run that fails can be followed by any
+        other write, or by an erasure of other users.
         """
-        user_ids = materialize(user_ids)
-        messages = self.read()
-        erasure = Batch("erasure", self._table.version())
-        erased = materialize(messages.join(user_ids, "user_id", "left_semi"))
-        changes = counts.subtract(erased, stop_words, erasure)
-        self._table.overwrite(messages.join(user_ids, "user_id", "left_anti"))
-        for folder in self._table.purge():
-            logger.warning("%s is no longer read but still holds erased messages", folder)
-        return changes
+        removed = [self._finish_erasure(counts)]
+        with temporary_folder(counts.spark) as folder:
+            user_ids = materialize(user_ids, folder)
+            erased = materialize(self.read().join(user_ids, "user_id", "left_semi"), folder)
+            if sizes := dict(erased.groupBy("month").count().collect()):
+                self._erasure.overwrite(counts.count(erased, stop_words))
+                touched = self.read().where(_in_months(sizes))
+                kept = _by_month(touched.join(user_ids, "user_id", "left_anti"))
+                size = touched.count() - sum(sizes.values())
+                self._table.replace(sizes, kept, size, self._latest_erasure())
+                removed.append(self._finish_erasure(counts))
+        for folder in self._table.purge() + counts.purge() + self._erasure.purge():
+            logger.warning("%s has files that are no longer read but may hold erased data", folder)
+        key = ["table_name", "count_key"]
+        totals = reduce(DataFrame.union, removed).groupBy(*key).sum().toDF(*key, "removed_count")
+        remaining = F.zeroifnull("count").alias("remaining_count")
+        changes = null_safe_join(totals, counts.read(), key, "left")
+        return materialize(changes.select(*totals.columns, remaining))
+
+    def _latest_erasure(self) -> Batch:
+        return Batch("erasure", self._erasure.version())
+
+    def _finish_erasure(self, counts: CountTables) -> DataFrame:
+        """Subtract the stored erasure if the archive has taken it, forget it, and return it."""
+        removed = self._erasure.read().limit(0)
+        if self._table.holds(self._latest_erasure()):
+            removed = materialize(self._erasure.read())
+            counts.subtract(removed, self._latest_erasure())
+        if self._erasure.exists():
+            self._erasure.overwrite(removed.limit(0))
+        return removed
+
+
+def _in_months(months: Collection[str | None]) -> Column:
+    dated = F.col("month").isin([month for month in months if month])
+    return dated | F.col("month").isNull() if None in months else dated
 
 
 def _by_month(messages: DataFrame) -> DataFrame:
     """Rebalancing gives each month few files, and still splits a large month over many tasks."""
     return messages.hint("rebalance", "month")
+
+
+def _in_full_files(messages: DataFrame, sizes: Mapping[str | None, int], limit: int) -> DataFrame:
+    """Deal each month out into parts that nearly fill a file, each of which one task writes.
+
+    Rows are dealt by chance, since identical ones may fill many files.
+    """
+    parts = {month: math.ceil(rows / (0.9 * limit)) for month, rows in sizes.items()}
+    lookup = F.map_from_arrays(F.lit([month or "" for month in parts]), F.lit([*parts.values()]))
+    part = F.floor(F.rand(0) * lookup[F.coalesce("month", F.lit(""))])
+    return messages.withColumn("part", part).repartition(sum(parts.values()), "month", "part")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chattally.operators import counts
 from chattally.operators.counts import COUNT_KEYS
 from chattally.operators.joins import null_safe_join
+from chattally.operators.merges import add_rows
 from chattally.operators.reconcile import count_differences, merge_outcomes
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch, KeyedTable
@@ -33,6 +34,9 @@ class CountTables:
     def __getitem__(self, name: str) -> KeyedTable:
         return self._tables[name]
 
+    def tables(self) -> list[KeyedTable]:
+        return list(self._tables.values())
+
     def read(self) -> DataFrame:
         """All tables as they stand now, as ``table_name``, ``count_key`` and ``count``."""
         return counts.stack({name: self[name].read() for name in self.names})
@@ -46,26 +50,30 @@ class CountTables:
         """Add the counts of one batch of new messages, once however often it is delivered."""
         self._for_each(lambda name: self[name].add(counts.count(name, messages, stop_words), batch))
 
-    def subtract(self, messages: DataFrame, stop_words: DataFrame, batch: Batch) -> DataFrame:
-        """Take messages out of the counts and delete the keys that reach zero.
+    def count(self, messages: DataFrame, stop_words: DataFrame) -> DataFrame:
+        """What the messages contribute to the tables, in the shape that ``read`` gives."""
+        return counts.stack({name: counts.count(name, messages, stop_words) for name in self.names})
 
-        Returns the changed keys with their ``removed_count`` and ``remaining_count``.
-        """
-        removed = self._count(messages, stop_words).withColumnRenamed("count", "removed_count")
-        changes = materialize(
-            null_safe_join(self.read(), removed, ["table_name", "count_key"], "inner")
-            .withColumn("remaining_count", F.col("count") - F.col("removed_count"))
-            .drop("count")
-        )
-        self._set(changes, "remaining_count", batch)
-        return changes
+    def subtract(self, removed: DataFrame, batch: Batch) -> None:
+        """Take contributions out, once. Tables are rewritten without the keys that reach zero."""
+        decrements = removed.withColumn("count", -F.col("count"))
+
+        def rewrite(name: str) -> None:
+            left = add_rows(self[name].read(), counts.unstack(decrements, name), self[name].keys, {})
+            self[name].overwrite(left.where(F.col("count") > 0), batch)
+
+        self._for_each(rewrite)
+
+    def purge(self) -> list[str]:
+        """Delete the replaced files of this run, and return the folders that hold earlier ones."""
+        return [folder for name in self.names for folder in self[name].purge()]
 
     def repair(self, messages: DataFrame, stop_words: DataFrame) -> DataFrame:
         """Correct the keys that differ from a recount of ``messages``, and check the result.
 
         Returns those keys with their ``stored_count`` and ``true_count``.
         """
-        recounted = materialize(self._count(messages, stop_words))
+        recounted = materialize(self.count(messages, stop_words))
         differences = materialize(count_differences(self.read(), recounted))
         self._set(differences, "true_count")
         if not count_differences(self.read(), recounted).isEmpty():
@@ -92,36 +100,41 @@ class CountTables:
         self["word"].upsert(changes)
         return changes
 
-    def _count(self, messages: DataFrame, stop_words: DataFrame) -> DataFrame:
-        return counts.stack({name: counts.count(name, messages, stop_words) for name in self.names})
-
-    def _set(self, stacked: DataFrame, total: str, batch: Batch | None = None) -> None:
+    def _set(self, stacked: DataFrame, total: str) -> None:
         changes = stacked.select(
             "table_name",
             "count_key",
             F.col(total).alias("count"),
             (F.coalesce(total, F.lit(0)) <= 0).alias("is_deleted"),
         )
-        self._for_each(lambda name: self[name].upsert(counts.unstack(changes, name), batch))
+        self._for_each(lambda name: self[name].upsert(counts.unstack(changes, name)))
 
     def _for_each(self, write: Callable[[str], None]) -> None:
         run_together(self.spark, (partial(write, name) for name in self.names))
 
 
-def replace_totals(table: KeyedTable, totals: DataFrame) -> DataFrame:
-    """Merge new totals into a count table; return it with each key's past and ``outcome``."""
-    return _merge_and_report(table, totals, table.upsert, "replaced")
+def replace_totals(table: KeyedTable, later: DataFrame) -> DataFrame:
+    """Replace the keys of ``later`` counts by their totals; return each key's past and ``outcome``.
+
+    One full join gives both the totals and the outcomes.
+    """
+    outcomes = _outcomes(table, later, "replaced")
+    total = (F.col("incoming.count") + F.zeroifnull("stored.count")).alias("count")
+    table.upsert(outcomes.dropna(subset="incoming").select(*table.keys, total))
+    return _with_pasts(table, outcomes)
 
 
 def add_increments(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """Add increments to a count table; return it with each key's past and ``outcome``."""
-    return _merge_and_report(table, increments, table.add, "added")
+    outcomes = _outcomes(table, increments, "added")
+    table.add(outcomes.dropna(subset="incoming").select(*table.keys, "incoming.count"))
+    return _with_pasts(table, outcomes)
+
+
+def _outcomes(table: KeyedTable, incoming: DataFrame, matched: str) -> DataFrame:
+    return materialize(merge_outcomes(table.read(), incoming, table.keys, F.lit(matched)))
 
 
-def _merge_and_report(
-    table: KeyedTable, incoming: DataFrame, merge: Callable[[DataFrame], None], matched: str
-) -> DataFrame:
-    outcomes = materialize(merge_outcomes(table.read(), incoming, table.keys, F.lit(matched)))
-    merge(outcomes.dropna(subset="incoming").select(*table.keys, "incoming.*"))
+def _with_pasts(table: KeyedTable, outcomes: DataFrame) -> DataFrame:
     pasts = outcomes.select(*table.keys, F.col("stored.count").alias("previous_count"), "outcome")
     return null_safe_join(table.read(), pasts, table.keys, "left")

@@ -44,12 +44,8 @@ def upsert_replace_counts(spark: SparkSession, data_dir: str, first_new: int = 3
     data, table = Dataset(spark, data_dir), CountTables(scratch_store(spark))["word"]
     is_new = F.col("batch_no") >= first_new
     table.upsert(counts.word_counts(data.messages.where(~is_new), data.stop_words))
-    totals = (
-        counts.word_counts(data.messages.where(is_new), data.stop_words)
-        .join(table.read().withColumnRenamed("count", "earlier"), "word", "left")
-        .select("word", (F.col("count") + F.zeroifnull("earlier")).alias("count"))
-    )
-    return replace_totals(table, totals)
+    later = counts.word_counts(data.messages.where(is_new), data.stop_words)
+    return replace_totals(table, later)
 
 
 def _merged_counts(key: str, rows: str, matched: str) -> str:
@@ -140,11 +136,26 @@ MERGED_ARCHIVE_SQL = f"""
 """
 
 
+def compact_archive(spark: SparkSession, data_dir: str, max_file_rows: int = 500_000) -> DataFrame:
+    """Archive the deliveries one by one, then merge the small files that late messages leave.
+
+    Returns every message with its ``month`` and the file that holds it. A month of n rows ends up
+    in at most 1 + 2n / ``max_file_rows`` files, and keeps its files if it was so already.
+    """
+    messages = Dataset(spark, data_dir).messages
+    archive = Archive(scratch_store(spark), max_file_rows)
+    for (delivery,) in sorted(messages.select("batch_no").distinct().collect()):
+        archive.append(messages.where(F.col("batch_no") == delivery))
+    archive.compact()
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return archive.read().select(*messages.columns, "month", file_name)
+
+
 def erase_departed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the messages of members missing from the newer directory; list the changed counts.
 
     The archive loses the messages, and the three count tables lose what those had contributed. A
-    key that falls to zero is deleted, so it leaves no trace of its author.
+    key that falls to zero is deleted. Months without such messages keep their files.
     """
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     archive, tables, messages = Archive(store), CountTables(store), data.messages

@@ -50,6 +50,10 @@ class DeltaKeyedTable:
         with _at_most_once(rows.sparkSession, batch):
             rows.to(self._schema).write.format("delta").mode("overwrite").save(self.folder.path)
 
+    def purge(self) -> list[str]:
+        """Replaced files stay in the table's folder until its owner runs ``VACUUM``."""
+        return [self.folder.path]
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if "is_deleted" not in rows.columns:
             rows = rows.withColumn("is_deleted", F.lit(False))

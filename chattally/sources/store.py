@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from chattally.schemas import DELIVERED_MESSAGE, LOG_POSITION, MEMBER, STOP_WORD
 from chattally.sources.delta import DeltaKeyedTable, is_delta_table
 from chattally.sources.files import Folder
-from chattally.sources.tables import AppendTable, KeyedTable
+from chattally.sources.tables import AppendTable, KeyedTable, PartitionedTable
 
 KEYED_FORMATS = {"parquet": KeyedTable, "delta": DeltaKeyedTable}
 
@@ -22,8 +22,8 @@ class Store:
         self.folder = Folder(spark, str(path))
         self._keyed_table = KEYED_FORMATS[keyed_format]
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> AppendTable:
-        return AppendTable(self.folder / name, schema, partition_by)
+    def table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.folder / name, schema)
 
     def keyed_table(
         self, name: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
@@ -33,9 +33,10 @@ class Store:
         kind = DeltaKeyedTable if is_delta_table(folder) else self._keyed_table
         return kind(folder, schema, keys, combine)
 
-    def archive(self) -> AppendTable:
+    def archive(self, max_file_rows: int | None = None) -> PartitionedTable:
         """Decoded messages by ``month``, with their delivery and, if any, their log position."""
-        return self.table("archive", f"{LOG_POSITION}, {DELIVERED_MESSAGE}, month string", "month")
+        schema = f"{LOG_POSITION}, {DELIVERED_MESSAGE}, month string"
+        return PartitionedTable(self.folder / "archive", schema, "month", max_file_rows)
 
     def members(self) -> KeyedTable:
         """The directory, with one row per member."""

@@ -8,7 +8,7 @@ by its folder. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,8 +20,9 @@ from chattally.operators.merges import add_rows, replace_rows
 from chattally.sources.files import Folder
 from chattally.workspace import UNMARKED, compute
 
-_PREFIX = "write="
+_PREFIX, _HIDDEN = "write=", "_unfinished-"
 _MAX_MERGES = 256
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -81,25 +82,33 @@ class _Table:
     def purge(self) -> list[str]:
         """Delete the replaced contents that this object wrote itself.
 
-        Returns the replaced folders of earlier runs, which are the owner's to remove.
+        Returns the replaced and unfinished folders of earlier runs, which are the owner's to remove.
         """
         current = self._current_writes()
         if current:
             self._remove_own_writes(before=current[0].number)
-        return [(self.folder / w.name).path for w in self._writes() if w not in current]
+        replaced = [write.name for write in self._writes() if write not in current]
+        return [(self.folder / name).path for name in replaced + self.folder.names(_HIDDEN)]
 
-    def _write(self, rows: DataFrame, kind: str, batch: Batch | None) -> bool:
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        batch: Batch | None,
+        finish: Callable[[Folder], None] = lambda hidden: None,
+    ) -> bool:
         if self.holds(batch):
             return False
         attempt = uuid.uuid4().hex
-        hidden = self.folder / f"_{attempt}"
+        hidden = self.folder / f"{_HIDDEN}{attempt}"
         try:
             rows.write.options(**self._options).parquet(hidden.path, partitionBy=self._partition_by)
+            finish(hidden)
+            write = _Write(self.version() + 1, kind, str(batch or attempt))
+            hidden.move_to(self.folder / write.name)
         except Exception:
             hidden.remove()
             raise
-        write = _Write(self.version() + 1, kind, str(batch or attempt))
-        hidden.move_to(self.folder / write.name)
         self._own_writes.add(write)
         return True
 
@@ -118,11 +127,14 @@ class _Table:
             self._own_writes.remove(write)
 
     def _scan(self, writes: Sequence[_Write], **extra_columns: str) -> DataFrame:
+        return self._scan_folders([self.folder / write.name for write in writes], **extra_columns)
+
+    def _scan_folders(self, folders: Sequence[Folder], **extra_columns: str) -> DataFrame:
         spark = self.folder.spark
-        if not writes:
+        if not folders:
             return spark.createDataFrame([], self._schema).limit(0)
         schema = ", ".join([self._ddl, *(f"{c} {kind}" for c, kind in extra_columns.items())])
-        paths = [(self.folder / write.name).path for write in writes]
+        paths = [folder.path for folder in folders]
         rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.select(*self._schema.names, *extra_columns)
 
@@ -134,16 +146,51 @@ class AppendTable(_Table):
         """The rows as they stand now, none if the table is absent."""
         return self._scan(self._current_writes())
 
-    def split_at(self, batch: Batch) -> tuple[DataFrame, DataFrame]:
-        """The rows that were there before a batch, and the rows that it appended."""
-        writes = self._current_writes()
-        position = [write.batch for write in writes].index(str(batch))
-        return self._scan(writes[:position]), self._scan([writes[position]])
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows.to(self._schema), "append", batch)
 
 
+class PartitionedTable(AppendTable):
+    """A table without a key, in which a write can take the place of whole partitions."""
+
+    def read(self) -> DataFrame:
+        return self._scan_folders(self._live_and_replaced()[0])
+
+    def replace(
+        self, values: Collection[str | None], rows: DataFrame, size: int, batch: Batch | None = None
+    ) -> None:
+        """Make ``rows`` all that these partitions hold, provided that ``size`` rows get written."""
+
+        def finish(hidden: Folder) -> None:
+            written = self.folder.spark.read.schema(self._schema).parquet(hidden.path).count()
+            if written != size:
+                raise RuntimeError(f"{written} rows were written instead of {size}")
+            for value in values:
+                (hidden / f"{self._partition_by}={value or _NULL_PARTITION}").create()
+
+        self._write(rows.to(self._schema), "replace", batch, finish)
+
+    def purge(self) -> list[str]:
+        left = super().purge()
+        for write, folder in self._live_and_replaced()[1]:
+            if write in self._own_writes:
+                folder.remove()
+            else:
+                left.append(folder.path)
+        return left
+
+    def _live_and_replaced(self) -> tuple[list[Folder], list[tuple[_Write, Folder]]]:
+        live, replaced, taken = [], [], set()
+        for write in reversed(self._current_writes()):
+            folder, replaces = self.folder / write.name, write.kind == "replace"
+            names = set(folder.names(f"{self._partition_by}=") if taken or replaces else ())
+            live += [folder / name for name in sorted(names - taken)] if taken else [folder]
+            replaced += [(write, folder / name) for name in sorted(names & taken)]
+            if replaces:
+                taken |= names
+        return live, replaced
+
+
 class KeyedTable(_Table):
     """A table with one row per key, null being a key like any other.
 

@@ -1,7 +1,10 @@
 """Merging, repairing and erasing, on made-up messages and members."""
 
+from collections import defaultdict
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +13,28 @@ from chattally.jobs.archive import Archive
 from chattally.jobs.count_tables import CountTables
 from chattally.operators.reconcile import repeat_rows
 from chattally.operators.records import accepted
+from chattally.plans import maintenance
 from chattally.schemas import EXPORT_RECORD, MEMBER
-from chattally.sources.tables import AppendTable
-from tests.support import final_plan, frame, message, messages_of, rows_of, stop_list
+from chattally.sources.files import Folder
+from chattally.sources.tables import Batch
+from tests.support import (
+    assert_matches_sql,
+    at,
+    final_plan,
+    frame,
+    message,
+    messages_of,
+    rows_of,
+    stop_list,
+)
+
+
+def files_of(archive):
+    """For each month, its files with their numbers of rows."""
+    months, files = defaultdict(dict), archive.read().groupBy("month", "_metadata.file_path")
+    for month, file, rows in files.count().collect():
+        months[month][file] = rows
+    return months
 
 
 def test_exports_add_only_the_missing_copies_and_only_once(spark, store):
@@ -80,32 +102,92 @@ def test_compacting_keeps_every_message_and_its_delivery_in_one_file_per_month(s
     assert rows_of(archive.read().groupBy("batch_no").count()) == [(0, 2), (1, 2), (2, 2)]
 
 
-def test_an_interrupted_erasure_can_be_repeated(spark, store, monkeypatch):
-    stop_words, leaving = stop_list(spark), frame(spark, "user_id string", [("2",)])
+def test_compacting_keeps_tidy_months_and_changes_nothing_the_second_time(spark, store):
+    Archive(store).append(messages_of(spark, [message(sent_at=at("2023-05-01"))] * 45))
+    archive = Archive(store, max_file_rows=10)
+    archive.append(messages_of(spark, [message(), message(sent_at=None)]))
+    archive.append(messages_of(spark, [message()]))
+    before, (undated,) = rows_of(archive.read()), files_of(archive)[None]
+
+    (earlier_run,) = archive.compact()
+    files = files_of(archive)
+    assert earlier_run.endswith("month=2023-05") and Path(earlier_run).exists()
+    assert list(files[None]) == [undated] and list(files["2024-01"].values()) == [2]
+    assert max(files["2023-05"].values()) <= 10 and len(files["2023-05"]) <= 1 + 2 * 45 / 10
+    archive.compact()
+    assert files_of(archive) == files and rows_of(archive.read()) == before
+
+
+def test_an_interrupted_or_miscounted_compaction_changes_nothing(spark, store, monkeypatch):
+    archive = Archive(store)
+    for _delivery in range(2):
+        archive.append(messages_of(spark, [message()]))
+    with pytest.raises(RuntimeError, match="1 rows were written instead of 2"):
+        store.archive().replace(["2024-01"], archive.read().limit(1), size=2)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda *_: 1 / 0)
+        archive.compact()
+    assert list(files_of(archive)["2024-01"].values()) == [1, 1]
+    Archive(store).compact()
+    assert list(files_of(archive)["2024-01"].values()) == [2]
+
+
+@pytest.mark.parametrize("limit", [7, 500_000])
+def test_the_compacted_sample_archive_is_whole_and_within_the_limits(spark, awkward_dir, limit):
+    compacted = maintenance.compact_archive(spark, awkward_dir, limit)
+    statement = "SELECT *, strftime(sent_at, '%Y-%m') AS month FROM messages"
+    assert_matches_sql(compacted.drop("file_name"), awkward_dir, statement)
+    months = compacted.groupBy("month", "file_name").count().groupBy("month")
+    for _, sizes in months.agg(F.collect_list("count")).collect():
+        assert max(sizes) <= limit and len(sizes) <= 1 + 2 * sum(sizes) / limit
+
+
+@pytest.mark.parametrize("writes", range(7))
+def test_an_interrupted_erasure_can_be_followed_by_any_other(spark, store, monkeypatch, writes):
+    def leaving(*user_ids):
+        return frame(spark, "user_id string", zip(user_ids))
+
+    stop_words = stop_list(spark)
     messages = messages_of(
         spark,
         [
-            message(user_id="1", message="shared"),
+            message(user_id="1", message="shared", sent_at=at("2023-05-01")),
             message(user_id=None, message="shared"),
             message(user_id="2", message="shared private"),
             message(user_id="2", message="private", sent_at=None),
+            message(user_id="3", message="shared"),
         ],
     )
     archive, counts = Archive(store), CountTables(store).rebuild(messages, stop_words)
     archive.append(messages)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(AppendTable, "overwrite", lambda *_: 1 / 0)
-        archive.erase(leaving, counts, stop_words)
-    archive.erase(leaving, counts, stop_words)
+    untouched, allowed, commit = files_of(archive)["2023-05"], iter(range(writes)), Folder.move_to
+
+    def commit_until_the_crash(*args):
+        if next(allowed, None) is None:
+            raise OSError("crashed")
+        commit(*args)
+
+    with monkeypatch.context() as patch, suppress(OSError):
+        patch.setattr(Folder, "move_to", commit_until_the_crash)
+        archive.erase(leaving("2"), counts, stop_words)
+    meanwhile = messages_of(spark, [message(user_id=user, message="shared") for user in "12"])
+    archive.append(meanwhile)
+    counts.add(meanwhile, stop_words, Batch("stream", 0))
+    archive.erase(leaving("3"), counts, stop_words)
+    assert rows_of(counts.read()) == rows_of(counts.count(archive.read(), stop_words))
+    archive.erase(leaving("2"), counts, stop_words)
 
     assert rows_of(counts.read()) == [
+        ("month", "2023-05", 1),
         ("month", "2024-01", 2),
         ("user", None, 1),
-        ("user", "1", 1),
-        ("word", "shared", 2),
+        ("user", "1", 2),
+        ("word", "shared", 3),
     ]
-    on_disk = spark.read.parquet(str(Path(store.folder.path, "archive")), recursiveFileLookup=True)
-    assert rows_of(on_disk.select("user_id")) == [(None,), ("1",)]
+    assert files_of(archive)["2023-05"] == untouched
+    on_disk = [pq.ParquetFile(file).read() for file in Path(store.folder.path).rglob("*.parquet")]
+    values = {value for table in on_disk for row in table.to_pylist() for value in row.values()}
+    assert "shared" in values and not values & {"2", "3", "private", "shared private"}
 
 
 def test_an_exported_member_wins_whole_and_merging_again_changes_nothing(spark, store):
