@@ -10,7 +10,7 @@ from chattally.jobs.count_tables import CountTables
 from chattally.jobs.publishing import publish_records, quarantine_table
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
-from chattally.streaming.counts import refuse_recount, start_additive_counts
+from chattally.streaming.counts import claim_for_additive_counts, start_additive_counts
 from chattally.streaming.runner import Runner, await_all
 
 
@@ -26,10 +26,11 @@ def run(
 ) -> DataFrame:
     """Publish the export records, count the log until it is drained and return the dashboard.
 
-    A later run with the same locations adds its exports to the same counts.
+    A later run with the same locations adds its exports to the same counts, unless they are the
+    very same files.
     """
     counts = CountTables(store)
-    refuse_recount(counts, runner)
+    claim_for_additive_counts(counts, runner)
     publish_records(records, log, quarantine_table(store), dialect)
     await_all(start_additive_counts(log, counts, runner, stop_words))
     return dashboard.refresh(counts, members, year)

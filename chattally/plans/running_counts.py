@@ -193,14 +193,15 @@ DELIVERED_USER_COUNTS_SQL = """
 def backfill_in_bounded_batches(
     spark: SparkSession, data_dir: str, max_entries: int | None = None
 ) -> DataFrame:
-    """Count months and users of the whole log in batches, by default of 40% of it at most.
+    """Count months and users of the whole log in batches of at most ``max_entries``.
 
-    Small batches limit the memory that a backlog needs and the work that a failure undoes. On a
-    real backlog, set ``max_entries`` to what the cluster handles comfortably.
+    Small batches limit the memory that a backlog needs and the work that a failure undoes. The
+    default is a million entries per core, or 40% of the log if that is less.
     """
     log, store = Dataset(spark, data_dir).log, scratch_store(spark)
     if max_entries is None:
-        max_entries = max(1, math.ceil(0.4 * log.read().count()))
+        ceiling = 1_000_000 * spark.sparkContext.defaultParallelism
+        max_entries = min(ceiling, max(1, math.ceil(0.4 * log.read().count())))
     counts, sizes = CountTables(store, ["month", "user"]), streams.batch_size_table(store)
     streams.backfill(log, counts, sizes, scratch_runner(spark), max_entries)
     return counts.read()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -19,3 +20,8 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
         return reader.option("maxFilesPerTrigger", max_files)
     cores = spark.sparkContext.defaultParallelism
     return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
+def plain_path(uri: Column | str) -> Column:
+    """A file's address in one spelling; Spark writes both ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(uri, "^[^:/]+:/+", "/")

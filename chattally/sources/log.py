@@ -6,11 +6,13 @@ Both kinds take rows with a ``payload`` and, optionally, the ``origin`` it came
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally.schemas import LOG_ENTRY
-from chattally.sources.file_streams import file_stream
+from chattally.sources.file_streams import file_stream, plain_path
 from chattally.sources.files import Folder
 from chattally.sources.tables import AppendTable, Batch
 
@@ -18,43 +20,61 @@ _KAFKA_SCHEME = "kafka://"
 _STORED_ENTRY = f"{LOG_ENTRY}, origin string"
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
-_MAX_FILE_ENTRIES = 1_000_000
 _BATCH_ENTRIES_PER_CORE = 2_000_000
 
 
 class FileLog:
     """A log kept as Parquet files, for deployments without a broker and for stored topic dumps."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, max_file_entries: int = 1_000_000):
         self._folder = folder
+        self._table = AppendTable(folder, _STORED_ENTRY, max_file_rows=max_file_entries)
+
+    def exists(self) -> bool:
+        """Whether anything has been published to the folder."""
+        return self._table.exists()
 
     def publish(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Append the entries all at once. A batch that is already there is not appended again."""
-        table = AppendTable(self._folder, _STORED_ENTRY, max_file_rows=_MAX_FILE_ENTRIES)
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         placed = _with_origin(entries).withColumns(
             {
                 "log_partition": F.spark_partition_id(),
-                "log_offset": row_in_task + table.version() * _ROWS_PER_TASK,
+                "log_offset": row_in_task + self._table.version() * _ROWS_PER_TASK,
                 "appended_at": F.current_timestamp(),
             }
         )
-        table.append(placed, batch)
+        self._table.append(placed, batch)
 
     def read(self) -> DataFrame:
         """All entries so far, with their ``origin``."""
         reader = self._folder.spark.read.schema(_STORED_ENTRY)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
-    def stream(self, max_entries: int | None = None) -> DataFrame:
-        """The log in batches of at most ``max_entries``, but of at least one whole file."""
+    def file_lengths(self) -> dict[str, int]:
+        """The number of entries in each file that has any, by the file's ``plain_path``."""
+        files = self.read().groupBy(F.col("_metadata.file_path").alias("file")).count()
+        return dict(files.select(plain_path("file"), "count").collect())
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The entries of these files, each with the path of its file as the ``origin``."""
+        file = plain_path("_metadata.file_path")
+        return self.read().where(file.isin(list(files))).withColumn("origin", file)
+
+    def stream(self, max_entries: int | None = None, without: Collection[str] = ()) -> DataFrame:
+        """The log in batches of at most ``max_entries``, but of at least one whole file.
+
+        The files named in ``without`` are not opened.
+        """
         max_files = None
         if max_entries is not None:
-            files = self.read().groupBy("_metadata.file_path").count()
-            (longest,) = files.agg(F.max("count")).first()
-            max_files = max(1, max_entries // (longest or 1))
+            lengths = (length for file, length in self.file_lengths().items() if file not in without)
+            max_files = max(1, max_entries // max(lengths, default=1))
         reader = file_stream(self._folder.spark, max_files)
-        return reader.schema(LOG_ENTRY).parquet(self._folder.path)
+        entries = reader.schema(LOG_ENTRY).parquet(self._folder.path)
+        if not without:
+            return entries
+        return entries.where(~plain_path("_metadata.file_path").isin(list(without)))
 
 
 class KafkaLog:

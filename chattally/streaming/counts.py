@@ -6,7 +6,7 @@ These are all-time counts: a message counts however late it comes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
@@ -19,17 +19,17 @@ from chattally.functions.text import digest
 from chattally.jobs.count_tables import CountTables
 from chattally.operators.counts import COUNT_INPUTS, count, user_counts
 from chattally.operators.payloads import decode
-from chattally.schemas import LOG_ENTRY
-from chattally.sources.file_streams import file_stream
-from chattally.sources.log import MessageLog
+from chattally.sources.files import Folder
+from chattally.sources.log import FileLog, MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch, KeyedTable
-from chattally.streaming.runner import Runner, await_all
-from chattally.workspace import cached, compute, materialize, one_row
+from chattally.streaming.runner import BatchHandler, Runner, await_all
+from chattally.workspace import cached, materialize, one_row
 
 logger = logging.getLogger(__name__)
 
 _ADDITIVE = "additive_counts"
+_CLAIM = "_counted_by_"
 
 
 def start_running_counts(
@@ -40,6 +40,7 @@ def start_running_counts(
     The queries run concurrently and restart independently. Each decodes only the field that it
     counts. The stop list is read once, so editing it does not change a running count.
     """
+    claim(counts.tables(), "independent_counts")
     if "word" in counts.names:
         stop_words = materialize(stop_words)
     queries = []
@@ -60,9 +61,9 @@ def start_additive_counts(
     The totals then live only in the tables and not in stream state as well, so a repair or an
     erasure stays in effect.
     """
-    refuse_recount(counts, runner)
+    claim_for_additive_counts(counts, runner)
     add = partial(_add_entries, counts, materialize(stop_words))
-    return runner.start(_ADDITIVE, log.stream().select("payload"), add)
+    return runner.start(_ADDITIVE, _LongFiles(runner).rest_of(log).select("payload"), add)
 
 
 def start_readded_user_counts(
@@ -72,6 +73,7 @@ def start_readded_user_counts(
 
     This overcounts on purpose. It continues user tables that were filled that way.
     """
+    claim([table], "readded_counts")
     return runner.start_aggregation("readded_user_counts", user_counts(messages), table.add)
 
 
@@ -84,6 +86,7 @@ def start_deduplicated_user_counts(
     which would send every copy of a much repeated payload to one task. A digest is new if the
     first and the last batch that saw it are the same.
     """
+    claim([table], "deduplicated_counts")
     seen = (
         decode(log.stream(), ["user_id"])
         .withColumn("batch_time", F.current_timestamp())
@@ -144,49 +147,95 @@ def backfill(
 ) -> None:
     """Count a backlog in batches of at most ``max_entries``, recording the size of each.
 
-    The log is read in place, and ``start_additive_counts`` can go on from a finished backfill. A
-    log file that alone exceeds the limit is first cut into shorter ones, beside the progress.
+    The log is read in place, under the progress of ``start_additive_counts``, which can go on from
+    any point. Only a log file that alone exceeds the limit is cut into shorter ones first. Those
+    are counted before the rest, and until they all are, only a backfill can go on.
     """
     if max_entries < 1:
         raise ValueError("max_entries must be at least 1")
-    refuse_recount(counts, runner)
-    files_per_batch = min(counts.spark.sparkContext.defaultParallelism, max_entries)
-    cut = AppendTable(
-        runner.progress / "cut_files", LOG_ENTRY, max_file_rows=max_entries // files_per_batch
-    )
+    claim(counts.tables(), _ADDITIVE)
 
     def add(entries: DataFrame, batch: Batch) -> None:
-        size = entries.count()
-        if size > max_entries:
-            cut.append(entries, batch)
-            return
-        _add_entries(counts, stop_words, entries, batch)
+        size = _add_entries(counts, stop_words, entries, batch)
         report = one_row(counts.spark, batch_no=batch_sizes.version(), entry_count=size)
         batch_sizes.append(report, batch)
         logger.info("counted a batch of %d entries", size)
 
-    await_all(runner.start(_ADDITIVE, log.stream(max_entries), add))
-    if cut.exists():
-        shorter = file_stream(counts.spark, files_per_batch).schema(LOG_ENTRY)
-        await_all(runner.start("cut_file_counts", shorter.parquet(cut.folder.path), add))
+    long_files = _LongFiles(runner)
+    if isinstance(log, FileLog):
+        long_files.count(log, max_entries, add)
+    await_all(runner.start(_ADDITIVE, long_files.rest_of(log, max_entries), add))
+
+
+def claim(tables: Iterable[KeyedTable], rule: str) -> None:
+    """Note which rule counts into these tables, and fail if another one does already."""
+    folders = [table.folder for table in tables]
+    for folder in folders:
+        for other in set(folder.names(_CLAIM)) - {_CLAIM + rule}:
+            raise ValueError(
+                f"{folder.path} holds the {other.removeprefix(_CLAIM)} of the log; "
+                f"the {rule} would count it twice"
+            )
+    for folder in folders:
+        (folder / (_CLAIM + rule)).create()
+
+
+def claim_for_additive_counts(counts: CountTables, runner: Runner) -> None:
+    """Fail unless adding the rest of the log to these tables gives the full counts."""
+    claim(counts.tables(), _ADDITIVE)
+    if _LongFiles(runner).is_unfinished():
+        raise ValueError(f"a backfill in {runner.progress.path} was stopped; run it again first")
+
+
+class _LongFiles:
+    """The log files that backfills have counted in pieces, and that the main stream passes over."""
 
+    def __init__(self, runner: Runner):
+        self._runner = runner
+        self._counted = AppendTable(runner.progress / "counted_files", "origin string")
 
-def refuse_recount(counts: CountTables, runner: Runner) -> None:
-    """Fail if adding the log to these tables would count what they already hold."""
-    if any(runner.has_started(f"{name}_counts") for name in counts.names):
-        raise ValueError(
-            f"the independent counts in {runner.progress.path} have read this log; "
-            "adding it to their tables would count it twice"
-        )
+    def is_unfinished(self) -> bool:
+        return FileLog(self._pieces_folder()).exists()
+
+    def count(self, log: FileLog, max_entries: int, add: BatchHandler) -> None:
+        if self.is_unfinished():
+            self._count_pieces(max_entries, add)
+        too_long = {file for file, length in log.file_lengths().items() if length > max_entries}
+        if waiting := too_long - self._paths() - self._runner.files_taken(_ADDITIVE):
+            folder = self._pieces_folder()
+            files_per_batch = min(folder.spark.sparkContext.defaultParallelism, max_entries)
+            is_own = not folder.exists()
+            FileLog(folder, max_entries // files_per_batch).publish(log.read_files(waiting))
+            self._count_pieces(max_entries, add)
+            if is_own:
+                folder.remove()
+
+    def rest_of(self, log: MessageLog, max_entries: int | None = None) -> DataFrame:
+        counted = self._paths()
+        return log.stream(max_entries, without=counted) if counted else log.stream(max_entries)
+
+    def _count_pieces(self, max_entries: int, add: BatchHandler) -> None:
+        pieces, name = FileLog(self._pieces_folder()), f"piece_counts_{self._counted.version()}"
+        await_all(self._runner.start(name, pieces.stream(max_entries), add))
+        self._counted.append(pieces.read().select("origin").distinct())
+
+    def _pieces_folder(self) -> Folder:
+        return self._runner.progress / f"pieces_{self._counted.version()}"
+
+    def _paths(self) -> set[str]:
+        rows = self._counted.read().collect() if self._counted.exists() else []
+        return {path for (path,) in rows}
 
 
 def _add_entries(
     counts: CountTables, stop_words: DataFrame | None, entries: DataFrame, batch: Batch
-) -> None:
+) -> int:
+    """Add a batch to the tables, and return its number of entries."""
     with cached(_counted_fields(entries, counts.names)) as messages:
         # The counts run side by side, and would each decode the batch if the cache were not full.
-        compute(messages)
+        size = messages.count()
         counts.add(messages, stop_words, batch)
+    return size
 
 
 def _counted_fields(entries: DataFrame, count_names: Sequence[str]) -> DataFrame:

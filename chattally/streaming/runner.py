@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chattally.sources.file_streams import plain_path
 from chattally.sources.files import Folder
 from chattally.sources.tables import Batch
 from chattally.workspace import is_one_machine, session_settings
@@ -38,9 +39,13 @@ class Runner:
     progress: Folder
     interval: str | None = None
 
-    def has_started(self, name: str) -> bool:
-        """Whether a stream of this name has saved progress."""
-        return (self.progress / name).exists()
+    def files_taken(self, name: str) -> set[str]:
+        """The ``plain_path`` of each file that the stream of this name has put into a batch."""
+        listed = self.progress / name / "sources" / "0"
+        if not listed.names():
+            return set()
+        files = self.progress.spark.read.schema("path string").json(listed.path).dropna()
+        return {path for (path,) in files.select(plain_path("path")).distinct().collect()}
 
     def start(
         self,

@@ -1,15 +1,18 @@
 """Restarts, crashes and failures of the count streams, on made-up log entries."""
 
+from contextlib import suppress
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chattally.jobs.count_tables import CountTables
+from chattally.sources.files import Folder
+from chattally.sources.log import FileLog
 from chattally.streaming import counts as streams
 from chattally.streaming.ingest import DeadLetters
 from chattally.streaming.replay import replay
-from chattally.streaming.runner import await_all
+from chattally.streaming.runner import Runner, await_all
 from tests.support import (
     at,
     entries_of,
@@ -101,15 +104,54 @@ def test_preloading_happens_once_and_the_cutover_belongs_to_the_log(spark, store
     assert rows_of(table.read()) == [("1", 1, 3)]
 
 
-def test_a_backfill_keeps_every_batch_within_the_limit(spark, store, log, runner):
-    log.publish(entries_of(spark, [payload()] * 11).coalesce(1))
+def test_a_backfill_keeps_every_batch_within_the_limit(spark, store, log, runner, monkeypatch):
+    started, start = [], Runner.start
+    monkeypatch.setattr(Runner, "start", lambda *args: started.append(start(*args)) or started[-1])
+    for size in (3, 11, 1):
+        log.publish(entries_of(spark, [payload()] * size).coalesce(1))
     counts, sizes = CountTables(store, ["user"]), streams.batch_size_table(store)
     streams.backfill(log, counts, sizes, runner, max_entries=4)
+    seen_by_spark = [batch.numInputRows for query in started for batch in query.recentProgress]
     forget_last_commit(runner, "additive_counts")
-    forget_last_commit(runner, "cut_file_counts")
     streams.backfill(log, counts, sizes, runner, max_entries=4)
+
     reported = [size for _, size in rows_of(sizes.read())]
-    assert max(reported) <= 4 and sum(reported) == 11
+    assert reported == seen_by_spark and max(reported) <= 4 and sum(reported) == 15
+    assert rows_of(counts["user"].read()) == [("1", 15)]
+    assert runner.progress.names("pieces") == []
+
+
+@pytest.mark.parametrize("writes", range(9))
+def test_counting_after_a_stopped_backfill_is_whole_or_refused(
+    spark, store, log, runner, monkeypatch, writes
+):
+    for size in (6, 2):
+        log.publish(entries_of(spark, [payload()] * size).coalesce(1))
+    counts, sizes = CountTables(store, ["user"]), streams.batch_size_table(store)
+    allowed, commit = iter(range(writes)), Folder.move_to
+
+    def commit_until_the_stop(*args):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        commit(*args)
+
+    with monkeypatch.context() as patch, suppress(OSError, StreamingQueryException):
+        patch.setattr(Folder, "move_to", commit_until_the_stop)
+        streams.backfill(log, counts, sizes, runner, max_entries=4)
+    try:
+        await_all(streams.start_additive_counts(log, counts, runner, stop_list(spark)))
+    except ValueError as refusal:
+        assert "backfill" in str(refusal)
+        streams.backfill(log, counts, sizes, runner, max_entries=4)
+    assert rows_of(counts["user"].read()) == [("1", 8)]
+
+
+def test_a_backfill_does_not_cut_a_long_file_that_was_counted(spark, store, tmp_path, runner):
+    log, counts = FileLog(Folder(spark, str(tmp_path / "the log"))), CountTables(store, ["user"])
+    log.publish(entries_of(spark, [payload()] * 6).coalesce(1))
+    await_all(streams.start_additive_counts(log, counts, runner, stop_list(spark)))
+    log.publish(entries_of(spark, [payload()] * 5).coalesce(1))
+    streams.backfill(log, counts, streams.batch_size_table(store), runner, max_entries=4)
     assert rows_of(counts["user"].read()) == [("1", 11)]
 
 
@@ -134,6 +176,20 @@ def test_a_log_that_the_running_counts_have_read_is_not_added_again(spark, store
         streams.start_additive_counts(log, counts, runner, stop_list(spark))
 
 
+def test_a_table_takes_only_the_rule_that_first_counted_into_it(spark, store, log, runner):
+    counts = CountTables(store, ["user"])
+    log.publish(entries_of(spark, [payload()] * 3))
+    await_all(streams.start_additive_counts(log, counts, runner, stop_list(spark)))
+    for other_rule in (
+        lambda: streams.start_running_counts(log, counts, runner),
+        lambda: streams.start_deduplicated_user_counts(log, runner, counts["user"]),
+        lambda: streams.start_readded_user_counts(log.stream(), runner, counts["user"]),
+    ):
+        with pytest.raises(ValueError, match="count it twice"):
+            other_rule()
+    assert rows_of(counts["user"].read()) == [("1", 3)]
+
+
 def test_every_entry_lands_in_exactly_one_of_the_two_tables(spark, store, log, runner):
     faulty = {
         b"\xff": "unreadable",
