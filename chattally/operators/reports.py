@@ -41,12 +41,17 @@ def monthly_series(month_counts: DataFrame) -> DataFrame:
     return split_year_month(month_counts).select(place.alias("place"), "*")
 
 
-def available_years(month_counts: DataFrame) -> DataFrame:
-    """The years that have messages, in order. The latest is the default."""
-    years = split_year_month(month_counts).select("year").dropna().distinct()
+def year_choices(month_counts: DataFrame) -> DataFrame:
+    """The years that have messages, in order, with their ``count``. The last is the default."""
+    dated = split_year_month(month_counts).dropna()
+    years = dated.groupBy("year").agg(F.sum("count").alias("count"))
     return years.withColumn("is_default", F.lead("year").over(Window.orderBy("year")).isNull())
 
 
+def available_years(month_counts: DataFrame) -> DataFrame:
+    return year_choices(month_counts).drop("count")
+
+
 def months_of_year(month_counts: DataFrame, year: int | None = None) -> DataFrame:
     """The months with messages in one year, by default the latest."""
     chosen = F.max("year").over(Window.partitionBy()) if year is None else F.lit(f"{year:04d}")

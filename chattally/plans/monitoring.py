@@ -7,8 +7,11 @@ jobs read it in place, in batches of bounded size, which saves copying it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chattally.functions.times import DAY, utc_day
 from chattally.plans.common import (
+    DECODED_LOG,
     JOIN_TIMES,
     MENTIONS,
     MESSAGE_WORDS,
@@ -21,10 +24,18 @@ from chattally.sources.dataset import Dataset
 from chattally.streaming.conversations import Conversations
 from chattally.streaming.event_time import LateMessages, WindowedActivity
 from chattally.streaming.moderation import FloodAlerts, MentionAnswers
-from chattally.streaming.replay import replay
-from chattally.streaming.reports import DashboardHistory, NewcomerActivity, SlidingTopWords
+from chattally.streaming.replay import deliveries_of, replay, replay_runner
+from chattally.streaming.reports import (
+    DashboardHistory,
+    NewcomerActivity,
+    SlidingTopWords,
+    YearChoices,
+)
 from chattally.streaming.runner import await_all
 
+# Batches of the archive span years, and would leave a small file in the folder of every day.
+_FOLDER_PERIOD = 64 * DAY
+
 
 def dashboard_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as they stood after every delivery.
@@ -64,6 +75,28 @@ DASHBOARD_HISTORY_SQL = f"""
 """
 
 
+def live_year_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that the running dashboard offers, as the log arrives one year at a time.
+
+    Each refresh lists the years that have dated messages so far, with their counts, and makes the
+    latest the default. It reads only the month table.
+    """
+    entries, job = Dataset(spark, data_dir).log.read(), YearChoices(scratch_store(spark))
+    with deliveries_of(entries, F.year(utc_day("appended_at"))) as deliveries:
+        deliveries.feed(job.start(deliveries.stream(), replay_runner(spark)))
+    return job.read()
+
+
+YEAR_CHOICES_SQL = f"""
+    SELECT delivery_year, year, count(*) AS count,
+           year = max(year) OVER (PARTITION BY delivery_year) AS is_default
+    FROM (SELECT DISTINCT strftime(appended_at, '%Y') AS delivery_year FROM message_log)
+    JOIN (SELECT appended_at, strftime(sent_at, '%Y') AS year FROM {DECODED_LOG})
+        ON strftime(appended_at, '%Y') <= delivery_year
+    WHERE year IS NOT NULL GROUP BY delivery_year, year
+"""
+
+
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts that include late messages, and how many came over ten minutes late.
 
@@ -158,7 +191,7 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distinct_texts`` tells one text sent over and over from fast typing. An alert is raised or
     raised higher whenever more of its minute arrives, however late.
     """
-    job = FloodAlerts(scratch_store(spark))
+    job = FloodAlerts(scratch_store(spark), folder_period=_FOLDER_PERIOD)
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
 
@@ -177,7 +210,7 @@ def stream_channel_conversations(spark: SparkSession, data_dir: str) -> DataFram
     One row per conversation with its span, messages and participants, open ones included. A late
     message that bridges a silence joins two rows into one.
     """
-    job = Conversations(scratch_store(spark))
+    job = Conversations(scratch_store(spark), folder_period=_FOLDER_PERIOD)
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
 
@@ -202,7 +235,7 @@ def stream_mention_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     Any later message of theirs is an answer. Rows with a null ``answered_at`` are the questions
     that nobody took up.
     """
-    job = MentionAnswers(scratch_store(spark))
+    job = MentionAnswers(scratch_store(spark), folder_period=_FOLDER_PERIOD)
     await_all(job.start(Dataset(spark, data_dir).message_stream, scratch_runner(spark)))
     return job.read()
 

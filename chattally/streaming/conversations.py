@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattally.functions.text import filled
-from chattally.functions.times import MINUTE, micros, micros_between, shifted, slot_number
+from chattally.functions.times import DAY, MINUTE, micros, micros_between, shifted, slot_number
 from chattally.operators.joins import skew_join
+from chattally.sources.day_folders import DayFolders
 from chattally.sources.files import Folder
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
-from chattally.workspace import materialize_and_measure, temporary_folder
+from chattally.workspace import materialize, materialize_and_measure, temporary_folder
 
 _CHANNEL = ["server_id", "channel"]
 _KEY = [*_CHANNEL, "started_at"]
@@ -27,19 +28,24 @@ _MERGED_KEY = [*_CHANNEL, "merged_start"]
 
 
 class Conversations:
-    """A table of conversations, and beside it who has taken part in each.
+    """A table of conversations, and beside it the history that a batch needs to change it.
 
     A conversation is identified by its channel and start. Conversations only ever grow, so a
-    start that has been absorbed never identifies one again.
+    start that has been absorbed never identifies one again. Each state of a conversation is filed
+    under the days of its newest messages and of its end, and its participants under its first day.
     """
 
     COLUMNS = (*_CHANNEL, "user_id", "sent_at")
 
-    def __init__(self, store: Store, max_gap: timedelta = 30 * MINUTE):
+    def __init__(
+        self, store: Store, max_gap: timedelta = 30 * MINUTE, folder_period: timedelta = DAY
+    ):
         key = "server_id string, channel string, started_at timestamp"
-        totals = "ended_at timestamp, message_count bigint, user_count bigint"
-        self._conversations = store.keyed_table("conversations", f"{key}, {totals}", _KEY)
-        self._participants = store.table("participants", f"{key}, user_id string")
+        state = f"{key}, ended_at timestamp, message_count bigint, user_count bigint"
+        participant = f"{key}, user_id string"
+        self._conversations = store.keyed_table("conversations", state, _KEY)
+        self._states = DayFolders(store.folder / "conversation_states", state, folder_period)
+        self._participants = DayFolders(store.folder / "participants", participant, folder_period)
         self._spark = store.spark
         self._max_gap = max_gap
 
@@ -47,20 +53,19 @@ class Conversations:
         return runner.start("conversations", messages.select(*self.COLUMNS), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        """Merge one batch. Participants are written first, so it can be repeated after a crash.
-
-        Both tables are filtered by the earliest time that matters, so their older files are
-        skipped unless the batch holds a message that old.
-        """
+        """Merge one batch. It is compared only with earlier batches, so it can be repeated."""
+        day_of = self._states.day_of
         with temporary_folder(self._spark) as folder:
-            turns, first_turn = _materialize_from(self._turns(messages), folder)
-            reach = shifted(first_turn, -self._max_gap)
-            recent = self._conversations.read().where(F.col("ended_at") >= reach)
-            pieces, first_piece = _materialize_from(self._pieces(turns, recent), folder)
-            filed = self._participants.read().where(F.col("started_at") >= first_piece)
-            self._participants.append(_unfiled_participants(turns, pieces, filed), batch)
-            _, newly_filed = self._participants.split_at(batch)
-            self._conversations.upsert(_changes(pieces, newly_filed), batch)
+            turns, days = self._materialize_with_days(self._turns(messages), folder)
+            pieces, first_days = self._all_pieces(turns, set().union(*days.values()), batch, folder)
+            filed = self._participants.read_before(batch, first_days)
+            joined = materialize(_unfiled_participants(turns, pieces, filed), folder)
+            changes = materialize(_changes(pieces, joined, day_of("started_at")), folder)
+            state_days = F.explode(F.array_union("new_days", F.array(day_of("ended_at"))))
+            states = changes.where(~F.col("is_deleted")).withColumn("day", state_days)
+            self._participants.add(joined.withColumn("day", day_of("started_at")), batch)
+            self._states.add(states, batch)
+            self._conversations.upsert(changes, batch)
 
     def read(self) -> DataFrame:
         return self._conversations.read()
@@ -77,40 +82,58 @@ class Conversations:
             )
         )
 
-    def _pieces(self, turns: DataFrame, stored: DataFrame) -> DataFrame:
+    def _materialize_with_days(self, spans: DataFrame, folder: Folder) -> tuple[DataFrame, dict]:
+        """Materialize spans of time, and give the days at and just beyond their two ends."""
+        instants = {
+            "before": shifted("started_at", -self._max_gap),
+            "first": "started_at",
+            "last": "ended_at",
+            "after": shifted("ended_at", self._max_gap),
+        }
+        days = {name: F.collect_set(self._states.day_of(at)) for name, at in instants.items()}
+        return materialize_and_measure(spans, folder, **days)
+
+    def _all_pieces(
+        self, turns: DataFrame, days: set[int], batch: Batch, folder: Folder
+    ) -> tuple[DataFrame, list[int]]:
+        """The pieces of the changed conversations, and the days on which they start.
+
+        A late message may meet an old state of its conversation. The newer ones are then found by
+        following it forwards, for as many days as it lasts.
+        """
+        while True:
+            pieces = self._pieces(turns, self._states.read_before(batch, days))
+            pieces, reached = self._materialize_with_days(pieces, folder)
+            if days.issuperset(reached["last"] + reached["after"]):
+                return pieces, reached["first"]
+            days = days.union(reached["last"], reached["after"])
+
+    def _pieces(self, turns: DataFrame, states: DataFrame) -> DataFrame:
         """The batch's slots and the stored conversations they touch, each with its new start.
 
-        A channel has at most two pieces per slot of the calendar, however busy it is.
+        A channel has a few pieces per slot of the calendar and batch, however busy it is. A state
+        that lies within another one is an older state of the same conversation.
         """
-        gap = micros(self._max_gap)
         slots = turns.groupBy(*_CHANNEL, "slot").agg(
             F.min("started_at").alias("started_at"), *_end_and_size()
         )
-        earliest = turns.groupBy(*_CHANNEL).agg(F.min("started_at").alias("earliest"))
-        within_reach = (
-            skew_join(stored, earliest, _CHANNEL)
-            .where(micros_between("ended_at", "earliest") <= gap)
-            .drop("earliest")
-        )
-        in_order = Window.partitionBy(*_CHANNEL).orderBy("started_at", "slot")
-        ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = micros_between(ended_before, "started_at") <= gap
+        nearby = skew_join(states, turns.select(*_CHANNEL).distinct(), _CHANNEL, "left_semi")
+        in_order = Window.partitionBy(*_CHANNEL).orderBy("started_at", F.desc("message_count"))
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        silence = micros_between(F.max("ended_at").over(before), "started_at")
+        opened_at = F.when(silence <= micros(self._max_gap), None).otherwise(F.col("started_at"))
+        stored_end = F.when(F.col("slot").isNull(), F.col("ended_at"))
+        is_outdated = (stored_end <= F.max(stored_end).over(before)).eqNullSafe(True)
         return (
-            slots.unionByName(within_reach, allowMissingColumns=True)
-            .withColumn("opened_at", F.when(continues, None).otherwise(F.col("started_at")))
+            slots.unionByName(nearby, allowMissingColumns=True)
+            .withColumns({"opened_at": opened_at, "is_outdated": is_outdated})
             .withColumn("merged_start", F.max("opened_at").over(in_order))
             .withColumn("new_slots", F.count("slot").over(Window.partitionBy(*_MERGED_KEY)))
-            .where(F.col("new_slots") > 0)
-            .drop("opened_at", "new_slots")
+            .where((F.col("new_slots") > 0) & ~F.col("is_outdated"))
+            .drop("opened_at", "is_outdated", "new_slots")
         )
 
 
-def _materialize_from(spans: DataFrame, folder: Folder) -> tuple[DataFrame, Column]:
-    """Materialize spans of time, and give the earliest start among them as a constant."""
-    spans, first = materialize_and_measure(spans, folder, start=F.min(F.unix_micros("started_at")))
-    return spans, F.timestamp_micros(F.lit(first["start"]).cast("bigint"))
-
-
 def _unfiled_participants(turns: DataFrame, pieces: DataFrame, filed: DataFrame) -> DataFrame:
     """Everyone in a changed conversation who is not yet filed under its new start."""
     arrived = turns.where(filled("user_id")).join(pieces, [*_CHANNEL, "slot"])
@@ -126,16 +149,20 @@ def _unfiled_participants(turns: DataFrame, pieces: DataFrame, filed: DataFrame)
     )
 
 
-def _changes(pieces: DataFrame, newly_filed: DataFrame) -> DataFrame:
-    """The merged conversations. A stored start that is left without messages is deleted."""
-    moved = pieces.select(
-        *_CHANNEL, F.col("merged_start").alias("started_at"), "ended_at", "message_count"
+def _changes(pieces: DataFrame, newly_filed: DataFrame, day: Column) -> DataFrame:
+    """The merged conversations with their ``new_days``. A start that was absorbed is deleted."""
+    moved = pieces.withColumn("new_day", F.when(F.col("slot").isNotNull(), day)).select(
+        *_CHANNEL, F.col("merged_start").alias("started_at"), "ended_at", "message_count", "new_day"
     )
     users = _stored(pieces).select(*_KEY, "user_count").union(newly_filed.select(*_KEY, F.lit(1)))
     return (
         moved.unionByName(users, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(*_end_and_size(), F.zeroifnull(F.sum("user_count")).alias("user_count"))
+        .agg(
+            *_end_and_size(),
+            F.zeroifnull(F.sum("user_count")).alias("user_count"),
+            F.collect_set("new_day").alias("new_days"),
+        )
         .withColumn("is_deleted", F.col("message_count").isNull())
     )
 

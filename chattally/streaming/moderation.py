@@ -1,7 +1,7 @@
 """Flood alerts and unanswered mentions, exact for messages of any lateness.
 
 With no limit on lateness, stream state would grow with every message. These jobs keep a narrow
-trace of each message in a table instead, and recompute only the part that a batch touches.
+trace in folders by day instead, and read and recompute only the part that a batch touches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from chattally.functions.text import digest, filled
 from chattally.functions.times import DAY, MINUTE, micros, micros_between, slot_number
 from chattally.operators.joins import skew_join
 from chattally.operators.series import SLICE, slice_of, slices_within, with_previous
+from chattally.sources.day_folders import DayFolders
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
 from chattally.streaming.runner import Runner
@@ -27,23 +28,18 @@ from chattally.workspace import materialize, temporary_folder
 class _Trace:
     """Stored rows in cells that can be judged on their own: one per key and ``slot`` of time."""
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], slot: timedelta):
-        self._table = store.table(name, f"day int, slot bigint, {schema}")
-        self._slots_per_day = DAY / slot
+    def __init__(self, history: DayFolders, keys: Sequence[str], slot: timedelta):
+        self._history, self._slot = history, slot
         self.cell = [*keys, "slot"]
 
     def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Store a batch's rows, and return them together with all earlier rows of their cells.
-
-        Files are sorted by day, so Parquet statistics skip the days that the batch leaves alone.
-        """
-        dated = rows.withColumn("day", F.floor(F.col("slot") / self._slots_per_day))
-        self._table.append(dated.sortWithinPartitions("day"), batch)
-        earlier, added = self._table.split_at(batch)
-        days = [str(row.day) for row in added.select("day").distinct().collect()]
-        nearby = earlier.where(f"day IN ({', '.join(days) or 'NULL'})")
-        touched = added.select(*self.cell).distinct()
-        return added.unionByName(skew_join(nearby, touched, self.cell, "left_semi"))
+        """Store a batch's rows, and return them together with all earlier rows of their cells."""
+        day = self._history.day_of(F.timestamp_micros(F.col("slot") * micros(self._slot)))
+        stored = self._history.read(self._history.add(rows.withColumn("day", day), batch))
+        is_added = F.col("batch") == str(batch)
+        touched = stored.where(is_added).select(*self.cell).distinct()
+        earlier = skew_join(stored.where(~is_added), touched, self.cell, "left_semi")
+        return stored.where(is_added).unionByName(earlier).drop("batch")
 
 
 class FloodAlerts:
@@ -51,10 +47,12 @@ class FloodAlerts:
 
     COLUMNS = ("server_id", "user_id", "sent_at", "message")
 
-    def __init__(self, store: Store, threshold: int = 10):
+    def __init__(self, store: Store, threshold: int = 10, folder_period: timedelta = DAY):
         author, keys = "server_id string, user_id string", ["server_id", "user_id"]
         alert = f"{author}, minute_start timestamp, message_count bigint, distinct_texts bigint"
-        self._texts = _Trace(store, "minute_texts", f"{author}, text binary", keys, MINUTE)
+        counted_text = f"{author}, slot bigint, text binary, count bigint"
+        history = DayFolders(store.folder / "minute_texts", counted_text, folder_period)
+        self._texts = _Trace(history, keys, MINUTE)
         self._alerts = store.keyed_table("flood_alerts", alert, [*keys, "minute_start"])
         self._threshold = threshold
 
@@ -67,17 +65,19 @@ class FloodAlerts:
         arrived = (
             messages.where(filled("server_id", "user_id") & F.col("sent_at").isNotNull())
             .withColumn("slot", slot_number("sent_at", MINUTE))
-            .select(*cell, digest("message").alias("text"))
+            .groupBy(*cell, digest("message").alias("text"))
+            .count()
         )
         texts = self._texts.add(arrived, batch)
-        floods = texts.groupBy(*cell).count().where(F.col("count") >= self._threshold)
+        sizes = texts.groupBy(*cell).agg(F.sum("count").alias("size"))
+        floods = sizes.where(F.col("size") >= self._threshold)
         minute_start = F.timestamp_micros(F.col("slot") * micros(MINUTE)).alias("minute_start")
         with temporary_folder(messages.sparkSession) as folder:
             alerts = (
                 texts.join(materialize(floods, folder), cell, "left_semi")
                 .groupBy("server_id", "user_id", minute_start)
                 .agg(
-                    F.count("*").alias("message_count"),
+                    F.sum("count").alias("message_count"),
                     F.count_distinct("text").alias("distinct_texts"),
                 )
             )
@@ -96,13 +96,16 @@ class MentionAnswers:
 
     COLUMNS = ("server_id", "channel", "user_id", "sent_at", "message")
 
-    def __init__(self, store: Store, patience: timedelta = 10 * MINUTE):
+    def __init__(
+        self, store: Store, patience: timedelta = 10 * MINUTE, folder_period: timedelta = DAY
+    ):
         timeline = ["server_id", "channel", "mentioned_id"]
         event = (
             "server_id string, channel string, user_id string, mentioned_id string, "
             "sent_at timestamp"
         )
-        self._timelines = _Trace(store, "mention_timelines", event, timeline, SLICE)
+        history = DayFolders(store.folder / "timelines", f"{event}, slot bigint", folder_period)
+        self._timelines = _Trace(history, timeline, SLICE)
         self._answers = store.keyed_table(
             "mention_answers", f"{event}, answered_at timestamp", [*timeline, "user_id", "sent_at"]
         )
@@ -121,6 +124,7 @@ class MentionAnswers:
             .withColumn("mentioned_id", F.explode(F.array_append(mentioned, F.col("user_id"))))
             .withColumn("slot", F.explode(slots.otherwise(F.array(slice_of("sent_at")))))
             .select(*self._timelines.cell, "user_id", "sent_at")
+            .distinct()
         )
         # At equal times the mention is read first, because an answer must be strictly later.
         backwards = [F.desc("sent_at"), is_own]

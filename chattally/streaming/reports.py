@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattally.functions.times import DAY, micros, micros_between, utc_month
+from chattally.functions.times import DAY, micros, micros_between, utc_month, year_part
 from chattally.jobs.count_tables import CountTables
 from chattally.operators import reports, vocabulary
 from chattally.operators.counts import COUNT_INPUTS
 from chattally.operators.members import join_times
+from chattally.operators.payloads import decode
 from chattally.sources.store import Store
 from chattally.sources.tables import Batch
+from chattally.streaming.counts import claim
 from chattally.streaming.runner import Runner
 from chattally.workspace import cached, materialize
 
@@ -49,6 +51,35 @@ class DashboardHistory:
         return self._history.read()
 
 
+class YearChoices:
+    """The years that the dashboard offered after each delivery of the log.
+
+    Each refresh takes them from the live month table, and is filed under the year in which the
+    delivery's last entry was appended.
+    """
+
+    def __init__(self, store: Store):
+        schema = "delivery_year string, year string, count bigint, is_default boolean"
+        self._history = store.table("year_choices", schema)
+        self._counts = CountTables(store, ["month"])
+
+    def start(self, entries: DataFrame, runner: Runner) -> StreamingQuery:
+        claim(self._counts.tables(), "year_choices")
+        dated = decode(entries, ["sent_at"]).select("appended_at", "sent_at")
+        return runner.start("year_choices", dated, self.add)
+
+    def add(self, messages: DataFrame, batch: Batch) -> None:
+        with cached(messages):
+            (year,) = messages.agg(year_part(utc_month(F.max("appended_at")))).first()
+            self._counts.add(messages, None, batch)
+        if year is not None:
+            choices = reports.year_choices(self._counts["month"].read())
+            self._history.append(choices.withColumn("delivery_year", F.lit(year)), batch)
+
+    def read(self) -> DataFrame:
+        return self._history.read()
+
+
 class SlidingTopWords:
     """The most used words of the last few days, for every day.
 
@@ -83,6 +114,7 @@ class NewcomerActivity:
         return runner.start("newcomer_activity", messages.select("sent_at", "user_id"), self.add)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
+        """Join times are whole seconds, so even a bot is looked up only once per second."""
         standing = (
             F.when(F.col("joined_at").isNull(), "unknown")
             .when(micros_between("joined_at", "sent_at") < micros(self._settling_in), "newcomer")
@@ -90,9 +122,11 @@ class NewcomerActivity:
         )
         increments = (
             messages.where(F.col("sent_at").isNotNull())
+            .groupBy("user_id", F.timestamp_seconds(F.unix_seconds("sent_at")).alias("sent_at"))
+            .count()
             .join(self._join_times, "user_id", "left")
             .groupBy(utc_month("sent_at").alias("month"), standing.alias("standing"))
-            .count()
+            .agg(F.sum("count").alias("count"))
         )
         self._table.add(increments, batch)
 

@@ -1,16 +1,23 @@
 """What a later batch does to the result of an earlier one, on made-up messages."""
 
+import random
 from datetime import timedelta
 
 import pytest
 
 from chattally.schemas import MEMBER
+from chattally.sources.day_folders import DayFolders
 from chattally.sources.tables import Batch, KeyedTable
 from chattally.streaming.conversations import Conversations
 from chattally.streaming.event_time import LateMessages, WindowedActivity
 from chattally.streaming.moderation import FloodAlerts, MentionAnswers
 from chattally.streaming.replay import replay
-from chattally.streaming.reports import NewcomerActivity, SlidingTopWords
+from chattally.streaming.reports import (
+    DashboardHistory,
+    NewcomerActivity,
+    SlidingTopWords,
+    YearChoices,
+)
 from tests.support import at, frame, message, messages_of, rows_of, stop_list
 
 MIDNIGHT = at("2024-02-01")
@@ -77,6 +84,71 @@ def test_a_flood_is_recognized_across_batches(spark, store):
     assert rows_of(found) == [("900", "1", MIDNIGHT, 5, 2)]
 
 
+@pytest.mark.parametrize("kind", [Conversations, FloodAlerts, MentionAnswers])
+def test_a_batch_opens_no_more_files_as_the_history_grows(spark, store, monkeypatch, kind):
+    job, opened, read = kind(store), [], DayFolders.read
+
+    def watched_read(*args):
+        rows = read(*args)
+        opened[-1].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DayFolders, "read", watched_read)
+    for number, days in enumerate([*zip(range(30)), (30, 3)]):
+        opened.append(set())
+        rows = [message(sent_at=minute(day * 1440 + 720), message="<@2>") for day in days]
+        job.add(messages_of(spark, rows), Batch("stream", number))
+    assert max(map(len, opened[:30])) <= 1 and 1 <= len(opened[30]) <= 3
+
+
+def test_conversations_over_many_folders_are_right_in_any_order_of_arrival(spark, store):
+    draw, times = random.Random(5), [0]
+    while len(times) < 120:
+        times.append(times[-1] + draw.choice([0, 5, 10, 20, 25, 30] * 3 + [31]))
+    rows = [message(sent_at=minute(time), user_id=str(draw.randrange(9))) for time in times]
+    groups = []
+    for row in rows:
+        if not groups or row["sent_at"] - groups[-1][-1]["sent_at"] > timedelta(minutes=30):
+            groups.append([])
+        groups[-1].append(row)
+    draw.shuffle(rows)
+    batches = [rows[:60], rows[60:100], rows[100:112], *([row] for row in rows[112:])]
+    found = deliver(spark, Conversations(store, folder_period=timedelta(hours=1)), *batches)
+    assert rows_of(found.drop("server_id", "channel")) == [
+        (own[0]["sent_at"], own[-1]["sent_at"], len(own), len({row["user_id"] for row in own}))
+        for own in groups
+    ]
+
+
+def test_each_refresh_shows_the_counts_up_to_its_delivery(spark, store):
+    first = [message(sent_at=at("2023-12-31"), message="b")]
+    second = [message(batch_no=4, user_id=None, message="a")]
+    found = deliver(spark, DashboardHistory(store, stop_list(spark)), first, second)
+    assert found.count() == 6 + 2 * 12
+    assert rows_of(found.where("count > 0")) == [
+        (0, "top_users", 1, "1", 1),
+        (0, "top_words", 1, "b", 1),
+        (0, "year_activity", 12, "2023-12", 1),
+        (4, "top_users", 1, "1", 1),
+        (4, "top_users", 2, None, 1),
+        (4, "top_words", 1, "a", 1),
+        (4, "top_words", 2, "b", 1),
+        (4, "year_activity", 1, "2024-01", 1),
+    ]
+
+
+def test_a_year_is_offered_from_its_first_dated_message_on(spark, store):
+    job, deliveries = YearChoices(store), {2022: [None], 2023: [2023], 2024: [2021, 2023, None]}
+    for number, (delivery, years) in enumerate(deliveries.items()):
+        rows = [(at(f"{delivery}-01-01"), year and at(f"{year}-01-01")) for year in years]
+        job.add(frame(spark, "appended_at timestamp, sent_at timestamp", rows), Batch("s", number))
+    assert rows_of(job.read()) == [
+        ("2023", "2023", 1, True),
+        ("2024", "2021", 1, False),
+        ("2024", "2023", 2, True),
+    ]
+
+
 def test_late_means_more_than_the_allowance_behind_earlier_batches(spark, store):
     first = [message(sent_at=minute(10)), message(sent_at=minute(-600))]
     second = [message(sent_at=t) for t in (minute(0), minute(0, micros=-1), minute(600), None)]

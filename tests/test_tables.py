@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chattally.sources.day_folders import DayFolders
 from chattally.sources.delta import merge_statement
 from chattally.sources.tables import Batch, KeyedTable
 from tests.support import frame, rows_of, sort
@@ -110,8 +111,15 @@ def test_an_append_table_takes_each_batch_once(spark, store):
     for number in (0, 1, 1):
         table.append(counts(spark, {"a": number}), Batch("stream", number))
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
-    before, added = table.split_at(Batch("stream", 1))
-    assert (rows_of(before), rows_of(added)) == ([("a", 0)], [("a", 1)])
+
+
+def test_day_folders_take_each_batch_once_and_show_what_it_found(spark, store):
+    history = DayFolders(store.folder / "rows", COUNTS)
+    for number in (0, 1, 1):
+        rows = counts(spark, {"a": number}).selectExpr("*", "explode(array(-3, 7)) AS day")
+        assert history.add(rows, Batch("stream", number)) == [-3, 7]
+    assert rows_of(history.read([7, 8])) == [("a", 0, "stream-0"), ("a", 1, "stream-1")]
+    assert rows_of(history.read_before(Batch("stream", 1), [-3])) == [("a", 0)]
 
 
 def test_the_delta_merge_is_valid_up_to_the_missing_table_format(spark, tmp_path):
