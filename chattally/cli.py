@@ -23,6 +23,8 @@ _ARGUMENTS = {
     "--charset": {"default": "UTF-8", "help": "charset of the exports"},
     "--escape": {"default": '"', "help": "character that escapes a quote in the exports"},
     "--crlf": {"action": "store_true", "help": "only CR LF ends a record; a lone LF is text"},
+    "--mixed-escapes": {"action": "store_true", "help": "take doubled quotes besides --escape"},
+    "--again": {"action": "store_true", "help": "publish even if these very files were published"},
     "--log": {"required": True, "help": "message log: a folder, or kafka://host:port/topic"},
     "--tables": {"required": True, "help": "folder of the stored tables"},
     "--table-format": {"choices": sorted(KEYED_FORMATS), "default": "parquet"},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from chattally.jobs.count_tables import CountTables
 from chattally.jobs.dashboard import refresh, register_views
 from chattally.jobs.directory import merge_members
 from chattally.jobs.publishing import publish_records, quarantine_table
-from chattally.operators import records
+from chattally.operators import records, reports
 from chattally.operators.members import departed_ids
 from chattally.operators.payloads import decode, encode_messages
 from chattally.operators.reconcile import export_delivery
@@ -27,6 +28,7 @@ from chattally.sources.files import Folder
 from chattally.sources.log import MessageLog, open_log
 from chattally.sources.lookups import read_member_files, read_stop_words
 from chattally.sources.store import Store
+from chattally.sources.tables import Batch
 from chattally.streaming import counts as count_streams
 from chattally.streaming.conversations import Conversations
 from chattally.streaming.event_time import LateMessages, WindowedActivity
@@ -52,11 +54,12 @@ class Call:
 
     @cached_property
     def dialect(self) -> CsvDialect:
-        return CsvDialect(self.args.charset, self.args.escape, "\r\n" if self.args.crlf else "\n")
+        line_end = "\r\n" if self.args.crlf else "\n"
+        return CsvDialect(self.args.charset, self.args.escape, line_end, self.args.mixed_escapes)
 
     @cached_property
     def export_records(self) -> DataFrame:
-        return materialize(read_export_files(self.spark, self.args.exports, self.dialect))
+        return read_export_files(self.spark, self.args.exports, self.dialect)
 
     @cached_property
     def stop_words(self) -> DataFrame:
@@ -123,7 +126,7 @@ MONITORS = {
     "windows": lambda call: WindowedActivity(call.store),
 }
 
-_DIALECT = ("--charset", "--escape", "--crlf")
+_DIALECT = ("--charset", "--escape", "--crlf", "--mixed-escapes")
 _EXPORTS = ("--exports", *_DIALECT)
 _TABLES = ("--tables", "--table-format")
 _STREAM = ("--log", *_TABLES, "--progress")
@@ -146,11 +149,12 @@ def run(call: Call) -> None:
     call.report(application.run(*inputs, *locations, call.dialect, call.args.year))
 
 
-@_command(*_EXPORTS, "--log", *_TABLES)
+@_command(*_EXPORTS, "--log", *_TABLES, "--again")
 def publish(call: Call) -> None:
     """Publish CSV exports to the log and quarantine their faulty records."""
     quarantine = quarantine_table(call.store)
-    print(publish_records(call.export_records, call.log, quarantine, call.dialect))
+    batch = Batch(uuid.uuid4().hex, 0) if call.args.again else None
+    print(publish_records(call.export_records, call.log, quarantine, call.dialect, batch))
 
 
 @_command(*_EXPORTS, *_LIVE_STREAM)
@@ -170,7 +174,7 @@ def recover(call: Call) -> None:
 @_command(*_EXPORTS, "--log", "--out")
 def audit(call: Call) -> None:
     """Check how much of each export file has reached the log."""
-    exported = records.accepted(call.export_records, call.dialect)
+    exported = materialize(records.accepted(call.export_records, call.dialect))
     call.report(export_delivery(exported, call.log.read()))
 
 
@@ -195,7 +199,7 @@ def count_users(call: Call) -> None:
         await_all(count_streams.start_readded_user_counts(messages, call.runner, table))
 
 
-@_command(*_LIVE_STREAM, "--cutover")
+@_command(*_LIVE_STREAM, "--cutover", "--out")
 def hand_over(call: Call) -> None:
     """Count users in the archive up to a moment, and in the log from then on."""
     table = count_streams.handover_table(call.store)
@@ -204,7 +208,7 @@ def hand_over(call: Call) -> None:
     call.report(table.read())
 
 
-@_command(*_STREAM, "--stop-words", "--max-entries")
+@_command(*_STREAM, "--stop-words", "--max-entries", "--out")
 def backfill(call: Call) -> None:
     """Count a backlog of the log in batches of limited size, then stop."""
     sizes, limit = count_streams.batch_size_table(call.store), call.args.max_entries
@@ -214,9 +218,10 @@ def backfill(call: Call) -> None:
 
 @_command(*_TABLES, "--members", "--year", "--every")
 def dashboard(call: Call) -> None:
-    """Show the top words, the top users and one year's months."""
+    """Show the top words, the top users, one year's months and the years to choose from."""
     while True:
         call.report(refresh(call.existing_counts, call.members, call.args.year))
+        call.report(reports.year_choices(call.existing_counts["month"].read()))
         if call.args.every is None:
             return
         time.sleep(call.args.every)
@@ -249,7 +254,7 @@ def republish(call: Call) -> None:
 
 @_command(*_TABLES)
 def compact(call: Call) -> None:
-    """Rewrite the archive as few, large files, and list the folders that it no longer needs."""
+    """Merge the small files of the archive's months, and list the folders that it no longer needs."""
     print(*call.existing_archive.compact(), sep="\n")
 
 

@@ -48,6 +48,7 @@ def test_one_run_goes_from_exports_to_the_dashboard(chattally):
     ]
     earlier_year = chattally("dashboard", "--year=2023", using="tables members")
     assert ["year_activity", "5", "2023-05", "1"] in earlier_year
+    assert earlier_year[-2:] == [["2023", "1", "false"], ["2024", "2", "true"]]
     total = chattally("sql", "SELECT sum(count) FROM user_counts", using="tables members")
     assert total == [["3"]]
 
@@ -55,7 +56,7 @@ def test_one_run_goes_from_exports_to_the_dashboard(chattally):
 @pytest.mark.parametrize("options", [[], ["--independent"]], ids=["together", "independent"])
 def test_counting_again_takes_only_the_new_entries(chattally, store, options):
     for _twice in range(2):
-        chattally("publish", using="exports log tables")
+        chattally("publish", "--again", using="exports log tables")
         chattally("count", *options, using="log tables progress stop-words")
     assert rows_of(CountTables(store)["user"].read()) == [("1", 4), ("2", 2)]
 

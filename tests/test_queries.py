@@ -30,7 +30,6 @@ STATEMENTS = {
     ingest.record_verdicts: ingest.RECORD_VERDICTS_SQL,
     ingest.quarantine_export_records: ingest.QUARANTINED_RECORDS_SQL,
     ingest.recover_export_records: ingest.RECOVERED_RECORDS_SQL,
-    ingest.resume_export_publishing: ingest.PUBLISHED_PER_FILE_SQL,
     ingest.audit_export_delivery: ingest.EXPORT_DELIVERY_SQL,
     ingest.stream_log_to_archive: ingest.LOG_COVERAGE_SQL,
     ingest.stream_dead_letters: ingest.DEAD_LETTERS_SQL,
@@ -109,6 +108,7 @@ STATEMENTS = {
     content.mention_influence: content.MENTION_INFLUENCE_SQL,
     content.mention_components: content.MENTION_COMPONENTS_SQL,
     monitoring.dashboard_after_each_batch: monitoring.DASHBOARD_HISTORY_SQL,
+    monitoring.live_year_choices: monitoring.YEAR_CHOICES_SQL,
     monitoring.stream_late_messages: monitoring.LATE_MESSAGES_SQL,
     monitoring.stream_windowed_activity: monitoring.WINDOWED_ACTIVITY_SQL,
     monitoring.stream_sliding_top_words: monitoring.SLIDING_TOP_WORDS_SQL,
@@ -127,11 +127,13 @@ WITHOUT_STATEMENT = [
     estimates.approx_message_length_quantiles,
     learning.cluster_user_rhythms,
     learning.discover_topics,
+    learning.predict_lapsing_authors,
     learning.recommend_channels,
     learning.score_bot_accounts,
     learning.top_human_users,
     learning.similar_words,
     learning.suggest_message_channel,
+    maintenance.compact_archive,
 ]
 
 # One query for each way of looping, measuring or streaming that could trip over no rows.
@@ -143,6 +145,8 @@ ALSO_ON_EMPTY_TABLES = [
     dashboard.year_activity,
     ingest.log_delay_report,
     ingest.publish_legacy_exports,
+    maintenance.erase_departed_members,
+    monitoring.live_year_choices,
     monitoring.stream_channel_conversations,
     monitoring.stream_flood_alerts,
     running_counts.backfill_in_bounded_batches,
