@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chattally.llm.batches import cut_lists
 
@@ -24,12 +25,21 @@ class PieceCache:
 
     def encode_texts(self, pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
         """The ids of texts that consist of the ``pieces`` between successive ``offsets``."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        self._pieces = coded.dictionary
-        ids = self._ids.take(coded.indices[known:])
+        coded = pieces.dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return cut_lists(ids.values, ids.offsets.to_numpy()[offsets])
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The hash table is built over the batch, which is far smaller than the cache."""
+        wanted = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        ids = self._ids.take(places)
         while self._pieces.nbytes + self._ids.nbytes > self._capacity_bytes and len(self._pieces):
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        return cut_lists(ids.values, ids.offsets.to_numpy()[offsets])
+        return ids

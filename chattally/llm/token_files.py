@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -93,7 +93,8 @@ class TokenStore:
         an empty store, and an existing store is not overwritten.
         """
         prepare_workers(self.spark)
-        encoder = self.spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text("utf-8")))
+        definition = Path(tokenizer_path).read_text("utf-8")
+        encoder = self.spark.sparkContext.broadcast(Encoder(definition))
         ranges = [layout.shards, "doc_id"] if layout.shards else ["doc_id"]
         (
             documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
@@ -134,8 +135,8 @@ class TokenStore:
         if head is None:
             return self.documents().where(F.lit(False))
         shard, offset = F.col("shard"), F.col("shard_offset")
-        not_after = self._shards().where((shard == head.shard) & (offset <= first - head.shard_start))
-        from_offset = not_after.agg(F.max(offset)).first()[0] or 0
+        not_after = (shard == head.shard) & (offset <= first - head.shard_start)
+        from_offset = self._shards().where(not_after).agg(F.max(offset)).first()[0] or 0
         wanted = self._shards().where(
             ((shard > head.shard) | (shard == head.shard) & (offset >= from_offset))
             & ((shard < tail.shard) | (shard == tail.shard) & (offset < end - tail.shard_start))
@@ -208,9 +209,10 @@ class Encoder:
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
+        """One text per call, so that the library stays on the task's one core."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         strings = texts.cast(pa.string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
+        return pa.array([encode([text])[0].ids for text in strings], TOKEN_IDS)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call to the library costs more than a word. So words are strung together wherever
