@@ -41,8 +41,18 @@ def with_group_totals(
     measures = [total.alias(name) for name, total in totals.items()]
     groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *measures)
     groups = materialize(groups.where(F.col("group_size") >= least), work)
+    return salted_join(rows, groups, key, member, sizes=groups)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, member: str, sizes: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join on ``key``, spreading the largest groups of ``rows`` over many tasks by ``member``.
+
+    ``sizes`` has each key's ``group_size`` in ``rows``.
+    """
     hot = (
-        groups.where(F.col("group_size") > ROWS_PER_SALT)
+        sizes.where(F.col("group_size") > ROWS_PER_SALT)
         .orderBy(F.desc("group_size"), key)
         .limit(SALTED_GROUPS)
         .select(key, F.ceil(F.col("group_size") / ROWS_PER_SALT).alias("salt"))
@@ -53,5 +63,5 @@ def with_group_totals(
         return side.join(F.broadcast(hot), key, "left").withColumn("salt", salt)
 
     one_salt = salted(rows, F.pmod(F.xxhash64(member), salts))
-    every_salt = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return one_salt.join(every_salt, [key, "salt"]).drop("salt")
+    every_salt = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return one_salt.join(every_salt, [key, "salt"], how).drop("salt")

@@ -34,7 +34,7 @@ from chattally.llm.batches import (
     owners_of,
     scramble,
 )
-from chattally.llm.groups import with_group_totals, working_folder
+from chattally.llm.groups import salted_join, with_group_totals, working_folder
 from chattally.llm.words import Words
 from chattally.sources.files import Folder
 from chattally.workspace import materialize, materialize_and_measure
@@ -199,15 +199,12 @@ def _place_in_blocks(prefixes: DataFrame, similarity: Similarity, work: Folder)
 def _deal_to_tiles(sets: DataFrame, placed: DataFrame, work: Folder) -> DataFrame:
     """Each set once for every block that holds one of its prefix shingles."""
     postings = placed.select("item", "block", F.explode("prefix").alias("shingle"))
-    holders = postings.select("shingle", F.col("block").alias("other")).distinct()
-    others = (
-        postings.join(materialize(holders, work), "shingle")
-        .select("item", "other")
-        .distinct()
-    )
+    holders = materialize(postings.groupBy("shingle", F.col("block").alias("other")).count(), work)
+    sizes = holders.groupBy("shingle").agg(F.sum("count").alias("group_size"))
+    others = salted_join(postings, holders, "shingle", "item", sizes).select("item", "other")
     return (
         sets.join(placed, "item")
-        .join(others, "item")
+        .join(others.distinct(), "item")
         .select(
             F.least("block", "other").alias("first_block"),
             F.greatest("block", "other").alias("second_block"),

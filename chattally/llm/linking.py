@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.llm.groups import with_group_totals
+from chattally.llm.groups import salted_join, with_group_totals
 from chattally.operators.graphs import connected_components, named_groups
 from chattally.sources.files import Folder
 from chattally.workspace import materialize
@@ -67,7 +67,9 @@ def components(classes: DataFrame, tile_links: DataFrame, work: Folder) -> DataF
         .agg(F.sum("n_links").alias("n_links"))
         .join(smallest.toDF("representative", "smallest"), "representative")
     )
-    return classes.join(materialize(linked, work), "representative", "left").select(
+    sizes = classes.where("item = representative").withColumnRenamed("copies", "group_size")
+    linked = materialize(linked, work)
+    return salted_join(classes, linked, "representative", "item", sizes, "left").select(
         "item",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("smallest", "representative").alias("component_id"),
