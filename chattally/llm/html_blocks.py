@@ -25,6 +25,8 @@ _ENDS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that say what an element is about or comes with, and not what it is.
+_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:tag|category|has|with|no)-\S+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # As in browsers, deeper elements become siblings. Their text is kept.
 _DEEPEST = 256
@@ -35,7 +37,7 @@ FRAME = "frame:"
 class Element:
     """``path`` holds the tags of the element and its ancestors, and the words of their names with
     a leading dot. Those of a *frame*, which holds a headline and most of the page's text, are
-    marked as such, since a frame that is called ``with-sidebar`` is no sidebar."""
+    marked as such, since a frame that is called ``sidebar-layout`` is no sidebar."""
 
     tag: str
     names: str = ""
@@ -182,5 +184,6 @@ def _names(attributes: list[tuple[str, str | None]]) -> str:
 
 @lru_cache(maxsize=4096)
 def _extended(path: frozenset[str], tag: str, names: str, is_frame: bool) -> frozenset[str]:
-    own = [tag, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))]
+    words = _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))
+    own = [tag, *(f".{word.lower()}" for word in words)]
     return path.union(FRAME * is_frame + mark for mark in own)

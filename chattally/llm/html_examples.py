@@ -102,19 +102,34 @@ def random_layouts(words: list[str], count: int, seed: int) -> list[Example]:
     return examples
 
 
-def _is_inside(container: str, path: frozenset[str]) -> bool:
+def is_furniture(path: frozenset[str]) -> bool:
+    """Whether a tag or name on the path is usual for what surrounds an article."""
     excused = {"header", ".header"} if "h1" in path else set()
-    is_furniture = bool((path - excused) & _FURNITURE_MARKS)
-    return not is_furniture and not path.isdisjoint((container, FRAME + container))
+    return not _FURNITURE_MARKS.isdisjoint(path - excused)
+
+
+def _is_inside(container: str, path: frozenset[str]) -> bool:
+    return not is_furniture(path) and not path.isdisjoint((container, FRAME + container))
+
+
+def _nested(tags: str, content: str) -> str:
+    for tag in reversed(tags.split()):
+        content = f"<{tag}>{content}</{tag}>"
+    return content
 
 
 class _Layout:
     def __init__(self, random: Random, words: list[str]):
         self._random, self._words = random, words
-        self._style = random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._style = random.choice(["semantic", "semantic", "named", "bare"])
+        self._unmarked = 0.0
 
     def page(self) -> str:
         article = self._article()
+        if self._chance(0.06):
+            return article
+        # Once the article is marked, what surrounds it often is not.
+        self._unmarked = self._random.choice([0, 0, 0.3, 0.8])
         centre = self._some("menu", "advert", each=0.15) + article
         centre += self._some("sharing", "sidebar", "advert", "form", each=0.2)
         centre += self._some("comments", each=0.5)
@@ -122,65 +137,68 @@ class _Layout:
             centre = f"<main>{centre}</main>"
         columns = [self._some("sidebar", "menu", each=0.25), self._wrapped(centre)]
         columns.append(self._some("sidebar", "advert", each=0.35))
-        if self._style != "semantic" and self._chance(0.15):
+        if self._style != "semantic" and self._chance(0.2):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         top = self._some("header", "menu", "notice", "advert", each=0.55)
         bottom = self._some("form", "notice", "menu", each=0.15) + self._some("footer", each=0.85)
-        if self._chance(0.06):
-            return article
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _article(self) -> str:
-        tag = self._random.choice(["p"] * 5 + ["div"])
-        body = f"<{tag}>{self._article_text(120)}</{tag}>"
-        for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12])):
-            passage = self._passage(tag)
-            body += f"<section>{passage}</section>" if self._chance(0.08) else passage
-            body += self._some("advert", "sidebar", "sharing", "form", "notice", "menu", each=0.015)
-        headline = f"<h1>{self._article_text(12)}</h1>" * self._chance(0.85)
-        if self._chance(0.15):
-            headline = self._marked("header", ["header"], headline + self._some("sharing", each=0.5))
+        tags = self._random.choice(["h1"] * 12 + ["h2", "h2", "p b"])
+        headline = _nested(tags, self._article_text(12)) * self._chance(0.9)
+        if tags == "h1" and self._chance(0.25):
+            headline += self._some("sharing", each=0.5)
+            headline = self._marked("header", ["header"], headline)
+        body = self._body()
         if self._chance(0.3):
             body = self._marked("", _ARTICLE_NAMES, body)
-        body += self._some("sharing", "comments", "footer", each=0.1)
+        body += self._some("sharing", "advert", "comments", "footer", each=0.1)
         semantic = self._random.choice(["article", "article", "article", "main"])
         if self._chance(0.12):
             return headline + self._marked(semantic, _ARTICLE_NAMES, body)
-        if self._chance(0.1):
+        if self._chance(0.25 if self._style == "bare" else 0.07):
             return headline + body
         return self._marked(semantic, _ARTICLE_NAMES, headline + body)
 
-    def _passage(self, tag: str) -> str:
+    def _body(self) -> str:
+        further = range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12]))
+        if self._chance(0.1):
+            return self._article_text(120) + "".join(f"<br>{self._text(80)}" for _ in further)
+        tags = self._random.choice(["p"] * 9 + ["div", "div p", "section p", "section div p"])
+        body = _nested(tags, self._article_text(120))
+        for _ in further:
+            body += _nested("section" * self._chance(0.08), self._passage(tags))
+            body += self._some("advert", "sidebar", "sharing", "form", "notice", "menu", each=0.015)
+        return body
+
+    def _passage(self, tags: str) -> str:
         text, kind = self._article_text, self._random.randrange(20)
+        inline = self._random.choice(["a", "a", "a", "b", "em", "strong", "span", "i", "code"])
         if kind == 0:
-            items = "".join(f"<li>{text(15)}</li>" for _ in self._times(2, 5))
-            return f"<ul>{items}</ul>" if self._chance(0.6) else f"<ol>{items}</ol>"
+            items = "".join(_nested("li", text(15)) for _ in self._times(2, 5))
+            return _nested(self._random.choice(["ul", "ol"]), items)
         if kind == 1:
-            rows = "".join(f"<tr><th>{text(3)}<td>{text(6)}</tr>" for _ in self._times(1, 3))
-            return f"<table>{rows}</table>"
-        if kind == 2:
-            return f"<blockquote><p>{text(50)}</p></blockquote>"
-        if kind == 3:
-            return f"<figure><img><figcaption>{text(15)}</figcaption></figure>"
+            rows = (f"<tr><th>{text(3)}<td>{text(6)}</tr>" for _ in self._times(1, 3))
+            return _nested("table", "".join(rows))
+        if kind < 4:
+            return _nested("blockquote p" if kind == 2 else "figure figcaption", text(40))
         if kind < 7:
-            tag = self._random.choice(["h2", "h2", "h3", "h4", "pre"])
-            return f"<{tag}>{text(9)}</{tag}>"
-        inline = self._random.choice(["a", "a", "b", "em", "strong", "span", "i", "code"])
+            return _nested(self._random.choice(["h2", "h2", "h3", "h4", "pre"]), text(9))
         if kind < 10:
-            return f"<{tag}>{text(60)} <{inline}>{self._text(5)}</{inline}> {self._text(40)}</{tag}>"
-        if kind < 12 and inline != "a":
-            return f"<{tag}><{inline}>{text(100)}</{inline}></{tag}>"
-        return f"<{tag}>{text(150)}</{tag}>"
+            return _nested(tags, f"{text(60)} {_nested(inline, self._text(5))} {self._text(40)}")
+        if kind < 12 and (inline != "a" or self._style != "bare"):
+            return _nested(f"{tags} {inline}", text(100))
+        return _nested(tags, text(150))
 
     def _furniture(self, kind: str) -> str:
         part = _FURNITURE[kind]
 
         def line(tags: str, most_words: int, is_link: bool = False) -> str:
-            tag, text = self._random.choice(tags.split()), self._text(most_words)
+            tag, text = self._random.choice(tags.split("|")), self._text(most_words)
             if self._chance(0.75 if self._style == "bare" else 0.3):
                 phrase = self._random.choice(part.phrases.split("|"))
                 text = f"{phrase} {text}" if most_words > 5 and self._chance(0.7) else phrase
-            return f"<{tag}><a>{text}</a></{tag}>" if is_link else f"<{tag}>{text}</{tag}>"
+            return _nested(tag + " a" * is_link, text)
 
         def links(most_words: int) -> str:
             tag = self._random.choice(["li", "li", "span", "div"])
@@ -188,33 +206,34 @@ class _Layout:
             return f"<ul>{items}</ul>" if tag == "li" else items
 
         def comment() -> str:
-            said = line("div b p h4", 3) * self._chance(0.8) + line("p p div", 90)
+            said = line("div|b|p|h4", 3) * self._chance(0.8) + line("p|p|div", 90)
             return self._marked("article", ["comment", "item"], said)
 
-        heading = line("h2 h3 h4", 3) * self._chance(0.6)
+        heading = line("h2|h3|h4", 3) * self._chance(0.6)
         match kind:
             case "menu":
                 content = links(2)
             case "header":
-                content = line("h1 h2 div", 4, self._chance(0.5)) + line("p", 12) * self._chance(0.5)
+                content = line("h1|h2|div", 4, self._chance(0.5))
+                content += line("p", 12) * self._chance(0.5)
             case "sidebar":
-                teasers = "".join(line("p div article", 60) for _ in self._times(0, 2))
+                teasers = "".join(line("p|div|article", 60) for _ in self._times(0, 2))
                 content = heading + teasers + links(9) * (not teasers or self._chance(0.6))
             case "form":
-                content = heading + line("p label", 20) + "<input>" + line("button", 2)
+                content = heading + line("p|label", 20) + "<input>" + line("button", 2)
             case "comments":
                 content = heading + "".join(comment() for _ in self._times(1, 5))
             case _:
-                content = line("p div text", 40, self._chance(0.2)) + links(3) * self._chance(0.3)
-        content = content.replace("<text>", "").replace("</text>", "")
+                content = line("p|div|", 40, self._chance(0.2)) + links(3) * self._chance(0.3)
         return self._marked(part.tag, part.names.split(), self._wrapped(content))
 
     def _marked(self, tag: str, names: list[str], content: str) -> str:
         name = self._random.choice(names)
         if self._chance(0.35):
             name += "-" + self._random.choice(_NEUTRAL_NAMES + _ARTICLE_NAMES)
-        if self._style == "bare":
-            tag, name = "div", self._random.choice([*_NEUTRAL_NAMES, *[""] * 20])
+        if self._style == "bare" or self._chance(self._unmarked):
+            tag = self._random.choice(["div"] * 6 + ["section", "center"])
+            name = self._random.choice([*_NEUTRAL_NAMES, *[""] * 20])
         elif self._style == "semantic" and tag and self._chance(0.7):
             name *= self._chance(0.3)
         else:
@@ -224,8 +243,8 @@ class _Layout:
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _wrapped(self, content: str) -> str:
-        name = self._random.choice(_NEUTRAL_NAMES + ["content", "main", "", ""])
-        return f'<div class="{name}">{content}</div>' if self._chance(0.3) else content
+        names = self._random.sample(_NEUTRAL_NAMES + _ARTICLE_NAMES, self._random.randrange(6))
+        return f'<div class="{" ".join(names)}">{content}</div>' if self._chance(0.3) else content
 
     def _some(self, *kinds: str, each: float) -> str:
         chosen = [kind for kind in kinds if self._chance(each)]

@@ -30,12 +30,13 @@ from chattally.llm.batches import (
 )
 from chattally.llm.columns import with_fields
 from chattally.llm.html_blocks import FRAME, Block, container_of, leaf_blocks
-from chattally.llm.html_examples import Example, labelled_by_markup, random_layouts
+from chattally.llm.html_examples import Example, is_furniture, labelled_by_markup, random_layouts
 from chattally.llm.words import Words
 
 # The length of the vectors and the number of hash buckets of each embedding table.
 _TABLES = {"path": (12, 2**15), "words": (4, 2**14)}
-_MEASURES = 11
+_MEASURES = 12
+_ARTICLE = ("article", FRAME + "article")
 _HIDDEN = 24
 _PAGES_PER_STEP = 24
 _BLOCKS_AT_ONCE = 20_000
@@ -76,8 +77,8 @@ def train_labeller(
     pages: DataFrame,
     max_pages: int = 300,
     max_page_bytes: int = 200_000,
-    layouts: int = 2000,
-    steps: int = 500,
+    layouts: int = 4000,
+    steps: int = 900,
     seed: int = 0,
 ) -> BlockLabeller:
     """Fit on up to ``max_pages`` of at most ``max_page_bytes``, and on so many random ``layouts``.
@@ -95,7 +96,7 @@ def train_labeller(
     return fit_labeller(own + random_layouts(words, layouts, seed), steps, seed)
 
 
-def fit_labeller(examples: Sequence[Example], steps: int = 500, seed: int = 0) -> BlockLabeller:
+def fit_labeller(examples: Sequence[Example], steps: int = 900, seed: int = 0) -> BlockLabeller:
     """Fit on pages whose blocks are labelled, by hand or otherwise."""
     blocks, offsets = _describe([page for page, _ in examples])
     labels = np.concatenate([own for _, own in examples])
@@ -151,14 +152,18 @@ def _sequences(blocks: pa.RecordBatch, offsets: np.ndarray) -> lstm.Sequences:
 
 @lru_cache(maxsize=4096)
 def _path_buckets(path: frozenset[str]) -> list[int]:
+    """One mark stands for all furniture, so that its rare names profit from the frequent ones."""
     marks = path | {tag for tag in ("article", "main") if FRAME + tag in path}
+    if is_furniture(path):
+        marks |= {"furniture"}
     return sorted(zlib.crc32(mark.encode()) % _TABLES["path"][1] for mark in marks)
 
 
 def _measures(page: list[Block]) -> Iterator[tuple]:
     """A block's length, links and place, and how it hangs in the tree."""
     unlinked = 1 + sum(len(block.text) * (1 - block.link_share) for block in page)
-    previous_depth = 0
+    in_article = [not block.element.path.isdisjoint(_ARTICLE) for block in page]
+    has_article, previous_depth = any(in_article), 0
     for place, block in enumerate(page):
         own = container_of(block.element)
         parent = own.parent or own
@@ -167,6 +172,7 @@ def _measures(page: list[Block]) -> Iterator[tuple]:
             block.link_share,
             float(block.text[-1] in ".!?"),
             place / len(page),
+            2.0 * (has_article and not in_article[place]),
             own.unlinked_chars / unlinked,
             parent.unlinked_chars / unlinked,
             (parent.parent or parent).unlinked_chars / unlinked,
