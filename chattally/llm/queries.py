@@ -1,8 +1,12 @@
-"""Ready-made queries that apply one operator each to a whole table of a corpus folder."""
+"""Ready-made queries that apply one operator each to a whole table of a corpus folder.
+
+The DuckDB statements expect the folder's tables as views.
+"""
 
 from __future__ import annotations
 
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,8 @@ from chattally.llm.substring_dedup import remove_repeated_spans
 from chattally.llm.token_files import TokenStore
 from chattally.workspace import materialize, scratch_folder
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9, its component, and whether it is the one to keep."""
@@ -72,6 +78,41 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_FAILURES = " + ".join(f"if({rule.fails_when}, {rule.mask}, 0)" for rule in quality_rules.RULES)
+_FAILED = ", ".join(f"if({rule.fails_when}, '{rule.name}', NULL)" for rule in quality_rules.RULES)
+RULE_VERDICTS_SQL = rf"""
+    WITH split AS (
+        SELECT doc_id, whole, regexp_extract_all(whole, '{_WORD}') AS words,
+               [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_WORD}')]
+                   AS lines
+        FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)),
+    repeated AS (
+        SELECT doc_id, place
+        FROM (SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
+                     unnest([words[n:n + 2] FOR n IN range(1, len(words) - 1)]) AS three
+              FROM split)
+        QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+    covered AS (
+        SELECT doc_id, count(DISTINCT word_place) AS n_covered
+        FROM (SELECT doc_id, unnest(range(place, place + 3)) AS word_place FROM repeated)
+        GROUP BY doc_id),
+    measured AS (
+        SELECT doc_id, len(words) AS n_words,
+               length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+               len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+               len(regexp_extract_all(whole, '[A-Z]')) AS n_capitals,
+               len(regexp_extract_all(whole, '[0-9]')) AS n_digits,
+               len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+               coalesce(n_covered, 0) AS n_repeat_words
+        FROM split LEFT JOIN covered USING (doc_id))
+    SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           {_FAILURES} = 0 AS kept, ({_FAILURES})::BIGINT AS failures,
+           concat_ws(',', {_FAILED}) AS failed_rules, 2 AS policy_version
+    FROM measured
+"""
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files; each document's place and checksum as read back."""
     store = TokenStore(spark, (scratch_folder(spark) / "tokens").path)
@@ -85,6 +126,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"), Similarity(4, 85))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, list_distinct([array_to_string(words[n:n + 3], ' ')
+                                      FOR n IN range(1, len(words) + 1)
+                                      IF n = 1 OR n + 3 <= len(words)]) AS shingles
+        FROM (SELECT doc_id, regexp_extract_all(
+                  translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                  '{_WORD}') AS words
+              FROM documents)),
+    postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+        WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS origin FROM sets
+        UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other)
+    SELECT doc_id, len(shingles) AS n_shingles,
+           (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
+           (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    FROM sets
+"""
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that came earlier, and how much was removed."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
