@@ -160,9 +160,10 @@ class Vocabulary:
             if following[middle] != end:
                 continue
             following[start], following[middle], preceding[end] = end, size, start
-            if start and (rank := rank_of(piece[(before := preceding[start]) : end])) is not None:
+            before, after = preceding[start], following[end]
+            if start and (rank := rank_of(piece[before:end])) is not None:
                 heappush(heap, (rank, before, end))
-            if end < size and (rank := rank_of(piece[start : (after := following[end])])) is not None:
+            if end < size and (rank := rank_of(piece[start:after])) is not None:
                 heappush(heap, (rank, start, after))
         ids, start = [], 0
         while start < size:

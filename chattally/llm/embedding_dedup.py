@@ -46,7 +46,7 @@ class Forest:
     def plan(
         cls, vectors: int, cosine: float, recall: float, leaf_size: int, spill: float, seed: int
     ) -> Forest:
-        """The smallest forest in which a pair at ``cosine`` shares a leaf with chance ``recall``."""
+        """The smallest forest that keeps a pair at ``cosine`` together with chance ``recall``."""
         child_share = NormalDist().cdf(spill)
         depth = max(_LEAST_DEPTH, math.ceil(math.log(leaf_size / max(vectors, 1), child_share)))
         lost_in_tree = 1 - (1 - _chance_of_parting(cosine, spill)) ** depth
@@ -152,7 +152,8 @@ def _chance_of_parting(cosine: float, spill: float) -> float:
     other side. Their heights are standard normal with the cosine as their correlation."""
     normal, step, spread = NormalDist(), 0.001, math.sqrt(1 - cosine**2)
     heights = np.arange(spill + step / 2, 6, step)
-    return 2 * step * sum(normal.pdf(h) * normal.cdf((-spill - cosine * h) / spread) for h in heights)
+    densities = (normal.pdf(h) * normal.cdf((-spill - cosine * h) / spread) for h in heights)
+    return 2 * step * sum(densities)
 
 
 @lru_cache(maxsize=4)

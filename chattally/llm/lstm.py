@@ -28,7 +28,8 @@ class Bags:
 
     def gradient(self, table: np.ndarray, of_vectors: np.ndarray) -> np.ndarray:
         spread = np.repeat(of_vectors.T * self.scale, np.diff(self.offsets), axis=1)
-        return np.array([np.bincount(self.rows, own, table.shape[1]) for own in spread], table.dtype)
+        sums = [np.bincount(self.rows, own, table.shape[1]) for own in spread]
+        return np.array(sums, table.dtype)
 
 
 @dataclass(frozen=True)

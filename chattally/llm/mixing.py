@@ -121,7 +121,8 @@ def calibrate(
     make up for it in proportion. Null and negative token counts are 0, repeated rows all count,
     and an empty table gives a mixture without cells.
     """
-    if not 0 < token_share <= 1 or any(w < 0 for shares in targets.values() for w in shares.values()):
+    has_negative = any(weight < 0 for shares in targets.values() for weight in shares.values())
+    if has_negative or not 0 < token_share <= 1:
         raise ValueError("the token share must be above 0 and at most 1, and no weight negative")
     totals = sorted(documents.groupBy(_cell(targets)).agg(_tokens()).collect())
     cells, tokens = np.array(totals, np.int64).reshape(-1, 2).T

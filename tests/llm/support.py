@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "\n\n \t\n",
     "  two  spaces   and a tail  ",
     "it's we'll THEY'RE 'd ''s",
-    "no break  thin  wide　 \u0085 next  line\x1c \x1f unit",
-    "日本語のテキスト。 русский текст العربية é 🙂👩‍👩‍👧",
+    "no\u00a0break\u00a0 thin\u2009 wide\u3000 \u0085 next\u2028 line\x1c \x1f unit",
+    "日本語のテキスト。 русский текст العربية e\u0301 🙂👩\u200d👩\u200d👧",
     "nul\x00byte \x00 tab\tvertical\x0bfeed\x0creturn\r\n",
     "<|endoftext|> a<|endoftext|>b",
     "12345678901234567890 3.14 ½ ①",

@@ -71,7 +71,7 @@ def test_a_whole_token_wins_although_no_merges_lead_to_it():
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, codec):
-    lists = frame(spark, "token_ids array<long>", [([64],), (None,), ([64, None],), ([10**6],), ([-1],)])
+    lists = frame(spark, "token_ids array<long>", zip([[64], None, [64, None], [10**6], [-1]]))
     assert in_order(codec.decode(lists).select("decoded")) == [(b"a",), *[(None,)] * 4]
     packed = frame(spark, "token_ids binary", [(b"@\0\0",), (None,), (b"@\0\0\0",)])
     assert in_order(codec.decode(packed).select("decoded")) == [(None,), (None,), (b"a",)]

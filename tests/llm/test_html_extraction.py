@@ -14,6 +14,7 @@ from tests.llm.support import by_key, prose, with_clashes
 from tests.support import frame
 
 PAGES = "page_id long, html string"
+SCRAPS = "<p> </p> <b> </b> <li> <h1> <a <![ <!-- & &# ; > ' x <svg>".split()
 
 # A made-up article, and hand-written pages around it that share no code with the training layouts.
 TITLE = "River levels rise after a week of rain"
@@ -31,7 +32,8 @@ LINKS = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ["World", "Sport", "
 OPINION = "I have lived here all my life and I think the council should have acted much sooner."
 LAYOUTS = [
     f"""<header><h2>The Valley Post</h2><nav><ul>{LINKS}</ul></nav></header>
-    <div id="cookie-banner"><p>This site stores small files on your device.</p><button>OK</button></div>
+    <div id="cookie-banner"><p>This site stores small files on your device.</p>
+    <button>OK</button></div>
     <main><article><header><h1>{TITLE}</h1></header>{BODY}<aside>{OPINION}</aside></article>
     <section id="comments"><h3>2 comments</h3><article class="comment"><p>{OPINION}</p></article>
     </section></main><footer><p>Made in the valley since 1902.</p></footer>""",
@@ -41,7 +43,8 @@ LAYOUTS = [
     <div class="comments"><div class="comment"><b>Sam</b><p>{OPINION}</p></div></div>
     <div id="footer">Copyright The Valley Post</div>""",
     f"""<article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<div class="ad">Boots at half price today.</div>
-    {"<p>".join(["", *PARAGRAPHS[1:]])}<form><label>Your thoughts</label><textarea>Hm</textarea></form>
+    {"<p>".join(["", *PARAGRAPHS[1:]])}
+    <form><label>Your thoughts</label><textarea>Hm</textarea></form>
     <div class="comments"><p>{OPINION}</p></div></article>""",
     f"""<div><ul>{LINKS}</ul></div><div class="x9"><h1>{TITLE}</h1>{BODY}</div>
     <div><ul>{LINKS}</ul></div><div>© 2020 The Valley Post. All rights reserved.</div>""",
@@ -104,7 +107,7 @@ def test_an_open_paragraph_or_item_ends_with_the_next():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <h1> <a <![ <!-- & &# ; > ' x <svg>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_the_extraction(labeller, pieces):
     (found,) = labeller.main_texts(pa.array(["".join(pieces)])).to_pylist()
     assert found["n_kept"] <= found["n_blocks"]
@@ -124,7 +127,8 @@ def test_gradients_equal_finite_differences():
     weights = {name: random.normal(size=values.shape) for name, values in shapes.items()}
     for name, gradient in lstm.forward(weights, batch)[1](pull).items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (lstm.forward(weights | {name: weights[name] + d}, batch)[0] for d in (nudge, -nudge))
+        nudged = (weights | {name: weights[name] + step} for step in (nudge, -nudge))
+        up, down = (lstm.forward(own, batch)[0] for own in nudged)
         assert (gradient * nudge).sum() == pytest.approx((up - down) @ pull / 2, rel=1e-5)
 
 

@@ -28,7 +28,7 @@ def brute_force(texts, similarity):
     links = [
         (left, right)
         for (left, a), (right, b) in combinations(enumerate(sets), 2)
-        if (common := len(a & b)) and 100 * common >= similarity.percent * (len(a) + len(b) - common)
+        if (both := len(a & b)) and 100 * both >= similarity.percent * (len(a) + len(b) - both)
     ]
     return [
         (doc_id, len(sets[doc_id]), component, n_links)

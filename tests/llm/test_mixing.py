@@ -49,7 +49,7 @@ def test_all_marginals_are_met_at_once(corpus):
 
 def test_raking_keeps_the_odds_ratio_of_the_corpus(spark):
     cells = [("a", "x", 400), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100)]
-    corpus = frame(spark, SCHEMA, [(n, s, lang, 0, size) for n, (s, lang, size) in enumerate(cells)])
+    corpus = frame(spark, SCHEMA, [(n, *cell[:2], 0, cell[2]) for n, cell in enumerate(cells)])
     even = {"source": {"a": 1, "b": 1}, "lang": {"x": 1, "y": 1}}
     found = by_key(mixing.calibrate(corpus, even, token_share=120 / 700).draw(corpus))
     assert [found[n]["probability"] for n in range(4)] == pytest.approx([0.1, 0.2, 0.2, 0.4])
@@ -87,7 +87,8 @@ def test_the_draw_depends_on_the_id_and_seed_alone(corpus):
 def test_tokens_and_topics_come_from_the_whole_text(spark):
     texts = [*ODD_TEXTS, "harvest", "a " * 200_000 + "HARVEST harvest kitchen"]
     found = by_key(mixing.with_tokens_and_topic(with_clashes(documents_of(spark, texts), "topic")))
-    assert [found[n]["n_tokens"] for n in found] == [len(WORD.findall(texts[n] or "")) for n in found]
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id]["n_tokens"] == len(WORD.findall(text or ""))
     assert found[0]["topic"] is None
     assert found[len(texts) - 1]["topic"] == found[len(texts) - 2]["topic"] in range(8)
 

@@ -21,7 +21,8 @@ def spoiled(random, text):
 def documents(spark):
     random = Random(1)
     texts = [prose(random, random.randint(20, 400)) for _ in range(1000)]
-    return documents_of(spark, [text if n % 5 else spoiled(random, text) for n, text in enumerate(texts)])
+    texts[::5] = [spoiled(random, text) for text in texts[::5]]
+    return documents_of(spark, texts)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def test_held_out_documents_are_classified(documents, labels):
     found = by_key(classifier.classify(documents))
     assert sum(found[n]["predicted"] != (n % 5 > 0) for n in range(300, 1000)) <= 3
     assert all(row["predicted"] == (row["score"] >= PASSING_SCORE) for row in found.values())
-    assert all(row["score"] == found[n]["score"] for n, row in by_key(classifier.judge(ranked)).items())
+    assert all(r.score == found[r.doc_id]["score"] for r in classifier.judge(ranked).collect())
 
 
 @pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
@@ -48,12 +49,16 @@ def test_the_threshold_is_a_quantile_of_the_whole_corpus(documents, labels, shar
 def test_noisy_preferences_recover_a_graded_order(spark):
     random = Random(2)
     noise = [random.random() for _ in range(400)]
-    texts = [" ".join(w + "#" * (random.random() < n) for w in prose(random, 200).split()) for n in noise]
+    texts = [
+        " ".join(word + "#" * (random.random() < share) for word in prose(random, 200).split())
+        for share in noise
+    ]
     pairs = [
         tuple(sorted(random.sample(range(200), 2), key=lambda n: noise[n] + random.gauss(0, 0.1)))
         for _ in range(3000)
     ]
-    preferences = frame(spark, "winner_id long, loser_id long", [*pairs, (None, 1), (1, 999), (3, 3)])
+    odd = [(None, 1), (1, 999), (3, 3)]
+    preferences = frame(spark, "winner_id long, loser_id long", pairs + odd)
     documents = documents_of(spark, texts)
     strength = fit_ranker(documents, preferences).strength(spark)
     held_out = [row[1] for row in rows_of(documents.select("doc_id", strength))][200:]
@@ -69,7 +74,9 @@ def test_a_score_depends_on_the_text_alone(spark, documents, labels):
     assert len({(row.text or "", row.score) for row in scored}) == len(texts) - 1
 
 
-@pytest.mark.parametrize("rows, predicted", [([], 1), ([(0, 1)], 1), ([(0, 0)], 0), ([(8, 0), (9, 1)], 1)])
+@pytest.mark.parametrize(
+    "rows, predicted", [([], 1), ([(0, 1)], 1), ([(0, 0)], 0), ([(8, 0), (9, 1)], 1)]
+)
 def test_labels_that_give_no_pair(spark, rows, predicted):
     documents = documents_of(spark, ["one text", None])
     classifier, _ = train_classifier(documents, frame(spark, LABELS, rows))

@@ -44,9 +44,10 @@ def distinct_words(count):
 
 def test_measurements_equal_a_plain_count(spark):
     random = Random(1)
-    pieces = ["a ", "A ", "ab ", "b", "\n", "\r\n", " \n", "#<", "7", "é🙂", " "]
+    pieces = ["a ", "A ", "ab ", "b", "\n", "\r\n", " \n", "#<", "7", "é🙂", "\u00a0"]
     texts = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(500)]
-    texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", prose(random, 100_000), "x " * 100_000]
+    texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d"]
+    texts += [prose(random, 100_000), "x " * 100_000]
     ledger = quality_rules.build_ledger(documents_of(spark, texts).coalesce(2))
     found = by_key(ledger)
     for doc_id, text in enumerate(texts):
@@ -55,7 +56,8 @@ def test_measurements_equal_a_plain_count(spark):
 
 def test_measuring_is_one_pass_in_the_jvm(spark, samples):
     documents = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
-    plan = final_plan(quality_rules.apply_policy(quality_rules.build_ledger(documents)).where("kept"))
+    ledger = quality_rules.build_ledger(documents)
+    plan = final_plan(quality_rules.apply_policy(ledger).where("kept"))
     assert "Exchange" not in plan and "Python" not in plan and plan.count("sort_array") == 1
 
 
@@ -76,8 +78,8 @@ def test_policies_are_applied_to_the_stored_ledger(spark, tmp_path):
     standard = by_key(quality_rules.apply_policy(ledger, STANDARD_POLICY))
     for doc_id, failed in enumerate(cases.values()):
         assert (standard[doc_id]["failed_rules"], standard[doc_id]["kept"]) == (failed, not failed)
-    changes = quality_rules.compare_policies(ledger, BASE_POLICY, STANDARD_POLICY)
-    assert rows_of(changes.drop("n_words")) == [(False, False, 3), (True, False, 4), (True, True, 2)]
+    changes = quality_rules.compare_policies(ledger, BASE_POLICY, STANDARD_POLICY).drop("n_words")
+    assert rows_of(changes) == [(False, False, 3), (True, False, 4), (True, True, 2)]
 
 
 def test_an_older_ledger_cannot_clear_a_document(spark):

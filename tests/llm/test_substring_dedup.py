@@ -51,14 +51,15 @@ def test_the_result_equals_that_of_reading_the_corpus_in_order(spark):
     long = prose(random, 100_000)
     texts += [f"{long} {passages[1]} {long[:5000]}", long]
     found = by_key(remove_repeated_spans(documents_of(spark, texts), WHOLE_SENTENCES))
-    assert [found[n]["text"].split() for n in range(len(texts))] == brute_force(texts, WHOLE_SENTENCES)
+    kept = [found[doc_id]["text"].split() for doc_id in range(len(texts))]
+    assert kept == brute_force(texts, WHOLE_SENTENCES)
 
 
 def test_passages_are_caught_in_mid_sentence_and_other_texts_are_left_alone(spark):
     random = Random(2)
     passages = [prose(random, 51).rstrip(".") for _ in range(300)]
     passages += [" ".join(words(random, 51)) for _ in range(100)]
-    planted = [f"{prose(random, 50)[:-1]} {passage} {prose(random, 50)}" for passage in passages * 2]
+    planted = [f"{prose(random, 50)[:-1]} {own} {prose(random, 50)}" for own in passages * 2]
     clean = [prose(random, 300) + "\nThanks. Read more. All rights reserved." for _ in range(200)]
     texts = [*planted[:400], *clean, *planted[400:]]
     found = by_key(remove_repeated_spans(documents_of(spark, texts)))
@@ -79,7 +80,8 @@ def test_cuts_are_reported_and_keep_the_line_breaks(spark):
 def test_odd_texts_stay_as_they_are(spark):
     found = by_key(remove_repeated_spans(documents_of(spark, ODD_TEXTS * 2)))
     assert [found[n]["text"] for n in range(len(found))] == ODD_TEXTS * 2
-    assert all(bool(row["n_sentences"]) == bool(WORD.search(row["text"] or "")) for row in found.values())
+    for row in found.values():
+        assert bool(row["n_sentences"]) == bool(WORD.search(row["text"] or ""))
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):

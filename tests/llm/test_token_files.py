@@ -16,6 +16,7 @@ from tests.llm.support import ODD_TEXTS, documents_of, prose, rows_with_ids, wit
 from tests.support import final_plan, rows_of
 
 TEXTS = [*ODD_TEXTS, *(prose(Random(n), n % 90 + 1) for n in range(3000)), prose(Random(0), 50_000)]
+BORDER_CHARACTERS = " \n\t\u00a0\u2003\u3000\x85\x1c's1é字"
 SMALL = {"row_group_bytes": 50_000, "page_rows": 16, "shards": 3}
 
 
@@ -78,7 +79,8 @@ def test_the_files_have_the_layout(written):
 def test_a_range_of_the_stream_is_read_exactly(written, expected):
     stream = [token for ids in expected for token in ids]
     border = written.index().where("shard = 1").first().shard_start
-    for first, end in [(0, 1), (border - 300, border + 300), (border, 10**9), (10**8, 10**9), (5, 5)]:
+    ranges = [(0, 1), (border - 300, border + 300), (border, 10**9), (10**8, 10**9), (5, 5)]
+    for first, end in ranges:
         pieces = rows_of(written.between(first, end).select("start", "token_ids"))
         assert [token for _, ids in pieces for token in ids] == stream[first:end]
 
@@ -94,7 +96,7 @@ def test_selective_reads_skip_pages_and_columns(spark, written):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.lists(st.text(" \n\t  　\x85\x1c's1é字") | st.text(), min_size=1, max_size=4))
+@given(st.lists(st.text(BORDER_CHARACTERS) | st.text(), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(rivals, texts):
     own, expected = rivals
     assert own.encode(pa.array(texts)).to_pylist() == expected(texts)

@@ -58,8 +58,8 @@ def test_hosts_paths_and_rules(spark, model):
     found = by_key(judge_urls(pages, model, RULES), "page_id")
     for page_id, (_, host, path, rule) in enumerate(cases):
         verdict = BLOCK if rule in ("net/", "tie.test/") else ALLOW
-        row = found[page_id]
-        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
+        expected = {"host": host, "path": path, "rule": rule, "verdict": verdict}
+        assert found[page_id].items() >= expected.items()
 
 
 def test_a_rule_overrides_the_model_and_other_columns_stay(spark, model):
