@@ -254,7 +254,7 @@ def republish(call: Call) -> None:
 
 @_command(*_TABLES)
 def compact(call: Call) -> None:
-    """Merge the small files of the archive's months, and list the folders that it no longer needs."""
+    """Merge the small files of the archive's months, and list the folders no longer needed."""
     print(*call.existing_archive.compact(), sep="\n")
 
 

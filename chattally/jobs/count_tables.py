@@ -59,8 +59,9 @@ class CountTables:
         decrements = removed.withColumn("count", -F.col("count"))
 
         def rewrite(name: str) -> None:
-            left = add_rows(self[name].read(), counts.unstack(decrements, name), self[name].keys, {})
-            self[name].overwrite(left.where(F.col("count") > 0), batch)
+            table = self[name]
+            left = add_rows(table.read(), counts.unstack(decrements, name), table.keys, {})
+            table.overwrite(left.where(F.col("count") > 0), batch)
 
         self._for_each(rewrite)
 

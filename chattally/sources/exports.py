@@ -64,7 +64,7 @@ def split_files(files: DataFrame, dialect: CsvDialect = STANDARD) -> DataFrame:
 def _texts(reader: Callable, path: str, dialect: CsvDialect, whole_file_bytes: int) -> DataFrame:
     """Spark applies a filter on the size to the list of files, so each file is opened one way.
 
-    Both ways give the same records. Reading by lines skips a byte order mark, so the other does too.
+    Both ways give the same records. Reading by lines skips a byte order mark, so both do.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)

@@ -68,7 +68,7 @@ class FileLog:
         """
         max_files = None
         if max_entries is not None:
-            lengths = (length for file, length in self.file_lengths().items() if file not in without)
+            lengths = (size for file, size in self.file_lengths().items() if file not in without)
             max_files = max(1, max_entries // max(lengths, default=1))
         reader = file_stream(self._folder.spark, max_files)
         entries = reader.schema(LOG_ENTRY).parquet(self._folder.path)

@@ -82,7 +82,7 @@ class _Table:
     def purge(self) -> list[str]:
         """Delete the replaced contents that this object wrote itself.
 
-        Returns the replaced and unfinished folders of earlier runs, which are the owner's to remove.
+        Returns the replaced and unfinished folders of earlier runs, for their owner to remove.
         """
         current = self._current_writes()
         if current:
