@@ -1,8 +1,8 @@
 """Removing passages that a corpus repeats, sentence by sentence.
 
-A *span* is a run of consecutive sentences, and one starts at every sentence. All spans are hashed
-and joined across the corpus. A span's first occurrence stays, and every sentence that a later
-occurrence covers is removed. Only hashes are shuffled for that; texts move once, to be cut.
+A *span* is a run of consecutive sentences, and every sentence starts one and ends one. All spans
+are hashed and joined across the corpus. A span's first occurrence stays, and every sentence that a
+later one covers is removed. Only hashes are shuffled for that; texts move once, to be cut.
 """
 
 from __future__ import annotations
@@ -94,12 +94,9 @@ class _Spans:
         self.words = Words(texts)
         self.bounds = _sentence_bounds(self.words, rule)
         self.sentence_offsets = np.searchsorted(self.bounds, self.words.offsets)
-        first_words = self.bounds[:-1]
-        firsts = np.arange(len(first_words))
-        enough = np.searchsorted(self.bounds, first_words + rule.enough_words)
-        least = np.searchsorted(self.bounds, first_words + rule.least_words)
-        ends = np.maximum(np.minimum(firsts + rule.sentences, enough), least)
-        fits = ends <= self.sentence_offsets[self.words.texts[first_words] + 1]
+        firsts, ends = _runs(self.bounds, rule)
+        text_of = self.words.texts[self.bounds[:-1]]
+        fits = text_of[firsts] == text_of[ends - 1]
         self.firsts, self.ends = firsts[fits], ends[fits]
         self.offsets = np.searchsorted(self.firsts, self.sentence_offsets)
         self.hashes = _run_hashes(self.words, self.bounds[self.firsts], self.bounds[self.ends])
@@ -131,6 +128,25 @@ def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest run from each sentence onwards and from each backwards, in order of their start.
+
+    Without the backward ones, no span would cover the last short sentence of a passage.
+    """
+
+    def onwards(bounds: np.ndarray) -> np.ndarray:
+        firsts = np.arange(len(bounds) - 1)
+        enough = np.searchsorted(bounds, bounds[:-1] + rule.enough_words)
+        least = np.searchsorted(bounds, bounds[:-1] + rule.least_words)
+        ends = np.maximum(np.minimum(firsts + rule.sentences, enough), least)
+        return np.stack((firsts, ends))[:, ends < len(bounds)]
+
+    backwards = len(bounds) - 1 - onwards(-bounds[::-1])[::-1]
+    firsts, ends = np.hstack((onwards(bounds), backwards))
+    codes = np.sort(firsts * len(bounds) + ends)
+    return np.divmod(codes[np.diff(codes, prepend=-1) > 0], len(bounds))
+
+
 def _run_hashes(words: Words, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each run of words, as the difference of two running sums."""
 

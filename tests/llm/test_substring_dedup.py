@@ -18,22 +18,31 @@ WHOLE_SENTENCES = SpanRule(run_on_words=10**9)
 PAIRS = SpanRule(sentences=2, least_words=1)
 
 
+def spans_of(sentences, rule):
+    def is_long(run):
+        size = sum(map(len, sentences[slice(*run)]))
+        has_enough = run[1] - run[0] >= rule.sentences or size >= rule.enough_words
+        return has_enough and size >= rule.least_words
+
+    spans = set()
+    for at in range(len(sentences)):
+        onwards = ((at, end) for end in range(at + 1, len(sentences) + 1))
+        backwards = ((first, at + 1) for first in range(at, -1, -1))
+        spans |= {next(filter(is_long, runs), None) for runs in (onwards, backwards)}
+    return spans - {None}
+
+
 def brute_force(texts, rule):
     """The words that stay in each text."""
     seen, kept = set(), []
     for text in texts:
         sentences = [own for part in re.split(r"(?<=[.!?]) |\n", text) if (own := part.split())]
         covered = set()
-        for first in range(len(sentences)):
-            span = []
-            for end in range(first + 1, len(sentences) + 1):
-                span += sentences[end - 1]
-                is_long = end - first >= rule.sentences or len(span) >= rule.enough_words
-                if is_long and len(span) >= rule.least_words:
-                    if tuple(span) in seen:
-                        covered.update(range(first, end))
-                    seen.add(tuple(span))
-                    break
+        for first, end in sorted(spans_of(sentences, rule)):
+            span = tuple(word for own in sentences[first:end] for word in own)
+            if span in seen:
+                covered.update(range(first, end))
+            seen.add(span)
         kept.append([w for at, own in enumerate(sentences) if at not in covered for w in own])
     return kept
 
@@ -68,6 +77,12 @@ def test_passages_are_caught_in_mid_sentence_and_other_texts_are_left_alone(spar
     assert len(missed) <= 4
 
 
+def test_nothing_is_left_of_an_exact_copy(spark):
+    texts = [prose(Random(n), 20 + n) for n in range(200)]
+    cleaned = remove_repeated_spans(documents_of(spark, texts * 2)).select("doc_id", "text")
+    assert rows_of(cleaned) == list(enumerate(texts + [""] * 200))
+
+
 def test_cuts_are_reported_and_keep_the_line_breaks(spark):
     texts = ["Un été. Deux!", 'Début. Un  été.\nDeux!\nFin "là." Un été. Deux!', "Un été. Deux!\n"]
     found = by_key(remove_repeated_spans(documents_of(spark, texts), PAIRS))
