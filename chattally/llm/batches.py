@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +16,7 @@ from chattally.workspace import ship_library
 
 # Work on a batch takes some tens of bytes per byte of text, so Spark's default is too large.
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 
 def batch_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
@@ -24,9 +24,16 @@ def batch_function(spark: SparkSession, function: Callable, returns: str) -> Cal
 
     Spark would copy a deterministic function into every filter and column that uses its result.
     """
+
+    def for_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            yield function(*arrays) if isinstance(arrays, tuple) else function(arrays)
+        # Workers are reused, and the allocators of Arrow and NumPy would each keep their peak.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     prepare_workers(spark)
-    scalar = F.arrow_udf(lambda *arrays: function(*arrays), returns)
-    return scalar.asNondeterministic()
+    return F.arrow_udf(for_task, returns).asNondeterministic()
 
 
 def prepare_workers(spark: SparkSession) -> None:

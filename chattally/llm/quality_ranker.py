@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattally.llm.batches import batch_function, cut_lists, flat_lists, owners_of
+from chattally.llm.batches import batch_function, cut_lists, each, flat_lists
 from chattally.llm.words import Words
 from chattally.workspace import materialize
 
@@ -178,9 +178,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     words, n_texts = Words(texts), len(texts)
     n_words = np.diff(words.offsets)
 
-    def root_shares(owners: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
-        counts = np.bincount(owners * n_kinds + kinds, minlength=n_texts * n_kinds)
-        counts = counts.reshape(n_texts, n_kinds)
+    def root_shares(kinds: np.ndarray, offsets: np.ndarray, n_kinds: int) -> np.ndarray:
+        counts = np.array([np.bincount(own, minlength=n_kinds) for own in each(kinds, offsets)])
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     def share_of_repeats(keys: np.ndarray) -> np.ndarray:
@@ -192,16 +191,15 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     lengths = np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1
     buckets = (words.hashes % _WORD_BUCKETS).astype(np.int64)
-    byte_owners, byte_kinds = owners_of(words.byte_offsets), _KIND_OF_BYTE.take(words.data)
     return np.column_stack(
         [
             np.log1p(n_words),
             share_of_repeats(words.hashes),
             share_of_repeats(sorted_within_texts(words.hashes)),
             share_of_repeats(sorted_within_texts(words.window_hashes(3))),
-            root_shares(byte_owners, byte_kinds, len(_BYTE_KINDS) + 1),
-            root_shares(words.texts, lengths, _WORD_LENGTHS),
-            root_shares(words.texts, buckets, _WORD_BUCKETS),
+            root_shares(_KIND_OF_BYTE[words.data], words.byte_offsets, len(_BYTE_KINDS) + 1),
+            root_shares(lengths, words.offsets, _WORD_LENGTHS),
+            root_shares(buckets, words.offsets, _WORD_BUCKETS),
         ]
     )
 
