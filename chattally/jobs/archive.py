@@ -62,8 +62,9 @@ class Archive:
         """
         limit, rows = self._max_file_rows, F.sum("count")
         is_untidy = (F.max("count") > limit) | (F.count("*") > 1 + 2 * rows / limit)
-        files = self.read().groupBy("month", "_metadata.file_path").count()
-        months = files.groupBy("month").agg(F.when(is_untidy, rows).alias("rows"))
+        files = self.read().select("month", F.input_file_name()).toDF("month", "file")
+        lengths = files.groupBy("month", "file").count()
+        months = lengths.groupBy("month").agg(F.when(is_untidy, rows).alias("rows"))
         if sizes := dict(months.dropna(subset="rows").collect()):
             untidy = _in_full_files(self.read().where(_in_months(sizes)), sizes, limit)
             self._table.replace(sizes, untidy, sum(sizes.values()))
@@ -118,7 +119,7 @@ class Archive:
         return materialize(changes.select(*totals.columns, remaining))
 
     def _latest_erasure(self) -> Batch:
-        return Batch("erasure", self._erasure.version())
+        return Batch("erased", self._erasure.version())
 
     def _finish_erasure(self, counts: CountTables) -> DataFrame:
         """Subtract the stored erasure if the archive has taken it, forget it, and return it."""

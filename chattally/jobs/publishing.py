@@ -16,7 +16,7 @@ from chattally.operators.payloads import encode
 from chattally.sources.log import MessageLog
 from chattally.sources.store import Store
 from chattally.sources.tables import AppendTable, Batch
-from chattally.workspace import materialize_and_measure, temporary_folder
+from chattally.workspace import materialize_and_measure, run_together, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -60,9 +60,13 @@ def publish_records(
     named after the records and their files, so repeating a run that failed adds nothing twice.
     """
     with _judged(records, dialect) as (judged, tally, content):
-        _keep_rejected(judged, tally, quarantine, dialect, batch or content)
         fields = validation.with_fields(judged.where("verdict = 'accepted'"), dialect)
-        log.publish(encode(fields, keep=[F.col("file_id").alias("origin")]), batch or content)
+        entries = encode(fields, keep=[F.col("file_id").alias("origin")])
+        writes = [
+            lambda: _keep_rejected(judged, tally, quarantine, dialect, batch or content),
+            lambda: log.publish(entries, batch or content),
+        ]
+        run_together(records.sparkSession, writes)
     logger.info("the log holds the %d accepted records", tally.accepted)
     return tally
 

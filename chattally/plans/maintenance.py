@@ -147,8 +147,7 @@ def compact_archive(spark: SparkSession, data_dir: str, max_file_rows: int = 500
     for (delivery,) in sorted(messages.select("batch_no").distinct().collect()):
         archive.append(messages.where(F.col("batch_no") == delivery))
     archive.compact()
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    return archive.read().select(*messages.columns, "month", file_name)
+    return archive.read().select(*messages.columns, "month", F.input_file_name().alias("file_name"))
 
 
 def erase_departed_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, for callers that would take a bare one for a local file."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -157,7 +157,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     shared = scratch_folder(spark) / f"{package.name}-workers.zip"
     shared.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(shared.path)
+    spark.sparkContext.addPyFile(shared.uri())
     _supplied_contexts.add(spark.sparkContext)
 
 
