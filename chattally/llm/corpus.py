@@ -11,12 +11,14 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<double>, label int",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared columns. Embeddings keep the precision that they are stored in."""
+    reader = spark.read if name == "embeddings" else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -30,6 +30,8 @@ from chattally.workspace import materialize, materialize_and_measure
 _PLANES = 1024
 _LEAST_DEPTH = 3
 _ROWS_AT_ONCE = 2048
+# Leaves are compared in turns, so that only about so many copies of the vectors are on disk.
+_COPIES_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class Forest:
         trees = math.ceil(math.log(1 - recall) / math.log(max(lost_in_tree, 1e-12)))
         return cls(trees, depth, spill, seed)
 
+    @property
+    def leaves_per_vector(self) -> float:
+        return self.trees * (2 * NormalDist().cdf(self.spill)) ** self.depth
+
     def descend(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of the unit vectors, each paired with a leaf that it reaches.
 
@@ -113,26 +119,39 @@ def embedding_components(
             vectors=F.count("*"),
         )
         forest = Forest.plan(counted["vectors"], cosine, recall, leaf_size, spill, seed)
-        links = (
-            _deal_to_tiles(distinct, forest, leaf_size, work)
-            .groupBy("leaf", "first_block", "second_block")
-            .applyInArrow(lambda tile: _tile_links(forest, cosine, tile), linking.TILE_LINKS)
-        )
+        placed = _place_in_leaves(distinct, forest, leaf_size, work)
+        turns = math.ceil(forest.leaves_per_vector / _COPIES_AT_ONCE)
+
+        def links_in(turn: int) -> DataFrame:
+            tiles = _deal_to_tiles(placed).where(F.pmod("leaf", F.lit(turns)) == turn)
+            return tiles.groupBy("leaf", "first_block", "second_block").applyInArrow(
+                lambda tile: _tile_links(forest, cosine, tile), linking.TILE_LINKS
+            )
+
+        links = reduce(DataFrame.union, (materialize(links_in(n), work) for n in range(turns)))
         found = linking.with_components(items, linking.components(classes, links, work))
         kept = F.col("item").eqNullSafe(F.col("component_id")).alias("kept")
         vec_id = F.col("item").alias("vec_id")
         return materialize(found.select(vec_id, "n_links", "component_id", kept))
 
 
-def _deal_to_tiles(vectors: DataFrame, forest: Forest, leaf_size: int, work: Folder) -> DataFrame:
-    """Each vector once for every block of every leaf that it reaches."""
+def _place_in_leaves(vectors: DataFrame, forest: Forest, leaf_size: int, work: Folder) -> DataFrame:
+    """The vectors with their ``leaves``, and into how many ``blocks`` each of those is cut."""
     reach = batch_function(vectors.sparkSession, partial(_leaves, forest), "array<long>")
     reached = materialize(vectors.select("item", reach("embedding").alias("leaves")), work)
     visits = reached.select("item", F.explode("leaves").alias("leaf"))
-    blocks = F.ceil(F.count("*") / leaf_size)
+    leaves = (
+        with_group_totals(visits, "leaf", "item", work, blocks=F.ceil(F.count("*") / leaf_size))
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("leaf", "blocks")).alias("leaves"))
+    )
+    return materialize(vectors.join(leaves, "item"), work)
+
+
+def _deal_to_tiles(placed: DataFrame) -> DataFrame:
+    """Each vector once for every block of every leaf that it reaches."""
     return (
-        with_group_totals(visits, "leaf", "item", work, blocks=blocks)
-        .join(vectors, "item")
+        placed.select("item", "copies", "embedding", F.inline("leaves"))
         .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
