@@ -8,7 +8,7 @@ later one covers is removed. Only hashes are shuffled for that; texts move once,
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +40,14 @@ class SpanRule:
     ``least_words``. Long ones do not, so it ends early once it has ``enough_words``.
 
     A sentence ends at a closing mark or a line break. A run-on of more than ``run_on_words`` also
-    ends after one word in ``run_on_pace``, chosen by its hash, so that every copy is cut alike.
+    ends at least every ``run_on_pace`` words, at one chosen by hash, so that copies are cut alike.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 22
     run_on_words: int = 20
-    run_on_pace: int = 4
+    run_on_pace: int = 6
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -124,10 +124,17 @@ def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
     begins[words.offsets] = True
     lengths = np.diff(np.flatnonzero(begins))
     in_run_on = np.repeat(lengths > rule.run_on_words, lengths)
-    begins[1:] |= in_run_on & (words.hashes % rule.run_on_pace == 0)
+    begins[1:] |= in_run_on & _is_least_of_a_window(words, rule.run_on_pace)
     return np.flatnonzero(begins)
 
 
+def _is_least_of_a_window(words: Words, width: int) -> np.ndarray:
+    """Winnowing (Schleimer and others, 2003): this picks a word in every window of a text."""
+    least = reduce(np.minimum, (np.roll(words.hashes, -step) for step in range(width)))
+    least = np.where(words.remaining >= width, least, 0)
+    return words.hashes == reduce(np.maximum, (np.roll(least, step) for step in range(width)))
+
+
 def _runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The shortest run from each sentence onwards and from each backwards, in order of their start.
 

@@ -83,6 +83,12 @@ def test_nothing_is_left_of_an_exact_copy(spark):
     assert rows_of(cleaned) == list(enumerate(texts + [""] * 200))
 
 
+def test_a_run_on_is_cut_even_if_it_has_only_one_word(spark):
+    stutters = documents_of(spark, [f"echo{n} " * 60 for n in range(20)])
+    cleaned = remove_repeated_spans(stutters).select("doc_id", "text")
+    assert rows_of(cleaned) == [(n, f"echo{n}") for n in range(20)]
+
+
 def test_cuts_are_reported_and_keep_the_line_breaks(spark):
     texts = ["Un été. Deux!", 'Début. Un  été.\nDeux!\nFin "là." Un été. Deux!', "Un été. Deux!\n"]
     found = by_key(remove_repeated_spans(documents_of(spark, texts), PAIRS))
