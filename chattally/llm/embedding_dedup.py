@@ -123,7 +123,8 @@ def embedding_components(
         turns = math.ceil(forest.leaves_per_vector / _COPIES_AT_ONCE)
 
         def links_in(turn: int) -> DataFrame:
-            tiles = _deal_to_tiles(placed).where(F.pmod("leaf", F.lit(turns)) == turn)
+            due = F.filter("leaves", lambda own: F.pmod(own["leaf"], F.lit(turns)) == turn)
+            tiles = _deal_to_tiles(placed.withColumn("leaves", due))
             return tiles.groupBy("leaf", "first_block", "second_block").applyInArrow(
                 lambda tile: _tile_links(forest, cosine, tile), linking.TILE_LINKS
             )
