@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class BlockLabeller:
         return pa.concat_arrays([self._label(pages) for pages in _parsed_in_groups(html)])
 
     def _label(self, pages: list[list[Block]]) -> pa.Array:
-        blocks, offsets = _describe(pages)
+        blocks, offsets = _describe(pages), offsets_of([len(page) for page in pages])
         is_main = lstm.forward(self.weights, _sequences(blocks, offsets))[0] > 0
         kept_offsets = offsets_of(is_main)[offsets]
         texts = pc.binary_join(cut_lists(blocks["text"].filter(is_main), kept_offsets), " ")
@@ -98,7 +99,9 @@ def train_labeller(
 
 def fit_labeller(examples: Sequence[Example], steps: int = 900, seed: int = 0) -> BlockLabeller:
     """Fit on pages whose blocks are labelled, by hand or otherwise."""
-    blocks, offsets = _describe([page for page, _ in examples])
+    pages = [page for page, _ in examples]
+    blocks = pa.concat_batches([_describe(some) for some in batched(pages, 100)])
+    offsets = offsets_of([len(page) for page in pages])
     labels = np.concatenate([own for _, own in examples])
     random = np.random.default_rng(seed)
 
@@ -124,8 +127,8 @@ def _parsed_in_groups(html: pa.Array) -> Iterator[list[list[Block]]]:
     yield group
 
 
-def _describe(pages: list[list[Block]]) -> tuple[pa.RecordBatch, np.ndarray]:
-    """A row for each block, and the offsets of the pages."""
+def _describe(pages: Sequence[list[Block]]) -> pa.RecordBatch:
+    """A row for each block."""
     blocks = [block for page in pages for block in page]
     texts = pa.array([block.text for block in blocks], pa.string())
     words = Words(pc.ascii_lower(texts))
@@ -137,7 +140,7 @@ def _describe(pages: list[list[Block]]) -> tuple[pa.RecordBatch, np.ndarray]:
         "words": cut_lists(buckets, words.offsets),
         "measures": pa.array(measures, pa.list_(pa.float32())),
     }
-    return pa.record_batch(described), offsets_of([len(page) for page in pages])
+    return pa.record_batch(described)
 
 
 def _sequences(blocks: pa.RecordBatch, offsets: np.ndarray) -> lstm.Sequences:
