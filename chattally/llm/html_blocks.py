@@ -28,6 +28,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that say what an element is about or comes with, and not what it is.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:tag|category|has|with|no)-\S+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # As in browsers, deeper elements become siblings. Their text is kept.
 _DEEPEST = 256
 FRAME = "frame:"
@@ -64,7 +66,7 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The shown text in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html))
     reader.close()
     return reader.blocks
 

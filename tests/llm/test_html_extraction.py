@@ -93,8 +93,9 @@ def test_an_empty_table_trains_and_gives_no_rows(spark):
         ("<head><title>t</title><style>p{}</style><p>a<svg><svg/><text>b</text></svg>c", ["ac"]),
         ("<p>a<![odd]>b<![CDATA[c]]></p></div></p><p>d<a href='cut", ["ab", "d"]),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", ["deep", "after"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
     ],
-    ids=["inline", "references", "unshown", "broken", "deep"],
+    ids=["inline", "references", "unshown", "broken", "deep", "long numbers"],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
