@@ -11,6 +11,9 @@ for every order, so several orders make several filters (Rong and others, 2013):
    in each of several *scrambled orders*. Only the candidates' intersections are counted.
 
 Documents with equal sets are joined as one. Shingles are compared by 64-bit hashes.
+
+Near copies have quadratically many links, but few of those already connect them. Where only the
+components are wanted, such a *crowd* is connected first and then meets none but outsiders.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ from chattally.workspace import materialize, materialize_and_measure
 BROADCAST_IDS = 2_000_000
 # A block holds about so many documents at most, however short they are.
 BLOCK_DOCUMENTS = 1024
+# From so many blocks on, dealing a group out twice costs less than letting all its blocks meet.
+_CROWDED_BLOCKS = 3
 # The prefix in hash order is extended by one shingle in so many.
 _EXTENSION = 12
 _MATRIX_COLUMNS = 2048
@@ -85,6 +90,29 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
     their texts differ, always the same one stands for it. No other column is read, and an empty
     table gives no rows.
     """
+    return _join(documents, similarity, every_link=True)
+
+
+def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly the result of ``jaccard_components``, without ``n_links``.
+
+    Links within a crowd that is already connected are not looked for, so the work on a large group
+    of near copies grows with its size and not with the square of it.
+    """
+    return _join(documents, similarity, every_link=False).drop("n_links")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``documents`` with only the smallest id of each component, and all their columns.
+
+    Of rows that share an id, one stays. Rows with a null id or without words all stay.
+    """
+    first = near_duplicate_groups(documents, similarity).where("doc_id = component_id")
+    kept = documents.join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.where(F.col("doc_id").isNull()).unionByName(kept)
+
+
+def _join(documents: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("item"), "text")
     sketch = batch_function(
@@ -97,25 +125,70 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
         sketches = materialize(sketches, work)
         classes = linking.classes_of_copies(sketches, work)
         sets = _whole_sets(texts, _passing_hash_order(sketches, classes), similarity, work)
-        placed = _place_in_blocks(_frequency_prefixes(sets, work), similarity, work)
-        links = (
-            _deal_to_tiles(sets, placed, work)
-            .groupBy("first_block", "second_block")
-            .applyInArrow(lambda tile: _tile_links(similarity, tile), linking.TILE_LINKS)
-        )
+        homes = _homes(_frequency_prefixes(sets, work), similarity, work)
+        placed, most_blocks = _place_in_blocks(homes, similarity, work)
+        if every_link or most_blocks < _CROWDED_BLOCKS:
+            links = _all_links(sets, placed, similarity, work)
+        else:
+            links = _connecting_links(sets, homes, similarity, work)
         found = linking.with_components(sketches, linking.components(classes, links, work))
         doc_id = F.col("item").alias("doc_id")
         return materialize(found.select(doc_id, "n_shingles", "component_id", "n_links"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``documents`` with only the smallest id of each component, and all their columns.
+def _all_links(
+    sets: DataFrame, placed: DataFrame, similarity: Similarity, work: Folder
+) -> DataFrame:
+    """Each item meets every block that holds one of its prefix shingles."""
+    postings = placed.select("item", "block", F.explode("prefix").alias("key"))
+    meetings = _with_holders(postings, postings.select("key", "block"), work)
+    return _compare(_dealt(sets, placed, meetings), similarity)
 
-    Of rows that share an id, one stays. Rows with a null id or without words all stay.
+
+def _connecting_links(
+    sets: DataFrame, homes: DataFrame, similarity: Similarity, work: Folder
+) -> DataFrame:
+    """Enough links to connect each crowd, and all links that do not lie within a crowd.
+
+    An item first learns which crowds hold its shingles and only then asks for their blocks, so that
+    those of its own crowd are never listed. All items outside of crowds count as the null crowd.
     """
-    first = jaccard_components(documents, similarity).where("doc_id = component_id")
-    kept = documents.join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return documents.where(F.col("doc_id").isNull()).unionByName(kept)
+    early = materialize(_links_in_crowded_blocks(sets, homes, similarity, work), work)
+    connected = materialize(homes.select("item", "load").join(linking.labels(early), "item"), work)
+    crowds = (
+        with_group_totals(connected, "label", "item", work, total=F.sum("load"))
+        .where(F.col("total") > similarity.block_shingles)
+        .select("item", F.col("label").alias("crowd"))
+    )
+    homes = homes.join(crowds, "item", "left").withColumn("home", F.coalesce("crowd", "home"))
+    placed, _ = _place_in_blocks(materialize(homes, work), similarity, work)
+    postings = placed.select("item", "crowd", "block", F.explode("prefix").alias("key"))
+    asked = (
+        _with_holders(postings, postings.select("key", "crowd"), work)
+        .where("(crowd = other) IS NOT TRUE")
+        .select("item", F.xxhash64("key", "other").alias("key"))
+    )
+    held = postings.select(F.xxhash64("key", "crowd"), "block")
+    meetings = _with_holders(materialize(asked, work), held, work)
+    return early.union(_compare(_dealt(sets, placed, meetings), similarity))
+
+
+def _links_in_crowded_blocks(
+    sets: DataFrame, homes: DataFrame, similarity: Similarity, work: Folder
+) -> DataFrame:
+    """Deal the items out twice, and compare within each block of the groups that fill several.
+
+    They are grouped once by home and once by their first shingle in hash order. Near copies mostly
+    agree in both, and the two ways of dealing overlap, which ties all their blocks together.
+    """
+    seats = (
+        homes.join(sets.select("item", F.array_min("shingles").alias("first")), "item")
+        .withColumn("home", F.explode(F.array("home", F.xxhash64("first"))))
+        .drop("first")
+    )
+    placed, _ = _place_in_blocks(materialize(seats, work), similarity, work)
+    crowded = placed.where(F.col("blocks") >= _CROWDED_BLOCKS)
+    return _compare(sets.join(crowded, "item").withColumn("other", F.col("block")), similarity)
 
 
 def _passing_hash_order(sketches: DataFrame, classes: DataFrame) -> DataFrame:
@@ -174,11 +247,10 @@ def _frequency_prefixes(sets: DataFrame, work: Folder) -> DataFrame:
     return materialize(prefixes.select("item", "size", "shingle"), work)
 
 
-def _place_in_blocks(prefixes: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
-    """Each item's ``block`` and the part of its ``prefix`` that other prefixes hold too.
+def _homes(prefixes: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
+    """Each item's ``home``, its ``load`` and the part of its ``prefix`` that others hold too.
 
-    An item's home is its most widely held prefix shingle, so near copies tend to have the same
-    one. A home is split into as many blocks as its load asks for.
+    An item's home is its most widely held prefix shingle, so near copies tend to have the same one.
     """
     least_load = max(1, similarity.block_shingles // BLOCK_DOCUMENTS)
     homes = (
@@ -190,30 +262,40 @@ def _place_in_blocks(prefixes: DataFrame, similarity: Similarity, work: Folder)
             F.max(F.struct("group_size", "shingle"))["shingle"].alias("home"),
         )
     )
+    return materialize(homes, work)
+
+
+def _place_in_blocks(
+    homes: DataFrame, similarity: Similarity, work: Folder
+) -> tuple[DataFrame, int]:
+    """Each row with its ``block``, one of as many ``blocks`` as the load of its home asks for; also
+    the most blocks of any home."""
     blocks = F.ceil(F.sum("load") / similarity.block_shingles)
-    homes = with_group_totals(materialize(homes, work), "home", "item", work, blocks=blocks)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    return materialize(homes.select("item", "prefix", block.alias("block")), work)
+    homes = with_group_totals(homes, "home", "item", work, blocks=blocks)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("home", "item"), F.col("blocks")))
+    placed = homes.withColumn("block", block).drop("home", "load", "group_size")
+    placed, found = materialize_and_measure(placed, work, most=F.max("blocks"))
+    return placed, found["most"] or 0
 
 
-def _deal_to_tiles(sets: DataFrame, placed: DataFrame, work: Folder) -> DataFrame:
-    """Each set once for every block that holds one of its prefix shingles."""
-    postings = placed.select("item", "block", F.explode("prefix").alias("shingle"))
-    holders = materialize(postings.groupBy("shingle", F.col("block").alias("other")).count(), work)
-    sizes = holders.groupBy("shingle").agg(F.sum("count").alias("group_size"))
-    others = salted_join(postings, holders, "shingle", "item", sizes).select("item", "other")
+def _with_holders(asked: DataFrame, held: DataFrame, work: Folder) -> DataFrame:
+    """Each ``asked`` row with every ``other`` that ``held``, pairs of key and holder, names."""
+    sizes = asked.groupBy("key").agg(F.count("*").alias("group_size"))
+    holders = materialize(held.toDF("key", "other").distinct(), work)
+    return salted_join(asked, holders, "key", "item", sizes)
+
+
+def _dealt(sets: DataFrame, placed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each placed set once for every ``other`` block that it meets."""
+    return sets.join(placed, "item").join(meetings.select("item", "other").distinct(), "item")
+
+
+def _compare(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each set to the tile of its ``block`` and the ``other``; sum up the links there."""
     return (
-        sets.join(placed, "item")
-        .join(others.distinct(), "item")
-        .select(
-            F.least("block", "other").alias("first_block"),
-            F.greatest("block", "other").alias("second_block"),
-            F.expr("int(block > other) - int(block < other)").alias("side"),
-            "item",
-            "copies",
-            "prefix",
-            "shingles",
-        )
+        dealt.select(*linking.tile_place(), "item", "copies", "prefix", "shingles")
+        .groupBy("first_block", "second_block")
+        .applyInArrow(lambda tile: _tile_links(similarity, tile), linking.TILE_LINKS)
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.llm.groups import salted_join, with_group_totals
@@ -34,6 +34,15 @@ def classes_of_copies(items: DataFrame, work: Folder) -> DataFrame:
     return materialize(classes.withColumnRenamed("group_size", "copies"), work)
 
 
+def tile_place() -> list[Column]:
+    """The tile in which an item's ``block`` meets the ``other``, and the item's ``side`` there."""
+    return [
+        F.least("block", "other").alias("first_block"),
+        F.greatest("block", "other").alias("second_block"),
+        F.expr("int(block > other) - int(block < other)").alias("side"),
+    ]
+
+
 def pairs_of_tile(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's rows and columns, and the matrix of the pairs that it has to compare.
 
@@ -57,11 +66,16 @@ def sum_up_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Tabl
     return links.filter(n_links > 0)
 
 
+def labels(tile_links: DataFrame) -> DataFrame:
+    """A ``label`` for each linked ``item`` that it shares with exactly those it is connected to."""
+    edges = tile_links.where("item != root").select("root", "item").toDF("source", "target")
+    return connected_components(edges.distinct()).toDF("item", "label")
+
+
 def components(classes: DataFrame, tile_links: DataFrame, work: Folder) -> DataFrame:
     """Each ``item`` of ``classes`` with ``n_links``, copies included, and its ``component_id``."""
     tile_links = materialize(tile_links, work)
-    edges = tile_links.where("item != root").select("root", "item").toDF("source", "target")
-    smallest = named_groups(connected_components(edges.distinct())).select("node", "smallest")
+    smallest = named_groups(labels(tile_links).toDF("node", "label")).select("node", "smallest")
     linked = (
         tile_links.groupBy(F.col("item").alias("representative"))
         .agg(F.sum("n_links").alias("n_links"))

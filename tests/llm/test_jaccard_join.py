@@ -4,7 +4,12 @@ from random import Random
 import pytest
 
 from chattally.llm import jaccard_join
-from chattally.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
+from chattally.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    jaccard_components,
+    near_duplicate_groups,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     WORD,
@@ -63,6 +68,28 @@ def test_links_and_components_equal_those_of_all_pairs(spark, texts, similarity)
     assert rows_of(jaccard_components(documents_of(spark, texts), similarity)) == expected
 
 
+@pytest.mark.parametrize("similarity", [Similarity(5, 80, 2, 4000), Similarity(3, 70, 1, 1500)])
+def test_groups_equal_the_components_of_all_pairs(spark, texts, similarity):
+    expected = [row[:3] for row in brute_force(texts, similarity)]
+    assert rows_of(near_duplicate_groups(documents_of(spark, texts), similarity)) == expected
+
+
+def test_a_crowd_of_near_copies_is_sent_to_a_few_tiles_each(spark, monkeypatch):
+    random, compare, sent = Random(4), jaccard_join._compare, []
+
+    def counting(dealt, similarity):
+        sent.append(dealt.count())
+        return compare(dealt, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    original = prose(random, 200)
+    crowd = [f"{altered(random, original, 1)} copy{n}" for n in range(3000)]
+    in_sixty_blocks = Similarity(block_shingles=10_000)
+    found = rows_of(near_duplicate_groups(documents_of(spark, crowd), in_sixty_blocks))
+    assert [component for *_, component in found] == [0] * len(crowd)
+    assert sum(sent) < 6 * len(crowd)
+
+
 def test_a_pair_links_exactly_at_the_threshold_also_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", 0)
     texts = [
