@@ -4,6 +4,9 @@ Every node of a tree splits its vectors at a random hyperplane of its own, and a
 the plane goes to both children. Vectors that share a leaf are compared exactly. The planes pass
 through the origin, so the chance that two vectors stay together depends only on their angle. The
 number of trees follows from that chance, which keeps the recall the same for any data and size.
+
+No plane parts a crowd of near copies. But vectors within half the linking angle of one direction
+all link with each other, so the links inside such a *cone* are counted without any comparison.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.llm import linking
 from chattally.llm.batches import batch_function, cut_lists, flat_lists, offsets_of, scramble
-from chattally.llm.groups import with_group_totals, working_folder
+from chattally.llm.groups import salted_join, with_group_totals, working_folder
 from chattally.sources.files import Folder
 from chattally.workspace import materialize, materialize_and_measure
 
@@ -32,6 +35,10 @@ _LEAST_DEPTH = 3
 _ROWS_AT_ONCE = 2048
 # Leaves are compared in turns, so that only about so many copies of the vectors are on disk.
 _COPIES_AT_ONCE = 3
+# A leaf is overfull from so many times its planned size, and so many of those name a crowd.
+_OVERFULL, _NAMING_LEAVES = 2, 4
+# A cone is narrowed by this much of its cosine, far more than rounding can amount to.
+_CONE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -92,8 +99,8 @@ def embedding_components(
     ``n_links`` counts the other vectors that link directly. ``component_id`` is the smallest id
     that links reach, the own one included, and that vector is ``kept``.
 
-    Equal vectors descend as one. A leaf with more than ``leaf_size`` vectors, such as a crowd of
-    near copies, is cut into blocks that are compared pair by pair in separate tiles.
+    Equal vectors descend as one. A leaf with more than ``leaf_size`` vectors is cut into blocks
+    that meet in separate tiles, except for the blocks of its largest cone, which need not meet.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths do not link. A row with a null id links with nothing, has a
@@ -119,7 +126,7 @@ def embedding_components(
             vectors=F.count("*"),
         )
         forest = Forest.plan(counted["vectors"], cosine, recall, leaf_size, spill, seed)
-        placed = _place_in_leaves(distinct, forest, leaf_size, work)
+        placed, cone_links = _place_in_leaves(distinct, forest, cosine, leaf_size, work)
         turns = math.ceil(forest.leaves_per_vector / _COPIES_AT_ONCE)
 
         def links_in(turn: int) -> DataFrame:
@@ -129,41 +136,141 @@ def embedding_components(
                 lambda tile: _tile_links(forest, cosine, tile), linking.TILE_LINKS
             )
 
-        links = reduce(DataFrame.union, (materialize(links_in(n), work) for n in range(turns)))
+        compared = [materialize(links_in(turn), work) for turn in range(turns)]
+        links = reduce(DataFrame.union, compared + cone_links)
         found = linking.with_components(items, linking.components(classes, links, work))
         kept = F.col("item").eqNullSafe(F.col("component_id")).alias("kept")
         vec_id = F.col("item").alias("vec_id")
         return materialize(found.select(vec_id, "n_links", "component_id", kept))
 
 
-def _place_in_leaves(vectors: DataFrame, forest: Forest, leaf_size: int, work: Folder) -> DataFrame:
-    """The vectors with their ``leaves``, and into how many ``blocks`` each of those is cut."""
+def _place_in_leaves(
+    vectors: DataFrame, forest: Forest, cosine: float, leaf_size: int, work: Folder
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The seated vectors, and if a leaf is overfull, the links within cones."""
     reach = batch_function(vectors.sparkSession, partial(_leaves, forest), "array<long>")
     reached = materialize(vectors.select("item", reach("embedding").alias("leaves")), work)
-    visits = reached.select("item", F.explode("leaves").alias("leaf"))
-    leaves = (
-        with_group_totals(visits, "leaf", "item", work, blocks=F.ceil(F.count("*") / leaf_size))
+    marked, cone_links = reached.withColumn("cone", F.lit(None).cast("long")), []
+    sizes, fullest = _leaf_sizes(marked, leaf_size, work)
+    if fullest >= _OVERFULL * leaf_size:
+        overfull = sizes.where(F.col("group_size") >= _OVERFULL * leaf_size)
+        cones = _cones(vectors, reached, overfull.select("leaf", "group_size"), cosine, work)
+        marked = reached.join(cones.select("item", "cone"), "item", "left")
+        sizes, _ = _leaf_sizes(marked, leaf_size, work)
+        cone_links.append(_links_within(cones, work))
+    return materialize(vectors.join(_seats(marked, sizes), "item"), work), cone_links
+
+
+def _cones(
+    vectors: DataFrame, reached: DataFrame, overfull: DataFrame, cosine: float, work: Folder
+) -> DataFrame:
+    """Each ``item`` that lies in a ``cone``, with its ``copies``.
+
+    A vector belongs to a crowd if a third of its leaves or more are overfull. In each of those it
+    votes for a name made of its fullest ones, and then takes the name that won most often. So a
+    crowd agrees on one name even if it shares a leaf with another. Its mean direction is the axis.
+    """
+    visits = reached.select("item", F.size("leaves"), F.explode("leaves"))
+    fullest_first = F.sort_array(F.collect_list(F.struct("group_size", "leaf")), asc=False)
+    crowded = materialize(
+        salted_join(visits.toDF("item", "all", "leaf"), overfull, "leaf", "item", overfull)
+        .groupBy("item", "all")
+        .agg(fullest_first["leaf"].alias("overfull"))
+        .where(3 * F.size("overfull") >= F.col("all")),
+        work,
+    )
+    name = F.xxhash64(F.slice("overfull", 1, _NAMING_LEAVES)).alias("cone")
+    votes = crowded.select("item", name, F.explode("overfull").alias("leaf"))
+    winners = materialize(
+        votes.groupBy("leaf", "cone")
+        .count()
+        .groupBy("leaf")
+        .agg(F.max(F.struct("count", "cone"))["cone"], F.sum("count"))
+        .toDF("leaf", "cone", "group_size"),
+        work,
+    )
+    elected = salted_join(votes.drop("cone"), winners, "leaf", "item", winners)
+    joined = elected.groupBy("item").agg(F.mode("cone", deterministic=True).alias("cone"))
+    unit = batch_function(vectors.sparkSession, _units, "array<double>")("embedding").alias("unit")
+    crowds = materialize(vectors.join(joined, "item").select("item", "copies", "cone", unit), work)
+    axes = materialize(
+        crowds.select("cone", F.posexplode("unit").alias("place", "value"))
+        .groupBy("cone", "place")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("group_size"))
+        .groupBy("cone")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("axis"),
+            F.max("group_size").alias("group_size"),
+        ),
+        work,
+    )
+    half_angle = math.sqrt((1 + cosine) / 2) + _CONE_MARGIN
+    is_inside = _dot("unit", "axis") > half_angle * F.sqrt(_dot("axis", "axis"))
+    inside = salted_join(crowds, axes, "cone", "item", axes).where(is_inside)
+    return materialize(inside.select("item", "copies", "cone"), work)
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _links_within(cones: DataFrame, work: Folder) -> DataFrame:
+    """The links of each cone, summed up like those of a tile."""
+    totals = with_group_totals(cones, "cone", "item", work, all=F.sum("copies"), root=F.min("item"))
+    n_links = (F.col("all") - F.col("copies")).alias("n_links")
+    return totals.select("item", n_links, "root").where("n_links > 0")
+
+
+def _leaf_sizes(marked: DataFrame, leaf_size: int, work: Folder) -> tuple[DataFrame, int]:
+    """Each leaf's blocks inside and outside of its largest cone; also the size of the fullest."""
+    largest = F.max(F.when(F.col("cone").isNotNull(), F.struct("count", "cone")))
+    inner = F.zeroifnull(largest["count"])
+    sizes, found = materialize_and_measure(
+        marked.select("cone", F.explode("leaves").alias("leaf"))
+        .groupBy("leaf", "cone")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.sum("count").alias("group_size"),
+            largest["cone"].alias("largest_cone"),
+            F.ceil(inner / leaf_size).alias("inner_blocks"),
+            F.ceil((F.sum("count") - inner) / leaf_size).alias("outer_blocks"),
+        ),
+        work,
+        fullest=F.max("group_size"),
+    )
+    return sizes, found["fullest"] or 0
+
+
+def _seats(marked: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each item's ``leaves``, and in each its ``block`` and how many blocks it ``meets``.
+
+    A leaf's largest cone fills the last blocks, and meets only those before them.
+    """
+
+    def seat(block: Column, meets: Column) -> Column:
+        return F.struct("leaf", block.cast("int").alias("block"), meets.cast("int").alias("meets"))
+
+    inner_blocks, outer_blocks = F.col("inner_blocks"), F.col("outer_blocks")
+    in_cone = seat(outer_blocks + F.pmod(F.xxhash64("item"), inner_blocks), outer_blocks)
+    outside = seat(F.pmod(F.xxhash64("item"), outer_blocks), outer_blocks + inner_blocks)
+    seats = F.when(F.col("cone") == F.col("largest_cone"), in_cone).otherwise(outside)
+    visits = marked.select("item", "cone", F.explode("leaves").alias("leaf"))
+    return (
+        salted_join(visits, sizes.where(outer_blocks > 0), "leaf", "item", sizes)
         .groupBy("item")
-        .agg(F.collect_list(F.struct("leaf", "blocks")).alias("leaves"))
+        .agg(F.max("cone").alias("cone"), F.collect_list(seats).alias("leaves"))
     )
-    return materialize(vectors.join(leaves, "item"), work)
 
 
 def _deal_to_tiles(placed: DataFrame) -> DataFrame:
-    """Each vector once for every block of every leaf that it reaches."""
+    """Each vector once for every block that it meets, in every leaf that it reaches."""
+    carried = ["item", "copies", "cone", "embedding"]
     return (
-        placed.select("item", "copies", "embedding", F.inline("leaves"))
-        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "leaf",
-            F.least("block", "other").alias("first_block"),
-            F.greatest("block", "other").alias("second_block"),
-            F.expr("int(block > other) - int(block < other)").alias("side"),
-            "item",
-            "copies",
-            "embedding",
-        )
+        placed.select(*carried, F.inline("leaves"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .select("leaf", *linking.tile_place(), *carried)
     )
 
 
@@ -207,6 +314,14 @@ def _digests(embeddings: pa.Array) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
+def _units(embeddings: pa.Array) -> pa.Array:
+    values, offsets = flat_lists(embeddings)
+    units = np.zeros(len(values))
+    for rows, matrix, norms in _usable(embeddings):
+        units[offsets[rows, None] + np.arange(matrix.shape[1])] = matrix / norms
+    return cut_lists(units, offsets)
+
+
 def _leaves(forest: Forest, embeddings: pa.Array) -> pa.Array:
     owners, leaves = [], []
     for rows, matrix, norms in _usable(embeddings):
@@ -222,6 +337,9 @@ def _tile_links(forest: Forest, cosine: float, tile: pa.Table) -> pa.Table:
     rows, columns, linked = linking.pairs_of_tile(tile["side"].to_numpy())
     _, vectors, norms = map(np.concatenate, zip(*_usable(tile["embedding"].combine_chunks())))
     linked &= vectors[rows] @ vectors[columns].T / (norms[rows] * norms[columns].T) >= cosine
+    if tile["cone"].null_count < len(tile):
+        cones, is_loose = tile["cone"].fill_null(0).to_numpy(), tile["cone"].is_null().to_numpy()
+        linked &= is_loose[rows, None] | is_loose[columns] | (cones[rows, None] != cones[columns])
 
     # A pair meets in many leaves, and is counted only in the one with the smallest number.
     has_row, has_column = linked.any(axis=1), linked.any(axis=0)

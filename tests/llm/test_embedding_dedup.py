@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from chattally.llm import embedding_dedup
 from chattally.llm.embedding_dedup import Forest, embedding_components
 from tests.llm.support import links_and_components, with_clashes
 from tests.support import frame, rows_of
@@ -19,6 +20,14 @@ def turned(random, vectors, cosines):
     return cosines * vectors + np.sqrt(1 - cosines**2) * aside
 
 
+def brute_force(vectors):
+    links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.9, 1)).tolist()
+    return [
+        (vec_id, n_links, component, vec_id == component)
+        for vec_id, (n_links, component) in enumerate(links_and_components(len(vectors), links))
+    ]
+
+
 def test_links_and_components_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(1)
     loose = unit(random.normal(size=(600, 24)))
@@ -26,15 +35,30 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     chained = turned(random, near[:100], 0.92)
     crowd = turned(random, loose[[0] * 500], random.uniform(0.93, 1, (500, 1)))
     vectors = random.permutation(np.vstack([loose, 3 * near, chained, crowd, loose[[1] * 50]]))
-    links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.9, 1)).tolist()
-    expected = [
-        (vec_id, n_links, component, vec_id == component)
-        for vec_id, (n_links, component) in enumerate(links_and_components(len(vectors), links))
-    ]
+    expected = brute_force(vectors)
     embeddings = frame(spark, SCHEMA, enumerate(vectors.tolist())).repartition(3)
     assert rows_of(embedding_components(embeddings, recall=0.99999, leaf_size=128)) == expected
 
 
+def test_the_links_of_tight_crowds_are_counted_without_comparing_them(spark, monkeypatch):
+    random, deal, sent = np.random.default_rng(3), embedding_dedup._deal_to_tiles, []
+
+    def counting(placed):
+        sent.append(deal(placed).count())
+        return deal(placed)
+
+    monkeypatch.setattr(embedding_dedup, "_deal_to_tiles", counting)
+    loose = unit(random.normal(size=(200, 24)))
+    crowds = turned(random, loose[[0] * 1200 + [1] * 300], random.uniform(0.99, 1, (1500, 1)))
+    fringe = turned(random, loose[[0, 1] * 10], random.uniform(0.88, 0.98, (20, 1)))
+    vectors = random.permutation(np.vstack([loose, 5 * crowds, fringe, crowds[[0] * 30]]))
+    embeddings = frame(spark, SCHEMA, enumerate(vectors.tolist())).repartition(3)
+    found = embedding_components(embeddings, recall=0.9999, leaf_size=48)
+    assert rows_of(found) == brute_force(vectors)
+    forest = Forest.plan(len(vectors), 0.9, recall=0.9999, leaf_size=48, spill=0.1, seed=0)
+    assert sum(sent) < 3 * forest.leaves_per_vector * len(vectors)
+
+
 @pytest.mark.parametrize("vectors", [10**3, 10**6, 10**9])
 def test_the_planned_forest_keeps_its_recall_at_any_size(vectors):
     random = np.random.default_rng(2)
