@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chattally.models import (
     bots,
@@ -17,6 +18,7 @@ from chattally.models import (
     word_similarity,
 )
 from chattally.models.evaluation import read_quality
+from chattally.operators.words import word_sequences
 from chattally.plans import dashboard, learning
 from chattally.schemas import MEMBER
 from chattally.sources.dataset import Dataset
@@ -252,6 +254,32 @@ def test_a_synonym_and_a_misspelling_are_found_among_the_rarest_words(spark, lar
     assert matches["sextant", "astrolabe"] is False and matches["astrolab", "astrolabe"] is True
 
 
+def test_the_nearest_words_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    # Made-up messages of numbers, which have no lookalikes. The last 100 are used identically.
+    draw, numbers = random.Random(3), range(1, 601)
+    texts = [draw.choices(numbers, [1 / n for n in numbers], k=5) for _ in range(1500)]
+    texts += [[1, 2, n] for n in range(1000, 1100)]
+    messages = messages_of(spark, [message(message=" ".join(map(str, text))) for text in texts])
+    words = frame(spark, "word string", {(str(n),) for text in texts for n in text})
+    ids, words = zip(*sorted(words.select(F.xxhash64("word"), "word").collect()))
+    company = word_similarity._company(word_sequences(messages, stop_list(spark)), 3).toArrow()
+    columns = np.unique(company["context"], return_inverse=True)[1]
+    vectors = np.zeros((len(ids), columns.max() + 1))
+    vectors[np.searchsorted(ids, company["id"]), columns] = company["weight"]
+    cosines = (vectors @ vectors.T).round(6)
+    np.fill_diagonal(cosines, 0)
+    expected = {
+        (word, place, words[other]): own[other]
+        for word, own in zip(words, cosines)
+        for place, other in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+    }
+
+    monkeypatch.setattr(word_similarity, "_BLOCK_WORDS", 200, raising=False)
+    found = word_similarity.similar_words(messages, stop_list(spark)).collect()
+    assert len(found) == len(expected)
+    assert {row[:3]: row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_each_channel_gets_the_topic_planted_in_it(spark, store):
     rows = [
         row
