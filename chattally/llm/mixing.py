@@ -3,14 +3,15 @@
 Weighting each dimension on its own misses all targets, because the dimensions are correlated.
 Iterative proportional fitting (Deming and Stephan, 1940) rakes the token totals of their
 combinations, the *cells*, to one set of targets after the other until all hold. A document is then
-drawn with its cell's probability. Only totals are shuffled, never documents.
+drawn with its cell's probability. Few cells are raked in memory and broadcast, so that no document
+is shuffled. Many are raked as tables by the same steps, and joined to the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 
 from chattally.llm.batches import batch_function
 from chattally.llm.columns import free_name, with_fields
+from chattally.llm.groups import salted_join, working_folder
 from chattally.llm.words import Words
+from chattally.operators.joins import skew_join
+from chattally.sources.files import Folder
+from chattally.workspace import Iterations, materialize, materialize_and_measure
 
 # The key for all values of a dimension that its targets do not name, null included.
 OTHERS = None
@@ -28,18 +33,25 @@ Shares = Mapping[str | None, float]
 
 FLATTENING = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 _TOPIC_WORD_BYTES = 6
+# Up to so many cells and targets are raked in memory. The result does not depend on it.
+_IN_MEMORY_ROWS = 100_000
+_LEAST_TOKENS, _GREATEST_RATE, _SETTLED = 1e-9, 1e12, 1e-10
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The probability with which the documents of each cell are drawn.
 
+    A document's ``cell`` is the array of its values. The corpus has ``n_cells`` of them, and
+    ``probabilities`` has rows of ``cell``, ``group_size`` (its documents) and ``chance``.
+
     ``shortfall`` is the largest gap that is left between an expected share and its target. It is
     next to zero unless the corpus cannot meet the targets without repeating documents.
     """
 
-    targets: Mapping[str, Shares]
-    probabilities: Mapping[int, float]
+    cell: Column
+    probabilities: DataFrame
+    n_cells: int
     shortfall: float
 
     def draw(self, documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -49,20 +61,18 @@ class Mixture:
         rows that share an id, or have a null one, share their luck. A cell that calibration did
         not see has probability 0. The new columns replace any of their names.
         """
-        cell, chance = free_name(documents, "cell"), free_name(documents, "chance")
-        cells = pa.table(
-            {
-                cell: pa.array(self.probabilities.keys(), pa.int64()),
-                chance: pa.array(self.probabilities.values(), pa.float64()),
-            }
-        )
-        cells = documents.sparkSession.createDataFrame(cells)
+        chance, chances = free_name(documents, "chance"), self.probabilities.drop("group_size")
+        rows = documents.select(F.struct("*").alias("document"), "doc_id", self.cell.alias("cell"))
+        if self.n_cells <= _IN_MEMORY_ROWS:
+            rows = rows.join(F.broadcast(chances), "cell", "left")
+        else:
+            rows = salted_join(rows, chances, "cell", "doc_id", self.probabilities, "left")
         luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
         return (
-            documents.join(F.broadcast(cells), _cell(self.targets) == F.col(cell), "left")
+            rows.select("document.*", F.col("chance").alias(chance))
             .withColumn("probability", F.coalesce(chance, F.lit(0.0)))
             .withColumn("selected", luck < F.col("probability"))
-            .drop(cell, chance)
+            .drop(chance)
         )
 
 
@@ -87,62 +97,145 @@ def flattened(
     return calibrate(documents, targets, token_share)
 
 
-def tempered_shares(
-    documents: DataFrame, dimension: str, exponent: float, named_values: int = 100
-) -> Shares:
-    """Targets in proportion to each value's ``n_tokens`` to the power ``exponent``.
+def tempered_shares(documents: DataFrame, dimension: str, exponent: float) -> DataFrame:
+    """Every ``value`` that has ``n_tokens``, with their total to the ``exponent`` as ``weight``.
 
-    1 keeps the mix as it is and 0 makes it even. The ``named_values`` with the most tokens get a
-    share each, and the rest get one together.
+    1 keeps the mix as it is and 0 makes it even. Null is a value like any other.
     """
     value = F.col(dimension).cast("string").alias("value")
     totals = documents.groupBy(value).agg(_tokens()).where("tokens > 0")
-    largest = totals.dropna().orderBy(F.desc("tokens"), "value").limit(named_values)
-    tokens = dict(largest.collect())
-    if others := (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(tokens.values()):
-        tokens[OTHERS] = others
-    whole = sum(count**exponent for count in tokens.values())
-    return {value: count**exponent / whole for value, count in tokens.items()}
+    return totals.select("value", F.pow("tokens", F.lit(exponent)).alias("weight"))
 
 
 def calibrate(
     documents: DataFrame,
-    targets: Mapping[str, Shares],
+    targets: Mapping[str, Shares | DataFrame],
     token_share: float,
     max_sweeps: int = 1000,
 ) -> Mixture:
     """Probabilities that draw ``token_share`` of all ``n_tokens`` in the target proportions.
 
     ``targets`` gives, for each dimension's column, the weights of its values as text. Weights need
-    not add up to 1. Values that are not named share the weight of ``OTHERS``, or get nothing. So
-    the targets bound the number of cells, whatever the corpus holds.
+    not add up to 1. In a mapping, values that are not named share the weight of ``OTHERS``, or get
+    nothing. In a table of ``value`` and ``weight``, which may have any size, they get nothing.
 
     No document is drawn twice. A value with too few tokens is taken whole, and the other values
     make up for it in proportion. Null and negative token counts are 0, repeated rows all count,
     and an empty table gives a mixture without cells.
     """
-    has_negative = any(weight < 0 for shares in targets.values() for weight in shares.values())
-    if has_negative or not 0 < token_share <= 1:
-        raise ValueError("the token share must be above 0 and at most 1, and no weight negative")
-    totals = sorted(documents.groupBy(_cell(targets)).agg(_tokens()).collect())
-    cells, tokens = np.array(totals, np.int64).reshape(-1, 2).T
-    weights = [
-        np.array([shares.get(OTHERS, 0), *(shares[value] for value in _named(shares))], float)
-        for shares in targets.values()
-    ]
-    classes = np.unravel_index(cells, [len(own) for own in weights])
-    probabilities = _rake(tokens, classes, weights, token_share * tokens.sum(), max_sweeps)
+    if not 0 < token_share <= 1:
+        raise ValueError("the token share must be above 0 and at most 1")
+    spark, cell, count = documents.sparkSession, _cell(targets), F.count("*")
+    with working_folder(spark) as work:
+        weights, wanted = materialize_and_measure(
+            _weights(spark, targets), work, size=count, negative=F.count_if(F.col("weight") < 0)
+        )
+        if wanted["negative"]:
+            raise ValueError("no weight may be negative")
+        cells = documents.groupBy(cell.alias("cell")).agg(count.alias("group_size"), _tokens())
+        cells, held = materialize_and_measure(cells, work, size=count, tokens=F.sum("tokens"))
+        budget = token_share * (held["tokens"] or 0)
+        if max(held["size"], wanted["size"]) <= _IN_MEMORY_ROWS:
+            fitted, shortfall = _fit_in_memory(cells, weights, len(targets), budget, max_sweeps)
+        else:
+            fitted, shortfall = _fit_tables(cells, weights, len(targets), budget, max_sweeps, work)
+        return Mixture(cell, materialize(fitted), held["size"], shortfall)
+
+
+def _fit_in_memory(
+    cells: DataFrame, weights: DataFrame, dimensions: int, budget: float, max_sweeps: int
+) -> tuple[DataFrame, float]:
+    """The cells with their ``chance``, and the shortfall."""
+    table = cells.toArrow()
+    table = table.take(pc.sort_indices(pa.array(map(repr, table["cell"].to_pylist()), pa.string())))
+    keys, tokens = table["cell"].to_pylist(), table["tokens"].to_numpy()
+    named, classes, wanted = sorted(weights.toArrow().to_pylist(), key=repr), [], []
+    for dimension in range(dimensions):
+        own = {row["value"][0]: row["weight"] for row in named if row["dimension"] == dimension}
+        places = {value: place for place, value in enumerate(own, 1)}
+        classes.append(np.array([places.get(key[dimension], 0) for key in keys], np.int64))
+        wanted.append(np.array([0, *own.values()], float))
+    probabilities = _rake(tokens, classes, wanted, budget, max_sweeps)
 
     drawn = probabilities * tokens
     gaps = [
         np.abs(_normalized(np.bincount(values, drawn, len(own))) - _normalized(own)).max()
-        for values, own in zip(classes, weights)
+        for values, own in zip(classes, wanted)
     ]
-    return Mixture(targets, dict(zip(cells.tolist(), probabilities.tolist())), float(max(gaps)))
+    fitted = table.drop_columns("tokens").append_column("chance", pa.array(probabilities))
+    return cells.sparkSession.createDataFrame(fitted), float(max(gaps))
+
+
+def _fit_tables(
+    cells: DataFrame,
+    weights: DataFrame,
+    dimensions: int,
+    budget: float,
+    max_sweeps: int,
+    work: Folder,
+) -> tuple[DataFrame, float]:
+    """Like ``_fit_in_memory``, but nothing is collected except grand totals."""
+    values = [F.slice("cell", n + 1, 1).alias("value") for n in range(dimensions)]
+    wanted = [weights.where(F.col("dimension") == n).drop("dimension") for n in range(dimensions)]
+    eligible = cells
+    for value, own in zip(values, wanted):
+        named = eligible.select("*", value).join(own.where("weight > 0"), "value", "left_semi")
+        eligible = materialize(named.drop("value"), work)
+    goals = []
+    for value, own in zip(values, wanted):
+        available = eligible.groupBy(value).agg(F.sum("tokens").alias("available"))
+        goals.append(_attainable_table(materialize(available.join(own, "value"), work), budget))
+    start = eligible.withColumn("rate", F.lit(budget / (_total(cells, "tokens") or 1)))
+    raked = _rake_tables(start, values, goals, max_sweeps)
+
+    drawn = F.col("chance") * F.col("tokens")
+    all_drawn, gaps = _total(raked, drawn) or 1, []
+    for value, own in zip(values, wanted):
+        due = own.select("value", -F.col("weight") / (_total(own, "weight") or 1))
+        shares = raked.select(value, (drawn / all_drawn).alias("share")).union(due)
+        apart = shares.groupBy("value").agg(F.abs(F.sum("share")).alias("gap"))
+        gaps.append(apart.agg(F.max("gap")).first()[0] or 0.0)
+    return raked.select("cell", "group_size", "chance"), max(gaps)
+
+
+def _rake_tables(
+    cells: DataFrame, values: Sequence[Column], goals: Sequence[DataFrame], max_sweeps: int
+) -> DataFrame:
+    """The sweeps of ``_rake``, from each cell's first ``rate`` to its ``chance``."""
+    states, chance = Iterations(cells.sparkSession), F.least("rate", F.lit(1.0))
+    expected, moved = F.col("expected"), F.max(F.abs(chance - F.col("before")))
+    factor = F.when(expected > _LEAST_TOKENS, F.col("goal") / expected).otherwise(1.0)
+    rate = F.least(F.col("rate") * factor, F.lit(_GREATEST_RATE))
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", chance)
+        for value, goal in zip(values, goals):
+            totals = cells.groupBy(value).agg(F.sum(chance * F.col("tokens")).alias("expected"))
+            joined = skew_join(cells.select("*", value), totals.join(goal, "value"), ["value"])
+            scaled = joined.withColumn("rate", rate).select(cells.columns)
+            cells, measured = states.save(scaled, moved=moved)
+        if (measured["moved"] or 0) <= _SETTLED:
+            break
+    return cells.withColumn("chance", chance)
+
+
+def _attainable_table(values: DataFrame, budget: float) -> DataFrame:
+    """The ``goal`` that ``_attainable`` gives each ``value`` with ``weight`` and ``available``."""
+    weight, available = F.col("weight"), F.col("available")
+    per_weight, n_exhausted = 0.0, -1
+    while True:
+        is_exhausted = available <= weight * per_weight
+        count, taken, open_weight = values.agg(
+            F.count_if(is_exhausted),
+            F.sum(F.when(is_exhausted, available)),
+            F.sum(F.when(~is_exhausted, weight)),
+        ).first()
+        if count <= n_exhausted or not open_weight:
+            return values.select("value", F.least(available, weight * per_weight).alias("goal"))
+        per_weight, n_exhausted = (budget - (taken or 0)) / open_weight, count
 
 
 def _rake(
-    tokens: np.ndarray, classes: tuple, weights: list, budget: float, max_sweeps: int
+    tokens: np.ndarray, classes: list, weights: list, budget: float, max_sweeps: int
 ) -> np.ndarray:
     """Each cell's probability: a product of one factor per dimension, but at most 1."""
     rates = np.all([own[values] > 0 for values, own in zip(classes, weights)], axis=0).astype(float)
@@ -155,9 +248,10 @@ def _rake(
         before = np.minimum(rates, 1)
         for values, goal in zip(classes, goals):
             expected = np.bincount(values, np.minimum(rates, 1) * tokens, len(goal))
-            factors = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 1e-9)
-            rates = np.minimum(rates * factors[values], 1e12)
-        if np.allclose(np.minimum(rates, 1), before, rtol=0, atol=1e-10):
+            is_drawn = expected > _LEAST_TOKENS
+            factors = np.divide(goal, expected, out=np.ones(len(goal)), where=is_drawn)
+            rates = np.minimum(rates * factors[values], _GREATEST_RATE)
+        if np.allclose(np.minimum(rates, 1), before, rtol=0, atol=_SETTLED):
             break
     return np.minimum(rates, 1)
 
@@ -177,18 +271,39 @@ def _normalized(values: np.ndarray) -> np.ndarray:
     return values / (values.sum() or 1)
 
 
-def _named(shares: Shares) -> list[str]:
-    return [value for value in shares if value is not OTHERS]
+def _total(rows: DataFrame, amount: Column | str) -> float:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _cell(targets: Mapping[str, Shares]) -> Column:
-    """A cell's number has one digit per dimension: the place of the value among the named ones."""
-    number = F.lit(0).cast("long")
+def _weights(spark: SparkSession, targets: Mapping[str, Shares | DataFrame]) -> DataFrame:
+    """All targets, by the number of their ``dimension``.
+
+    Each ``value`` is an array of one, so that null joins like any other.
+    """
+    tables = []
+    for dimension, shares in enumerate(targets.values()):
+        if isinstance(shares, Mapping):
+            names = pa.array([name if name is OTHERS else str(name) for name in shares], "string")
+            table = pa.table({"value": names, "weight": pa.array(shares.values(), pa.float64())})
+            shares = spark.createDataFrame(table)
+        value = F.array(F.col("value").cast("string").cast("binary")).alias("value")
+        tables.append(shares.select(F.lit(dimension).alias("dimension"), value, "weight"))
+    weight = F.zeroifnull(F.sum("weight")).cast("double").alias("weight")
+    return reduce(DataFrame.union, tables).groupBy("dimension", "value").agg(weight)
+
+
+def _cell(targets: Mapping[str, Shares | DataFrame]) -> Column:
+    """A document's value in each dimension, or ``OTHERS`` where a mapping does not name it.
+
+    Values are kept as bytes, since they need not be valid UTF-8.
+    """
+    values = []
     for dimension, shares in targets.items():
-        names = F.lit([str(value) for value in _named(shares)]).cast("array<string>")
-        place = F.coalesce(F.array_position(names, F.col(dimension).cast("string")), F.lit(0))
-        number = number * (len(_named(shares)) + 1) + place
-    return number
+        value = F.col(dimension).cast("string")
+        if isinstance(shares, Mapping):
+            value = F.when(value.isin([str(name) for name in shares if name is not OTHERS]), value)
+        values.append(value.cast("binary"))
+    return F.array(*values)
 
 
 def _tokens() -> Column:

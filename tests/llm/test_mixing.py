@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from chattally.llm import mixing
+from chattally.workspace import session_settings
 from tests.llm.support import ODD_TEXTS, WORD, by_key, documents_of, with_clashes
 from tests.support import frame
 
@@ -65,11 +66,42 @@ def test_a_small_source_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     assert mixture.shortfall == pytest.approx(0.4)
 
 
-def test_tempering_pools_the_values_beyond_the_named_ones(spark):
+def test_tempering_gives_every_value_its_own_weight(spark):
     sizes = [("a", 900), ("c", 100), ("b", 100), (None, 300)]
     corpus = frame(spark, SCHEMA, [(None, source, None, None, size) for source, size in sizes])
-    tempered = mixing.tempered_shares(corpus, "source", 0.5, named_values=2)
-    assert tempered == pytest.approx({"a": 3 / 6, "b": 1 / 6, mixing.OTHERS: 2 / 6})
+    tempered = dict(mixing.tempered_shares(corpus, "source", 0.5).collect())
+    assert tempered == pytest.approx({"a": 30, "b": 10, "c": 10, None: 300**0.5})
+
+
+@pytest.mark.parametrize("small_sources", [1000, 110_000])
+def test_every_source_of_a_long_tail_has_its_own_target(spark, small_sources):
+    hot = 50 * small_sources
+    rows = [(n, f"s{n}", None, None, 100 if n else hot) for n in range(small_sources + 1)]
+    corpus = frame(spark, SCHEMA, rows)
+    mixture = mixing.flattened(corpus, {"source": 0.5})
+    found = by_key(mixture.draw(corpus))
+    per_weight = 1.5 * hot / (hot**0.5 + 10 * small_sources)
+    expected = [per_weight / hot**0.5] + [per_weight / 10] * small_sources
+    assert [found[n]["probability"] for n in range(len(rows))] == pytest.approx(expected)
+    assert mixture.shortfall < 1e-9
+
+
+def test_raking_as_tables_equals_raking_in_memory(spark, corpus, monkeypatch):
+    odd = [(-1, "tiny", "en", None, 9), (-2, "web", "de", 1, 500), (-3, "void", "fr", 0, None)]
+    corpus = with_clashes(corpus.union(frame(spark, SCHEMA, odd)), "salt", "cell", "document")
+    tempered = {name: mixing.tempered_shares(corpus, name, 0.5) for name in ("source", "topic")}
+    targets = {**TARGETS, **tempered}
+
+    def outcome():
+        mixture = mixing.calibrate(corpus, targets, token_share=0.6, max_sweeps=3)
+        found = by_key(mixture.draw(corpus))
+        assert found[0]["salt"] == found[0]["cell"] == found[0]["document"] == "mine"
+        return [mixture.shortfall, *(found[n]["probability"] for n in range(-3, 30_000))]
+
+    in_memory = outcome()
+    monkeypatch.setattr(mixing, "_IN_MEMORY_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert outcome() == pytest.approx(in_memory, rel=1e-9)
 
 
 def test_the_draw_depends_on_the_id_and_seed_alone(corpus):
