@@ -41,12 +41,16 @@ class SpanRule:
 
     A sentence ends at a closing mark or a line break. A run-on of more than ``run_on_words`` also
     ends at least every ``run_on_pace`` words, at one chosen by hash, so that copies are cut alike.
+
+    Copies of a passage can be cut differently only within ``run_on_words`` of either end, given
+    that this is at least twice the pace. So they always share a span if they have ``enough_words``
+    between those ends: by default, from 50 words on.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 22
-    run_on_words: int = 20
+    run_on_words: int = 14
     run_on_pace: int = 6
 
 

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 from random import Random
 
 from chattally.llm.substring_dedup import SpanRule, remove_repeated_spans
@@ -74,7 +75,19 @@ def test_passages_are_caught_in_mid_sentence_and_other_texts_are_left_alone(spar
     found = by_key(remove_repeated_spans(documents_of(spark, texts)))
     assert all(found[doc_id]["text"] == texts[doc_id] for doc_id in range(600))
     missed = [n for n, passage in enumerate(passages) if passage in found[600 + n]["text"]]
-    assert len(missed) <= 4
+    assert missed == []
+
+
+def test_a_passage_of_51_words_is_caught_however_long_its_edge_fragments_are(spark):
+    random, passages = Random(3), []
+    for head, tail in product(range(1, 25), repeat=2):
+        ends = {head, (head + 51 - tail) // 2, 51 - tail}
+        marked = [word + "." * (n in ends) for n, word in enumerate(words(random, 51), 1)]
+        passages.append(" ".join(marked))
+    copies = [" ".join([*words(random, 3), own, *words(random, 3)]) for own in passages]
+    found = by_key(remove_repeated_spans(documents_of(spark, passages + copies)))
+    assert [found[n]["text"] for n in range(len(passages))] == passages
+    assert [n for n, own in enumerate(passages, len(passages)) if own in found[n]["text"]] == []
 
 
 def test_nothing_is_left_of_an_exact_copy(spark):
