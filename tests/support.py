@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -105,6 +106,28 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, new_folder: Path) -> Iterator[list[dict]]:
+    """A list that, after the block, has the event log's metrics of each task that ran in it."""
+    new_folder.mkdir()
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(new_folder.as_uri()), settings
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (new_folder / "events").open() as lines:
+        metrics += [e["Task Metrics"] for e in map(json.loads, lines) if "Task Metrics" in e]
+
+
 def forget_last_commit(runner: Runner, stream: str) -> None:
     """Leave a stream's progress as a crash does after its last batch was written but not saved."""
     commits = Path(runner.progress.path, stream, "commits")

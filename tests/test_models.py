@@ -22,7 +22,16 @@ from chattally.operators.words import word_sequences
 from chattally.plans import dashboard, learning
 from chattally.schemas import MEMBER
 from chattally.sources.dataset import Dataset
-from tests.support import at, frame, message, messages_of, rows_of, sql_rows, stop_list
+from tests.support import (
+    at,
+    frame,
+    message,
+    messages_of,
+    rows_of,
+    sql_rows,
+    stop_list,
+    task_metrics,
+)
 
 THEMES = {
     "garden": ["tulip", "shovel", "compost", "seedling", "hedge", "lawn"],
@@ -280,6 +289,24 @@ def test_the_nearest_words_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert {row[:3]: row.similarity for row in found} == pytest.approx(expected)
 
 
+def test_more_blocks_of_words_give_the_same_matches_without_more_shuffle(
+    spark, monkeypatch, tmp_path
+):
+    # Made-up messages in which every word has lookalikes. The last 60 words are used identically.
+    draw, words = random.Random(5), [f"w{n}" for n in range(420)]
+    texts = [" ".join(draw.choices(words, k=40)) for _ in range(1500)]
+    texts += [f"w1 w2 same{n}" for n in range(60)]
+    messages = messages_of(spark, [message(message=text) for text in texts])
+    found, shuffled = {}, {}
+    for blocks in (1, 24):
+        monkeypatch.setattr(word_similarity, "_BLOCK_WORDS", 480 // blocks)
+        with task_metrics(spark, tmp_path / str(blocks)) as tasks:
+            found[blocks] = rows_of(word_similarity.similar_words(messages, stop_list(spark)))
+        shuffled[blocks] = sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks)
+    assert len(found[1]) > 480 * 5 and found[24] == found[1]
+    assert shuffled[24] < 1.5 * shuffled[1]
+
+
 def test_each_channel_gets_the_topic_planted_in_it(spark, store):
     rows = [
         row
