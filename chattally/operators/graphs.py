@@ -94,7 +94,7 @@ def named_groups(labels: DataFrame) -> DataFrame:
     groups = labels.groupBy("label").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return skew_join(labels, groups, ["label"]).select("node", "smallest", "size")
+    return skew_join(labels, _shuffled(groups), ["label"]).select("node", "smallest", "size")
 
 
 def _transfers(edges: DataFrame, damping: float, shard_edges: int) -> tuple[DataFrame, DataFrame]:
@@ -164,10 +164,12 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, least_gain: float) -> tuple[
     with temporary_folder(edges.sparkSession) as folder:
         alone = nodes.withColumn("label", F.col("node"))
         placed, totals = materialize_and_measure(alone, folder, all=F.sum("strength"))
+        strengths = _shuffled(placed.select("node", "strength"))
+        links = materialize(_both_ways(edges).join(strengths, "node"), folder)
         placements, gains = [], []
         for sweep in count():
             judged, found = materialize_and_measure(
-                _best_communities(edges, placed, totals["all"] or 1),
+                _best_communities(links, placed, totals["all"] or 1),
                 folder,
                 gain=F.sum("modularity"),
                 unsettled=F.count_if(F.col("best") != F.col("label")),
@@ -184,38 +186,41 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, least_gain: float) -> tuple[
             placed = judged.select("node", "strength", F.coalesce(moved, "label").alias("label"))
 
 
-def _best_communities(edges: DataFrame, placed: DataFrame, total_strength: int) -> DataFrame:
+def _best_communities(links: DataFrame, placed: DataFrame, total_strength: int) -> DataFrame:
     """Each node with the ``best`` of its own and its neighbours' communities; it stays on a tie.
 
     The nodes' ``modularity`` in their own communities adds up to that of the graph, but for a
-    constant of the level.
+    constant of the level. ``links`` carry their node's strength and neighbours bring their
+    community's volume, so the links are joined only once.
     """
-    neighbour_labels = placed.select(F.col("node").alias("neighbour"), "label")
+    volumes = _shuffled(_volumes(placed).toDF("label", "volume"))
+    offers = skew_join(placed, volumes, ["label"]).withColumnRenamed("label", "option")
+    neighbours = offers.select(F.col("node").alias("neighbour"), "option", "volume")
     ties = (
-        _both_ways(edges)
-        .join(neighbour_labels, "neighbour")
-        .select("node", "label", "weight")
-        .union(placed.select("node", "label", F.lit(0)))
-        .groupBy("node", F.col("label").alias("option"))
-        .agg(F.sum("weight").alias("weight"))
+        links.join(_shuffled(neighbours), "neighbour")
+        .select("node", "strength", "option", "volume", "weight", F.lit(False).alias("is_own"))
+        .union(offers.select("node", "strength", "option", "volume", F.lit(0), F.lit(True)))
+        .groupBy("node", "strength", "option", "volume")
+        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
     )
-    volumes = _volumes(placed).toDF("option", "volume")
-    is_own = F.col("option") == F.col("label")
+    is_own = F.col("is_own")
     others_volume = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total_strength * others_volume
-    return (
-        skew_join(ties, volumes, ["option"])
-        .join(placed, "node")
-        .withColumn("choice", F.struct(gain.alias("gain"), is_own.alias("is_own"), "option"))
-        .groupBy(F.struct("node", "strength", "label").alias("placed"))
-        .agg(
-            F.max("choice")["option"].alias("best"),
-            F.max(F.when(is_own, gain / total_strength)).alias("modularity"),
-        )
-        .select("placed.*", "best", "modularity")
+    return ties.groupBy("node", "strength").agg(
+        F.max(F.when(is_own, F.col("option"))).alias("label"),
+        F.max(F.struct(gain.alias("gain"), "is_own", "option"))["option"].alias("best"),
+        F.max(F.when(is_own, gain / total_strength)).alias("modularity"),
     )
 
 
+def _shuffled(nodes: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting ``nodes``, which in a loop sends them to the driver each time.
+
+    Spark goes by their compressed size, so it would do that even for large graphs.
+    """
+    return nodes.hint("merge")
+
+
 def _volumes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("label").sum("strength")
 
@@ -232,8 +237,8 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges between different labels, from the smaller label to the greater."""
     ends = ("source_label", "target_label")
     return (
-        edges.join(labels.toDF("source", "source_label"), "source")
-        .join(labels.toDF("target", "target_label"), "target")
+        edges.join(_shuffled(labels.toDF("source", "source_label")), "source")
+        .join(_shuffled(labels.toDF("target", "target_label")), "target")
         .where(F.col("source_label") != F.col("target_label"))
         .withColumns({"source": F.least(*ends), "target": F.greatest(*ends)})
     )
@@ -243,6 +248,6 @@ def _compose(renamings: list[DataFrame]) -> DataFrame:
     """Follow successive ``(node, label)`` renamings to the end, from the smallest upwards."""
     labels = renamings[-1]
     for earlier in reversed(renamings[:-1]):
-        followed = earlier.join(labels.toDF("label", "final"), "label", "left")
+        followed = earlier.join(_shuffled(labels.toDF("label", "final")), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels

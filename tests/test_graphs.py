@@ -7,7 +7,7 @@ import pytest
 
 from chattally.operators import graphs
 from chattally.plans import content
-from tests.support import frame, rows_of, sql_rows
+from tests.support import frame, rows_of, sql_rows, task_metrics
 
 EDGES = "source string, target string, weight bigint"
 
@@ -63,6 +63,17 @@ def test_a_long_chain_is_merged_for_as_many_levels_as_it_gains(spark):
     assert 45 <= len(groups) <= 90
 
 
+def test_communities_are_found_without_sending_the_nodes_to_the_driver(spark, tmp_path):
+    """The names alone take 1.3 MB, whereas a task's own report takes some 10 KB."""
+    couples = spark.range(10_000).selectExpr(
+        "sha2(concat('a', id), 256) AS source", "sha2(concat('b', id), 256) AS target", "1L weight"
+    )
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        groups = graphs.named_groups(graphs.communities(couples))
+        assert rows_of(groups.groupBy("size").count()) == [(2, 20_000)]
+    assert max(task["Result Size"] for task in tasks) < 100_000
+
+
 def test_sample_communities_cover_the_network_and_keep_mentions_inside(spark, samples):
     data_dir = str(samples / "sf0.01")
     found = rows_of(content.mention_communities(spark, data_dir))
