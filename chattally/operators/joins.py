@@ -18,6 +18,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes ``rows`` for small enough to broadcast. No row is read."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def skew_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

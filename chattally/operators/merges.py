@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.operators.joins import null_safe_join
+from chattally.operators.joins import fits_broadcast, null_safe_join
 
 # How an increment is combined with the stored value. All three ignore nulls.
 COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -29,13 +29,20 @@ def add_rows(
 
     Values are summed, unless ``combine`` names ``min`` or ``max`` for their column. When the
     increments are small, the stored rows that they leave alone pass through without a shuffle.
+    Otherwise finding those rows would shuffle them too, so both sides are summed in one pass.
+    ``stored`` holds each key once.
     """
     values = [name for name in stored.columns if name not in keys]
-    kept, matched = (
-        null_safe_join(stored, increments.select(*keys), keys, how) for how in ("anti", "semi")
-    )
-    return kept.unionByName(
-        matched.unionByName(increments.select(*stored.columns))
-        .groupBy(*keys)
-        .agg(*(COMBINERS[combine.get(name, "sum")](name).alias(name) for name in values))
-    )
+
+    def with_increments(rows: DataFrame) -> DataFrame:
+        return (
+            rows.unionByName(increments.select(*stored.columns))
+            .groupBy(*keys)
+            .agg(*(COMBINERS[combine.get(name, "sum")](name).alias(name) for name in values))
+        )
+
+    touched = increments.select(*keys)
+    if not fits_broadcast(touched):
+        return with_increments(stored)
+    kept, matched = (null_safe_join(stored, touched, keys, how) for how in ("anti", "semi"))
+    return kept.unionByName(with_increments(matched))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from chattally.sources.day_folders import DayFolders
 from chattally.sources.delta import merge_statement
 from chattally.sources.tables import Batch, KeyedTable
-from tests.support import frame, rows_of, sort
+from chattally.workspace import session_settings
+from tests.support import final_plan, frame, rows_of, sort, task_metrics
 
 COUNTS = "word string, count bigint"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -43,6 +45,46 @@ def test_add_combines_each_column_by_its_rule(spark, store):
     assert rows_of(table.read()) == [(None, 7, 4, 5)]
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["small increments", "large increments"])
+def test_add_keeps_null_empty_and_repeated_keys_apart_at_any_size(spark, store, limit):
+    schema = "key string, total bigint, low int, high int"
+    table = store.keyed_table("rules", schema, ["key"], {"low": "min", "high": "max"})
+    for rows in [
+        [(None, 1, None, 5), ("", 2, 2, 2), ("kept", None, None, 1)],
+        [(None, 2, 4, 3), ("new", None, 7, None)],
+        [],
+        [(None, 4, 9, None), ("", -2, 1, 1), ("new", 3, 8, None)],
+    ]:
+        table.add(frame(spark, schema, rows))
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        assert rows_of(table.read()) == [
+            (None, 7, 4, 5),
+            ("", 0, 1, 2),
+            ("kept", None, None, 1),
+            ("new", 3, 7, None),
+        ]
+
+
+def test_large_increments_are_read_and_shuffled_once(spark, table, tmp_path):
+    for words in ("abc", "bcd", "cde"):
+        table.add(counts(spark, dict.fromkeys(words, 1)))
+    with (
+        session_settings(spark, {BROADCAST_LIMIT: "-1"}),
+        task_metrics(spark, tmp_path / "events") as tasks,
+    ):
+        plan = final_plan(table.read())
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 9
+    assert plan.count("Exchange") == 1
+
+
+def test_small_increments_do_not_shuffle_the_rows_they_leave_alone(spark, table, tmp_path):
+    table.add(counts(spark, {str(number): 1 for number in range(1_000)}))
+    table.add(counts(spark, {"7": 1}))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert len(table.read().collect()) == 1_000
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == 2
+
+
 def test_any_mix_of_merges_and_compactions_equals_a_dictionary(spark, store):
     table = KeyedTable(store.folder / "counts", COUNTS, ["word"], compact_every=5)
     draw, expected = random.Random(3), {}
