user_profiles: shuffle texts by author, not word counts

Symptom: The query shuffled about three times the size of its input, mostly to find each author's favourite word.
Evidence: For 1,265,461 messages, counts per author and word hardly combined before the shuffle: 4,643,849 rows took 118 MB, and ranking them took 12 MB more, of 159 MB in all.
Fix: Texts are shuffled once by author, then counted and ranked in place; busy authors, whose number the shuffle partitions bound, are split over tasks and summed afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 366 s, shuffle 1.90 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.56 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 537 -> 203 MB; at 6 GB of input CPU 1798 -> 1382 s, shuffle 13.89 -> 5.91 GB, spill 3.74 -> 0.00 GB, read 3.24 -> 3.36 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 911 -> 751 MB; with hot keys, at 1 GB of input CPU 335 -> 437 s, shuffle 1.66 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.56 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 503 -> 203 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,54 @@ from chattally.functions.text import filled
 from chattally.functions.times import day_number
 from chattally.operators.ranking import most_first, top_per_group
 from chattally.operators.words import count_words
+from chattally.workspace import materialize_and_measure
+
+# One task both counts and ranks its words, so it gets less than a usual partition's share.
+_TASKS_PER_PARTITION = 4
+# Parts are well below a task's share, since several of them may fall to the same task.
+_PARTS_PER_TASK = 4
+_MIN_PART_MESSAGES = 2_000
 
 
 def user_profiles(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Volume, active period, longest streak of consecutive UTC days and most used word."""
     signed = messages.where(filled("user_id"))
-    word_counts = count_words(signed, stop_words, per=["user_id"])
-    favourites = top_per_group(word_counts, ["user_id"], most_first("count", "word"), 1)
-    top_words = favourites.select("user_id", F.col("word").alias("top_word"))
-    return _activity(signed).join(top_words, "user_id", "left")
+    activity, found = materialize_and_measure(_activity(signed), total=F.sum("message_count"))
+    texts = _texts_by_author(signed, activity, found["total"] or 0)
+    return activity.join(_top_words(texts, stop_words), "user_id", "left")
+
+
+def _texts_by_author(messages: DataFrame, activity: DataFrame, total: int) -> DataFrame:
+    """Bring each author's texts to one task, which moves less than a row per author and word.
+
+    A busy author's texts are spread over numbered parts; for everyone else ``part`` is null. Only
+    a few authors per task can be busy, so the shuffle partitions bound the list that is broadcast.
+    """
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_parts = partitions * _TASKS_PER_PARTITION * _PARTS_PER_TASK
+    part_size = max(ceil(total / most_parts), _MIN_PART_MESSAGES)
+    tasks = max(ceil(total / (part_size * _PARTS_PER_TASK)), 1)
+    parts = F.ceil(F.col("message_count") / part_size).alias("parts")
+    busy = activity.select("user_id", parts).where(F.col("parts") > 1)
+    # The input partition takes part in the hash so that copies of one text are spread as well.
+    part = F.pmod(F.hash("message", F.spark_partition_id()), "parts").alias("part")
+    return (
+        messages.select("user_id", "message")
+        .join(F.broadcast(busy), "user_id", "left")
+        .select("user_id", part, "message")
+        .repartition(tasks, "user_id", "part")
+    )
+
+
+def _top_words(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """A task sends on only the leading word of a whole author, but every word of a part."""
+    order = most_first("count", "word")
+    unfinished = F.when(F.col("part").isNotNull(), F.col("word")).alias("unfinished_word")
+    counts = count_words(texts, stop_words, per=["user_id", "part"]).select("*", unfinished)
+    candidates = top_per_group(counts, ["user_id", "part", "unfinished_word"], order, 1)
+    totals = candidates.groupBy("user_id", "word").agg(F.sum("count").alias("count"))
+    favourites = top_per_group(totals, ["user_id"], order, 1)
+    return favourites.select("user_id", F.col("word").alias("top_word"))
 
 
 def _activity(messages: DataFrame) -> DataFrame:

@@ -152,6 +152,29 @@ def test_a_streak_runs_over_midnight_and_ends_at_a_gap(spark):
     ]
 
 
+def test_profiles_count_repeated_rows_and_leave_out_unsigned_ones(spark):
+    texts = [("1", "b"), ("1", "b"), ("1", "a"), (" 1", "z y"), (None, "a"), ("", "a")]
+    texts += [("2", text) for text in (None, "", "?!", "the")]
+    rows = [message(sent_at=NEW_YEAR, user_id=user, message=text) for user, text in texts]
+    assert rows_of(profiles.user_profiles(messages_of(spark, rows), stop_list(spark, "the"))) == [
+        (" 1", 1, NEW_YEAR, NEW_YEAR, 1, 1, "y"),
+        ("1", 3, NEW_YEAR, NEW_YEAR, 1, 1, "b"),
+        ("2", 4, NEW_YEAR, NEW_YEAR, 1, 1, None),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [message(user_id=None)]], ids=["empty", "unsigned"])
+def test_there_are_no_profiles_without_authors(spark, rows):
+    assert profiles.user_profiles(messages_of(spark, rows), stop_list(spark)).collect() == []
+
+
+def test_a_busy_authors_favourite_word_may_lead_only_in_the_sum(spark):
+    texts = [f"own{number} " * 25 + "shared" for number in range(30)] + [None]
+    messages = messages_of(spark, [message(message=text) for text in texts] * 300).coalesce(1)
+    found = profiles.user_profiles(messages, stop_list(spark))
+    assert rows_of(found.select("user_id", "message_count", "top_word")) == [("1", 9_300, "shared")]
+
+
 def test_a_member_counts_once_under_each_of_their_roles(spark):
     roles = [("a", "mod, mod,bot"), ("a", "mod"), ("b", " mod "), ("c", " , ")]
     listed = frame(spark, MEMBER, [(user, "", "", "", own) for user, own in roles])

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from chattally import workspace
 from chattally.operators.joins import skew_join
 from chattally.operators.medians import exact_medians
+from chattally.operators.profiles import user_profiles
 from chattally.plans import content, dashboard, ingest, members, servers, words
 from chattally.sources.exports import read_export_files
 from chattally.workspace import session_settings
-from tests.support import final_plan
+from tests.support import final_plan, stop_list, task_metrics
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -22,6 +23,17 @@ def shuffled_by(plan):
     return re.findall(r"Exchange hashpartitioning.*\n(?:.*(partial_[a-z]+))?", plan)
 
 
+def generated_messages(spark, size, **fields):
+    """Made-up messages in twelve partitions, each field an SQL expression of the row's ``id``."""
+    fields = {"sent_at": "timestamp_seconds(0)", **fields}
+    return spark.range(0, size, 1, 12).selectExpr(*(f"{e} AS {name}" for name, e in fields.items()))
+
+
+def rows_received(tasks):
+    """How many rows each task got from shuffles."""
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def test_top_words_reads_one_column_and_shuffles_only_partial_counts(spark, awkward_dir):
     plan = final_plan(dashboard.top_words(spark, awkward_dir))
     assert "ReadSchema: struct<message:string>" in plan
@@ -87,6 +99,22 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, job):
         assert "skew=true" in final_plan(job(rows))
 
 
+def test_profiles_shuffle_a_row_per_message_and_not_per_word(spark, tmp_path):
+    ten_new_words = "array_join(sequence(10 * id, 10 * id + 9)::array<string>, ' ')"
+    messages = generated_messages(spark, 1_000, user_id="string(id % 10)", message=ten_new_words)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert len(user_profiles(messages, stop_list(spark, "the")).collect()) == 10
+    assert sum(rows_received(tasks)) < 1_500
+
+
+def test_profiles_spread_an_author_who_repeats_one_text_over_tasks(spark, tmp_path):
+    messages = generated_messages(spark, 120_000, user_id="'bot'", message="'hello'")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        (profile,) = user_profiles(messages, stop_list(spark, "the")).collect()
+    assert (profile.message_count, profile.top_word) == (120_000, "hello")
+    assert max(rows_received(tasks)) <= 120_000 / 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
     assert workspace.shared_folder(spark).path.removeprefix("file:") in file
