activity_rollup: stop shuffling authors once per grain

Symptom: The query shuffled more than the size of its whole input to count authors exactly at four grains.
Evidence: For 1,265,461 messages, the distinct count inside the rollup turned 383,921 partial counts into 941,311 shuffled rows, 44 of 70 MB.
Fix: A window per server and author marks their first row in a channel and in the server, and the rollup sums these marks; the total is counted from one row per author.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 180 -> 192 s, shuffle 0.86 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 498 -> 431 s, shuffle 5.71 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 145 -> 170 s, shuffle 0.87 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 151 MB.

@@ -13,25 +13,34 @@ from chattally.functions import times
 from chattally.functions.text import filled, null_if_empty
 from chattally.operators.series import fill_gaps
 
+_GRAINS = ["month", "channel", "server", "total"]
 _HOURS_PER_WEEK = 168
 # 1 January 1970 was a Thursday, 72 hours into its week.
 _FIRST_HOUR_OF_1970 = 72
 
 
 def activity_rollup(messages: DataFrame) -> DataFrame:
-    """Messages and exact authors in total, per server, per channel and per channel and month."""
+    """Messages and exact authors in total, per server, per channel and per channel and month.
+
+    A distinct count in the rollup would shuffle each author's months once per grain, so the
+    authors are first turned into counts that add up.
+    """
     month = times.utc_month("sent_at").alias("month")
     author = null_if_empty("user_id").alias("user_id")
-    grain = F.get(F.lit(["month", "channel", "server", "total"]), F.bit_count(F.grouping_id()))
+    level = F.bit_count(F.grouping_id())
+    authors = F.array(*(F.sum(f"{grain}_authors") for grain in _GRAINS))
     return (
         messages.groupBy("server_id", "channel", month, author)
         .count()
+        .transform(_additive_counts)
         .rollup("server_id", "channel", "month")
         .agg(
-            grain.alias("grain"),
+            F.get(F.lit(_GRAINS), level).alias("grain"),
             F.sum("count").alias("message_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            F.get(authors, level).alias("user_count"),
         )
+        # The keyless rows of the authors belong to the total, and make no groups of their own.
+        .where(F.col("message_count").isNotNull())
         .select("grain", "server_id", "channel", "month", "message_count", "user_count")
     )
 
@@ -98,3 +107,34 @@ def server_counts(messages: DataFrame, step: Column) -> DataFrame:
     """Dated messages per server and calendar ``step``."""
     placed = messages.where(filled("server_id") & F.col("sent_at").isNotNull())
     return placed.groupBy("server_id", step).count()
+
+
+def _additive_counts(author_months: DataFrame) -> DataFrame:
+    """A row per channel and month, whose sums count an author once at every grain.
+
+    An author counts for a channel or a server only in their first row there. The total comes from
+    an extra row per author, without keys or ``count``: a window over all servers would give one
+    task everything of a bot that writes everywhere.
+    """
+    keys = ["server_id", "channel", "month"]
+    in_order = Window.partitionBy("server_id", "user_id").orderBy("channel", "month")
+    new_to_server = F.row_number().over(in_order) == 1
+    new_to_channel = new_to_server | ~F.lag("channel").over(in_order).eqNullSafe(F.col("channel"))
+    is_author, is_month = F.col("user_id").isNotNull(), F.grouping("month") == 0
+    return (
+        author_months.withColumns(
+            {
+                "for_month": is_author,
+                "for_channel": is_author & new_to_channel,
+                "for_server": is_author & new_to_server,
+            }
+        )
+        .groupingSets([keys, ["user_id"]], *keys, "user_id")
+        .agg(
+            F.when(is_month, F.sum("count")).alias("count"),
+            F.when(is_month, F.count_if("for_month")).alias("month_authors"),
+            F.when(is_month, F.count_if("for_channel")).alias("channel_authors"),
+            F.when(is_month, F.count_if("for_server")).alias("server_authors"),
+        )
+        .withColumn("total_authors", is_author.cast("bigint"))
+    )

@@ -53,6 +53,31 @@ def test_a_subtotal_is_told_from_a_null_key_and_counts_an_author_once(spark):
     ]
 
 
+def test_null_and_empty_keys_count_their_own_authors_at_every_grain(spark):
+    places = [(None, None, "a"), (None, None, "a"), (None, "", "a"), ("", "", "a"), ("", "", "b")]
+    places += [("", None, None), ("", None, "")]
+    rows = [message(server_id=s, channel=c, user_id=u, sent_at=None) for s, c, u in places]
+    rows += in_months("a", server_id=None, channel=None)
+    assert rows_of(activity.activity_rollup(messages_of(spark, rows))) == [
+        ("channel", None, None, None, 3, 1),
+        ("channel", None, "", None, 1, 1),
+        ("channel", "", None, None, 2, 0),
+        ("channel", "", "", None, 2, 2),
+        ("month", None, None, None, 2, 1),
+        ("month", None, None, "2024-01", 1, 1),
+        ("month", None, "", None, 1, 1),
+        ("month", "", None, None, 2, 0),
+        ("month", "", "", None, 2, 2),
+        ("server", None, None, None, 4, 1),
+        ("server", "", None, None, 4, 2),
+        ("total", None, None, None, 8, 2),
+    ]
+
+
+def test_a_rollup_of_no_messages_has_no_rows(spark):
+    assert activity.activity_rollup(messages_of(spark, [])).collect() == []
+
+
 def test_the_week_turns_at_midnight_between_sunday_and_monday(spark):
     rows = [message(sent_at=NEW_YEAR - TICK), *on_days({0: 2, 7: 1})]
     week = rows_of(activity.weekday_hour_activity(messages_of(spark, rows)).drop("server_id"))

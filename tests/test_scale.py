@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattally import workspace
+from chattally.operators.activity import activity_rollup
 from chattally.operators.joins import skew_join
 from chattally.operators.medians import exact_medians
 from chattally.operators.profiles import user_profiles
@@ -115,6 +116,28 @@ def test_profiles_spread_an_author_who_repeats_one_text_over_tasks(spark, tmp_pa
     assert max(rows_received(tasks)) <= 120_000 / 3
 
 
+def test_a_rollup_does_not_shuffle_its_authors_once_per_grain(spark, tmp_path):
+    messages = generated_messages(
+        spark, 4_000, server_id="'900'", channel="string(id % 4)", user_id="string(id DIV 4)"
+    )
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert len(activity_rollup(messages).collect()) == 10
+    assert sum(rows_received(tasks)) < 10_000
+
+
+def test_a_rollup_spreads_an_author_who_writes_in_every_server(spark, tmp_path):
+    messages = generated_messages(
+        spark, 4_000, server_id="string(id DIV 4)", channel="string(id % 4)", user_id="'bot'"
+    )
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_settings(spark, many_tasks), task_metrics(spark, tmp_path / "events") as tasks:
+        assert len(activity_rollup(messages).collect()) == 9_001
+    assert max(rows_received(tasks)) <= 4_000 / 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
     assert workspace.shared_folder(spark).path.removeprefix("file:") in file
